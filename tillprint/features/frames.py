@@ -35,16 +35,18 @@ def with_country(rows: DataFrame, history: History) -> DataFrame:
     ).selectExpr(*ROW_KEY, "country", "* EXCEPT (customer_id, cutoff_date, country)")
 
 
-def model_frame(history: History, schedule: Schedule = Schedule()) -> DataFrame:
-    """Features and labels of the active customers at every cutoff, split by time.
-
-    Both sides find the active customers for themselves. The join is an outer one, so that a
-    disagreement would show as nulls instead of losing rows.
+def _labelled(features: DataFrame, history: History, schedule: Schedule) -> DataFrame:
+    """Features and labels each find the active customers for themselves. They meet in an outer
+    join, so that a disagreement would show as nulls instead of losing rows.
     """
-    cutoffs = cutoffs_of(schedule)
-    features = customer_features(history, cutoffs, MODEL_INPUTS, schedule)
-    labelled = features.join(purchase_labels(history, cutoffs, schedule), ROW_KEY, "full")
-    return with_split(with_country(labelled, history), schedule)
+    labels = purchase_labels(history, cutoffs_of(schedule), schedule)
+    return with_split(features.join(labels, ROW_KEY, "full"), schedule)
+
+
+def model_frame(history: History, schedule: Schedule = Schedule()) -> DataFrame:
+    """Features and labels of the active customers at every cutoff, split by time."""
+    features = customer_features(history, cutoffs_of(schedule), MODEL_INPUTS, schedule)
+    return _labelled(with_country(features, history), history, schedule)
 
 
 def features_today(
@@ -59,6 +61,16 @@ def current_snapshot(history: History, schedule: Schedule = Schedule()) -> DataF
     return with_country(features_today(history, MODEL_INPUTS, schedule), history)
 
 
+def frame_and_snapshot(history: History, schedule: Schedule = Schedule()) -> tuple[DataFrame, DataFrame]:
+    """:func:`model_frame` and :func:`current_snapshot` from one computation of the features."""
+    cutoffs = Cutoffs([*schedule.splits, history.today])
+    features = customer_features(history, cutoffs, MODEL_INPUTS, schedule)
+    features = materialize(with_country(features, history))
+    scheduled = features.where(f"cutoff_date IN ({', '.join(map(literal, schedule.splits))})")
+    snapshot = features.where(f"cutoff_date = {literal(history.today)}")
+    return _labelled(scheduled, history, schedule), snapshot
+
+
 def class_balance(frame: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Customers and buyers per cutoff, with the snapshot as split 'current'."""
     labelled = frame.groupBy("split", "cutoff_date").agg(

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillprint.operators.sampling import draw_sample
 from tillprint.runtime.parallel import ship_with_tasks
 from tillprint.runtime.scratch import materialize_measured
 
@@ -50,6 +51,11 @@ class Blocks:
         self._tasks = rows.sparkSession.sparkContext.defaultParallelism
         self.rows, size = materialize_measured(rows.repartition(self._tasks, key), n="count(*)")
         self.n_rows: int = size["n"]
+        self._key = key
+
+    def sample(self, size: int, seed: int) -> pa.RecordBatch:
+        """About ``size`` rows, the same ones each time; all if there are no more than that."""
+        return draw_sample(self.rows, self._key, f"{size} / {max(self.n_rows, 1)}", size, seed)
 
     def summarise(self, statistic: Callable[[pa.RecordBatch], object], merge: Callable = add):
         """Merge ``statistic(block)`` over all blocks; None if there are no rows.

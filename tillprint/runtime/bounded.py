@@ -22,6 +22,11 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return collected
 
 
+def collect_records(rows: DataFrame, what: str) -> list[dict]:
+    """:func:`collect_bounded` as plain dictionaries, ready for a JSON document."""
+    return [row.asDict(recursive=True) for row in collect_bounded(rows, what)]
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Ask for a broadcast join if the counted rows allow it; otherwise the join shuffles."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

@@ -40,6 +40,21 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def read_first_bytes(spark: SparkSession, folder: str, length: int) -> bytes | None:
+    """The beginning of one of the folder's data files; None if it has none."""
+    system, location = _locate(spark, folder)
+    entries = system.listFiles(location, False)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
+            stream = system.open(entry.getPath())
+            try:
+                return bytes(stream.readNBytes(length))
+            finally:
+                stream.close()
+    return None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -69,6 +69,12 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint, for the rare reader that needs partitions and row order kept."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block when it ends.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillprint.functions import dates
 from tillprint.functions.expressions import array, literal, named, struct
+from tillprint.runtime.scratch import materialize
 from tillprint.warehouse.quality import LINE_METRICS
 
 OVERALL = "ALL"
@@ -48,7 +49,7 @@ def approx_group_reach(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     return (
         lines.where("NOT is_cancel")
-        .join(products.selectExpr("stock_code", "product_group"), "stock_code")
+        .join(materialize(products.selectExpr("stock_code", "product_group")), "stock_code")
         .selectExpr("product_group", _MONTH, "customer_id", "invoice_no")
         .groupBy("product_group", "month")
         .agg(
