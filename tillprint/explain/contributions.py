@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillprint.explain.shapley import base_value, contributions
 from tillprint.features.catalog import Catalog
-from tillprint.functions.expressions import array, literal, settled, struct
+from tillprint.functions.expressions import array, literal, named, settled, struct
 from tillprint.operators.blocks import vectors
+from tillprint.propensity.linear import LinearModel
 from tillprint.propensity.trees import TreeEnsemble, columns_of, feature_vector
 
 DIRECTIONS = {"raises": 1, "lowers": -1}
@@ -38,6 +39,23 @@ def explain(rows: DataFrame, ensemble: TreeEnsemble, catalog: Catalog) -> DataFr
     )
 
 
+def explain_linear(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """The explained rows under a logistic model.
+
+    Scaled inputs average zero in training, so each term of the sum is its feature's Shapley value.
+    """
+    terms = (f"{literal(weight)} * ({scale.scaled})" for weight, scale in zip(model.coefficients, model.scaling))
+    return rows.select(
+        "customer_id",
+        *named(
+            feature_values=feature_vector(model.scaling.names),
+            contributions=array(terms),
+            base_value=literal(model.intercept),
+        ),
+        model.log_odds().alias("log_odds"),
+    )
+
+
 def by_feature(explained: DataFrame) -> DataFrame:
     """One row per customer and catalog position, ``measure_no``."""
     return explained.selectExpr(

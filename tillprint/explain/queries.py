@@ -8,7 +8,7 @@ from tillprint.explain import contributions, importance, jobs, permutation
 from tillprint.features import frames
 from tillprint.features.catalog import Catalog
 from tillprint.features.history import History
-from tillprint.features.queries import labelled_rows, load_catalog, load_history
+from tillprint.features.queries import labelled_rows, load_catalog, load_history, load_history_and_catalog
 from tillprint.propensity.linear import logistic_grid
 from tillprint.propensity.queries import load_trees
 from tillprint.propensity.scoring import score_customers
@@ -34,6 +34,14 @@ def tree_contributions(spark: SparkSession, folder: str) -> DataFrame:
     return contributions.tree_contributions(*_explained(spark, folder))
 
 
+def linear_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's score under the best logistic regression, split by feature."""
+    history, catalog = load_history_and_catalog(spark, folder)
+    frame, snapshot = frames.frame_and_snapshot(history)
+    model, _ = logistic_grid(materialize(frame), catalog)
+    return contributions.tree_contributions(contributions.explain_linear(snapshot, model), catalog)
+
+
 def customer_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The three features that raise, and the three that lower, each customer's score most."""
     return contributions.customer_drivers(*_explained(spark, folder))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +20,7 @@ from tillprint.settings import Schedule
 from tillprint.warehouse.star import customer_orders
 
 CALENDAR_FEATURE = "label_window_peak_share"
+_ORDER_MIDDLES = {"middle_order": "amount", "middle_order_units": "total_quantity"}
 
 
 class Formula(NamedTuple):
@@ -69,9 +73,9 @@ FORMULAS = {
     "christmas_share": Formula(ratio("in_festive_group", "in_all_groups"), "groups"),
     "repeat_sku_share": Formula(ratio("sale_lines - first_time_lines", "sale_lines"), "first_purchases"),
     "mean_gap_days": Formula(ratio("gap_sum", "gaps")),
-    "median_gap_days": Formula("middle_gap", "middle_gap"),
+    "median_gap_days": Formula("middle_gap"),
     "gap_cv": Formula(ratio(_GAP_DEVIATION, ratio("gap_sum", "gaps"))),
-    "overdue_ratio": Formula(ratio("youngest_order", "middle_gap"), "middle_gap"),
+    "overdue_ratio": Formula(ratio("youngest_order", "middle_gap")),
     "spend_trend_90d_log_ratio": Formula(
         f"ln(({_spend('spent_90d')} + 1) / ({_spend('spent_prior_90d')} + 1))", "spend"
     ),
@@ -94,39 +98,70 @@ RHYTHM_FEATURES = _span("mean_gap_days", "overdue_ratio")
 TREND_FEATURES = _span("spend_trend_90d_log_ratio", "spend_slope_rel_12m")
 
 
-def _order_measures(history: History, cutoffs: Cutoffs, needs: set[str]) -> list[DataFrame]:
-    """The order totals and, if any are needed, the medians, which read the orders again."""
-    orders = cutoffs.known(customer_orders(history.invoices)).selectExpr(
-        "customer_id",
-        "invoice_date",
-        "hour(invoice_ts) < 12 AS is_morning",
-        f"{mills('invoice_amount')} AS amount",
-        "total_quantity",
-        # Counting an invoice's products costs a shuffle of its own.
-        "n_products" if "basket_breadth" in needs else "bigint(NULL) AS n_products",
-    )
-    middles = sorted(need for need in needs if need.startswith("middle_"))
-    if set(middles) - {"middle_line_units"}:
-        orders = materialize(orders)
-    tables = [measures.order_totals(orders, cutoffs)]
-    if middles:
-        tables.append(measures.middle_values(history.lines, orders, cutoffs, middles))
-    return tables
-
-
-def _spend_measures(history: History, cutoffs: Cutoffs, needs: set[str]) -> list[DataFrame]:
-    if not needs & {"spend", "cancel_invoices", "first_purchases"}:
-        return []
-    entries = ("cancel_invoices" in needs, "first_purchases" in needs)
-    return [measures.spend_totals(history.lines, cutoffs, *entries)]
+class _Measurer:
+    """Computes the measure tables that some formulas need, and stores just the columns they use.
 
+    The tables are independent of each other, so their jobs run side by side.
+    """
 
-def _product_measures(history: History, cutoffs: Cutoffs, needs: set[str]) -> list[DataFrame]:
-    if not needs & {"groups", "prices"}:
-        return []
-    if history.products is None:
-        raise ValueError("Product features need a history with product groups")
-    return [measures.product_mix(history.lines, history.products, cutoffs, "prices" in needs)]
+    def __init__(self, history: History, cutoffs: Cutoffs, formulas: Collection[Formula], active_days: int):
+        self._history, self._cutoffs, self._active_days = history, cutoffs, active_days
+        self._needs = {formula.needs for formula in formulas}
+        self._used = {word for formula in formulas for word in re.findall(r"\w+", formula.sql)}
+
+    def joined(self) -> DataFrame:
+        """All needed measures of the active customers."""
+        jobs = [self._of_orders, self._of_products, self._of_spend, self._of_line_units]
+        tables = chain.from_iterable(concurrently(self._history.lines.sparkSession, *jobs))
+        return reduce(lambda rows, table: rows.join(table, measures.KEY, "left"), tables)
+
+    def _stored(self, table: DataFrame) -> DataFrame:
+        columns = [name for name in table.columns[len(measures.KEY) :] if name in self._used]
+        return materialize(table.selectExpr(*measures.KEY, *columns))
+
+    def _of_orders(self) -> list[DataFrame]:
+        orders = self._cutoffs.known(customer_orders(self._history.invoices)).selectExpr(
+            "customer_id",
+            "invoice_date",
+            "hour(invoice_ts) < 12 AS is_morning",
+            f"{mills('invoice_amount')} AS amount",
+            "total_quantity",
+            # Counting an invoice's products costs a shuffle of its own.
+            "n_products" if "basket_breadth" in self._needs else "bigint(NULL) AS n_products",
+        )
+
+        def totals(rows: DataFrame) -> DataFrame:
+            table = measures.order_totals(rows, self._cutoffs)
+            return self._stored(table.where(f"youngest_order <= {self._active_days}"))
+
+        middles = {name: value for name, value in _ORDER_MIDDLES.items() if name in self._needs}
+        if not middles:
+            return [totals(orders)]
+        orders = materialize(orders)
+        return concurrently(
+            orders.sparkSession,
+            lambda: totals(orders),
+            lambda: measures.middle_values(orders, self._cutoffs, middles),
+        )
+
+    def _of_line_units(self) -> list[DataFrame]:
+        if "middle_line_units" not in self._needs:
+            return []
+        return [measures.middle_line_units(self._history.lines, self._cutoffs)]
+
+    def _of_spend(self) -> list[DataFrame]:
+        if not self._needs & {"spend", "cancel_invoices", "first_purchases"}:
+            return []
+        entries = ("cancel_invoices" in self._needs, "first_purchases" in self._needs)
+        return [self._stored(measures.spend_totals(self._history.lines, self._cutoffs, *entries))]
+
+    def _of_products(self) -> list[DataFrame]:
+        if not self._needs & {"groups", "prices"}:
+            return []
+        lines, products = self._history.lines, self._history.products
+        if products is None:
+            raise ValueError("Product features need a history with product groups")
+        return [self._stored(measures.product_mix(lines, products, self._cutoffs, "prices" in self._needs))]
 
 
 def customer_features(
@@ -141,16 +176,7 @@ def customer_features(
     """
     calendar = Formula(cutoffs.lookup(map(schedule.peak_share, cutoffs.days)))
     formulas = {name: {**FORMULAS, CALENDAR_FEATURE: calendar}[name] for name in features}
-    needs = {formula.needs for formula in formulas.values() if formula.needs}
-    (totals, *of_orders), of_spend, of_products = concurrently(
-        history.lines.sparkSession,
-        lambda: _order_measures(history, cutoffs, needs),
-        lambda: _spend_measures(history, cutoffs, needs),
-        lambda: _product_measures(history, cutoffs, needs),
-    )
-    measured = totals.where(f"youngest_order <= {schedule.active_days}")
-    for table in (*of_orders, *of_spend, *of_products):
-        measured = measured.join(table, measures.KEY, "left")
+    measured = _Measurer(history, cutoffs, formulas.values(), schedule.active_days).joined()
     return measured.selectExpr(
         "customer_id",
         f"{cutoffs.date} AS cutoff_date",

@@ -10,6 +10,7 @@ from tillprint.features.customer import MODEL_INPUTS, customer_features
 from tillprint.features.history import Cutoffs, History
 from tillprint.features.labels import LABEL, purchase_labels
 from tillprint.functions.expressions import first_label, literal, named, percent
+from tillprint.runtime.parallel import concurrently
 from tillprint.runtime.scratch import materialize
 from tillprint.settings import Schedule
 
@@ -36,18 +37,22 @@ def with_country(rows: DataFrame, history: History) -> DataFrame:
     ).selectExpr(*ROW_KEY, "country", "* EXCEPT (customer_id, cutoff_date, country)")
 
 
-def _labelled(features: DataFrame, history: History, schedule: Schedule) -> DataFrame:
-    """Features and labels each find the active customers for themselves. They meet in an outer
-    join, so that a disagreement would show as nulls instead of losing rows.
-    """
-    labels = purchase_labels(history, cutoffs_of(schedule), schedule)
+def _features_and_labels(history: History, cutoffs: Cutoffs, schedule: Schedule) -> list[DataFrame]:
+    return concurrently(
+        history.lines.sparkSession,
+        lambda: with_country(customer_features(history, cutoffs, MODEL_INPUTS, schedule), history),
+        lambda: materialize(purchase_labels(history, cutoffs_of(schedule), schedule)),
+    )
+
+
+def _labelled(features: DataFrame, labels: DataFrame, schedule: Schedule) -> DataFrame:
+    """An outer join, so that a disagreement on who is active shows as nulls, not as lost rows."""
     return with_split(features.join(labels, ROW_KEY, "full"), schedule)
 
 
 def model_frame(history: History, schedule: Schedule = Schedule()) -> DataFrame:
     """Features and labels of the active customers at every cutoff, split by time."""
-    features = customer_features(history, cutoffs_of(schedule), MODEL_INPUTS, schedule)
-    return _labelled(with_country(features, history), history, schedule)
+    return _labelled(*_features_and_labels(history, cutoffs_of(schedule), schedule), schedule)
 
 
 def features_today(
@@ -64,12 +69,11 @@ def current_snapshot(history: History, schedule: Schedule = Schedule()) -> DataF
 
 def frame_and_snapshot(history: History, schedule: Schedule = Schedule()) -> tuple[DataFrame, DataFrame]:
     """:func:`model_frame` and :func:`current_snapshot` from one computation of the features."""
-    cutoffs = Cutoffs([*schedule.splits, history.today])
-    features = customer_features(history, cutoffs, MODEL_INPUTS, schedule)
-    features = materialize(with_country(features, history))
+    features, labels = _features_and_labels(history, Cutoffs([*schedule.splits, history.today]), schedule)
+    features = materialize(features)
     scheduled = features.where(f"cutoff_date IN ({', '.join(map(literal, schedule.splits))})")
     snapshot = features.where(f"cutoff_date = {literal(history.today)}")
-    return _labelled(scheduled, history, schedule), snapshot
+    return _labelled(scheduled, labels, schedule), snapshot
 
 
 def class_balance(frame: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ weighs no more on its task than any other regular buyer.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ from tillprint.features.history import Cutoffs
 from tillprint.functions.expressions import array, literal, named, struct
 from tillprint.functions.retail import mills
 from tillprint.operators.quantiles import FINE_BANDS, interpolate, order_statistics
-from tillprint.operators.reshape import union_all
+from tillprint.operators.reshape import melt, union_all
 from tillprint.runtime.scratch import materialize
 
 KEY = ["customer_id", "cutoff_no"]
@@ -45,7 +45,7 @@ def _sum_aged(amount: str, youngest: int, oldest: int) -> str:
 
 
 def order_totals(orders: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    """Counts and sums over each customer's orders, and the moments of the gaps between days."""
+    """Counts and sums over each customer's orders, and the gaps between their days."""
     previous_day = "lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)"
     days = (
         cutoffs.known(orders)
@@ -60,8 +60,12 @@ def order_totals(orders: DataFrame, cutoffs: Cutoffs) -> DataFrame:
         )
         .selectExpr("*", f"bigint(datediff(invoice_date, {previous_day})) AS gap")
     )
+    by_gap = f"PARTITION BY {', '.join(KEY)} ORDER BY gap NULLS LAST"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    off_centre = f"abs(2 * row_number() OVER ({by_gap}) - 1 - count(gap) OVER ({by_gap} {whole}))"
     return (
         _aged(days, cutoffs)
+        .selectExpr("*", f"{off_centre} <= 1 AS is_middle_gap")
         .groupBy(*KEY)
         .agg(
             *named(
@@ -79,6 +83,7 @@ def order_totals(orders: DataFrame, cutoffs: Cutoffs) -> DataFrame:
                 gaps="count(gap)",
                 gap_sum="sum(gap)",
                 gap_squares="sum(gap * gap)",
+                middle_gap="avg(if(is_middle_gap, gap, NULL))",
             )
         )
     )
@@ -155,31 +160,18 @@ def _running_medians(observations: DataFrame, by: list[str], cutoffs: Cutoffs) -
     )
 
 
-def middle_values(
-    lines: DataFrame, orders: DataFrame, cutoffs: Cutoffs, names: Collection[str]
-) -> DataFrame:
-    """The exact medians called for by ``names``, all from one shuffle."""
-    previous_day = "lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)"
-    order_days = orders.selectExpr("customer_id", "invoice_date").distinct()
-    sources = {
-        "middle_order": (orders, "amount"),
-        "middle_order_units": (orders, "total_quantity"),
-        "middle_line_units": (_sales(_identified(lines)), "quantity"),
-        "middle_gap": (order_days, f"datediff(invoice_date, {previous_day})"),
-    }
-    observations, wanted = [], {}
-    for no, name in enumerate(names):
-        rows, value = sources[name]
-        observations.append(
-            rows.selectExpr(
-                "customer_id", "invoice_date", f"{no} AS measure_no", f"double({value}) AS value"
-            )
-        )
-        wanted[name] = interpolate(0.5, f"measure_no = {no}")
-    middles = _running_medians(union_all(observations), ["customer_id", "measure_no"], cutoffs)
+def middle_values(facts: DataFrame, cutoffs: Cutoffs, values: Mapping[str, str]) -> DataFrame:
+    """The exact median of each expression over a customer's facts, under its name."""
+    observations = melt(facts, values.values(), keep=["customer_id", "invoice_date"])
+    wanted = {name: interpolate(0.5, f"measure_no = {no}") for no, name in enumerate(values)}
+    middles = _running_medians(observations, ["customer_id", "measure_no"], cutoffs)
     return middles.groupBy(*KEY).agg(*named(**wanted))
 
 
+def middle_line_units(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    return middle_values(_sales(_identified(lines)), cutoffs, {"middle_line_units": "quantity"})
+
+
 def typical_prices(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """Per product, an array of the median price that anyone had paid by each cutoff."""
     paid = _sales(lines).selectExpr("stock_code", "invoice_date", f"{mills('unit_price')} AS value")

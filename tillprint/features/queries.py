@@ -43,9 +43,12 @@ def split_features(history: History, features: Iterable[str], *splits: str) -> D
 
 def labelled_rows(history: History, features: Iterable[str], *splits: str) -> DataFrame:
     """The part of the training frame with these features and splits, stored for several passes."""
-    outcomes = labels.buyers(history.invoices, frames.cutoffs_of(_SCHEDULE, *splits))
-    rows = split_features(history, features, *splits).join(outcomes, frames.ROW_KEY)
-    return materialize(frames.with_split(rows, _SCHEDULE))
+    rows, outcomes = concurrently(
+        history.lines.sparkSession,
+        lambda: split_features(history, features, *splits),
+        lambda: materialize(labels.buyers(history.invoices, frames.cutoffs_of(_SCHEDULE, *splits))),
+    )
+    return materialize(frames.with_split(rows.join(outcomes, frames.ROW_KEY), _SCHEDULE))
 
 
 def order_features(spark: SparkSession, folder: str) -> DataFrame:

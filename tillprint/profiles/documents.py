@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillprint.features.catalog import Catalog
 from tillprint.functions.expressions import first_label, literal, named
+from tillprint.functions.formatting import display
 from tillprint.functions.parsing import parse_whole_number
 from tillprint.profiles.actions import ACTION
 from tillprint.profiles.assembly import SCORE_COLUMNS, ranked_reasons
@@ -52,6 +53,31 @@ def profile_documents(
     )
 
 
+def _listing(title: str, entries: str, line: str) -> str:
+    """A titled list with one indented line per element ``entry`` of an array."""
+    return f"concat({literal(title)}, array_join(transform({entries}, entry -> concat('\\n  ', {line})), ''))"
+
+
+def profile_cards(layered: DataFrame) -> DataFrame:
+    """Each of :func:`profile_documents` as a page of plain text, for people to read."""
+    field = "entry.label, ': ', entry.display, coalesce(concat(' (', entry.context, ')'), '')"
+    reason = f"entry.label, ': ', {display('entry.contribution_logodds', 'ratio')}, ' log-odds'"
+    lines = (
+        "concat('Customer ', customer_id, ' as of ', scoring_cutoff)",
+        """concat(l1_attributes.market, ' account, buying from ', l1_attributes.first_purchase_date,
+                  ' to ', l1_attributes.last_purchase_date, '; orders so far: ', n_invoices)""",
+        "concat('Segment: ', l4_model.segment_name)",
+        f"""concat('Chance of a purchase: ', {display('l4_model.propensity_90d', 'pct')},
+                   ', decile ', l4_model.propensity_decile, ' of 10')""",
+        "concat('Suggested action: ', replace(action, '_', ' '))",
+        _listing("Buying behaviour", "l2_behaviour", field),
+        _listing("Timing and trends", "l3_temporal", field),
+        _listing("Goes with a higher score", "l5_raising", reason),
+        _listing("Goes with a lower score", "l5_lowering", reason),
+    )
+    return layered.selectExpr("customer_id", f"concat_ws('\\n', {', '.join(lines)}) AS card")
+
+
 def profile_lookup(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Answer each request once, with a summary of the profile or a not-found message.
 

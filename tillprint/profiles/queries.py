@@ -71,6 +71,13 @@ class _Today:
         )
         return customers.join(standing, "customer_id", "left")
 
+    def documents(self) -> DataFrame:
+        scores, explained = concurrently(self.store.spark, self.scores, lambda: materialize(self.explained()))
+        reasons = contributions.customer_drivers(explained, self.catalog)
+        families = contributions.driver_families(explained, self.catalog)
+        profiles = assembly.customer_profiles(self.snapshot, self.segments(), scores, reasons)
+        return documents.profile_documents(profiles, reasons, families, self.catalog)
+
 
 def build_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per active customer: features, percentiles, segment, score and its main reasons."""
@@ -134,12 +141,12 @@ def profile_fields(spark: SparkSession, folder: str) -> DataFrame:
 def profile_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One layered document per active customer, also exported as JSON."""
     today = _Today.load(spark, folder, with_country=True)
-    scores, explained = concurrently(spark, today.scores, lambda: materialize(today.explained()))
-    reasons = contributions.customer_drivers(explained, today.catalog)
-    families = contributions.driver_families(explained, today.catalog)
-    profiles = assembly.customer_profiles(today.snapshot, today.segments(), scores, reasons)
-    layered = documents.profile_documents(profiles, reasons, families, today.catalog)
-    return jobs.export_documents(today.store, layered)
+    return jobs.export_documents(today.store, today.documents())
+
+
+def profile_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active customer's profile as a page of plain text."""
+    return documents.profile_cards(_Today.load(spark, folder, with_country=True).documents())
 
 
 def profile_lookup(spark: SparkSession, folder: str) -> DataFrame:

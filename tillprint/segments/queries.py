@@ -91,14 +91,13 @@ def segment_model_selection(spark: SparkSession, folder: str) -> DataFrame:
 def segment_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How compact and well separated the saved segments are on today's customers."""
     blocks, saved = _assigned_blocks(spark, folder)
-    return local_frame(spark, quality.compactness(blocks, [saved.model]), quality.COMPACTNESS_SCHEMA)
+    return quality.compactness_table(blocks, saved.model)
 
 
 def segment_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated mean silhouette of the saved segments on today's customers."""
     blocks, saved = _assigned_blocks(spark, folder)
-    (silhouette,) = quality.silhouettes(blocks, [saved.model], DEFAULTS.seed)
-    return local_frame(spark, [(blocks.n_rows, silhouette)], "n_customers bigint, silhouette double")
+    return quality.silhouette_table(blocks, saved.model, DEFAULTS.seed)
 
 
 def segment_density(spark: SparkSession, folder: str) -> DataFrame:

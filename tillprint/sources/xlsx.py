@@ -1,0 +1,131 @@
+"""Reading a folder of Excel workbooks into tables of sheets and text cells.
+
+A workbook is a compressed archive that cannot be split, so each is streamed by one task. The
+format allows a sheet about a million rows; large inputs come as many files and many tasks.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import posixpath
+import re
+from collections.abc import Iterator
+from itertools import islice
+from xml.etree import ElementTree
+from zipfile import ZipFile
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillprint.operators.ranking import row_numbers
+from tillprint.runtime import files
+from tillprint.runtime.parallel import ship_with_tasks
+from tillprint.runtime.scratch import materialize
+from tillprint.sources.tables import MissingInputError
+
+_MAX_SHEET_ROWS = 1 << 20
+_ROWS_PER_BATCH = 10_000
+_CELLS_SCHEMA = "path string, sheet_no int, sheet_name string, line_no int, cells array<string>"
+# The numbers of the built-in formats that show a date or a time (ECMA-376, 18.8.30).
+_DATE_FORMATS = {*range(14, 23), *range(45, 48)}
+
+
+class _Workbook:
+    """Just enough of the file format to get every cell as the text that it stands for."""
+
+    def __init__(self, content: bytes):
+        self._archive = ZipFile(io.BytesIO(content))
+        book = self._part("xl/workbook.xml")
+        targets = {link.get("Id"): link.get("Target") for link in self._part("xl/_rels/workbook.xml.rels")}
+        self.sheets = {
+            sheet.get("name"): posixpath.join("xl", targets[link]).lstrip("/")
+            for sheet in book.iterfind("{*}sheets/{*}sheet")
+            for attribute, link in sheet.items()
+            if attribute.endswith("}id")
+        }
+        is_1904 = any(found.get("date1904") in ("1", "true") for found in book.iterfind("{*}workbookPr"))
+        self._day_zero = dt.datetime(1904, 1, 1) if is_1904 else dt.datetime(1899, 12, 30)
+        self._strings = [self._text(entry) for entry in self._part("xl/sharedStrings.xml")]
+        self._date_styles = self._find_date_styles(self._part("xl/styles.xml"))
+
+    def _part(self, name: str) -> ElementTree.Element:
+        return ElementTree.fromstring(self._archive.read(name) if name in self._archive.namelist() else "<none/>")
+
+    @staticmethod
+    def _text(element: ElementTree.Element) -> str:
+        return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in element.iterfind(path))
+
+    @staticmethod
+    def _find_date_styles(styles: ElementTree.Element) -> set[int]:
+        formats = _DATE_FORMATS | {
+            int(custom.get("numFmtId"))
+            for custom in styles.iterfind("{*}numFmts/{*}numFmt")
+            if re.search("[dhy]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode").lower()))
+        }
+        cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+        return {no for no, style in cell_styles if int(style.get("numFmtId", 0)) in formats}
+
+    def _value(self, cell: ElementTree.Element) -> str | None:
+        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+        if kind == "inlineStr":
+            return "".join(map(self._text, cell.iterfind("{*}is")))
+        if stored and kind == "s":
+            return self._strings[int(stored)]
+        if stored and kind == "n" and int(cell.get("s", 0)) in self._date_styles:
+            try:
+                return str(self._day_zero + dt.timedelta(seconds=round(float(stored) * 86_400)))
+            except OverflowError:
+                return stored
+        return stored
+
+    def rows(self, sheet_name: str) -> Iterator[list[str | None]]:
+        """The sheet's rows from the top, with None for the cells that a row skips."""
+        with self._archive.open(self.sheets[sheet_name]) as stream:
+            for _, row in ElementTree.iterparse(stream):
+                if not row.tag.endswith("}row"):
+                    continue
+                cells: list[str | None] = []
+                for cell in row.iterfind("{*}c"):
+                    column = 0
+                    for letter in cell.get("r", "").rstrip("0123456789"):
+                        column = 26 * column + ord(letter) - ord("A") + 1
+                    cells += [None] * (column - 1 - len(cells)) + [self._value(cell)]
+                yield cells
+                row.clear()
+
+
+def read_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The ``workbook_sheets`` and ``sheet_rows`` tables of one .xlsx file or a folder of them.
+
+    Sheets are numbered by file name and position; the first row of each is its header.
+    """
+    if not files.exists(spark, path):
+        raise MissingInputError(f"No workbook at {path}")
+    batch_schema = to_arrow_schema(StructType.fromDDL(_CELLS_SCHEMA))
+
+    def read_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in (found for batch in batches for found in batch.to_pylist()):
+            book = _Workbook(found["content"])
+            rows = (
+                dict(zip(batch_schema.names, (found["path"], sheet_no, name, line_no, cells)))
+                for sheet_no, name in enumerate(book.sheets)
+                for line_no, cells in enumerate(book.rows(name))
+            )
+            while portion := list(islice(rows, _ROWS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(portion, batch_schema)
+
+    contents = spark.read.format("binaryFile").load(path, pathGlobFilter="*.xlsx").select("path", "content")
+    lines = materialize(contents.mapInArrow(read_cells, _CELLS_SCHEMA))
+    sheet = ["path", "sheet_no"]
+    sheets = materialize(row_numbers(lines.where("line_no = 0"), sheet).withColumnRenamed("row_no", "sheet_id"))
+    rows = lines.where("line_no > 0").join(sheets.select(*sheet, "sheet_id"), sheet)
+    return (
+        sheets.selectExpr("sheet_id", "sheet_name", "cells AS headers"),
+        rows.selectExpr(f"sheet_id * {_MAX_SHEET_ROWS} + line_no AS row_id", "sheet_id", "cells"),
+    )
+
+
+ship_with_tasks(__name__)
