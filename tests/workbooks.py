@@ -1,0 +1,44 @@
+"""Writing minimal .xlsx files for the tests."""
+
+from __future__ import annotations
+
+import datetime as dt
+from pathlib import Path
+from xml.sax.saxutils import escape, quoteattr
+from zipfile import ZipFile
+
+_MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+# Style 1 shows a date and time; style 2 shows money, in a format that also has letters.
+_STYLES = f"""<styleSheet {_MAIN}><numFmts>
+    <numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/>
+    <numFmt numFmtId="165" formatCode="[Red]0.00&quot; pounds&quot;"/></numFmts>
+    <cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
+
+
+def write_workbook(path: Path, sheets: dict[str, list[list]]) -> None:
+    strings: dict[str, int] = {}
+
+    def cell(place: str, value) -> str:
+        if isinstance(value, str):
+            return f'<c r="{place}" t="s"><v>{strings.setdefault(value, len(strings))}</v></c>'
+        if isinstance(value, dt.datetime):
+            return f'<c r="{place}" s="1"><v>{(value - dt.datetime(1899, 12, 30)) / dt.timedelta(1)}</v></c>'
+        return "" if value is None else f'<c r="{place}" s="2"><v>{value}</v></c>'
+
+    def row(no: int, values: list) -> str:
+        return f"<row>{''.join(cell(f'{chr(65 + at)}{no}', value) for at, value in enumerate(values))}</row>"
+
+    with ZipFile(path, "w") as archive:
+        entries = links = ""
+        for no, (name, rows) in enumerate(sheets.items()):
+            data = "".join(row(row_no, values) for row_no, values in enumerate(rows, 1))
+            sheet = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
+            archive.writestr(f"xl/worksheets/s{no}.xml", sheet)
+            entries += f'<sheet name={quoteattr(name)} sheetId="{no + 1}" r:id="link{no}"/>'
+            links += f'<Relationship Id="link{no}" Target="{"/xl/" if no % 2 else ""}worksheets/s{no}.xml"/>'
+        shared = "".join(f"<si><t>{escape(text)}</t></si>" for text in strings)
+        archive.writestr("xl/workbook.xml", f"<workbook {_MAIN} {_LINKS}><sheets>{entries}</sheets></workbook>")
+        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
+        archive.writestr("xl/sharedStrings.xml", f"<sst {_MAIN}>{shared}</sst>")
+        archive.writestr("xl/styles.xml", _STYLES)

@@ -59,11 +59,24 @@ def tested_features(tree: Tree) -> set[str]:
     return {node.feature for node in tree.values() if not node.is_leaf}
 
 
+def _check_shape(tree: Tree, node_no: int = ROOT) -> int:
+    """Fail unless the subtree is complete and its covers add up; return its cover."""
+    if node_no not in tree:
+        raise ValueError(f"A tree of the model lacks node {node_no}")
+    node = tree[node_no]
+    below = node.cover if node.is_leaf else sum(_check_shape(tree, 2 * node_no + side) for side in (0, 1))
+    if not 0 < below == node.cover:
+        raise ValueError(f"The covers of a tree must be positive and add up, but do not at node {node_no}")
+    return node.cover
+
+
 class TreeEnsemble:
     """Trees whose outputs add up to the log-odds of a purchase."""
 
     def __init__(self, trees: Iterable[Tree]):
         self.trees = list(trees)
+        for tree in self.trees:
+            _check_shape(tree)
         self.features = sorted(set().union(*map(tested_features, self.trees)))
 
     @classmethod
