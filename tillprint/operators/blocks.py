@@ -15,6 +15,7 @@ from tillprint.runtime.parallel import ship_with_tasks
 from tillprint.runtime.scratch import materialize_measured
 
 BLOCK_ROWS = 2048
+_ROWS_PER_TASK = 500_000
 _FAN_IN = 32
 
 
@@ -48,9 +49,10 @@ class Blocks:
     """Rows stored evenly across the cluster for one or many numeric passes."""
 
     def __init__(self, rows: DataFrame, key: str):
-        self._tasks = rows.sparkSession.sparkContext.defaultParallelism
-        self.rows, size = materialize_measured(rows.repartition(self._tasks, key), n="count(*)")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.rows, size = materialize_measured(rows.repartition(cores, key), n="count(*)")
         self.n_rows: int = size["n"]
+        self._tasks = max(cores, self.n_rows // _ROWS_PER_TASK)
         self._key = key
 
     def sample(self, size: int, seed: int) -> pa.RecordBatch:

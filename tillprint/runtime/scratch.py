@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillprint.functions.expressions import named
 from tillprint.runtime import files
@@ -62,11 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, with whole-table aggregates gathered during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**aggregates)))
-    return stored, observation.get
+def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize`, with some whole-table aggregates of the stored rows.
+
+    They cost a scan of a few columns. An ``Observation`` would save it, but in Spark 4.1 leaves
+    the session unserialisable, which breaks the MLlib models of whoever shares it.
+    """
+    stored = materialize(rows)
+    (measured,) = stored.agg(*named(**aggregates)).collect()
+    return stored, measured
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows multiply by the cutoffs after their shuffle, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Nearly every line is a group of its own, for which the small first-level table is only a detour.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # The steps of a run share much of their generated code; keep it compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillprint.functions import dates
 from tillprint.functions.expressions import literal
-from tillprint.runtime import files
 from tillprint.runtime.parallel import concurrently, map_concurrently
 from tillprint.runtime.scratch import materialize_measured, scratch_scope
 from tillprint.sources.store import Store
@@ -72,7 +72,7 @@ class Feed:
     @property
     def last_batch(self) -> int:
         """The latest batch that was applied in full, or -1. Readers see nothing after it."""
-        return max(map(int, files.subfolders(self._store.spark, self._store.path("applied"))), default=-1)
+        return bisect_left(range(2**31), True, key=lambda no: not self._store.has(f"applied/{no}")) - 1
 
     def lines(self) -> DataFrame:
         return self._lines.as_of(self.last_batch)

@@ -116,7 +116,7 @@ def dq_value_distributions(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw lines were kept, and how many excluded for each reason."""
-    return quality.cleaning_funnel(stage_lines(spark, folder))
+    return quality.cleaning_funnel(staging.tallied_lines(read_raw(spark, folder)), weight="n_lines")
 
 
 def dq_customer_overview(spark: SparkSession, folder: str) -> DataFrame:

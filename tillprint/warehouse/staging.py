@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillprint.functions.expressions import first_label, literal, named
+from tillprint.functions.expressions import array, first_label, literal, named, struct
 
 # Two lines are copies of each other when they agree in all of these, nulls included.
 BUSINESS_COLUMNS = (
@@ -40,7 +40,7 @@ _IS_VALID = """is_product AND NOT is_adjustment AND unit_price > 0
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Every raw line with normalised text, exact money and the flags it earns by itself."""
-    return raw.selectExpr(
+    typed = raw.selectExpr(
         "raw_row_id",
         "source_sheet",
         "upper(trim(invoice)) AS invoice_no",
@@ -51,7 +51,12 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         "try_cast(price AS decimal(18, 3)) AS unit_price",
         "customer_id",
         "nullif(trim(country), '') AS country",
-    ).selectExpr(
+    )
+    return _with_flags(typed)
+
+
+def _with_flags(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
         "*",
         _LINE_AMOUNT,
         _IS_CANCEL,
@@ -73,16 +78,23 @@ def stage_lines(raw: DataFrame) -> DataFrame:
         .agg(*named(raw_row_id="min(raw_row_id)"))
         .selectExpr("raw_row_id", "true AS is_original")
     )
+    flagged = typed.join(originals, "raw_row_id", "left")
+    return _with_verdict(flagged.selectExpr(*typed.columns, "is_original IS NULL AS is_exact_dup"))
+
+
+def tallied_lines(raw: DataFrame) -> DataFrame:
+    """The verdicts of :func:`stage_lines` for counting, in one shuffle instead of three.
+
+    A row stands for ``n_lines`` raw lines: an original, or all of its copies.
+    """
+    kinds = array([struct(is_exact_dup="false", n_lines="1L"), struct(is_exact_dup="true", n_lines="count - 1")])
+    tallies = typed_lines(raw).groupBy(*BUSINESS_COLUMNS).count().selectExpr("*", f"inline({kinds})")
+    return _with_verdict(_with_flags(tallies.where("n_lines > 0")))
+
+
+def _with_verdict(lines: DataFrame) -> DataFrame:
     reason = first_label({"exact_duplicate": "is_exact_dup", **_DEFECTS}, "included")
-    return (
-        typed.join(originals.hint("shuffle_hash"), "raw_row_id", "left")
-        .selectExpr(*typed.columns, "is_original IS NULL AS is_exact_dup")
-        .selectExpr(
-            "*",
-            f"{reason} AS exclusion_reason",
-            f"NOT is_exact_dup AND {_IS_VALID} AS include_in_core",
-        )
-    )
+    return lines.select("*", *named(exclusion_reason=reason, include_in_core=f"NOT is_exact_dup AND {_IS_VALID}"))
 
 
 def _as_clean(lines: DataFrame) -> DataFrame:
