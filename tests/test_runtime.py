@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tillprint.runtime import files, scratch
-from tillprint.runtime.bounded import MAX_BROADCAST_ROWS, broadcast_if_small, collect_bounded
+from tillprint.runtime.bounded import MAX_BROADCAST_ROWS, broadcast_if_small, collect_bounded, lookup_table
 from tillprint.runtime.parallel import concurrently
 from tillprint.settings import Schedule, Settings
 
@@ -44,11 +44,13 @@ def test_an_existing_folder_is_never_taken_for_our_own(spark, tmp_path):
         files.OwnFolder(spark, str(tmp_path))
 
 
-def test_large_tables_are_neither_collected_nor_broadcast(spark):
+def test_large_tables_are_neither_collected_nor_broadcast(spark, monkeypatch):
     rows = spark.range(11)
     with pytest.raises(ValueError, match="at most 10 rows of keywords"):
         collect_bounded(rows, "keywords", limit=10)
     assert broadcast_if_small(rows, MAX_BROADCAST_ROWS + 1) is rows
+    monkeypatch.setattr("tillprint.runtime.bounded.MAX_COLLECTED_ROWS", 10)
+    assert lookup_table(rows) is rows
 
 
 def test_settings_are_overridden_from_toml():

@@ -11,9 +11,8 @@ from tillprint.evaluation.calibration import fit_calibrations, logit
 from tillprint.features.labels import LABEL
 from tillprint.functions.expressions import literal, named, sigmoid
 from tillprint.functions.retail import market
-from tillprint.runtime.bounded import local_frame
+from tillprint.runtime.bounded import local_frame, lookup_table
 from tillprint.runtime.parallel import concurrently
-from tillprint.runtime.scratch import materialize
 from tillprint.settings import DEFAULTS, Settings
 
 MODEL = ["model_name"]
@@ -62,7 +61,7 @@ def calibration_metrics(scored: DataFrame) -> DataFrame:
 def thresholds(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model's yes/no threshold, chosen on the validation cutoff alone."""
     curve = curves.score_curve(_valid(scored, settings), MODEL)
-    return materialize(curves.measure(curve, MODEL, "threshold"))
+    return lookup_table(curves.measure(curve, MODEL, "threshold"))
 
 
 def threshold_metrics(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

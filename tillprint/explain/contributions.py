@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillprint.explain.shapley import base_value, contributions
 from tillprint.features.catalog import Catalog
 from tillprint.functions.expressions import array, literal, named, settled, struct
+from tillprint.functions.vectors import feature_vector
 from tillprint.operators.blocks import vectors
 from tillprint.propensity.linear import LinearModel
-from tillprint.propensity.trees import TreeEnsemble, columns_of, feature_vector
+from tillprint.propensity.trees import TreeEnsemble, columns_of
 
 DIRECTIONS = {"raises": 1, "lowers": -1}
 
@@ -44,12 +45,11 @@ def explain_linear(rows: DataFrame, model: LinearModel) -> DataFrame:
 
     Scaled inputs average zero in training, so each term of the sum is its feature's Shapley value.
     """
-    terms = (f"{literal(weight)} * ({scale.scaled})" for weight, scale in zip(model.coefficients, model.scaling))
     return rows.select(
         "customer_id",
         *named(
             feature_values=feature_vector(model.scaling.names),
-            contributions=array(terms),
+            contributions=model.terms(model.scaling.vector),
             base_value=literal(model.intercept),
         ),
         model.log_odds().alias("log_odds"),

@@ -12,18 +12,11 @@ from pyspark.sql import functions as F
 from tillprint.evaluation import curves
 from tillprint.features.catalog import Catalog
 from tillprint.features.labels import LABEL
+from tillprint.functions.vectors import feature_vector
 from tillprint.operators.blocks import vectors
 from tillprint.operators.ranking import row_numbers
 from tillprint.operators.sampling import uniform
-from tillprint.propensity.trees import (
-    Columns,
-    Tree,
-    TreeEnsemble,
-    columns_of,
-    feature_vector,
-    tested_features,
-    tree_output,
-)
+from tillprint.propensity.trees import Columns, Tree, TreeEnsemble, columns_of, tested_features, tree_output
 from tillprint.runtime.bounded import collect_bounded, local_frame
 from tillprint.runtime.parallel import ship_with_tasks
 from tillprint.settings import DEFAULTS, Settings

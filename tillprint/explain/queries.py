@@ -13,6 +13,7 @@ from tillprint.propensity.linear import logistic_grid
 from tillprint.propensity.queries import load_trees
 from tillprint.propensity.scoring import score_customers
 from tillprint.propensity.trees import TreeEnsemble
+from tillprint.runtime.bounded import lookup_table
 from tillprint.runtime.parallel import concurrently, map_concurrently
 from tillprint.runtime.scratch import materialize
 from tillprint.settings import DEFAULTS
@@ -87,7 +88,7 @@ def most_confident_customers(spark: SparkSession, folder: str) -> DataFrame:
     history, trees, catalog = _inputs(spark, folder)
     snapshot = materialize(frames.features_today(history))
     scores = score_customers(snapshot, trees.log_odds(), DEFAULTS.propensity.saved_model_threshold)
-    picked = materialize(contributions.most_confident(scores))
+    picked = lookup_table(contributions.most_confident(scores))
     explained = contributions.explain(snapshot.join(picked, "customer_id"), trees, catalog)
     return picked.join(contributions.customer_drivers(explained, catalog), "customer_id").selectExpr(
         *picked.columns, "direction", "rank", "label", "feature_value", "contribution_logodds"

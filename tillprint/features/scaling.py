@@ -7,7 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillprint.features.catalog import Catalog
-from tillprint.functions.expressions import array, literal, named, quoted
+from tillprint.functions.expressions import literal, named, quoted
+from tillprint.functions.vectors import feature_vector
 from tillprint.operators.quantiles import quantiles
 from tillprint.operators.reshape import melt
 from tillprint.runtime.bounded import collect_bounded, local_frame
@@ -31,20 +32,6 @@ class Scale:
     mean: float = 0.0
     std: float = 1.0
 
-    @property
-    def unscaled(self) -> str:
-        value = f"double({quoted(self.feature)})"
-        return damped(value) if self.is_skewed else value
-
-    @property
-    def clipped(self) -> str:
-        inside = f"least(greatest({self.unscaled}, {literal(self.low)}), {literal(self.high)})"
-        return f"if({quoted(self.feature)} IS NULL, {literal(self.fill)}, {inside})"
-
-    @property
-    def scaled(self) -> str:
-        return f"({self.clipped} - {literal(self.mean)}) / {literal(self.std)}"
-
 
 class Scaling(tuple[Scale, ...]):
     """The preparation of an input vector, element by element."""
@@ -53,16 +40,15 @@ class Scaling(tuple[Scale, ...]):
     def fit(cls, rows: DataFrame, catalog: Catalog, tail: float = 0.01) -> Scaling:
         """Learn all parameters from ``rows`` alone, which are read three times."""
         scales = [Scale(entry.feature, entry.is_skewed) for entry in catalog]
-        values = melt(rows, (scale.unscaled for scale in scales))
+        values = melt(rows, map(quoted, catalog.names)).selectExpr(
+            "measure_no", f"{cls(scales)._unscaled('value', 'measure_no')} AS value"
+        )
         # Clipping both tails leaves the median where it is, so one search finds all three.
         limits = quantiles(values, ["measure_no"], low=tail, fill=0.5, high=1 - tail)
         for no, _, low, fill, high in collect_bounded(limits, "clipping limits"):
             scales[no] = replace(scales[no], low=low, high=high, fill=fill, mean=low)
-        moments = (
-            melt(rows, (scale.clipped for scale in scales))
-            .groupBy("measure_no")
-            .agg(*named(mean="avg(value)", std="stddev_pop(value)"))
-        )
+        clipped = cls(scales)._clipped("value", "measure_no")
+        moments = values.groupBy("measure_no").agg(*named(mean=f"avg({clipped})", std=f"stddev_pop({clipped})"))
         for no, mean, std in collect_bounded(moments, "feature moments"):
             if scales[no].low < scales[no].high:
                 scales[no] = replace(scales[no], mean=mean, std=std or 1.0)
@@ -88,4 +74,16 @@ class Scaling(tuple[Scale, ...]):
     @property
     def vector(self) -> str:
         """The expression for a row's prepared inputs, none of them null."""
-        return array(scale.scaled for scale in self)
+        unscaled = f"transform({feature_vector(self.names)}, (x, at) -> {self._unscaled('x', 'at')})"
+        scaled = f"({self._clipped('x', 'at')} - {self._each('mean')}[at]) / {self._each('std')}[at]"
+        return f"transform({unscaled}, (x, at) -> {scaled})"
+
+    def _each(self, parameter: str) -> str:
+        return literal([getattr(scale, parameter) for scale in self])
+
+    def _unscaled(self, value: str, position: str) -> str:
+        return f"if({self._each('is_skewed')}[{position}], {damped(value)}, {value})"
+
+    def _clipped(self, value: str, position: str) -> str:
+        low, high, fill = (f"{self._each(parameter)}[{position}]" for parameter in ("low", "high", "fill"))
+        return f"if({value} IS NULL, {fill}, least(greatest({value}, {low}), {high}))"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillprint.functions.expressions import named
 from tillprint.operators.joins import join_null_safe
+from tillprint.runtime.bounded import lookup_table
 from tillprint.runtime.scratch import materialize
 
 
@@ -56,9 +57,8 @@ def row_numbers(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -
         .agg(*named(_size="count(*)", _first_id="min(_id)"))
         .selectExpr(*by, "_slice", f"{earlier} + 1 - _first_id AS _offset", f"{total} AS n_rows")
     )
-    return join_null_safe(sliced, offsets, [*by, "_slice"]).selectExpr(
-        *rows.columns, "_id + _offset AS row_no", "n_rows"
-    )
+    shifted = join_null_safe(sliced, lookup_table(offsets), [*by, "_slice"])
+    return shifted.selectExpr(*rows.columns, "_id + _offset AS row_no", "n_rows")
 
 
 def running_totals(
@@ -94,9 +94,8 @@ def running_totals(
         .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
         .selectExpr(*by, "_slice", *shifts)
     )
-    return join_null_safe(sliced.selectExpr("*", *local), offsets, [*by, "_slice"]).selectExpr(
-        *rows.columns, *results
-    )
+    shifted = join_null_safe(sliced.selectExpr("*", *local), lookup_table(offsets), [*by, "_slice"])
+    return shifted.selectExpr(*rows.columns, *results)
 
 
 def value_standings(

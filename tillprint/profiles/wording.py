@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillprint.features.catalog import Catalog, Feature
-from tillprint.functions.expressions import array, first_label, first_match, literal, quoted, struct
+from tillprint.features.catalog import Catalog
+from tillprint.functions.expressions import first_label, first_match, literal, struct
 from tillprint.functions.formatting import NOT_AVAILABLE, display, exact, signed_percent, whole_percent
+from tillprint.functions.vectors import feature_vector
 from tillprint.profiles.assembly import PERCENTILES
 
 TREND_FEATURES = ("gross_spend_90d", "spend_trend_90d_log_ratio")
@@ -32,9 +33,7 @@ def spend_trend() -> str:
 
 
 def context(feature: str) -> str:
-    """The feature's percentile in words; null for a feature that has none."""
-    if feature not in PERCENTILES:
-        return "string(NULL)"
+    """The feature's percentile in words."""
     share = PERCENTILES[feature]
     if feature == "recency_days":
         ahead, last = "more recent than ", "among the least recent active customers (tied)"
@@ -44,20 +43,24 @@ def context(feature: str) -> str:
     return first_match([(f"{exact(share)} < 0.005", literal(last))], compared)
 
 
-def _field(entry: Feature) -> str:
-    raw = f"double({quoted(entry.feature)})"
-    return struct(
-        feature=literal(entry.feature),
-        label=literal(entry.label),
-        raw=raw,
-        display=spend_trend() if entry.display_kind == "trend" else display(raw, entry.display_kind),
-        context=context(entry.feature),
-    )
-
-
 def fields(catalog: Catalog) -> str:
     """An array with the value, display text and context of each of the features."""
-    return f"cast({array(map(_field, catalog))} AS array<{FIELD_TYPE}>)"
+    if not catalog:
+        return f"cast(array() AS array<{FIELD_TYPE}>)"
+    kinds = [entry.display_kind for entry in catalog]
+    texts = (
+        (f"{literal(kinds)}[at] = {literal(kind)}", spend_trend() if kind == "trend" else display("raw", kind))
+        for kind in dict.fromkeys(kinds)
+    )
+    contexts = ((f"at = {at}", context(name)) for at, name in enumerate(catalog.names) if name in PERCENTILES)
+    field = struct(
+        feature=f"{literal(catalog.names)}[at]",
+        label=f"{literal([entry.label for entry in catalog])}[at]",
+        raw="raw",
+        display=first_match(texts),
+        context=first_match(contexts, "string(NULL)"),
+    )
+    return f"transform({feature_vector(catalog.names)}, (raw, at) -> {field})"
 
 
 def profile_wording(profiles: DataFrame) -> DataFrame:

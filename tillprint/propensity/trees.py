@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillprint.functions.expressions import array, quoted
+from tillprint.functions.vectors import feature_vector
 from tillprint.operators.blocks import matrix
 from tillprint.runtime.bounded import collect_bounded, local_frame
 from tillprint.runtime.parallel import ship_with_tasks
@@ -38,12 +38,8 @@ Tree = dict[int, Node]
 Columns = dict[str, np.ndarray]
 
 
-def feature_vector(names: Iterable[str]) -> str:
-    return f"cast({array(f'double({quoted(name)})' for name in names)} AS array<double>)"
-
-
 def columns_of(vectors: pa.Array, names: Sequence[str]) -> Columns:
-    """A batch of :func:`feature_vector` values as one contiguous array per feature."""
+    """A batch of feature vectors as one contiguous array per feature."""
     return dict(zip(names, np.ascontiguousarray(matrix(vectors, len(names)).T)))
 
 

@@ -32,8 +32,19 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute a join's small side now and broadcast it; should it prove large, the join shuffles.
+
+    Left to find that out for itself, Spark would already have shuffled the other side.
+    """
+    collected = rows.limit(MAX_COLLECTED_ROWS + 1).collect()
+    if len(collected) > MAX_COLLECTED_ROWS:
+        return rows
+    return F.broadcast(local_frame(rows.sparkSession, collected, rows.schema))
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame of known size that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

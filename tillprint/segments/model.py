@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillprint.features.catalog import Catalog
 from tillprint.features.scaling import Scaling
-from tillprint.functions.expressions import array, literal
+from tillprint.functions.expressions import literal
+from tillprint.functions.vectors import squared_distance
 from tillprint.runtime.bounded import collect_bounded, local_frame
 from tillprint.segments.clusterers import Clusterer, KMeans, Mixture, Points
 from tillprint.sources.store import Store
@@ -29,10 +30,7 @@ def with_points(rows: DataFrame, scaling: Scaling) -> DataFrame:
 
 
 def _nearest_centre(points: DataFrame, model: KMeans) -> DataFrame:
-    squared_distances = array(
-        " + ".join(f"pow(point[{axis}] - {literal(value)}, 2)" for axis, value in enumerate(centre))
-        for centre in model.centres
-    )
+    squared_distances = f"transform({literal(model.centres)}, centre -> {squared_distance('point', 'centre')})"
     return points.selectExpr("*", f"{squared_distances} AS _squared").selectExpr(
         "* EXCEPT (_squared)",
         "int(array_position(_squared, array_min(_squared))) - 1 AS _position",

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillprint.operators.ranking import row_numbers
 from tillprint.runtime import files
+from tillprint.runtime.bounded import lookup_table
 from tillprint.runtime.parallel import ship_with_tasks
 from tillprint.runtime.scratch import materialize
 from tillprint.sources.tables import MissingInputError
@@ -120,7 +121,7 @@ def read_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     contents = spark.read.format("binaryFile").load(path, pathGlobFilter="*.xlsx").select("path", "content")
     lines = materialize(contents.mapInArrow(read_cells, _CELLS_SCHEMA))
     sheet = ["path", "sheet_no"]
-    sheets = materialize(row_numbers(lines.where("line_no = 0"), sheet).withColumnRenamed("row_no", "sheet_id"))
+    sheets = lookup_table(row_numbers(lines.where("line_no = 0"), sheet).withColumnRenamed("row_no", "sheet_id"))
     rows = lines.where("line_no > 0").join(sheets.select(*sheet, "sheet_id"), sheet)
     return (
         sheets.selectExpr("sheet_id", "sheet_name", "cells AS headers"),
