@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.compare import assert_same_rows, records
 from tests.inputs import line, raw_frame
@@ -65,7 +66,8 @@ def test_csv_exports_may_differ_in_headers_and_line_endings(spark, tmp_path):
     cells = ["1", "10001", "RED KITE", "2", "2011-01-10 09:00:00", "1.5", "7", "United Kingdom"]
     write_export(tmp_path, "desk/1.csv", HEADERS, cells, ending="\r\n", mark="\ufeff")
     write_export(tmp_path, "web/1.csv", ["", *HEADERS[::-1], "Country"], ["note", *cells[::-1], "ignored"])
-    expected = [line(source_sheet="desk"), line(source_sheet="web")]
+    write_export(tmp_path, "100% C++/1.csv", HEADERS, cells, ending="\r\n")
+    expected = [line(source_sheet=name) for name in ("desk", "web", "100% C++")]
     assert_same_rows(records(read_csv_folder(spark, str(tmp_path))), expected)
 
 
@@ -75,6 +77,10 @@ def test_a_csv_load_stops_rather_than_guess(spark, tmp_path):
     write_export(tmp_path, "short/desk/1.csv", HEADERS[:-1])
     with pytest.raises(ValueError, match="lack country"):
         read_csv_folder(spark, str(tmp_path / "short"))
+    write_export(tmp_path, "mixed/desk/1.csv", HEADERS, [""] * 8)
+    write_export(tmp_path, "mixed/desk/2.csv", HEADERS[::-1], [""] * 8)
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_csv_folder(spark, str(tmp_path / "mixed")).collect()
 
 
 def test_a_store_replaces_tables_and_refuses_incomplete_ones(spark, store, tmp_path):

@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import io
 import uuid
-from urllib.parse import unquote
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,58 +24,68 @@ PARTITION_PREFIX = "source_sheet="
 _MAX_HEADER_BYTES = 1 << 16
 
 
-def _read_export(spark: SparkSession, folder: str, subfolder: str) -> DataFrame | None:
-    path = files.join(folder, subfolder)
-    beginning = files.read_first_bytes(spark, path, _MAX_HEADER_BYTES)
+class _Layout(NamedTuple):
+    """What exports must share to be read by one scan."""
+
+    headers: tuple[str, ...]
+    line_ending: str
+
+
+def _find_layout(spark: SparkSession, export: str) -> _Layout | None:
+    beginning = files.read_first_bytes(spark, export, _MAX_HEADER_BYTES)
     if beginning is None:
         return None
     text = beginning.decode("utf-8-sig", errors="replace")
-    headers = next(csv.reader(io.StringIO(text, newline="")))
+    headers = next(csv.reader(io.StringIO(text, newline="")), [])
     if missing := missing_columns(headers):
-        raise ValueError(f"The CSV files in {path} lack {', '.join(missing)}; they have {headers}")
+        raise ValueError(f"The CSV files in {export} lack {', '.join(missing)}; they have {headers}")
+    return _Layout(tuple(headers), "\r\n" if text.partition("\n")[0].endswith("\r") else "\n")
+
+
+def _export_name() -> str:
+    def decoded(text: str) -> str:
+        return f"try_url_decode(replace({text}, '+', '%2B'))"
+
+    subfolder = decoded("split_part(_metadata.file_path, '/', -2)")
+    after_prefix = decoded(f"substring({subfolder}, {len(PARTITION_PREFIX) + 1})")
+    return f"coalesce(if(startswith({subfolder}, {literal(PARTITION_PREFIX)}), {after_prefix}, NULL), {subfolder})"
 
-    names, positions = _column_names(headers), locate_columns(headers)
+
+def _read_exports(spark: SparkSession, layout: _Layout, exports: Sequence[str]) -> DataFrame:
+    headers, positions = layout.headers, locate_columns(layout.headers)
+    # With the headers as column names, Spark checks every file against them.
+    are_names = all(headers) and len({header.lower() for header in headers}) == len(headers)
+    names = headers if are_names else [f"column_{at}" for at in range(len(headers))]
     types = {positions[column]: kind for column, (kind, _) in RAW_COLUMNS.items()}
-    options = {
-        **CSV_OPTIONS,
-        "multiLine": True,
+    records = spark.read.options(**CSV_OPTIONS).csv(
+        list(map(files.escape_glob, exports)),
+        schema=", ".join(f"{quoted(name)} {types.get(at, 'string')}" for at, name in enumerate(names)),
+        enforceSchema=not are_names,
+        mode="FAILFAST",
+        multiLine=True,
         # Stated, because a detected line ending would also be rewritten inside quoted text.
-        "lineSep": "\r\n" if text.partition("\n")[0].endswith("\r") else "\n",
+        lineSep=layout.line_ending,
         # A marker that no text equals leaves only unquoted empty cells null, and "" empty.
-        "nullValue": uuid.uuid4().hex,
-        # A value that does not fit its type, or a file with other headers, stops the load.
-        "mode": "FAILFAST",
-        "enforceSchema": names != headers,
-    }
-    schema = ", ".join(f"{quoted(name)} {types.get(at, 'string')}" for at, name in enumerate(names))
-    is_encoded = subfolder.startswith(PARTITION_PREFIX)
-    export = unquote(subfolder.removeprefix(PARTITION_PREFIX)) if is_encoded else subfolder
-    return (
-        spark.read.schema(schema)
-        .options(**options)
-        .csv(files.escape_glob(path))
-        .selectExpr(
-            f"{literal(export)} AS source_sheet",
-            *(f"{quoted(names[at])} AS {column}" for column, at in positions.items()),
-        )
+        nullValue=uuid.uuid4().hex,
+    )
+    return records.selectExpr(
+        f"{_export_name()} AS source_sheet", *(f"{quoted(names[at])} AS {column}" for column, at in positions.items())
     )
-
-
-def _column_names(headers: list[str]) -> list[str]:
-    """The headers themselves, so that Spark checks every file against them, if they are usable."""
-    if all(headers) and len({header.lower() for header in headers}) == len(headers):
-        return headers
-    return [f"column_{at}" for at in range(len(headers))]
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of all exports with their ``source_sheet``. Headers may differ between exports."""
-    subfolders = [name for name in files.subfolders(spark, folder) if not name.startswith(("_", "."))]
-    found = map_concurrently(spark, lambda name: _read_export(spark, folder, name), subfolders)
-    exports = [export for export in found if export is not None]
-    if not exports:
+    """All records of all exports with their ``source_sheet``.
+
+    Headers may differ between exports. A value that does not fit its type stops the load.
+    """
+    exports = [files.join(folder, name) for name in files.subfolders(spark, folder) if not name.startswith(("_", "."))]
+    alike: dict[_Layout, list[str]] = {}
+    for export, layout in zip(exports, map_concurrently(spark, lambda path: _find_layout(spark, path), exports)):
+        if layout:
+            alike.setdefault(layout, []).append(export)
+    if not alike:
         raise MissingInputError(f"No CSV exports at {folder}: expected one subfolder of files for each")
-    return union_all(exports)
+    return union_all(_read_exports(spark, layout, paths) for layout, paths in alike.items())
 
 
 def ingest_csv_folder(store: Store, folder: str) -> DataFrame:
