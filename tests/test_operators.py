@@ -53,11 +53,8 @@ def test_running_totals_equal_plain_windows(rows):
 
 
 def test_standings_give_percent_ranks_and_average_ranks(rows):
-    found = (
-        ranking.value_standings(rows.dropna(), "value", "id", ["team"], peers="true")
-        .selectExpr("*", f"{ranking.percent_rank('peers')} AS share", f"{ranking.centred_rank('peers')} AS centred")
-        .toPandas()
-    )
+    results = {"share": ranking.percent_rank(), "centred": ranking.centred_rank()}
+    found = ranking.value_standings(rows.dropna(), ["team"], "id", **results).toPandas()
     by_team = found.groupby("team")["value"]
     n = by_team.transform("size")
     assert len(found) == rows.dropna().count()
@@ -103,6 +100,11 @@ def test_block_statistics_survive_a_deep_merge_tree(spark, monkeypatch):
     assert count == 111 and np.allclose(total, points.sum(axis=0))
 
 
+def test_blocks_by_key_keep_each_key_in_one_piece(spark):
+    rows = spark.range(70_000).selectExpr("id div 7 AS key")
+    assert blocks.summarise_by_key(rows, 70_000, "key", lambda block: len(block["key"].unique())) == 10_000
+
+
 def test_a_sample_does_not_depend_on_partitioning_and_is_bounded(spark):
     ids = spark.range(5000)
     one, other = (draw_sample(table, "id", "0.1", 500, seed=3) for table in (ids, ids.repartition(5)))

@@ -44,11 +44,12 @@ def test_an_existing_folder_is_never_taken_for_our_own(spark, tmp_path):
         files.OwnFolder(spark, str(tmp_path))
 
 
-def test_large_tables_are_neither_collected_nor_broadcast(spark, monkeypatch):
+def test_large_tables_are_neither_collected_nor_broadcast(spark, monkeypatch, capsys):
     rows = spark.range(11)
     with pytest.raises(ValueError, match="at most 10 rows of keywords"):
         collect_bounded(rows, "keywords", limit=10)
-    assert broadcast_if_small(rows, MAX_BROADCAST_ROWS + 1) is rows
+    spark.range(3).join(broadcast_if_small(rows, MAX_BROADCAST_ROWS + 1), "id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
     monkeypatch.setattr("tillprint.runtime.bounded.MAX_COLLECTED_ROWS", 10)
     assert lookup_table(rows) is rows
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillprint.features.catalog import Catalog
 from tillprint.features.frames import ROW_KEY
 from tillprint.functions.expressions import array, named, quoted, settled
-from tillprint.operators.blocks import Blocks, matrix
+from tillprint.operators.blocks import summarise_by_key
 from tillprint.operators.ranking import centred_rank, value_standings
 from tillprint.operators.reshape import melt
 from tillprint.runtime.bounded import collect_bounded, local_frame
@@ -42,35 +42,28 @@ def feature_correlations(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """
     names = catalog.names
     members, classes, shared_rows = _presence_classes(rows, names)
-    populations = [f"class_{no}" for no in range(len(members))]
-    flagged = rows.selectExpr(
-        "*", *(f"{quoted(names[no])} IS NOT NULL AS {flag}" for no, flag in zip(members, populations))
-    )
-    values = (
-        melt(flagged, map(quoted, names), keep=[*ROW_KEY, *populations])
-        .where("value IS NOT NULL")
-        .selectExpr("* EXCEPT (value)", f"{settled('value')} AS value")
-    )
-    ranks = value_standings(
-        values, "value", "customer_id", ["measure_no"], **{flag: flag for flag in populations}
-    ).selectExpr(
-        *ROW_KEY,
-        "measure_no",
-        f"{array(f'if({flag}, {centred_rank(flag)}, 0D)' for flag in populations)} AS ranks",
-    )
-    per_row = ranks.repartition(*ROW_KEY).groupBy(*ROW_KEY)
-    entries = per_row.agg(*named(entries="collect_list(struct(measure_no, ranks))"))
+    flags = {f"class_{no}": f"{quoted(names[member])} IS NOT NULL" for no, member in enumerate(members)}
+    values = melt(rows.select("*", *named(**flags)), map(quoted, names), keep=[*ROW_KEY, *flags])
+    ranks = {f"rank_in_{flag}": centred_rank(flag) for flag in flags}
+    ranked = value_standings(
+        values.selectExpr("* EXCEPT (value)", f"{settled('value')} AS value"),
+        by=["measure_no"],
+        row_key="customer_id",
+        populations={flag: flag for flag in flags},
+        **ranks,
+    ).selectExpr("customer_id", "unix_date(cutoff_date) AS cutoff", "measure_no", *ranks)
     shape = (len(names), len(members))
 
     def rank_products(block: pa.RecordBatch) -> np.ndarray:
-        cells = block["entries"].flatten()
-        row_nos = np.repeat(np.arange(block.num_rows), block["entries"].value_lengths().to_numpy())
-        dense = np.zeros((block.num_rows, *shape))
-        dense[row_nos, cells.field("measure_no").to_numpy()] = matrix(cells.field("ranks"))
-        flat = dense.reshape(block.num_rows, -1)
+        customers, cutoffs = (np.unique(block[key], return_inverse=True)[1] for key in ("customer_id", "cutoff"))
+        row_nos = np.unique(customers * (cutoffs.max() + 1) + cutoffs, return_inverse=True)[1]
+        dense = np.full((row_nos.max() + 1, *shape), np.nan)
+        dense[row_nos, block["measure_no"].to_numpy()] = np.column_stack([block[name] for name in ranks])
+        is_in_class = ~np.isnan(dense[:, None, members, 0])
+        flat = (np.nan_to_num(dense) * is_in_class).reshape(len(dense), -1)
         return (flat.T @ flat).reshape(*shape, *shape)
 
-    products = Blocks(entries, "customer_id").summarise(rank_products)
+    products = summarise_by_key(ranked, int(shared_rows.trace()), "customer_id", rank_products)
 
     def describe(a: int, b: int) -> tuple:
         left, right = (a, classes[b]), (b, classes[a])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,15 @@ from pyspark.sql import DataFrame
 
 from tillprint.operators.sampling import draw_sample
 from tillprint.runtime.parallel import ship_with_tasks
-from tillprint.runtime.scratch import materialize_measured
+from tillprint.runtime.scratch import materialize
 
 BLOCK_ROWS = 2048
 _ROWS_PER_TASK = 500_000
 _FAN_IN = 32
 
+# Reduces a block to something whose size does not depend on the number of rows.
+Statistic = Callable[[pa.RecordBatch], object]
+
 
 def matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """A column of equally long arrays as a matrix, with NaN for null elements."""
@@ -45,46 +49,69 @@ def _merged(statistics: Iterator, merge: Callable) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"statistic": pa.array([total], pa.binary())})
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, batch.num_rows, BLOCK_ROWS))
+
+
+def _unbroken_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``key``, cut again so that rows with the same key stay together."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        keys = rows[key].to_numpy()
+        last_run = int(np.searchsorted(keys, keys[-1]))
+        if last_run:
+            yield rows.slice(0, last_run)
+        held = rows.slice(last_run)
+    if held is not None:
+        yield held
+
+
+def _summarise(rows: DataFrame, tasks: int, cut: Callable, statistic: Callable, merge: Callable):
+    """No task, and not the application either, receives more than a few dozen partial results."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged(map(statistic, cut(batches)), merge)
+
+    def per_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part.as_py() for batch in batches for part in batch["statistic"])
+        return _merged(map(pickle.loads, parts), merge)
+
+    partials = rows.mapInArrow(per_task, "statistic binary")
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        partials = partials.repartition(tasks).mapInArrow(per_branch, "statistic binary")
+    parts = [pickle.loads(row.statistic) for row in partials.collect()]
+    return reduce(merge, parts) if parts else None
+
+
+def _tasks_for(rows: DataFrame, n_rows: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+
+
+def summarise_by_key(rows: DataFrame, n_rows: int, key: str, statistic: Statistic):
+    """Add up ``statistic(block)`` over blocks that never part the few rows of a numeric key."""
+    tasks = _tasks_for(rows, n_rows)
+    together = rows.repartition(tasks, key).sortWithinPartitions(key)
+    return _summarise(together, tasks, partial(_unbroken_runs, key=key), statistic, add)
+
+
 class Blocks:
     """Rows stored evenly across the cluster for one or many numeric passes."""
 
     def __init__(self, rows: DataFrame, key: str):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.rows, size = materialize_measured(rows.repartition(cores, key), n="count(*)")
-        self.n_rows: int = size["n"]
-        self._tasks = max(cores, self.n_rows // _ROWS_PER_TASK)
+        self.rows = materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key))
+        self.n_rows = self.rows.count()
         self._key = key
 
     def sample(self, size: int, seed: int) -> pa.RecordBatch:
         """About ``size`` rows, the same ones each time; all if there are no more than that."""
         return draw_sample(self.rows, self._key, f"{size} / {max(self.n_rows, 1)}", size, seed)
 
-    def summarise(self, statistic: Callable[[pa.RecordBatch], object], merge: Callable = add):
-        """Merge ``statistic(block)`` over all blocks; None if there are no rows.
-
-        The statistic's size must not depend on the number of rows. No task, and not the
-        application either, receives more than a few dozen partial results.
-        """
-
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (
-                batch.slice(start, BLOCK_ROWS)
-                for batch in batches
-                for start in range(0, batch.num_rows, BLOCK_ROWS)
-            )
-            return _merged(map(statistic, blocks), merge)
-
-        def per_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (part.as_py() for batch in batches for part in batch["statistic"])
-            return _merged(map(pickle.loads, parts), merge)
-
-        branches = self._tasks
-        partials = self.rows.coalesce(branches).mapInArrow(per_task, "statistic binary")
-        while branches > _FAN_IN:
-            branches = -(-branches // _FAN_IN)
-            partials = partials.repartition(branches).mapInArrow(per_branch, "statistic binary")
-        parts = [pickle.loads(row.statistic) for row in partials.collect()]
-        return reduce(merge, parts) if parts else None
+    def summarise(self, statistic: Statistic, merge: Callable = add):
+        """Merge ``statistic(block)`` over all blocks; None if there are no rows."""
+        tasks = _tasks_for(self.rows, self.n_rows)
+        return _summarise(self.rows.coalesce(tasks), tasks, _blocks, statistic, merge)
 
 
 ship_with_tasks(__name__)

@@ -8,14 +8,14 @@ see other borders than the first attempt did.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillprint.functions.expressions import named
 from tillprint.operators.joins import join_null_safe
-from tillprint.runtime.bounded import lookup_table
+from tillprint.runtime.bounded import broadcast_if_small, lookup_table
 from tillprint.runtime.scratch import materialize
 
 
@@ -61,20 +61,21 @@ def row_numbers(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -
     return shifted.selectExpr(*rows.columns, "_id + _offset AS row_no", "n_rows")
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add three sums within the ``by`` group for each of the non-null ``amounts``.
 
     ``<amount>_running`` covers the rows up to this one and those tied with it,
     ``<amount>_tied`` the tied rows alone, and ``<amount>_total`` the whole group. Tied rows
     share a task, so aggregate heavy ties first.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*sort_keys([*by, *order])).selectExpr(
-            "*", "spark_partition_id() AS _slice"
-        )
-    )
+    return _accumulate(_slices(rows, [*by, *order]), order, amounts, by)
+
+
+def _slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(rows.repartitionByRange(*sort_keys(keys)).selectExpr("*", "spark_partition_id() AS _slice"))
+
+
+def _accumulate(sliced: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str]) -> DataFrame:
     in_slice = f"{_partition([*by, '_slice'])} ORDER BY {', '.join(order)}"
     local, shifts, results = [], [], []
     for amount in amounts:
@@ -84,51 +85,51 @@ def running_totals(
             f"sum({amount}) OVER ({in_slice}) AS _{amount}_local",
             f"sum({amount}) OVER ({in_slice} RANGE CURRENT ROW) AS {amount}_tied",
         ]
-        results += [
-            f"_{amount}_earlier + _{amount}_local AS {amount}_running",
-            f"{amount}_tied",
-            f"{amount}_total",
-        ]
+        results += [f"_{amount}_earlier + _{amount}_local AS {amount}_running", f"{amount}_tied", f"{amount}_total"]
     offsets = (
         sliced.groupBy(*by, "_slice")
         .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
         .selectExpr(*by, "_slice", *shifts)
     )
     shifted = join_null_safe(sliced.selectExpr("*", *local), lookup_table(offsets), [*by, "_slice"])
-    return shifted.selectExpr(*rows.columns, *results)
+    return shifted.selectExpr(*(name for name in sliced.columns if name != "_slice"), *results)
 
 
 def value_standings(
-    rows: DataFrame, value: str, row_key: str, by: Sequence[str], **populations: str
+    rows: DataFrame,
+    by: Sequence[str],
+    row_key: str,
+    populations: Mapping[str, str] | None = None,
+    **results: str,
 ) -> DataFrame:
-    """Place each row's non-null ``value`` among the rows of its ``by`` group.
+    """Add ``results`` that say where each row's non-null ``value`` stands in its ``by`` group.
 
-    Each keyword names a population by a condition on the rows, and adds the counts of its
-    members with a smaller value, ``<name>_below``, an equal one, ``<name>_tied``, and any,
-    ``<name>_total``. The counts return to the rows under a salt taken from ``row_key``, so a
-    value that most rows share is still joined by many tasks.
+    They are expressions over the numbers of rows with a smaller value, ``peers_below``, an equal
+    one, ``peers_tied``, and any, ``peers_total``. ``populations`` replaces "peers" by named
+    conditions on the rows. The results return to the rows under a salt taken from ``row_key``,
+    so a value that most rows share is still joined by many tasks.
     """
+    populations = populations or {"peers": "true"}
     salts = rows.sparkSession.sparkContext.defaultParallelism
-    keys = [*by, value, "_salt"]
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({row_key}), {salts})) AS _salt")
-    counts = salted.groupBy(*keys).agg(
-        *named(**{name: f"count_if({member})" for name, member in populations.items()})
-    )
-    standings = running_totals(counts, [value], list(populations), by).selectExpr(
-        *keys,
-        *(f"{name}_running - {name}_tied AS {name}_below" for name in populations),
-        *(f"{name}_{part}" for name in populations for part in ("tied", "total")),
+    keys = [*by, "value", "_salt"]
+    salted = rows.where("value IS NOT NULL").selectExpr("*", f"int(pmod(xxhash64({row_key}), {salts})) AS _salt")
+    members = named(**{name: f"count_if({condition})" for name, condition in populations.items()})
+    counts = _slices(salted.groupBy(*keys).agg(*members), [*by, "value"])
+    standings = (
+        _accumulate(counts, ["value"], list(populations), by)
+        .selectExpr("*", *(f"{name}_running - {name}_tied AS {name}_below" for name in populations))
+        .select(*keys, *named(**results))
     )
-    return salted.join(standings, keys).drop("_salt")
+    return salted.join(broadcast_if_small(standings, counts.count()), keys).drop("_salt")
 
 
-def percent_rank(population: str) -> str:
-    """From :func:`value_standings`: the share of the other members with a smaller value."""
+def percent_rank(population: str = "peers") -> str:
+    """For :func:`value_standings`: the share of the other members with a smaller value."""
     return f"({population}_below / greatest({population}_total - 1, 1))"
 
 
-def centred_rank(population: str) -> str:
-    """From :func:`value_standings`: the average rank of ties, less the mean of all ranks."""
+def centred_rank(population: str = "peers") -> str:
+    """For :func:`value_standings`: the average rank of ties, less the mean of all ranks."""
     return f"({population}_below + ({population}_tied - {population}_total) / 2)"
 
 

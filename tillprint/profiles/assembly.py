@@ -27,12 +27,11 @@ SCORE_COLUMNS = ("propensity_90d", "propensity_decile", "predicted_buyer")
 def percentiles(snapshot: DataFrame, features: Sequence[str] = tuple(PERCENTILES)) -> DataFrame:
     """Per customer, the share of the others that they strictly exceed; for recency, undercut."""
     merits = [settled(f"-{name}" if name == "recency_days" else name) for name in features]
-    values = melt(snapshot, merits, keep=["customer_id"]).where("value IS NOT NULL")
-    columns = {PERCENTILES[name]: of_measure(no, percent_rank("peers")) for no, name in enumerate(features)}
+    values = melt(snapshot, merits, keep=["customer_id"])
     return (
-        value_standings(values, "value", "customer_id", ["measure_no"], peers="true")
+        value_standings(values, ["measure_no"], "customer_id", share=percent_rank())
         .groupBy("customer_id")
-        .agg(*named(**columns))
+        .agg(*named(**{PERCENTILES[name]: of_measure(no, "share") for no, name in enumerate(features)}))
     )
 
 

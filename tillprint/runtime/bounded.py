@@ -28,8 +28,11 @@ def collect_records(rows: DataFrame, what: str) -> list[dict]:
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Ask for a broadcast join if the counted rows allow it; otherwise the join shuffles."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    """Ask for a broadcast join if the counted rows allow it, and for a shuffled one if not.
+
+    Spark does not see how far an explode multiplies rows, and might broadcast the other side.
+    """
+    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
