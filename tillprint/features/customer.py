@@ -1,33 +1,22 @@
-"""The 33 customer features, each computed only from what was known before a cutoff."""
+"""The 33 customer features, each computed only from what was known before a cutoff.
+
+A feature is a formula over the measures defined in :mod:`tillprint.features.measures`.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable
-from functools import reduce
-from itertools import chain
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tillprint.features import measures
 from tillprint.features.history import Cutoffs, History
+from tillprint.features.measures import TREND_WINDOWS, active_customer_measures
 from tillprint.functions.expressions import ratio
-from tillprint.functions.retail import mills, pounds
-from tillprint.runtime.parallel import concurrently
-from tillprint.runtime.scratch import materialize
+from tillprint.functions.retail import pounds
 from tillprint.settings import Schedule
-from tillprint.warehouse.star import customer_orders
 
 CALENDAR_FEATURE = "label_window_peak_share"
-_ORDER_MIDDLES = {"middle_order": "amount", "middle_order_units": "total_quantity"}
-
-
-class Formula(NamedTuple):
-    """A feature in terms of :mod:`measures`, and what it needs beyond the order totals."""
-
-    sql: str
-    needs: str | None = None
 
 
 def _spend(measure: str) -> str:
@@ -36,149 +25,71 @@ def _spend(measure: str) -> str:
 
 def _relative_slope() -> str:
     """The least-squares slope of window spend on window number, over the mean window spend."""
-    windows = measures.TREND_WINDOWS
-    centre, variance = (windows - 1) / 2, (windows**2 - 1) / 12
+    centre, variance = (TREND_WINDOWS - 1) / 2, (TREND_WINDOWS**2 - 1) / 12
     covariance = f"spent_times_window - {centre}D * spent_in_windows"
     return f"{ratio(covariance, 'spent_in_windows')} / {variance}D"
 
 
 # Whole numbers throughout, so that equal gaps have a deviation of exactly 0.
 _GAP_DEVIATION = f"sqrt({ratio('gaps * gap_squares - gap_sum * gap_sum', 'gaps * (gaps - 1)')})"
-_ENTROPY = "if(groups_bought = 1, 0D, ln(in_all_groups) - amount_log_amount / in_all_groups)"
-
-FORMULAS = {
-    "recency_days": Formula("youngest_order"),
-    "tenure_days": Formula("oldest_order"),
-    "frequency_total": Formula("orders"),
-    "frequency_365d": Formula("orders_365d"),
-    "frequency_90d": Formula("orders_90d"),
-    "aov_365d": Formula(ratio("ordered_365d", "1000 * orders_365d")),
-    "median_order_value": Formula(pounds("middle_order"), "middle_order"),
-    "avg_products_per_order": Formula(ratio("products_ordered", "orders"), "basket_breadth"),
-    "median_units_per_order": Formula("middle_order_units", "middle_order_units"),
-    "morning_order_share": Formula(ratio("morning_orders", "orders")),
-    "q4_spend_share": Formula(ratio("ordered_in_q4", "ordered")),
-    "gross_spend_total": Formula(_spend("spent"), "spend"),
-    "gross_spend_365d": Formula(_spend("spent_365d"), "spend"),
-    "gross_spend_90d": Formula(_spend("spent_90d"), "spend"),
-    "median_line_quantity": Formula("middle_line_units", "middle_line_units"),
-    "avg_unit_price_paid": Formula(ratio("spent", "1000D * units"), "spend"),
-    "distinct_products": Formula("coalesce(products_bought, 0)", "first_purchases"),
-    "cancel_rate": Formula(ratio("coalesce(cancel_invoices, 0)", "orders"), "cancel_invoices"),
-    "cancel_value_share": Formula(ratio("cancelled", "spent"), "spend"),
-    "price_index": Formula(ratio("in_all_groups", "at_typical_prices"), "prices"),
-    "distinct_product_groups": Formula("groups_bought", "groups"),
-    "product_group_entropy": Formula(_ENTROPY, "groups"),
-    "top_group_share": Formula(ratio("in_top_group", "in_all_groups"), "groups"),
-    "christmas_share": Formula(ratio("in_festive_group", "in_all_groups"), "groups"),
-    "repeat_sku_share": Formula(ratio("sale_lines - first_time_lines", "sale_lines"), "first_purchases"),
-    "mean_gap_days": Formula(ratio("gap_sum", "gaps")),
-    "median_gap_days": Formula("middle_gap"),
-    "gap_cv": Formula(ratio(_GAP_DEVIATION, ratio("gap_sum", "gaps"))),
-    "overdue_ratio": Formula(ratio("youngest_order", "middle_gap")),
-    "spend_trend_90d_log_ratio": Formula(
-        f"ln(({_spend('spent_90d')} + 1) / ({_spend('spent_prior_90d')} + 1))", "spend"
-    ),
-    "order_trend_90d": Formula("orders_90d - orders_prior_90d"),
-    "active_windows_12m": Formula("bigint(bit_count(coalesce(busy_windows, 0)))", "spend"),
-    "spend_slope_rel_12m": Formula(_relative_slope(), "spend"),
+
+ORDER_FEATURES = {
+    "recency_days": "youngest_order",
+    "tenure_days": "oldest_order",
+    "frequency_total": "orders",
+    "frequency_365d": "orders_365d",
+    "frequency_90d": "orders_90d",
+    "aov_365d": ratio("ordered_365d", "1000 * orders_365d"),
+    "median_order_value": pounds("middle_order"),
+    "avg_products_per_order": ratio("products_ordered", "orders"),
+    "median_units_per_order": "middle_order_units",
+    "morning_order_share": ratio("morning_orders", "orders"),
+    "q4_spend_share": ratio("ordered_in_q4", "ordered"),
+}
+SPEND_FEATURES = {
+    "gross_spend_total": _spend("spent"),
+    "gross_spend_365d": _spend("spent_365d"),
+    "gross_spend_90d": _spend("spent_90d"),
+    "median_line_quantity": "middle_line_units",
+    "avg_unit_price_paid": ratio("spent", "1000D * units"),
+    "distinct_products": "coalesce(products_bought, 0)",
+    "cancel_rate": ratio("coalesce(cancel_invoices, 0)", "orders"),
+    "cancel_value_share": ratio("cancelled", "spent"),
+}
+PRODUCT_FEATURES = {
+    "price_index": ratio("in_all_groups", "at_typical_prices"),
+    "distinct_product_groups": "groups_bought",
+    "product_group_entropy": "if(groups_bought = 1, 0D, ln(in_all_groups) - amount_log_amount / in_all_groups)",
+    "top_group_share": ratio("in_top_group", "in_all_groups"),
+    "christmas_share": ratio("in_festive_group", "in_all_groups"),
+    "repeat_sku_share": ratio("sale_lines - first_time_lines", "sale_lines"),
+}
+RHYTHM_FEATURES = {
+    "mean_gap_days": ratio("gap_sum", "gaps"),
+    "median_gap_days": "middle_gap",
+    "gap_cv": ratio(_GAP_DEVIATION, ratio("gap_sum", "gaps")),
+    "overdue_ratio": ratio("youngest_order", "middle_gap"),
+}
+TREND_FEATURES = {
+    "spend_trend_90d_log_ratio": f"ln(({_spend('spent_90d')} + 1) / ({_spend('spent_prior_90d')} + 1))",
+    "order_trend_90d": "orders_90d - orders_prior_90d",
+    "active_windows_12m": "bigint(bit_count(coalesce(busy_windows, 0)))",
+    "spend_slope_rel_12m": _relative_slope(),
 }
-CUSTOMER_FEATURES = tuple(FORMULAS)
+CUSTOMER_FEATURES = ORDER_FEATURES | SPEND_FEATURES | PRODUCT_FEATURES | RHYTHM_FEATURES | TREND_FEATURES
 MODEL_INPUTS = (*CUSTOMER_FEATURES, CALENDAR_FEATURE)
 
 
-def _span(first: str, last: str) -> tuple[str, ...]:
-    return CUSTOMER_FEATURES[CUSTOMER_FEATURES.index(first) : CUSTOMER_FEATURES.index(last) + 1]
-
-
-ORDER_FEATURES = _span("recency_days", "q4_spend_share")
-SPEND_FEATURES = _span("gross_spend_total", "cancel_value_share")
-PRODUCT_FEATURES = _span("price_index", "repeat_sku_share")
-RHYTHM_FEATURES = _span("mean_gap_days", "overdue_ratio")
-TREND_FEATURES = _span("spend_trend_90d_log_ratio", "spend_slope_rel_12m")
-
-
-class _Measurer:
-    """Computes the measure tables that some formulas need, and stores just the columns they use.
-
-    The tables are independent of each other, so their jobs run side by side.
-    """
-
-    def __init__(self, history: History, cutoffs: Cutoffs, formulas: Collection[Formula], active_days: int):
-        self._history, self._cutoffs, self._active_days = history, cutoffs, active_days
-        self._needs = {formula.needs for formula in formulas}
-        self._used = {word for formula in formulas for word in re.findall(r"\w+", formula.sql)}
-
-    def joined(self) -> DataFrame:
-        """All needed measures of the active customers."""
-        jobs = [self._of_orders, self._of_products, self._of_spend, self._of_line_units]
-        tables = chain.from_iterable(concurrently(self._history.lines.sparkSession, *jobs))
-        return reduce(lambda rows, table: rows.join(table, measures.KEY, "left"), tables)
-
-    def _stored(self, table: DataFrame) -> DataFrame:
-        columns = [name for name in table.columns[len(measures.KEY) :] if name in self._used]
-        return materialize(table.selectExpr(*measures.KEY, *columns))
-
-    def _of_orders(self) -> list[DataFrame]:
-        orders = self._cutoffs.known(customer_orders(self._history.invoices)).selectExpr(
-            "customer_id",
-            "invoice_date",
-            "hour(invoice_ts) < 12 AS is_morning",
-            f"{mills('invoice_amount')} AS amount",
-            "total_quantity",
-            # Counting an invoice's products costs a shuffle of its own.
-            "n_products" if "basket_breadth" in self._needs else "bigint(NULL) AS n_products",
-        )
-
-        def totals(rows: DataFrame) -> DataFrame:
-            table = measures.order_totals(rows, self._cutoffs)
-            return self._stored(table.where(f"youngest_order <= {self._active_days}"))
-
-        middles = {name: value for name, value in _ORDER_MIDDLES.items() if name in self._needs}
-        if not middles:
-            return [totals(orders)]
-        orders = materialize(orders)
-        return concurrently(
-            orders.sparkSession,
-            lambda: totals(orders),
-            lambda: measures.middle_values(orders, self._cutoffs, middles),
-        )
-
-    def _of_line_units(self) -> list[DataFrame]:
-        if "middle_line_units" not in self._needs:
-            return []
-        return [measures.middle_line_units(self._history.lines, self._cutoffs)]
-
-    def _of_spend(self) -> list[DataFrame]:
-        if not self._needs & {"spend", "cancel_invoices", "first_purchases"}:
-            return []
-        entries = ("cancel_invoices" in self._needs, "first_purchases" in self._needs)
-        return [self._stored(measures.spend_totals(self._history.lines, self._cutoffs, *entries))]
-
-    def _of_products(self) -> list[DataFrame]:
-        if not self._needs & {"groups", "prices"}:
-            return []
-        lines, products = self._history.lines, self._history.products
-        if products is None:
-            raise ValueError("Product features need a history with product groups")
-        return [self._stored(measures.product_mix(lines, products, self._cutoffs, "prices" in self._needs))]
-
-
 def customer_features(
-    history: History,
-    cutoffs: Cutoffs,
-    features: Iterable[str] = MODEL_INPUTS,
-    schedule: Schedule = Schedule(),
+    history: History, cutoffs: Cutoffs, features: Iterable[str] = MODEL_INPUTS, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """One row per cutoff and customer active there, with the named features.
 
-    Only the measures that those features need are computed.
+    Only the measures that their formulas name are computed.
     """
-    calendar = Formula(cutoffs.lookup(map(schedule.peak_share, cutoffs.days)))
-    formulas = {name: {**FORMULAS, CALENDAR_FEATURE: calendar}[name] for name in features}
-    measured = _Measurer(history, cutoffs, formulas.values(), schedule.active_days).joined()
-    return measured.selectExpr(
-        "customer_id",
-        f"{cutoffs.date} AS cutoff_date",
-        *(f"{formula.sql} AS {name}" for name, formula in formulas.items()),
+    known = CUSTOMER_FEATURES | {CALENDAR_FEATURE: cutoffs.lookup(map(schedule.peak_share, cutoffs.days))}
+    formulas = {name: known[name] for name in features}
+    measures = set(re.findall(r"\w+", " ".join(formulas.values())))
+    return active_customer_measures(history, cutoffs, measures, schedule.active_days).selectExpr(
+        "customer_id", f"{cutoffs.date} AS cutoff_date", *(f"{sql} AS {name}" for name, sql in formulas.items())
     )

@@ -8,21 +8,87 @@ weighs no more on its task than any other regular buyer.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from tillprint.features.history import Cutoffs
+from tillprint.features.history import Cutoffs, History
 from tillprint.functions.expressions import array, literal, named, struct
 from tillprint.functions.retail import mills
 from tillprint.operators.quantiles import FINE_BANDS, interpolate, order_statistics
 from tillprint.operators.reshape import melt, union_all
+from tillprint.runtime.parallel import concurrently
 from tillprint.runtime.scratch import materialize
+from tillprint.warehouse.star import customer_orders
 
 KEY = ["customer_id", "cutoff_no"]
 FESTIVE_GROUP = "seasonal_christmas"
 TREND_WINDOWS = 12
-WINDOW_DAYS = 30
+_WINDOW_DAYS = 30
+_TREND_DAYS = TREND_WINDOWS * _WINDOW_DAYS
+# Windows are numbered from 0, the oldest.
+_WINDOW_NO = f"({TREND_WINDOWS - 1} - int((age - 1) div {_WINDOW_DAYS}))"
+
+
+def _sum_aged(amount: str, youngest: int, oldest: int) -> str:
+    return f"sum(if(age BETWEEN {youngest} AND {oldest}, {amount}, 0))"
+
+
+# Aggregates over the days on which a customer ordered; ``gap`` is the time since the day before.
+ORDER_TOTALS = {
+    "youngest_order": "min(age)",
+    "oldest_order": "max(age)",
+    "orders": "sum(n)",
+    "orders_365d": _sum_aged("n", 1, 365),
+    "orders_90d": _sum_aged("n", 1, 90),
+    "orders_prior_90d": _sum_aged("n", 91, 180),
+    "ordered": "sum(amount)",
+    "ordered_365d": _sum_aged("amount", 1, 365),
+    "ordered_in_q4": "sum(if(month(invoice_date) >= 10, amount, 0))",
+    "products_ordered": "sum(products)",
+    "morning_orders": "sum(mornings)",
+    "gaps": "count(gap)",
+    "gap_sum": "sum(gap)",
+    "gap_squares": "sum(gap * gap)",
+    "middle_gap": "avg(if(is_middle_gap, gap, NULL))",
+}
+
+# Aggregates over the days of a customer's ledger.
+SPEND_TOTALS = {
+    "spent": "sum(spent)",
+    "spent_365d": _sum_aged("spent", 1, 365),
+    "spent_90d": _sum_aged("spent", 1, 90),
+    "spent_prior_90d": _sum_aged("spent", 91, 180),
+    "spent_in_windows": _sum_aged("spent", 1, _TREND_DAYS),
+    "spent_times_window": _sum_aged(f"spent * {_WINDOW_NO}", 1, _TREND_DAYS),
+    "busy_windows": f"bit_or(if(age <= {_TREND_DAYS} AND spent > 0, 1 << {_WINDOW_NO}, 0))",
+    "units": "sum(units)",
+    "sale_lines": "sum(sale_lines)",
+    "cancelled": "sum(cancelled)",
+    "cancel_invoices": "sum(cancel_invoices)",
+    "products_bought": "sum(products_bought)",
+    "first_time_lines": "sum(first_time_lines)",
+}
+
+# Aggregates over the product groups that a customer has bought from.
+PRODUCT_MIX = {
+    "groups_bought": "count(*)",
+    "in_all_groups": "sum(total.amount)",
+    "in_top_group": "max(total.amount)",
+    "in_festive_group": f"sum(if(product_group = {literal(FESTIVE_GROUP)}, total.amount, 0))",
+    "amount_log_amount": "sum(total.amount * ln(total.amount))",
+    "at_typical_prices": "sum(total.worth)",
+}
+
+# Exact medians of a column of the customer's orders, and of their sale lines.
+ORDER_MIDDLES = {"middle_order": "amount", "middle_order_units": "total_quantity"}
+LINE_MIDDLES = {"middle_line_units": "quantity"}
+
+
+def _among(measures: Mapping[str, str], wanted: Set[str]) -> dict[str, str]:
+    return {name: sql for name, sql in measures.items() if name in wanted}
 
 
 def _identified(lines: DataFrame) -> DataFrame:
@@ -35,29 +101,15 @@ def _sales(lines: DataFrame) -> DataFrame:
 
 def _aged(days: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """Each customer-day once per later cutoff, with its ``age`` there in days."""
-    return cutoffs.repeat(cutoffs.tag(days)).selectExpr(
-        "*", f"datediff({cutoffs.date}, invoice_date) AS age"
-    )
-
-
-def _sum_aged(amount: str, youngest: int, oldest: int) -> str:
-    return f"sum(if(age BETWEEN {youngest} AND {oldest}, {amount}, 0))"
+    return cutoffs.repeat(cutoffs.tag(days)).selectExpr("*", f"datediff({cutoffs.date}, invoice_date) AS age")
 
 
-def order_totals(orders: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    """Counts and sums over each customer's orders, and the gaps between their days."""
+def order_totals(orders: DataFrame, cutoffs: Cutoffs, wanted: Set[str]) -> DataFrame:
+    """The wanted ``ORDER_TOTALS``."""
     previous_day = "lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)"
     days = (
-        cutoffs.known(orders)
-        .groupBy("customer_id", "invoice_date")
-        .agg(
-            *named(
-                n="count(*)",
-                amount="sum(amount)",
-                products="sum(n_products)",
-                mornings="count_if(is_morning)",
-            )
-        )
+        orders.groupBy("customer_id", "invoice_date")
+        .agg(*named(n="count(*)", amount="sum(amount)", products="sum(n_products)", mornings="count_if(is_morning)"))
         .selectExpr("*", f"bigint(datediff(invoice_date, {previous_day})) AS gap")
     )
     by_gap = f"PARTITION BY {', '.join(KEY)} ORDER BY gap NULLS LAST"
@@ -67,37 +119,16 @@ def order_totals(orders: DataFrame, cutoffs: Cutoffs) -> DataFrame:
         _aged(days, cutoffs)
         .selectExpr("*", f"{off_centre} <= 1 AS is_middle_gap")
         .groupBy(*KEY)
-        .agg(
-            *named(
-                youngest_order="min(age)",
-                oldest_order="max(age)",
-                orders="sum(n)",
-                orders_365d=_sum_aged("n", 1, 365),
-                orders_90d=_sum_aged("n", 1, 90),
-                orders_prior_90d=_sum_aged("n", 91, 180),
-                ordered="sum(amount)",
-                ordered_365d=_sum_aged("amount", 1, 365),
-                ordered_in_q4="sum(if(month(invoice_date) >= 10, amount, 0))",
-                products_ordered="sum(products)",
-                morning_orders="sum(mornings)",
-                gaps="count(gap)",
-                gap_sum="sum(gap)",
-                gap_squares="sum(gap * gap)",
-                middle_gap="avg(if(is_middle_gap, gap, NULL))",
-            )
-        )
+        .agg(*named(**_among(ORDER_TOTALS, wanted)))
     )
 
 
-def spend_totals(
-    lines: DataFrame, cutoffs: Cutoffs, cancel_invoices: bool, first_purchases: bool
-) -> DataFrame:
-    """Sums over each customer's lines, booked through a ledger of customer-days.
+def _ledger(lines: DataFrame, wanted: Set[str]) -> DataFrame:
+    """Dated entries that only need adding up.
 
     Distinct counts become sums too: a product or cancellation is booked once, on the day it
-    first appears. The two flags say whether those entries are needed.
+    first appears.
     """
-    lines = _identified(cutoffs.known(lines))
     amount = mills("line_amount")
     entries = [
         lines.selectExpr(
@@ -109,96 +140,67 @@ def spend_totals(
             "int(NOT is_cancel) AS sale_lines",
         )
     ]
-    if cancel_invoices:
+    if "cancel_invoices" in wanted:
         entries.append(
             lines.where("is_cancel")
             .groupBy("customer_id", "invoice_no")
             .agg(*named(invoice_date="min(invoice_date)", cancel_invoices="1"))
             .drop("invoice_no")
         )
-    if first_purchases:
+    if wanted & {"products_bought", "first_time_lines"}:
         entries.append(
             _sales(lines)
             .groupBy("customer_id", "stock_code", "invoice_ts")
             .agg(*named(n="count(*)"))
             .groupBy("customer_id", "stock_code")
-            .agg(
-                *named(
-                    invoice_date="date(min(invoice_ts))",
-                    products_bought="1",
-                    first_time_lines="min_by(n, invoice_ts)",
-                )
-            )
-            .drop("stock_code")
-        )
-    ledger = union_all(entries)
-    sums = {name: f"sum({name})" for name in ledger.columns[2:]}
-    days = ledger.groupBy("customer_id", "invoice_date").agg(*named(**sums))
-    window = f"({TREND_WINDOWS - 1} - int((age - 1) div {WINDOW_DAYS}))"
-    trend_days = TREND_WINDOWS * WINDOW_DAYS
-    return (
-        _aged(days.repartition("customer_id"), cutoffs)
-        .groupBy(*KEY)
-        .agg(
-            *named(
-                **sums,
-                spent_365d=_sum_aged("spent", 1, 365),
-                spent_90d=_sum_aged("spent", 1, 90),
-                spent_prior_90d=_sum_aged("spent", 91, 180),
-                spent_in_windows=_sum_aged("spent", 1, trend_days),
-                spent_times_window=_sum_aged(f"spent * {window}", 1, trend_days),
-                busy_windows=f"bit_or(if(age <= {trend_days} AND spent > 0, 1 << {window}, 0))",
-            )
+            .agg(*named(invoice_date="date(min(invoice_ts))", first_time_lines="min_by(n, invoice_ts)"))
+            .selectExpr("* EXCEPT (stock_code)", "1 AS products_bought")
         )
-    )
+    return union_all(entries)
 
 
-def _running_medians(observations: DataFrame, by: list[str], cutoffs: Cutoffs) -> DataFrame:
-    """The middle values of everything that each group has seen before each cutoff."""
-    return order_statistics(
-        cutoffs.tag(observations), [*by, "cutoff_no"], [0.5], FINE_BANDS, cutoffs.accumulation
-    )
+def spend_totals(lines: DataFrame, cutoffs: Cutoffs, wanted: Set[str]) -> DataFrame:
+    """The wanted ``SPEND_TOTALS``."""
+    day = ["customer_id", "invoice_date"]
+    ledger = _ledger(_identified(cutoffs.known(lines)), wanted)
+    days = ledger.groupBy(*day).agg(*named(**{name: f"sum({name})" for name in ledger.columns if name not in day}))
+    return _aged(days.repartition("customer_id"), cutoffs).groupBy(*KEY).agg(*named(**_among(SPEND_TOTALS, wanted)))
 
 
-def middle_values(facts: DataFrame, cutoffs: Cutoffs, values: Mapping[str, str]) -> DataFrame:
-    """The exact median of each expression over a customer's facts, under its name."""
-    observations = melt(facts, values.values(), keep=["customer_id", "invoice_date"])
-    wanted = {name: interpolate(0.5, f"measure_no = {no}") for no, name in enumerate(values)}
-    middles = _running_medians(observations, ["customer_id", "measure_no"], cutoffs)
-    return middles.groupBy(*KEY).agg(*named(**wanted))
+def _running_medians(observations: DataFrame, by: list[str], cutoffs: Cutoffs) -> DataFrame:
+    """The middle values of everything that each group has seen before each cutoff."""
+    return order_statistics(cutoffs.tag(observations), [*by, "cutoff_no"], [0.5], FINE_BANDS, cutoffs.accumulation)
 
 
-def middle_line_units(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    return middle_values(_sales(_identified(lines)), cutoffs, {"middle_line_units": "quantity"})
+def middle_values(facts: DataFrame, cutoffs: Cutoffs, columns: Mapping[str, str]) -> DataFrame:
+    """The exact median of each column over a customer's facts, under its new name."""
+    observations = melt(facts, columns.values(), keep=["customer_id", "invoice_date"])
+    middles = {name: interpolate(0.5, f"measure_no = {no}") for no, name in enumerate(columns)}
+    return _running_medians(observations, ["customer_id", "measure_no"], cutoffs).groupBy(*KEY).agg(*named(**middles))
 
 
 def typical_prices(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """Per product, an array of the median price that anyone had paid by each cutoff."""
     paid = _sales(lines).selectExpr("stock_code", "invoice_date", f"{mills('unit_price')} AS value")
-    by_cutoff = (interpolate(0.5, f"cutoff_no = {no}") for no in range(len(cutoffs)))
-    return (
-        _running_medians(paid, ["stock_code"], cutoffs)
-        .groupBy("stock_code")
-        .agg(*named(typical_prices=array(by_cutoff)))
-    )
+    by_cutoff = array(interpolate(0.5, f"cutoff_no = {no}") for no in range(len(cutoffs)))
+    return _running_medians(paid, ["stock_code"], cutoffs).groupBy("stock_code").agg(*named(typical_prices=by_cutoff))
 
 
-def product_mix(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, priced: bool) -> DataFrame:
-    """How spend spreads over product groups and, if ``priced``, its worth at typical prices."""
+def product_mix(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, wanted: Set[str]) -> DataFrame:
+    """The wanted ``PRODUCT_MIX``."""
+    is_priced = "at_typical_prices" in wanted
     products = products.selectExpr("stock_code", "product_group")
-    if priced:
+    if is_priced:
         products = products.join(typical_prices(lines, cutoffs), "stock_code")
 
     def totals_at(no: int) -> str:
-        worth = f"quantity * typical_prices[{no}]" if priced else "0D"
-        return struct(
-            amount=f"sum(if(cutoff_no <= {no}, amount, 0))",
-            worth=f"sum(if(cutoff_no <= {no}, {worth}, 0))",
-        )
+        worth = f"sum(if(cutoff_no <= {no}, quantity * typical_prices[{no}], 0))" if is_priced else "NULL"
+        return struct(amount=f"sum(if(cutoff_no <= {no}, amount, 0))", worth=worth)
 
     return (
         cutoffs.tag(_sales(_identified(lines)))
         .selectExpr(*KEY, "stock_code", "quantity", f"{mills('line_amount')} AS amount")
+        # Once stored, a small range is broadcast; with a large one Spark can split a hot product.
         .join(materialize(products), "stock_code")
         .groupBy("customer_id", "product_group")
         .agg(*named(totals=array(map(totals_at, range(len(cutoffs))))))
@@ -208,14 +210,48 @@ def product_mix(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, priced:
         .selectExpr("customer_id", "product_group", "posexplode(totals) AS (cutoff_no, total)")
         .where("total.amount > 0")
         .groupBy(*KEY)
-        .agg(
-            *named(
-                groups_bought="count(*)",
-                in_all_groups="sum(total.amount)",
-                in_top_group="max(total.amount)",
-                in_festive_group=f"sum(if(product_group = {literal(FESTIVE_GROUP)}, total.amount, 0))",
-                amount_log_amount="sum(total.amount * ln(total.amount))",
-                at_typical_prices="sum(total.worth)",
-            )
-        )
+        .agg(*named(**_among(PRODUCT_MIX, wanted)))
     )
+
+
+def _of_orders(history: History, cutoffs: Cutoffs, wanted: Set[str], active_days: int) -> list[DataFrame]:
+    """The order totals of the active customers and, if wanted, the order medians."""
+    orders = cutoffs.known(customer_orders(history.invoices)).selectExpr(
+        "customer_id",
+        "invoice_date",
+        "hour(invoice_ts) < 12 AS is_morning",
+        f"{mills('invoice_amount')} AS amount",
+        "total_quantity",
+        # Counting an invoice's products costs a shuffle of its own.
+        "n_products" if "products_ordered" in wanted else "bigint(NULL) AS n_products",
+    )
+    middles = _among(ORDER_MIDDLES, wanted)
+    if middles:
+        orders = materialize(orders)
+
+    def totals() -> DataFrame:
+        everyone = order_totals(orders, cutoffs, wanted | {"youngest_order"})
+        return materialize(everyone.where(f"youngest_order <= {active_days}"))
+
+    if not middles:
+        return [totals()]
+    return concurrently(orders.sparkSession, totals, lambda: middle_values(orders, cutoffs, middles))
+
+
+def active_customer_measures(history: History, cutoffs: Cutoffs, wanted: Set[str], active_days: int) -> DataFrame:
+    """The wanted measures of the customers with an order in the ``active_days`` before a cutoff.
+
+    Only the tables that hold any of them are computed, and those side by side.
+    """
+    lines = history.lines
+    jobs = [lambda: _of_orders(history, cutoffs, wanted, active_days)]
+    if wanted & PRODUCT_MIX.keys():
+        if history.products is None:
+            raise ValueError("Product features need a history with product groups")
+        jobs.append(lambda: [materialize(product_mix(lines, history.products, cutoffs, wanted))])
+    if wanted & SPEND_TOTALS.keys():
+        jobs.append(lambda: [materialize(spend_totals(lines, cutoffs, wanted))])
+    if wanted & LINE_MIDDLES.keys():
+        jobs.append(lambda: [middle_values(_sales(_identified(lines)), cutoffs, LINE_MIDDLES)])
+    tables = chain.from_iterable(concurrently(lines.sparkSession, *jobs))
+    return reduce(lambda measured, table: measured.join(table, KEY, "left"), tables)
