@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.compare import assert_same_rows, records
 from tests.inputs import blobs, point_blocks
-from tillprint.operators import blocks, quantiles, ranking
+from tillprint.operators import blocks, joins, quantiles, ranking
 from tillprint.operators.logistic import fit_logistic
 from tillprint.operators.sampling import draw_sample
 from tillprint.runtime.bounded import local_frame
@@ -62,6 +63,14 @@ def test_standings_give_percent_ranks_and_average_ranks(rows):
     assert np.allclose(found["centred"], by_team.rank() - (n + 1) / 2)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one(spark, rows, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_SALT", 20)
+    teams = local_frame(spark, [("hot", 1), ("single", 2), ("idle", 3), (None, 4)], "team string, floor int")
+    assert_same_rows(records(joins.join_dimension(rows, teams, "team", how)), records(rows.join(teams, "team", how)))
+
+
 def assert_quantiles_are_exact(spark, groups: list[list[float | None]]) -> None:
     wanted = {"least": 0, "low": 0.01, "middle": 0.5, "high": 0.99, "most": 1}
     cells = [(no or None, value) for no, values in enumerate(groups) for value in values]

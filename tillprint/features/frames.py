@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillprint.features.customer import MODEL_INPUTS, customer_features
 from tillprint.features.history import Cutoffs, History
 from tillprint.features.labels import LABEL, purchase_labels
-from tillprint.functions.expressions import first_label, literal, named, percent
+from tillprint.functions.expressions import first_label, is_among, literal, named, percent
 from tillprint.runtime.parallel import concurrently
 from tillprint.runtime.scratch import materialize
 from tillprint.settings import Schedule
@@ -71,7 +71,7 @@ def frame_and_snapshot(history: History, schedule: Schedule = Schedule()) -> tup
     """:func:`model_frame` and :func:`current_snapshot` from one computation of the features."""
     features, labels = _features_and_labels(history, Cutoffs([*schedule.splits, history.today]), schedule)
     features = materialize(features)
-    scheduled = features.where(f"cutoff_date IN ({', '.join(map(literal, schedule.splits))})")
+    scheduled = features.where(is_among("cutoff_date", schedule.splits))
     snapshot = features.where(f"cutoff_date = {literal(history.today)}")
     return _labelled(scheduled, labels, schedule), snapshot
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tillprint.features.history import Cutoffs, History
 from tillprint.functions.expressions import array, literal, named, struct
 from tillprint.functions.retail import mills
+from tillprint.operators.joins import join_dimension
 from tillprint.operators.quantiles import FINE_BANDS, interpolate, order_statistics
 from tillprint.operators.reshape import melt, union_all
 from tillprint.runtime.parallel import concurrently
@@ -197,11 +198,11 @@ def product_mix(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, wanted:
         worth = f"sum(if(cutoff_no <= {no}, quantity * typical_prices[{no}], 0))" if is_priced else "NULL"
         return struct(amount=f"sum(if(cutoff_no <= {no}, amount, 0))", worth=worth)
 
+    sales = cutoffs.tag(_sales(_identified(lines))).selectExpr(
+        *KEY, "stock_code", "invoice_no", "invoice_ts", "quantity", f"{mills('line_amount')} AS amount"
+    )
     return (
-        cutoffs.tag(_sales(_identified(lines)))
-        .selectExpr(*KEY, "stock_code", "quantity", f"{mills('line_amount')} AS amount")
-        # Once stored, a small range is broadcast; with a large one Spark can split a hot product.
-        .join(materialize(products), "stock_code")
+        join_dimension(sales, products, "stock_code")
         .groupBy("customer_id", "product_group")
         .agg(*named(totals=array(map(totals_at, range(len(cutoffs))))))
         # A fixed order of the groups makes the sum of logarithms repeat to the last bit.

@@ -47,6 +47,12 @@ def struct(**fields: str) -> str:
     return f"named_struct({', '.join(f'{literal(name)}, {sql}' for name, sql in fields.items())})"
 
 
+def is_among(column: str, values: Iterable) -> str:
+    """A test against literals, which Spark can push into a scan or use to skip partitions."""
+    listed = ", ".join(map(literal, values))
+    return f"({column} IN ({listed}))" if listed else "false"
+
+
 def first_match(rules: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The result of the first ``(condition, result)`` rule that holds."""
     branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in rules)

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, or shared by a large part of all rows."""
 
 from __future__ import annotations
 
@@ -7,12 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillprint.functions.expressions import named
+from tillprint.runtime.bounded import MAX_BROADCAST_ROWS, lookup_table
+from tillprint.runtime.scratch import materialize
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+MAX_ROWS_PER_SALT = 1_000_000
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, where null matches null, keeping the left side's keys."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join facts, of which one key may hold any share, to a table with one row per key.
+
+    A small dimension is broadcast. Otherwise the facts of each hot key are divided among as many
+    salts as their number calls for, and only that key's dimension row is repeated for them. The
+    salt is a hash of the whole fact, so the facts of a key should differ from one another.
+    """
+    dimension = materialize(dimension)
+    if dimension.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), key, how)
+    needed = facts.groupBy(key).agg(*named(_salts=f"ceil(count(*) / {MAX_ROWS_PER_SALT})"))
+    hot = lookup_table(needed.where("_salts > 1"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return join_null_safe(rows, hot, [key], "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    divided = salted(facts, f"pmod(xxhash64({', '.join(facts.columns)}), coalesce(_salts, 1))")
+    repeated = salted(dimension, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return divided.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -8,10 +8,10 @@ from tillprint.features.catalog import Catalog
 from tillprint.functions.expressions import first_label, literal, named
 from tillprint.functions.formatting import display
 from tillprint.functions.parsing import parse_whole_number
+from tillprint.operators.joins import join_dimension
 from tillprint.profiles.actions import ACTION
 from tillprint.profiles.assembly import SCORE_COLUMNS, ranked_reasons
 from tillprint.profiles.wording import fields
-from tillprint.runtime.scratch import materialize
 
 NOT_FOUND = "No active customer has this id."
 _RHYTHM_NOTES = {"no_rhythm": "median_gap_days IS NULL", "no_irregularity": "gap_cv IS NULL"}
@@ -79,19 +79,15 @@ def profile_cards(layered: DataFrame) -> DataFrame:
 
 
 def profile_lookup(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Answer each request once, with a summary of the profile or a not-found message.
-
-    The summaries are stored before the join: only when both of its sides are freshly shuffled
-    can Spark split the partition of a much-requested id.
-    """
+    """Answer each request once, with a summary of the profile or a not-found message."""
     summary = ("segment_name", "propensity_90d", "propensity_decile")
-    summaries = materialize(profiles.selectExpr("customer_id", *summary, f"{ACTION} AS action"))
+    summaries = profiles.selectExpr("customer_id", *summary, f"{ACTION} AS action")
     asked = (
         requests.selectExpr("request_id", "customer_key")
         .distinct()
         .selectExpr("*", f"{parse_whole_number('customer_key')} AS customer_id")
     )
-    return asked.join(summaries, "customer_id", "left").selectExpr(
+    return join_dimension(asked, summaries, "customer_id", "left").selectExpr(
         "request_id",
         "customer_key",
         "action IS NOT NULL AS found",

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillprint.functions.expressions import literal
+from tillprint.functions.expressions import is_among, literal
 from tillprint.operators.ranking import row_numbers
 from tillprint.operators.sampling import uniform
 from tillprint.profiles.actions import ACTION
@@ -18,9 +17,7 @@ def _selected(profiles: DataFrame, targets: TargetSettings) -> DataFrame:
         f"propensity_decile BETWEEN {targets.min_decile:d} AND {targets.max_decile:d}"
         f" AND pct_spend_365d >= {literal(float(targets.min_spend_percentile))}"
     )
-    if targets.segments is None:
-        return chosen
-    return chosen.where(F.col("segment_name").isin(list(targets.segments)))
+    return chosen if targets.segments is None else chosen.where(is_among("segment_name", targets.segments))
 
 
 def target_list(profiles: DataFrame, targets: TargetSettings = TargetSettings()) -> DataFrame:

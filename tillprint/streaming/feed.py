@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillprint.functions import dates
-from tillprint.functions.expressions import literal
+from tillprint.functions.expressions import is_among
 from tillprint.runtime.parallel import concurrently, map_concurrently
 from tillprint.runtime.scratch import materialize_measured, scratch_scope
 from tillprint.sources.store import Store
@@ -28,11 +28,6 @@ _LINES_SCHEMA = f"""line_id bigint, {_BUSINESS_SCHEMA}, invoice_date date,
 _QUARANTINE_SCHEMA = f"raw_row_id bigint, source_sheet string, {_BUSINESS_SCHEMA}, exclusion_reason string"
 
 
-def _in_months(lines: DataFrame, months: Sequence[dt.date]) -> DataFrame:
-    """A filter on literal months, which Spark turns into reading only their partitions."""
-    return lines.where(f"month IN ({', '.join(map(literal, months)) or 'NULL'})")
-
-
 @dataclass(frozen=True)
 class Batch:
     """What a batch added to the stored lines, which are partitioned by ``month``."""
@@ -41,9 +36,9 @@ class Batch:
     new_lines: DataFrame
     stored_lines: AppendTable
 
-    def lines_in(self, months: Sequence[dt.date]) -> DataFrame:
+    def lines_in(self, months: Iterable[dt.date]) -> DataFrame:
         """All lines of these months so far, this batch's included."""
-        return _in_months(self.stored_lines.between(0, self.no), months)
+        return self.stored_lines.between(0, self.no).where(is_among("month", months))
 
 
 class Summary(Protocol):
@@ -134,6 +129,6 @@ class Feed:
             months="collect_set(month)",
         )
         identity = f"struct({', '.join(staging.BUSINESS_COLUMNS)}) AS identity"
-        earlier = _in_months(self._lines.as_of(batch_no - 1), touched["months"])
+        earlier = self._lines.as_of(batch_no - 1).where(is_among("month", touched["months"]))
         unseen = cleaned.selectExpr("*", identity).join(earlier.selectExpr(identity), "identity", "left_anti")
         return self._lines.append(batch_no, unseen.drop("identity"))

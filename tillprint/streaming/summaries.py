@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillprint.functions.expressions import named
+from tillprint.functions.expressions import is_among, named
 from tillprint.functions.retail import money
+from tillprint.operators.joins import join_dimension
 from tillprint.operators.reshape import union_all
-from tillprint.runtime.scratch import materialize_measured
+from tillprint.runtime.bounded import collect_bounded
 from tillprint.sources.store import Store
 from tillprint.streaming.feed import Batch
 from tillprint.streaming.tables import AppendTable, UpsertTable
@@ -24,12 +25,10 @@ class DailyRevenue:
         self.table = UpsertTable(AppendTable(store, "daily_revenue", self.SCHEMA), "invoice_date")
 
     def changes(self, batch: Batch) -> DataFrame:
-        days, touched = materialize_measured(
-            batch.new_lines.selectExpr("invoice_date", "month").distinct(), months="collect_set(month)"
-        )
+        days = [day for (day,) in collect_bounded(batch.new_lines.selectExpr("invoice_date").distinct(), "days")]
         return (
-            batch.lines_in(touched["months"])
-            .join(days, "invoice_date", "left_semi")
+            batch.lines_in({day.replace(day=1) for day in days})
+            .where(is_among("invoice_date", days))
             .groupBy("invoice_date")
             .agg(
                 *named(
@@ -107,13 +106,11 @@ class InvoiceFact:
         self.table = UpsertTable(AppendTable(store, "invoice_fact", self.SCHEMA), "invoice_no")
 
     def changes(self, batch: Batch) -> DataFrame:
-        arrived = batch.new_lines.selectExpr("invoice_no", "month").distinct()
-        revised = self.table.as_of(batch.no - 1, only=arrived)
-        invoices, touched = materialize_measured(
-            arrived.union(revised.selectExpr("invoice_no", "explode(months)")), months="collect_set(month)"
-        )
+        touched = batch.new_lines.selectExpr("invoice_no").distinct()
+        earlier_months = self.table.as_of(batch.no - 1, only=touched).selectExpr("explode(months)")
+        months = collect_bounded(batch.new_lines.selectExpr("month").union(earlier_months).distinct(), "months")
         return fact_invoice(
-            batch.lines_in(touched["months"]).join(invoices, "invoice_no", "left_semi"),
+            join_dimension(batch.lines_in([month for (month,) in months]), touched, "invoice_no", "left_semi"),
             first_sheet="min_by(load_name, batch_no)",
             last_sheet="max_by(load_name, batch_no)",
             months="sort_array(collect_set(month))",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillprint.functions import dates
 from tillprint.functions.expressions import array, literal, named, struct
-from tillprint.runtime.scratch import materialize
+from tillprint.operators.joins import join_dimension
 from tillprint.warehouse.quality import LINE_METRICS
 
 OVERALL = "ALL"
@@ -47,10 +47,9 @@ def approx_group_reach(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Lines are sketched once at the finest grain; the totals merge those sketches.
     """
+    sales = lines.where("NOT is_cancel").selectExpr("stock_code", _MONTH, "customer_id", "invoice_no")
     return (
-        lines.where("NOT is_cancel")
-        .join(materialize(products.selectExpr("stock_code", "product_group")), "stock_code")
-        .selectExpr("product_group", _MONTH, "customer_id", "invoice_no")
+        join_dimension(sales, products.selectExpr("stock_code", "product_group"), "stock_code")
         .groupBy("product_group", "month")
         .agg(
             *named(
