@@ -71,6 +71,12 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, monkeypatch, how):
     assert_same_rows(records(joins.join_dimension(rows, teams, "team", how)), records(rows.join(teams, "team", how)))
 
 
+@pytest.mark.parametrize("n_rows", [601, 10**9], ids=["sifted", "shuffled"])
+def test_known_rows_are_left_out_with_nulls_equal(rows, n_rows):
+    unseen = joins.without_known(rows, n_rows, rows.where("id >= 100"), ["team", "id"])
+    assert sorted(row.id for row in unseen.collect()) == list(range(100))
+
+
 def assert_quantiles_are_exact(spark, groups: list[list[float | None]]) -> None:
     wanted = {"least": 0, "low": 0.01, "middle": 0.5, "high": 0.99, "most": 1}
     cells = [(no or None, value) for no, values in enumerate(groups) for value in values]

@@ -34,7 +34,7 @@ def test_workbook_rows_are_numbered_in_sheet_order_and_incomplete_sheets_refused
 
 
 def test_xlsx_files_load_like_their_cells(spark, store, tmp_path):
-    lines = [line("C1", description=" <Crème> & 木 "), line("2", "2011-12-09 23:59:59", customer_id=None), line("3")]
+    lines = [line("C1", description=" <Crème>\r木 "), line("2", "2011-12-09 23:59:59", customer_id=None), line("3")]
     cells = [list(entry.values())[1:] for entry in lines]
     write_workbook(tmp_path / "b.xlsx", {"three": [HEADERS, cells[2]]})
     write_workbook(tmp_path / "a.xlsx", {"one": [HEADERS, cells[0]], "Été": [HEADERS, cells[1]], "blank": []})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -68,6 +69,18 @@ def test_a_stream_survives_a_failure_and_a_repeated_batch(spark, store, tmp_path
     assert feed.read(customers).collect() == [(7, first, last, 1, 1, Decimal("4.5"))]
 
 
+def test_a_new_checkpoint_neither_skips_nor_doubles_lines(spark, store, tmp_path):
+    inbox, feed = str(tmp_path / "inbox"), Feed(store)
+    raw_frame(spark, FIRST).write.parquet(inbox)
+    feed.follow(inbox).awaitTermination()
+    shutil.rmtree(store.path("checkpoint"))
+    raw_frame(spark, SECOND, 100).write.mode("append").parquet(inbox)
+    feed.follow(inbox).awaitTermination()
+    assert feed.lines().count() == 4
+    with pytest.raises(ValueError, match="would miss batches"):
+        Feed(store, [DailyRevenue(store)]).load(raw_frame(spark, FIRST))
+
+
 def test_a_late_line_revises_its_invoice_and_a_repeated_load_changes_nothing(spark, store):
     invoices = InvoiceFact(store)
     feed = Feed(store, [invoices])

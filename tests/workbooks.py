@@ -37,7 +37,7 @@ def write_workbook(path: Path, sheets: dict[str, list[list]]) -> None:
             archive.writestr(f"xl/worksheets/s{no}.xml", sheet)
             entries += f'<sheet name={quoteattr(name)} sheetId="{no + 1}" r:id="link{no}"/>'
             links += f'<Relationship Id="link{no}" Target="{"/xl/" if no % 2 else ""}worksheets/s{no}.xml"/>'
-        shared = "".join(f"<si><t>{escape(text)}</t></si>" for text in strings)
+        shared = "".join(f"<si><t>{escape(text)}</t></si>" for text in strings).replace("\r", "_x000D_")
         archive.writestr("xl/workbook.xml", f"<workbook {_MAIN} {_LINKS}><sheets>{entries}</sheets></workbook>")
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/sharedStrings.xml", f"<sst {_MAIN}>{shared}</sst>")

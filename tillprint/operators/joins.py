@@ -41,3 +41,19 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str =
     divided = salted(facts, f"pmod(xxhash64({', '.join(facts.columns)}), coalesce(_salts, 1))")
     repeated = salted(dimension, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return divided.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def without_known(rows: DataFrame, n_rows: int, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal no known row in all of ``columns``, where null equals null.
+
+    An anti join would shuffle every known row, however few the new ones. While those are few,
+    their fingerprints are broadcast to sift the known rows first.
+    """
+    listed = ", ".join(columns)
+    if n_rows <= MAX_BROADCAST_ROWS:
+        fingerprint = f"xxhash64({listed}) AS _fingerprint"
+        fresh = F.broadcast(rows.selectExpr(fingerprint))
+        known = known.selectExpr(*columns, fingerprint).join(fresh, "_fingerprint", "left_semi")
+    identity = f"struct({listed}) AS _identity"
+    matches = known.selectExpr(identity).hint("merge")
+    return rows.selectExpr("*", identity).join(matches, "_identity", "left_anti").drop("_identity")

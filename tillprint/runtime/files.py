@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *names])
 
 
 def escape_glob(path: str) -> str:

@@ -57,7 +57,8 @@ class _Workbook:
 
     @staticmethod
     def _text(element: ElementTree.Element) -> str:
-        return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in element.iterfind(path))
+        text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in element.iterfind(path))
+        return re.sub("_x(00[0-9A-F]{2})_", lambda escape: chr(int(escape[1], 16)), text)
 
     @staticmethod
     def _find_date_styles(styles: ElementTree.Element) -> set[int]:

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillprint.functions import dates
-from tillprint.functions.expressions import is_among
+from tillprint.functions.expressions import is_among, literal, named
+from tillprint.operators.joins import without_known
 from tillprint.runtime.parallel import concurrently, map_concurrently
 from tillprint.runtime.scratch import materialize_measured, scratch_scope
 from tillprint.sources.store import Store
@@ -102,33 +102,31 @@ class Feed:
 
     def _apply_once(self, raw: DataFrame, epoch: int) -> None:
         """Skip a batch that was applied just before a stop, and which Spark therefore repeats."""
-        name, last = f"stream batch {epoch}", self.last_batch
+        # Batches are numbered anew under a new checkpoint, so the name includes the stream's id.
+        name = f"batch {epoch} of stream {self._store.read_json('checkpoint/metadata')['id']}"
+        last = self.last_batch
         if last < 0 or self._store.read_json(f"loads/{last}.json")["name"] != name:
             self._apply(raw, last + 1, name)
 
     def _apply(self, raw: DataFrame, batch_no: int, name: str | None) -> None:
-        spark = self._store.spark
-        with scratch_scope(spark):
+        store, tables = self._store, sorted(summary.table.versions.name for summary in self._summaries)
+        if batch_no and (kept := store.read_json(f"loads/{batch_no - 1}.json")["summaries"]) != tables:
+            raise ValueError(f"The feed in {store.root} keeps {kept}; with {tables} some would miss batches")
+        with scratch_scope(store.spark):
             new_lines, _ = concurrently(
-                spark,
+                store.spark,
                 lambda: self._add_unseen(raw, batch_no, name),
                 lambda: self._quarantine.append(batch_no, staging.invalid_lines(raw)),
             )
             batch = Batch(batch_no, new_lines, self._lines)
-            map_concurrently(
-                spark, lambda summary: summary.table.upsert(batch_no, summary.changes(batch)), self._summaries
-            )
-        self._store.write_json(f"loads/{batch_no}.json", {"name": name})
-        self._store.write_text(f"applied/{batch_no}/_SUCCESS", "")
+            map_concurrently(store.spark, lambda one: one.table.upsert(batch_no, one.changes(batch)), self._summaries)
+        store.write_json(f"loads/{batch_no}.json", {"name": name, "summaries": tables})
+        store.write_text(f"applied/{batch_no}/_SUCCESS", "")
 
     def _add_unseen(self, raw: DataFrame, batch_no: int, name: str | None) -> DataFrame:
-        cleaned, touched = materialize_measured(
-            staging.clean_lines(raw).withColumns(
-                {"load_name": F.lit(name).cast("string"), "month": F.expr(dates.month_start("invoice_date"))}
-            ),
-            months="collect_set(month)",
+        labels = named(load_name=f"string({literal(name)})", month=dates.month_start("invoice_date"))
+        cleaned, extent = materialize_measured(
+            staging.clean_lines(raw).select("*", *labels), n="count(*)", months="collect_set(month)"
         )
-        identity = f"struct({', '.join(staging.BUSINESS_COLUMNS)}) AS identity"
-        earlier = self._lines.as_of(batch_no - 1).where(is_among("month", touched["months"]))
-        unseen = cleaned.selectExpr("*", identity).join(earlier.selectExpr(identity), "identity", "left_anti")
-        return self._lines.append(batch_no, unseen.drop("identity"))
+        earlier = self._lines.as_of(batch_no - 1).where(is_among("month", extent.months))
+        return self._lines.append(batch_no, without_known(cleaned, extent.n, earlier, staging.BUSINESS_COLUMNS))

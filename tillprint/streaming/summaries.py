@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillprint.functions.expressions import is_among, named
 from tillprint.functions.retail import money
-from tillprint.operators.joins import join_dimension
+from tillprint.operators.joins import join_dimension, without_known
 from tillprint.operators.reshape import union_all
 from tillprint.runtime.bounded import collect_bounded
 from tillprint.sources.store import Store
@@ -62,7 +62,7 @@ class CustomerActivity:
         lines = batch.new_lines.where("customer_id IS NOT NULL")
         invoices = lines.selectExpr("customer_id", "invoice_no", "is_cancel").distinct()
         known = self._invoices.as_of(batch.no - 1)
-        unseen = self._invoices.append(batch.no, invoices.join(known, invoices.columns, "left_anti"))
+        unseen = self._invoices.append(batch.no, without_known(invoices, lines.count(), known, invoices.columns))
         contributions = [
             self.table.as_of(batch.no - 1, only=lines.selectExpr("customer_id").distinct()),
             lines.selectExpr(

@@ -25,7 +25,7 @@ def keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.typed_lines(read_raw(spark, folder))
+    return staging.typed_lines(read_table(spark, folder, "raw_transactions"))
 
 
 def stage_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def dq_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Copied lines, split into overlap between exports and repeats within one."""
-    return quality.duplicates(_typed_lines(spark, folder))
+    return quality.duplicates(staging.typed_lines(read_raw(spark, folder)))
 
 
 def dq_non_product_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,20 +35,17 @@ def fact_line(lines: DataFrame) -> DataFrame:
 
 def fact_invoice(lines: DataFrame, **further_aggregates: str) -> DataFrame:
     """One row per invoice, dated by its earliest line."""
-    return (
-        lines.groupBy("invoice_no")
-        .agg(
-            *named(
-                customer_id="max(customer_id)",
-                invoice_ts="min(invoice_ts)",
-                invoice_date="date(min(invoice_ts))",
-                is_cancel="bool_or(is_cancel)",
-                n_lines="count(*)",
-                n_products="count(DISTINCT stock_code)",
-                total_quantity="sum(quantity)",
-                invoice_amount="sum(line_amount)",
-                **further_aggregates,
-            )
+    return lines.groupBy("invoice_no").agg(
+        *named(
+            customer_id="max(customer_id)",
+            invoice_ts="min(invoice_ts)",
+            invoice_date="date(min(invoice_ts))",
+            is_cancel="bool_or(is_cancel)",
+            n_lines="count(*)",
+            n_products="count(DISTINCT stock_code)",
+            total_quantity="sum(quantity)",
+            invoice_amount="sum(line_amount)",
+            **further_aggregates,
         )
     )
 
@@ -90,13 +87,13 @@ def dim_product(lines: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def customer_countries(lines: DataFrame) -> DataFrame:
     """Each customer's dominant country: most lines, then latest, then first by name."""
-    preference = "struct(-uses, TIMESTAMP_NTZ '1970-01-01' - last_used, country IS NULL, country)"
+    precedence = "struct(-uses, TIMESTAMP_NTZ '1970-01-01' - last_used, country IS NULL, country)"
     return (
         lines.where("customer_id IS NOT NULL")
         .groupBy("customer_id", "country")
         .agg(*named(uses="count(*)", last_used="max(invoice_ts)"))
         .groupBy("customer_id")
-        .agg(*named(country=f"min({preference}).country", n_countries="count(*)"))
+        .agg(*named(country=f"min({precedence}).country", n_countries="count(*)"))
     )
 
 
