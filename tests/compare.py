@@ -29,7 +29,7 @@ def records(rows: DataFrame) -> list[dict]:
 
 def is_close(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
+        return repr(actual) == repr(expected) or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(actual, dict) and isinstance(expected, dict):
         return actual.keys() == expected.keys() and all(
             is_close(actual[key], expected[key]) for key in actual
@@ -41,7 +41,7 @@ def is_close(actual, expected) -> bool:
 
 def _order(row: dict) -> tuple:
     exact = [repr(v) for v in row.values() if not isinstance(v, (float, list, dict))]
-    return exact, [round(v, 6) for v in row.values() if isinstance(v, float)]
+    return exact, [() if math.isnan(v) else (round(v, 6),) for v in row.values() if isinstance(v, float)]
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

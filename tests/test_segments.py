@@ -12,7 +12,7 @@ from tests.inputs import blobs, pairwise_distances, point_blocks, point_frame
 from tillprint.features.catalog import Catalog, Feature
 from tillprint.features.scaling import Scale, Scaling
 from tillprint.runtime.scratch import materialize
-from tillprint.segments import density, description, fitting, jobs, quality, selection
+from tillprint.segments import density, description, fitting, hierarchy, jobs, neighbourhoods, quality, selection
 from tillprint.segments.clusterers import KMeans
 from tillprint.segments.model import Segmentation, with_points
 from tillprint.settings import DEFAULTS, SegmentSettings
@@ -126,16 +126,50 @@ def test_sparse_shares_count_neighbours_of_any_segment(spark, monkeypatch):
     assert np.allclose(sorted(density.sparse_shares(blocks, seed=1).collect()), exact, atol=0.03)
 
 
-@pytest.mark.parametrize("landmarks", [4096, 400], ids=["exact", "summarised"])
-def test_density_clusters_find_the_clouds_and_leave_strays_out(spark, monkeypatch, landmarks):
-    monkeypatch.setattr(density, "LANDMARKS", landmarks)
-    clustered, clouds = blobs([500, 300, 150])
+def clusters_link_by_link(points: np.ndarray, min_size: int) -> set[frozenset]:
+    """HDBSCAN by its definition: every pair in order of reachability, keeping what lasts best."""
+    distances = np.maximum(pairwise_distances(points, points).round(6), 1e-6)
+    cores = np.sort(distances)[:, min_size - 1]
+    lengths = np.maximum(distances, np.maximum.outer(cores, cores))
+    island, level = np.arange(len(points)), cores.copy()
+    kept: dict[frozenset, float] = {}
+    for length in np.unique(lengths):
+        merged = island.copy()
+        for one, other in np.argwhere((lengths == length) & (island[:, None] != island)):
+            merged[merged == merged[other]] = merged[one]
+        for whole in set(merged[merged != island]):
+            parts = [island == part for part in set(island[merged == whole])]
+            clusters = [part for part in parts if part.sum() >= min_size]
+            for part in clusters if len(clusters) > 1 else ():
+                members, lasted = frozenset(np.flatnonzero(part)), (1 / level[part] - 1 / length).sum()
+                if lasted >= sum(worth for inner, worth in kept.items() if inner <= members):
+                    kept = {outer: worth for outer, worth in kept.items() if not outer <= members} | {members: lasted}
+            level[(merged == whole) & (~clusters[0] if len(clusters) == 1 else True)] = length
+        island = merged
+        if len(set(island)) == 1:
+            return set(kept)
+
+
+def test_density_clusters_equal_the_definition_within_one_patch(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "SIMULTANEOUS", 1)
+    generator = np.random.default_rng(5)
+    centres = generator.uniform(0, 14, (9, 2))
+    scattered = centres[generator.integers(9, size=190)] + generator.normal(0, 0.7, (190, 2))
+    points = np.vstack([scattered, np.zeros((9, 2))])
+    found = hierarchy.density_clusters(point_frame(spark, points), seed=1, min_size=6).dropna().toPandas()
+    expected = clusters_link_by_link(points, 6)
+    assert len(expected) > 3
+    assert {frozenset(members) for _, members in found.groupby("cluster_id")["customer_id"]} == expected
+
+
+def test_density_clusters_span_patches_and_leave_strays_out(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "PATCH_ROWS", 300)
+    clustered, clouds = blobs([700, 500, 60])
+    clustered[clouds == 1] = clustered[700]
     strays = np.random.default_rng(3).uniform(30, 300, (40, 4))
-    found = density.density_clusters(point_blocks(spark, np.vstack([clustered, strays])), seed=1)
-    assert same_grouping(column(found, "cluster_id")[:950], clouds)
-    summary = density.density_summary(found).first()
-    assert (summary.n_customers, summary.n_clusters) == (990, 3)
-    assert summary.noise_share == pytest.approx(40 / 990, abs=0.003)
+    found = hierarchy.density_clusters(point_frame(spark, np.vstack([clustered, strays])), seed=1)
+    assert same_grouping(column(found, "cluster_id")[:1260], clouds)
+    assert hierarchy.density_summary(found).first() == (1300, 3, 60, 40, 40 / 1300)
 
 
 def test_projection_equals_a_singular_value_decomposition(spark):

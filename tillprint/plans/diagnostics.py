@@ -9,7 +9,8 @@ from tillprint.plans.steps import Run, Step
 from tillprint.propensity.boosting import BoostedTrees, calendar_ablation
 from tillprint.propensity.jobs import METRICS
 from tillprint.propensity.model import TREES, PropensityModel
-from tillprint.segments import density, description, quality
+from tillprint.segments import description, quality
+from tillprint.segments.hierarchy import density_clusters, density_summary
 from tillprint.segments.model import Segmentation
 
 _AGREEMENT = "diagnostics/explanation_agreement"
@@ -34,7 +35,7 @@ def diagnose_models(run: Run) -> None:
             "diagnostics/segment_quality": lambda: quality.compactness_table(blocks, segmentation.model),
             "diagnostics/segment_silhouette": lambda: quality.silhouette_table(blocks, segmentation.model, seed),
             "diagnostics/segment_projection": lambda: description.projection(blocks),
-            "diagnostics/density_clusters": lambda: density.density_summary(density.density_clusters(blocks, seed)),
+            "diagnostics/density_clusters": lambda: density_summary(density_clusters(blocks.rows, seed)),
         }
     )
     store.write(_AGREEMENT, explanation_agreement(store.read("feature_importance"), stored[_DROPS], model.linear))

@@ -1,31 +1,24 @@
-"""Whether customers form dense groups with thin regions between them.
+"""How many customers lie in thin regions of feature space.
 
-Comparing every customer with every other is out of reach. Both checks here measure a bounded
-number of random probe customers, exactly, against all the others, in time linear in the data.
+A bounded number of random probes per segment count their neighbours, exactly, among all
+customers, which takes time linear in the data.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillprint.functions.expressions import first_match, named
+from tillprint.functions.expressions import first_match
 from tillprint.operators.blocks import Blocks, matrix
 from tillprint.operators.sampling import draw_sample
 from tillprint.runtime.bounded import collect_bounded, local_frame
-from tillprint.runtime.parallel import ship_with_tasks
 from tillprint.segments.clusterers import Points
 from tillprint.segments.quality import in_portions
 
 # A share estimated from this many probes has a standard error of at most 0.0065.
 PROBES_PER_SEGMENT = 6000
-LANDMARKS = 4096
-# Structure finer than this many landmarks cannot be told from the luck of their draw.
-_LANDMARK_RESOLUTION = 10
 
 
 def sparse_shares(blocks: Blocks, seed: int, radius: float = 1.5, min_neighbours: int = 50) -> DataFrame:
@@ -47,137 +40,3 @@ def sparse_shares(blocks: Blocks, seed: int, radius: float = 1.5, min_neighbours
     segments = probes["segment_id"].to_numpy()
     shares = ((no, n, float(is_sparse[segments == no].mean())) for no, n in sizes.items())
     return local_frame(spark, shares, schema)
-
-
-def _smallest(distances: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` smallest entries of each row, in any order."""
-    if distances.shape[1] <= count:
-        return distances
-    return np.partition(distances, count - 1, axis=1)[:, :count]
-
-
-def _nearest_landmarks(rows: np.ndarray, landmarks: Points) -> np.ndarray:
-    return np.concatenate([landmarks.squared_distances(part).argmin(axis=1) for part in in_portions(rows)])
-
-
-def _measure_landmarks(blocks: Blocks, landmarks: Points, min_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each landmark's distance to its ``min_size``-th nearest customer, and the customers nearest to it."""
-
-    def closest(points: Points, count: int) -> np.ndarray:
-        portions = in_portions(landmarks.rows)
-        return np.vstack([_smallest(points.squared_distances(part), count) for part in portions])
-
-    def measure(block: pa.RecordBatch) -> list:
-        points = Points(block["point"])
-        followers = np.bincount(_nearest_landmarks(points.rows, landmarks), minlength=len(landmarks.rows))
-        return [closest(points, min_size), followers]
-
-    def merge(one: list, other: list) -> list:
-        return [_smallest(np.hstack([one[0], other[0]]), min_size), one[1] + other[1]]
-
-    neighbours, followers = blocks.summarise(measure, merge)
-    resolvable = closest(landmarks, min(min_size, _LANDMARK_RESOLUTION))
-    return np.sqrt(np.maximum(neighbours.max(axis=1), resolvable.max(axis=1))), followers
-
-
-def _links(landmarks: Points, core_distances: np.ndarray) -> list[tuple[float, int, int]]:
-    """A minimum spanning tree under mutual reachability, shortest links first."""
-    n = len(core_distances)
-    reach, source = np.full(n, np.inf), np.zeros(n, dtype=int)
-    is_outside, latest, links = np.ones(n, dtype=bool), 0, []
-    for _ in range(n - 1):
-        is_outside[latest], reach[latest] = False, np.inf
-        apart = np.sqrt(landmarks.squared_distances(landmarks.rows[[latest]])[0])
-        lengths = np.maximum(np.maximum(apart, core_distances), core_distances[latest])
-        is_closer = is_outside & (lengths < reach)
-        reach[is_closer], source[is_closer] = lengths[is_closer], latest
-        latest = int(reach.argmin())
-        links.append((float(reach[latest]), int(source[latest]), latest))
-    return sorted(links)
-
-
-@dataclass
-class _Island:
-    """Landmarks connected at the current density, and the best clusters found inside so far."""
-
-    members: list[int]
-    customers: int
-    mass: float | None = None
-    inner: list[list[int]] = field(default_factory=list)
-    inner_excess: float = 0.0
-
-    def best_clusters(self, density: float) -> tuple[list[list[int]], float]:
-        """On meeting another cluster: itself, or those inside if they persisted more."""
-        excess = self.mass - density * self.customers
-        return ([list(self.members)], excess) if excess >= self.inner_excess else (self.inner, self.inner_excess)
-
-
-def _persistent_clusters(links: list, followers: np.ndarray, min_size: float) -> list[list[int]]:
-    """Lower the density until all islands merge, keeping the clusters with most excess mass.
-
-    This is the selection rule of HDBSCAN (Campello, Moulavi and Sander, 2013).
-    """
-    islands = [_Island([no], int(count)) for no, count in enumerate(followers)]
-    for length, one, other in links:
-        density = 1 / max(length, 1e-9)
-        small, large = sorted((islands[one], islands[other]), key=lambda island: len(island.members))
-        clusters = [island for island in (small, large) if island.mass is not None]
-        customers = small.customers + large.customers
-        if len(clusters) == 1:
-            (grown,) = clusters
-            large.mass = grown.mass + density * (customers - grown.customers)
-            large.inner, large.inner_excess = grown.inner, grown.inner_excess
-        elif customers >= min_size:
-            kept = [island.best_clusters(density) for island in clusters]
-            large.inner = [cluster for found, _ in kept for cluster in found]
-            large.inner_excess = sum(excess for _, excess in kept)
-            large.mass = density * customers
-        large.members += small.members
-        large.customers = customers
-        for member in small.members:
-            islands[member] = large
-    return islands[0].inner
-
-
-def density_clusters(blocks: Blocks, seed: int, min_size: int = 50) -> DataFrame:
-    """Each customer's ``cluster_id`` among the density-separated groups; null for noise.
-
-    The hierarchy is built on landmarks whose densities and weights come from all customers,
-    and each customer follows its nearest landmark. It is exact while every customer is one.
-    """
-    if not blocks.n_rows:
-        return blocks.rows.selectExpr("customer_id", "int(NULL) AS cluster_id")
-    landmarks = Points(blocks.sample(LANDMARKS, seed)["point"])
-    core_distances, followers = _measure_landmarks(blocks, landmarks, min_size)
-    least = max(min_size, min(min_size, _LANDMARK_RESOLUTION) * followers.mean())
-    cluster_of = np.full(len(followers), -1, dtype=np.int32)
-    for no, members in enumerate(_persistent_clusters(_links(landmarks, core_distances), followers, least)):
-        cluster_of[members] = no
-
-    @F.arrow_udf("int")
-    def cluster_id(points: pa.Array) -> pa.Array:
-        found = cluster_of[_nearest_landmarks(matrix(points), landmarks)]
-        return pa.array(found, mask=found < 0)
-
-    return blocks.rows.select("customer_id", cluster_id("point").alias("cluster_id"))
-
-
-def density_summary(clusters: DataFrame) -> DataFrame:
-    """One row: how many groups :func:`density_clusters` found, and the share of noise."""
-    noise = "sum(if(cluster_id IS NULL, count, 0))"
-    return (
-        clusters.groupBy("cluster_id")
-        .count()
-        .agg(
-            *named(
-                n_customers="coalesce(sum(count), 0)",
-                n_clusters="int(count(cluster_id))",
-                smallest_cluster="min(if(cluster_id IS NULL, NULL, count))",
-                n_noise=f"coalesce({noise}, 0)",
-                noise_share=f"{noise} / sum(count)",
-            )
-        )
-    )
-
-
-ship_with_tasks(__name__)

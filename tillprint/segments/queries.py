@@ -15,7 +15,7 @@ from tillprint.operators.blocks import Blocks
 from tillprint.runtime.bounded import local_frame
 from tillprint.runtime.parallel import concurrently
 from tillprint.runtime.scratch import materialize
-from tillprint.segments import density, description, jobs, quality, selection
+from tillprint.segments import density, description, hierarchy, jobs, quality, selection
 from tillprint.segments.model import Segmentation
 from tillprint.settings import DEFAULTS, SegmentSettings
 from tillprint.sources.store import Store
@@ -108,8 +108,7 @@ def segment_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """How many density-separated groups of 50 or more customers there are, and the noise share."""
-    blocks = Blocks(_fresh_points(spark, folder), "customer_id")
-    return density.density_summary(density.density_clusters(blocks, DEFAULTS.seed))
+    return hierarchy.density_summary(hierarchy.density_clusters(_fresh_points(spark, folder), DEFAULTS.seed))
 
 
 def segment_projection(spark: SparkSession, folder: str) -> DataFrame:
