@@ -105,6 +105,20 @@ def test_a_crowded_band_is_ranked_across_tasks(spark, monkeypatch):
     assert_quantiles_are_exact(spark, [crowded.tolist(), (-crowded[:77]).tolist(), [3.0]])
 
 
+def test_running_medians_equal_numpy_also_where_bands_are_crowded(spark):
+    generator = np.random.default_rng(3)
+    table = pd.DataFrame({"key": generator.zipf(1.5, 500) % 40, "period": generator.integers(0, 4, 500)})
+    table["whole"], table["crowded"] = generator.integers(-3, 9, 500), 1e6 + generator.random(500) * (table["key"] < 3)
+    measures = {"of_whole": "whole", "of_crowded": "crowded"}
+    found = quantiles.running_medians(spark.createDataFrame(table), "key", measures, "period", 4).collect()
+    assert sorted(row.key for row in found) == sorted(set(table["key"]))
+    for row in found:
+        known = [table[(table["key"] == row.key) & (table["period"] <= last)] for last in range(4)]
+        for name, column in measures.items():
+            expected = [part[column].median() for part in known]
+            np.testing.assert_allclose(np.array(row[name], dtype=float), expected, rtol=1e-14)
+
+
 def test_block_statistics_survive_a_deep_merge_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_FAN_IN", 2)
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 7)

@@ -40,9 +40,9 @@ ORDER_FEATURES = {
     "frequency_365d": "orders_365d",
     "frequency_90d": "orders_90d",
     "aov_365d": ratio("ordered_365d", "1000 * orders_365d"),
-    "median_order_value": pounds("middle_order"),
+    "median_order_value": pounds("middle_order[cutoff_no]"),
     "avg_products_per_order": ratio("products_ordered", "orders"),
-    "median_units_per_order": "middle_order_units",
+    "median_units_per_order": "middle_order_units[cutoff_no]",
     "morning_order_share": ratio("morning_orders", "orders"),
     "q4_spend_share": ratio("ordered_in_q4", "ordered"),
 }
@@ -50,7 +50,7 @@ SPEND_FEATURES = {
     "gross_spend_total": _spend("spent"),
     "gross_spend_365d": _spend("spent_365d"),
     "gross_spend_90d": _spend("spent_90d"),
-    "median_line_quantity": "middle_line_units",
+    "median_line_quantity": "middle_line_units[cutoff_no]",
     "avg_unit_price_paid": ratio("spent", "1000D * units"),
     "distinct_products": "coalesce(products_bought, 0)",
     "cancel_rate": ratio("coalesce(cancel_invoices, 0)", "orders"),

@@ -9,7 +9,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tillprint.functions.expressions import first_match, literal
-from tillprint.operators.quantiles import Accumulation
 from tillprint.runtime.parallel import map_concurrently
 from tillprint.runtime.scratch import materialize_measured
 from tillprint.sources.store import Store
@@ -65,7 +64,6 @@ class Cutoffs:
         self.days = sorted(set(days))
         if not self.days:
             raise ValueError("At least one cutoff is needed")
-        self.accumulation = Accumulation("cutoff_no", self.repeat)
 
     def __len__(self) -> int:
         return len(self.days)

@@ -1,6 +1,6 @@
 """The raw measures behind the customer features, one table per kind of computation.
 
-Every table has one row per ``customer_id`` and ``cutoff_no``, and money in mills. Whatever is
+Measures are kept by ``customer_id`` and ``cutoff_no``, and money is in mills. Whatever is
 gathered per customer has first been reduced, by partial aggregation, to a grain with a natural
 bound: days, product groups or value bands. An account with a third of all lines therefore
 weighs no more on its task than any other regular buyer.
@@ -9,7 +9,6 @@ weighs no more on its task than any other regular buyer.
 from __future__ import annotations
 
 from collections.abc import Mapping, Set
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -18,8 +17,8 @@ from tillprint.features.history import Cutoffs, History
 from tillprint.functions.expressions import array, literal, named, struct
 from tillprint.functions.retail import mills
 from tillprint.operators.joins import join_dimension
-from tillprint.operators.quantiles import FINE_BANDS, interpolate, order_statistics
-from tillprint.operators.reshape import melt, union_all
+from tillprint.operators.quantiles import running_medians
+from tillprint.operators.reshape import union_all
 from tillprint.runtime.parallel import concurrently
 from tillprint.runtime.scratch import materialize
 from tillprint.warehouse.star import customer_orders
@@ -56,7 +55,7 @@ ORDER_TOTALS = {
     "middle_gap": "avg(if(is_middle_gap, gap, NULL))",
 }
 
-# Aggregates over the days of a customer's ledger.
+# Aggregates over a customer's ledger.
 SPEND_TOTALS = {
     "spent": "sum(spent)",
     "spent_365d": _sum_aged("spent", 1, 365),
@@ -83,7 +82,7 @@ PRODUCT_MIX = {
     "at_typical_prices": "sum(total.worth)",
 }
 
-# Exact medians of a column of the customer's orders, and of their sale lines.
+# Exact medians of a column of the customer's orders, and of their sale lines: arrays by cutoff.
 ORDER_MIDDLES = {"middle_order": "amount", "middle_order_units": "total_quantity"}
 LINE_MIDDLES = {"middle_line_units": "quantity"}
 
@@ -161,30 +160,18 @@ def _ledger(lines: DataFrame, wanted: Set[str]) -> DataFrame:
 
 
 def spend_totals(lines: DataFrame, cutoffs: Cutoffs, wanted: Set[str]) -> DataFrame:
-    """The wanted ``SPEND_TOTALS``."""
+    """The wanted ``SPEND_TOTALS``. Entries that several cutoffs will repeat are first gathered by day."""
     day = ["customer_id", "invoice_date"]
     ledger = _ledger(_identified(cutoffs.known(lines)), wanted)
-    days = ledger.groupBy(*day).agg(*named(**{name: f"sum({name})" for name in ledger.columns if name not in day}))
-    return _aged(days.repartition("customer_id"), cutoffs).groupBy(*KEY).agg(*named(**_among(SPEND_TOTALS, wanted)))
+    if len(cutoffs) > 1:
+        sums = {name: f"sum({name})" for name in ledger.columns if name not in day}
+        ledger = ledger.groupBy(*day).agg(*named(**sums)).repartition("customer_id")
+    return _aged(ledger, cutoffs).groupBy(*KEY).agg(*named(**_among(SPEND_TOTALS, wanted)))
 
 
-def _running_medians(observations: DataFrame, by: list[str], cutoffs: Cutoffs) -> DataFrame:
-    """The middle values of everything that each group has seen before each cutoff."""
-    return order_statistics(cutoffs.tag(observations), [*by, "cutoff_no"], [0.5], FINE_BANDS, cutoffs.accumulation)
-
-
-def middle_values(facts: DataFrame, cutoffs: Cutoffs, columns: Mapping[str, str]) -> DataFrame:
-    """The exact median of each column over a customer's facts, under its new name."""
-    observations = melt(facts, columns.values(), keep=["customer_id", "invoice_date"])
-    middles = {name: interpolate(0.5, f"measure_no = {no}") for no, name in enumerate(columns)}
-    return _running_medians(observations, ["customer_id", "measure_no"], cutoffs).groupBy(*KEY).agg(*named(**middles))
-
-
-def typical_prices(lines: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    """Per product, an array of the median price that anyone had paid by each cutoff."""
-    paid = _sales(lines).selectExpr("stock_code", "invoice_date", f"{mills('unit_price')} AS value")
-    by_cutoff = array(interpolate(0.5, f"cutoff_no = {no}") for no in range(len(cutoffs)))
-    return _running_medians(paid, ["stock_code"], cutoffs).groupBy("stock_code").agg(*named(typical_prices=by_cutoff))
+def medians_by_cutoff(facts: DataFrame, key: str, cutoffs: Cutoffs, measures: Mapping[str, str]) -> DataFrame:
+    """Per key and expression, an array of its exact medians over the facts before each cutoff."""
+    return running_medians(cutoffs.tag(facts), key, measures, "cutoff_no", len(cutoffs))
 
 
 def product_mix(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, wanted: Set[str]) -> DataFrame:
@@ -192,7 +179,8 @@ def product_mix(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, wanted:
     is_priced = "at_typical_prices" in wanted
     products = products.selectExpr("stock_code", "product_group")
     if is_priced:
-        products = products.join(typical_prices(lines, cutoffs), "stock_code")
+        prices = medians_by_cutoff(_sales(lines), "stock_code", cutoffs, {"typical_prices": mills("unit_price")})
+        products = products.join(prices, "stock_code")
 
     def totals_at(no: int) -> str:
         worth = f"sum(if(cutoff_no <= {no}, quantity * typical_prices[{no}], 0))" if is_priced else "NULL"
@@ -236,7 +224,7 @@ def _of_orders(history: History, cutoffs: Cutoffs, wanted: Set[str], active_days
 
     if not middles:
         return [totals()]
-    return concurrently(orders.sparkSession, totals, lambda: middle_values(orders, cutoffs, middles))
+    return concurrently(orders.sparkSession, totals, lambda: medians_by_cutoff(orders, "customer_id", cutoffs, middles))
 
 
 def active_customer_measures(history: History, cutoffs: Cutoffs, wanted: Set[str], active_days: int) -> DataFrame:
@@ -253,6 +241,9 @@ def active_customer_measures(history: History, cutoffs: Cutoffs, wanted: Set[str
     if wanted & SPEND_TOTALS.keys():
         jobs.append(lambda: [materialize(spend_totals(lines, cutoffs, wanted))])
     if wanted & LINE_MIDDLES.keys():
-        jobs.append(lambda: [middle_values(_sales(_identified(lines)), cutoffs, LINE_MIDDLES)])
-    tables = chain.from_iterable(concurrently(lines.sparkSession, *jobs))
-    return reduce(lambda measured, table: measured.join(table, KEY, "left"), tables)
+        jobs.append(lambda: [medians_by_cutoff(_sales(_identified(lines)), "customer_id", cutoffs, LINE_MIDDLES)])
+    measured, *tables = chain.from_iterable(concurrently(lines.sparkSession, *jobs))
+    # Tables with the same keys are joined one after another, so that they share a partitioning.
+    for table in sorted(tables, key=lambda table: "cutoff_no" not in table.columns):
+        measured = measured.join(table, [name for name in KEY if name in table.columns], "left")
+    return measured

@@ -8,112 +8,86 @@ equal; only the rows of the others are fetched and ranked.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillprint.functions.expressions import literal, named
-from tillprint.operators.joins import join_null_safe
+from tillprint.functions.expressions import array, literal, named
+from tillprint.operators.joins import join_dimension, join_null_safe
 from tillprint.operators.ranking import running_totals
-from tillprint.operators.reshape import melt
+from tillprint.operators.reshape import melt, of_measure
 from tillprint.runtime.bounded import broadcast_if_small
 from tillprint.runtime.scratch import materialize_measured
 
 # Bands per factor of e. Coarse bands shrink a few large groups to almost nothing before the
 # shuffle; fine bands settle the many small groups of customers or products in one pass.
-COARSE_BANDS = 64
-FINE_BANDS = 65_536
-MAX_ROWS_RANKED_IN_ONE_TASK = 1_000_000
+_COARSE_BANDS = 64
+_FINE_BANDS = 65_536
 _LOG_OF_LEAST_DOUBLE = -746
+MAX_ROWS_RANKED_IN_ONE_TASK = 1_000_000
 
 
-@dataclass(frozen=True)
-class Accumulation:
-    """Lets a row count in several groups, such as every period from its own onwards.
+def _banded(rows: DataFrame, bands_per_e: int) -> DataFrame:
+    """The rows with a value, and its ``band``, which never falls as the value rises."""
+    magnitude = f"floor((ln(abs(value)) - ({_LOG_OF_LEAST_DOUBLE})) * {bands_per_e})"
+    band = f"if(value = 0, 0L, bigint(signum(value)) * {magnitude}) AS band"
+    return rows.where("value IS NOT NULL").selectExpr("*", band)
 
-    ``repeat`` copies rows while rewriting ``column``, one of the group columns. It is applied
-    after the values are counted and shuffled, so the copies never cross the network.
-    """
 
-    column: str
-    repeat: Callable[[DataFrame], DataFrame]
+def _over_bands(by: Sequence[str], count: str) -> tuple[str, str]:
+    """Given one row per group and band: the count up to and including this band, and that in all."""
+    frame = f"PARTITION BY {', '.join(by)} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return f"sum({count}) OVER ({frame} CURRENT ROW)", f"sum({count}) OVER ({frame} UNBOUNDED FOLLOWING)"
 
 
 def _position(probability: float) -> str:
     return f"({literal(float(probability))} * (total - 1))"
 
 
-def _holds(rank: str) -> str:
-    return f"(below <= {rank} AND {rank} < below + n)"
-
-
-def interpolate(probability: float, where: str = "true") -> str:
-    """The aggregate that reads a quantile off :func:`order_statistics`."""
+def _interpolated(probability: float, where: str = "true") -> str:
+    """The aggregate that reads a quantile off :func:`_order_statistics`."""
     position = _position(probability)
     lower, upper = (
-        f"max(if({where} AND {_holds(f'{side}({position})')}, value, NULL))"
+        f"max(if({where} AND {side}({position}) BETWEEN below AND below + n - 1, value, NULL))"
         for side in ("floor", "ceil")
     )
     fraction = f"max(if({where}, {position} - floor({position}), NULL))"
     return f"({lower} + ({upper} - {lower}) * {fraction})"
 
 
-def order_statistics(
-    rows: DataFrame,
-    by: Sequence[str],
-    probabilities: Sequence[float],
-    bands_per_e: int = COARSE_BANDS,
-    accumulation: Accumulation | None = None,
-) -> DataFrame:
-    """Per group, the values of column ``value`` around each quantile, for :func:`interpolate`.
+def _order_statistics(rows: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Per group, the values around each quantile.
 
     A result row says that ``value`` occurs ``n`` times, after ``below`` smaller ones, among
     the group's ``total`` non-null values.
     """
-    magnitude = f"floor((ln(abs(value)) - ({_LOG_OF_LEAST_DOUBLE})) * {bands_per_e})"
-    banded = rows.where("value IS NOT NULL").selectExpr(
-        *by, "value", f"if(value = 0, 0L, bigint(signum(value)) * {magnitude}) AS band"
-    )
-    keys = [*by, "band"]
-    bands = banded.groupBy(*keys).agg(*named(n="count(*)", low="min(value)", high="max(value)"))
-    if accumulation:
-        banded = accumulation.repeat(banded)
-        bands = (
-            accumulation.repeat(bands.repartition(*(k for k in by if k != accumulation.column)))
-            .groupBy(*keys)
-            .agg(*named(n="sum(n)", low="min(low)", high="max(high)"))
-        )
-
-    group = f"PARTITION BY {', '.join(by)} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    banded, keys = _banded(rows.selectExpr(*by, "value"), _COARSE_BANDS), [*by, "band"]
+    so_far, total = _over_bands(by, "n")
     is_wanted = " OR ".join(
-        f"(below <= ceil({position}) AND floor({position}) < below + n)"
-        for position in map(_position, probabilities)
+        f"(below <= ceil({position}) AND floor({position}) < below + n)" for position in map(_position, probabilities)
     )
     wanted, unsettled = materialize_measured(
-        bands.selectExpr(
-            "*",
-            f"sum(n) OVER ({group} CURRENT ROW) - n AS below",
-            f"sum(n) OVER ({group} UNBOUNDED FOLLOWING) AS total",
-        ).where(is_wanted),
+        banded.groupBy(*keys)
+        .agg(*named(n="count(*)", low="min(value)", high="max(value)"))
+        .selectExpr("*", f"{so_far} - n AS below", f"{total} AS total")
+        .where(is_wanted),
         bands="count_if(low < high)",
         largest="max(if(low < high, n, 0))",
     )
     found = wanted.where("low = high").selectExpr(*by, "low AS value", "n", "below", "total")
-    if not unsettled["bands"]:
+    if not unsettled.bands:
         return found
 
     open_bands = wanted.where("low < high").selectExpr(*keys, "below", "total")
     values = (
-        join_null_safe(banded, broadcast_if_small(open_bands, unsettled["bands"]), keys)
+        join_null_safe(banded, broadcast_if_small(open_bands, unsettled.bands), keys)
         .groupBy(*keys, "below", "total", "value")
         .agg(*named(n="count(*)"))
     )
-    if unsettled["largest"] > MAX_ROWS_RANKED_IN_ONE_TASK:
+    if unsettled.largest > MAX_ROWS_RANKED_IN_ONE_TASK:
         ranked = running_totals(values, ["value"], ["n"], keys)
     else:
-        in_band = f"PARTITION BY {', '.join(keys)} ORDER BY value"
-        ranked = values.selectExpr("*", f"sum(n) OVER ({in_band}) AS n_running")
+        ranked = values.selectExpr("*", f"sum(n) OVER (PARTITION BY {', '.join(keys)} ORDER BY value) AS n_running")
     refined = ranked.selectExpr(*by, "value", "n", "below + n_running - n AS below", "total")
     return found.unionByName(refined.where(is_wanted))
 
@@ -123,19 +97,59 @@ def quantiles(rows: DataFrame, by: Sequence[str], **probabilities: float) -> Dat
 
     Quantile q lies at zero-based position q(n-1), interpolated linearly between neighbours.
     """
-    wanted = {name: interpolate(probability) for name, probability in probabilities.items()}
-    return (
-        order_statistics(rows, by, list(probabilities.values()))
-        .groupBy(*by)
-        .agg(*named(n_values="max(total)", **wanted))
-    )
+    wanted = {name: _interpolated(probability) for name, probability in probabilities.items()}
+    around = _order_statistics(rows, by, list(probabilities.values()))
+    return around.groupBy(*by).agg(*named(n_values="max(total)", **wanted))
 
 
 def medians(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Per group with any value, the median of each expression under its name."""
-    wanted = {name: interpolate(0.5, f"measure_no = {no}") for no, name in enumerate(measures)}
-    return (
-        order_statistics(melt(rows, measures.values(), by), [*by, "measure_no"], [0.5])
-        .groupBy(*by)
-        .agg(*named(**wanted))
+    wanted = {name: _interpolated(0.5, f"measure_no = {no}") for no, name in enumerate(measures)}
+    around = _order_statistics(melt(rows, measures.values(), by), [*by, "measure_no"], [0.5])
+    return around.groupBy(*by).agg(*named(**wanted))
+
+
+def running_medians(rows: DataFrame, key: str, measures: Mapping[str, str], period: str, n_periods: int) -> DataFrame:
+    """Per non-null key and expression, an array of its medians over the rows up to each period.
+
+    Column ``period`` numbers the periods from 0. Each band carries one count per period, so all
+    periods are served by a single sort, and no row is repeated.
+    """
+    values, group, periods = melt(rows, measures.values(), keep=[key, period]), [key, "measure_no"], range(n_periods)
+    counts = {f"n_{no}": f"count_if({period} <= {no})" for no in periods}
+
+    def balance(no: int) -> str:
+        """The rows up to and including this band, less the rows after it."""
+        so_far, total = _over_bands(group, f"n_{no}")
+        return f"2 * {so_far} - nullif({total}, 0) AS balance_{no}"
+
+    def middles(bound: str) -> str:
+        return array(
+            f"(min(if(balance_{no} >= 0, {bound}, NULL)) + min(if(balance_{no} > 0, {bound}, NULL))) / 2"
+            for no in periods
+        )
+
+    by_name = {name: of_measure(no, "at_least") for no, name in enumerate(measures)}
+    bracketed, check = materialize_measured(
+        _banded(values, _FINE_BANDS)
+        .groupBy(*group, "band")
+        .agg(*named(low="min(value)", high="max(value)", **counts))
+        .repartition(key)
+        .selectExpr(*group, "low", "high", *map(balance, periods))
+        .groupBy(*group)
+        .agg(*named(at_least=middles("low"), at_most=middles("high")))
+        .groupBy(key)
+        .agg(*named(**by_name, is_settled="bool_and(at_least <=> at_most)")),
+        unsettled="count_if(NOT is_settled)",
     )
+    found = bracketed.where("is_settled").drop("is_settled")
+    if not check.unsettled:
+        return found
+
+    of_open_keys = join_dimension(values, bracketed.where("NOT is_settled").selectExpr(key), key, "left_semi")
+    repeated = of_open_keys.selectExpr(*group, "value", f"explode(sequence({period}, {n_periods - 1})) AS up_to")
+    arrays = {
+        name: array(of_measure(no, f"if(up_to = {last}, middle, NULL)") for last in periods)
+        for no, name in enumerate(measures)
+    }
+    return found.unionByName(quantiles(repeated, [*group, "up_to"], middle=0.5).groupBy(key).agg(*named(**arrays)))
