@@ -42,6 +42,7 @@ AWKWARD_LINES = [
     *(line("900001", price=price) for price in (None, float("nan"), float("inf"), 1e20, 0.0004, 0.0005, 1.0005)),
     *(line("900002", quantity=quantity) for quantity in (None, 0, -3, 2**31, 2**31 - 1)),
     *(line("c900003", quantity=quantity) for quantity in (None, 0, 3, -3)),
+    line("900017", stock_code="10005", description="GOLD TIARA", quantity=10**6, price=1e12),
     # Text that is padded, empty or only nearly a product code.
     *(line("900004", stock_code=code) for code in ("", " 10002a ", "10002ABC", "10002\n", "\t10002", "１０００２")),
     *(line(invoice) for invoice in ("", " a900005", "X900006", "900007\n")),

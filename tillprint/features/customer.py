@@ -39,7 +39,7 @@ ORDER_FEATURES = {
     "frequency_total": "orders",
     "frequency_365d": "orders_365d",
     "frequency_90d": "orders_90d",
-    "aov_365d": ratio("ordered_365d", "1000 * orders_365d"),
+    "aov_365d": ratio("ordered_365d", "1000 * valued_orders_365d"),
     "median_order_value": pounds("middle_order[cutoff_no]"),
     "avg_products_per_order": ratio("products_ordered", "orders"),
     "median_units_per_order": "middle_order_units[cutoff_no]",

@@ -44,6 +44,7 @@ ORDER_TOTALS = {
     "orders_365d": _sum_aged("n", 1, 365),
     "orders_90d": _sum_aged("n", 1, 90),
     "orders_prior_90d": _sum_aged("n", 91, 180),
+    "valued_orders_365d": _sum_aged("n_valued", 1, 365),
     "ordered": "sum(amount)",
     "ordered_365d": _sum_aged("amount", 1, 365),
     "ordered_in_q4": "sum(if(month(invoice_date) >= 10, amount, 0))",
@@ -109,7 +110,10 @@ def order_totals(orders: DataFrame, cutoffs: Cutoffs, wanted: Set[str]) -> DataF
     previous_day = "lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)"
     days = (
         orders.groupBy("customer_id", "invoice_date")
-        .agg(*named(n="count(*)", amount="sum(amount)", products="sum(n_products)", mornings="count_if(is_morning)"))
+        .agg(
+            *named(n="count(*)", products="sum(n_products)", mornings="count_if(is_morning)"),
+            *named(n_valued="count(amount)", amount="sum(amount)"),
+        )
         .selectExpr("*", f"bigint(datediff(invoice_date, {previous_day})) AS gap")
     )
     by_gap = f"PARTITION BY {', '.join(KEY)} ORDER BY gap NULLS LAST"
@@ -184,7 +188,7 @@ def product_mix(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, wanted:
 
     def totals_at(no: int) -> str:
         worth = f"sum(if(cutoff_no <= {no}, quantity * typical_prices[{no}], 0))" if is_priced else "NULL"
-        return struct(amount=f"sum(if(cutoff_no <= {no}, amount, 0))", worth=worth)
+        return struct(amount=f"sum(if(cutoff_no <= {no}, amount, NULL))", worth=worth)
 
     sales = cutoffs.tag(_sales(_identified(lines))).selectExpr(
         *KEY, "stock_code", "invoice_no", "invoice_ts", "quantity", f"{mills('line_amount')} AS amount"
@@ -192,12 +196,12 @@ def product_mix(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, wanted:
     return (
         join_dimension(sales, products, "stock_code")
         .groupBy("customer_id", "product_group")
-        .agg(*named(totals=array(map(totals_at, range(len(cutoffs))))))
+        .agg(*named(first_no="min(cutoff_no)", totals=array(map(totals_at, range(len(cutoffs))))))
         # A fixed order of the groups makes the sum of logarithms repeat to the last bit.
         .repartition("customer_id")
         .sortWithinPartitions("customer_id", "product_group")
-        .selectExpr("customer_id", "product_group", "posexplode(totals) AS (cutoff_no, total)")
-        .where("total.amount > 0")
+        .selectExpr("customer_id", "product_group", "first_no", "posexplode(totals) AS (cutoff_no, total)")
+        .where("cutoff_no >= first_no")
         .groupBy(*KEY)
         .agg(*named(**_among(PRODUCT_MIX, wanted)))
     )

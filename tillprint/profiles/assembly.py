@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillprint.features.customer import CALENDAR_FEATURE
 from tillprint.functions.expressions import literal, named, settled
 from tillprint.functions.retail import market
 from tillprint.operators.ranking import percent_rank, value_standings
@@ -57,7 +56,7 @@ def customer_profiles(
             raising=ranked_reasons("raises", "label"), lowering=ranked_reasons("lowers", "label")
         )
     )
-    dated = snapshot.drop(CALENDAR_FEATURE).selectExpr(
+    dated = snapshot.selectExpr(
         "*",
         "date_sub(cutoff_date, recency_days) AS last_purchase_date",
         "date_sub(cutoff_date, tenure_days) AS first_purchase_date",
