@@ -64,6 +64,13 @@ def test_learned_segments_are_named_saved_and_reusable(spark, store, method):
     assert store.read("segment_profiles").count() == 3 * 8 and store.read("segment_market_mix").count() == 3
 
 
+def test_the_automatic_method_learns_the_chosen_number_of_segments(spark, store):
+    points, clouds = blobs([120, 80, 60, 40])
+    settings = with_segments(method="auto", candidate_ks=(3, 4), resamples=2)
+    segments = jobs.segment_customers(store, snapshot_of(spark, points), CATALOG, settings)
+    assert same_grouping(column(segments, "segment_id"), clouds)
+
+
 def test_fewer_distinct_customers_than_segments(spark, store):
     snapshot = snapshot_of(spark, np.array([[1.0] * 4] * 3 + [[5.0] * 4]))
     assert same_grouping(column(jobs.segment_customers(store, snapshot, CATALOG), "segment_id"), [0, 0, 0, 1])

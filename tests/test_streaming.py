@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, records
 from tests.inputs import line, raw_frame
+from tillprint.cli import main
 from tillprint.runtime.bounded import local_frame
 from tillprint.streaming.feed import Feed
 from tillprint.streaming.summaries import CustomerActivity, DailyRevenue, InvoiceFact
@@ -81,6 +82,13 @@ def test_a_new_checkpoint_neither_skips_nor_doubles_lines(spark, store, tmp_path
         Feed(store, [DailyRevenue(store)]).load(raw_frame(spark, FIRST))
 
 
+def test_the_command_line_keeps_all_summaries(spark, store, tmp_path):
+    raw_frame(spark, FIRST + SECOND).write.parquet(str(tmp_path / "inbox"))
+    assert main(["follow", str(tmp_path / "inbox"), "--store", store.root]) == 0
+    sizes = [Feed(store).read(kind(store)).count() for kind in (DailyRevenue, CustomerActivity, InvoiceFact)]
+    assert sizes == [3, 1, 3]
+
+
 def test_a_late_line_revises_its_invoice_and_a_repeated_load_changes_nothing(spark, store):
     invoices = InvoiceFact(store)
     feed = Feed(store, [invoices])
