@@ -32,7 +32,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_a_scope_frees_its_own_tables_and_no_others(spark):
     outside = stored_file(scratch.materialize(spark.range(3)))
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope():
         (table,) = concurrently(spark, lambda: scratch.materialize(spark.range(3)))
         inside = stored_file(table)
         assert inside.exists()

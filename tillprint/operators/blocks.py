@@ -53,7 +53,20 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, batch.num_rows, BLOCK_ROWS))
 
 
-def _unbroken_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches put together until they hold ``n_rows``; none is empty."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held >= n_rows:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.concat_batches(held)
+
+
+def unbroken_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Batches sorted by ``key``, cut again so that rows with the same key stay together."""
     held = None
     for batch in batches:
@@ -93,7 +106,7 @@ def summarise_by_key(rows: DataFrame, n_rows: int, key: str, statistic: Statisti
     """Add up ``statistic(block)`` over blocks that never part the few rows of a numeric key."""
     tasks = _tasks_for(rows, n_rows)
     together = rows.repartition(tasks, key).sortWithinPartitions(key)
-    return _summarise(together, tasks, partial(_unbroken_runs, key=key), statistic, add)
+    return _summarise(together, tasks, partial(unbroken_runs, key=key), statistic, add)
 
 
 class Blocks:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillprint.functions.expressions import named
-from tillprint.runtime.bounded import MAX_BROADCAST_ROWS, lookup_table
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.bounded import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, lookup_table
+from tillprint.runtime.scratch import materialize_sized
 
 MAX_ROWS_PER_SALT = 1_000_000
 
@@ -22,6 +22,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
+def _stored_side(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, computed now, and whether both their number and their bytes allow a broadcast."""
+    stored, n_bytes = materialize_sized(rows)
+    return stored, n_bytes <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+
+
+def join_details(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a key that few of the ``rows`` share. They stay where they are if ``details`` proves small."""
+    details, is_small = _stored_side(details)
+    return rows.join(details.hint("broadcast" if is_small else "merge"), key, how)
+
+
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts, of which one key may hold any share, to a table with one row per key.
 
@@ -29,8 +41,8 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str =
     salts as their number calls for, and only that key's dimension row is repeated for them. The
     salt is a hash of the whole fact, so the facts of a key should differ from one another.
     """
-    dimension = materialize(dimension)
-    if dimension.count() <= MAX_BROADCAST_ROWS:
+    dimension, is_small = _stored_side(dimension)
+    if is_small:
         return facts.join(F.broadcast(dimension), key, how)
     needed = facts.groupBy(key).agg(*named(_salts=f"ceil(count(*) / {MAX_ROWS_PER_SALT})"))
     hot = lookup_table(needed.where("_salts > 1"))
@@ -40,7 +52,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str =
 
     divided = salted(facts, f"pmod(xxhash64({', '.join(facts.columns)}), coalesce(_salts, 1))")
     repeated = salted(dimension, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return divided.join(repeated, [key, "_salt"], how).drop("_salt")
+    return divided.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def without_known(rows: DataFrame, n_rows: int, known: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 MAX_COLLECTED_ROWS = 100_000
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:

@@ -2,7 +2,8 @@
 
 A result that several branches read is written once as Parquet. Unlike a cache, the table
 outlives any executor, cuts the lineage, is read column by column, and tells the optimiser its
-true size, so that a join broadcasts it only while it really is small.
+true size, so that a join broadcasts it only while it really is small. The shuffle files that
+led to it are dropped at once, and the table itself when nothing reads it any longer.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -21,7 +24,12 @@ from tillprint.runtime import files
 
 _folders: dict[str, files.OwnFolder] = {}
 _folders_lock = threading.Lock()
-_tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: Counter[SparkSession] = Counter()
+_earlier_setting: dict[SparkSession, str] = {}
+_writers_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +38,15 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillprint-"))
+        context.setCheckpointDir(configured or _local_stand_in(spark))
     return configured or context.getCheckpointDir()
 
 
+def _local_stand_in(spark: SparkSession) -> str:
+    """A new folder on the one machine of a local session, removed when the application ends."""
+    return files.OwnFolder(spark, files.join(tempfile.gettempdir(), f"tillprint-{uuid.uuid4().hex}")).path
+
+
 def _own_folder(spark: SparkSession) -> files.OwnFolder:
     application = spark.sparkContext.applicationId
     with _folders_lock:
@@ -48,15 +61,45 @@ def new_path(spark: SparkSession, label: str) -> str:
     return files.join(_own_folder(spark).path, f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends, not at some later garbage collection."""
+    with _writers_lock:
+        if not _writers[spark]:
+            _earlier_setting[spark] = spark.conf.get(_DROP_SHUFFLES)
+            spark.conf.set(_DROP_SHUFFLES, "true")
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_DROP_SHUFFLES, _earlier_setting.pop(spark))
+
+
+def _store(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder, name = _own_folder(spark), f"table_{uuid.uuid4().hex}"
+    if scope := _scope.get():
+        scope.tables[name] = folder
+    path = files.join(folder.path, name)
+    with _dropping_shuffles(spark):
+        rows.write.parquet(path)
+    # The alias shows in the plan of whatever reads the table, which is how a scope knows to keep it.
+    return spark.read.schema(rows.schema).parquet(path).alias(name), path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a scan of a scratch table."""
-    spark = rows.sparkSession
-    name = f"table-{uuid.uuid4().hex}"
-    if (tables := _tables_in_scope.get()) is not None:
-        tables.append(name)
-    path = files.join(_own_folder(spark).path, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows)[0]
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the bytes that the table takes."""
+    stored, path = _store(rows)
+    return stored, files.size_in_bytes(rows.sparkSession, path)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
@@ -76,17 +119,55 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scope:
+    """The scratch tables that one piece of work has made."""
+
+    def __init__(self):
+        self.tables: dict[str, files.OwnFolder] = {}
+
+    def keep_only(self, *readers: DataFrame) -> None:
+        """Free every table that none of ``readers`` reads; a loop calls this after each round."""
+        plans = "".join(rows._jdf.queryExecution().analyzed().toString() for rows in readers if self.tables)
+        for name in [name for name in self.tables if name not in plans]:
+            self.tables.pop(name).discard(name)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Free the scratch tables made inside the block when it ends.
 
     For work that stores all of its results, such as a step of a run or a streaming batch.
     """
-    tables: list[str] = []
-    token = _tables_in_scope.set(tables)
+    scope = Scope()
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _tables_in_scope.reset(token)
-        for name in tables:
-            _own_folder(spark).discard(name)
+        _scope.reset(token)
+        scope.keep_only()
+
+
+def frees_scratch(work: Callable) -> Callable:
+    """Let a function leave only the scratch tables that the DataFrame it returns reads.
+
+    If it returns anything else, such as a fitted model, it leaves none.
+    """
+
+    @wraps(work)
+    def scoped(*arguments, **options):
+        outer = _scope.get()
+        with scratch_scope() as scope:
+            result = work(*arguments, **options)
+            if isinstance(result, DataFrame):
+                scope.keep_only(result)
+                if outer:
+                    outer.tables.update(scope.tables)
+                scope.tables.clear()
+        return result
+
+    return scoped
+
+
+def keep_only(*readers: DataFrame) -> None:
+    """Inside :func:`frees_scratch`: free now what the function has stored and ``readers`` do not read."""
+    _scope.get().keep_only(*readers)

@@ -112,7 +112,7 @@ class Feed:
         store, tables = self._store, sorted(summary.table.versions.name for summary in self._summaries)
         if batch_no and (kept := store.read_json(f"loads/{batch_no - 1}.json")["summaries"]) != tables:
             raise ValueError(f"The feed in {store.root} keeps {kept}; with {tables} some would miss batches")
-        with scratch_scope(store.spark):
+        with scratch_scope():
             new_lines, _ = concurrently(
                 store.spark,
                 lambda: self._add_unseen(raw, batch_no, name),
