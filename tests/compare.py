@@ -8,17 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillprint.sources.tables import SCHEMAS
-
 
 def run_sql(statement: str, folder: str) -> list[dict]:
     """The rows of a DuckDB statement over the input tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

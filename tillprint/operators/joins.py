@@ -35,15 +35,21 @@ def join_details(rows: DataFrame, details: DataFrame, key: str, how: str = "inne
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join facts, of which one key may hold any share, to a table with one row per key.
+    """Join facts, of which one key may hold any share, to a table with one row, or few, per key.
 
-    A small dimension is broadcast. Otherwise the facts of each hot key are divided among as many
-    salts as their number calls for, and only that key's dimension row is repeated for them. The
-    salt is a hash of the whole fact, so the facts of a key should differ from one another.
+    The dimension is computed first. It is broadcast if small, and else goes to :func:`join_spread`.
     """
     dimension, is_small = _stored_side(dimension)
-    if is_small:
-        return facts.join(F.broadcast(dimension), key, how)
+    return facts.join(F.broadcast(dimension), key, how) if is_small else join_spread(facts, dimension, key, how)
+
+
+def join_spread(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A shuffled join in which no key, whatever its share of the facts, burdens a single task.
+
+    The facts of each hot key are divided among as many salts as their number calls for, and only
+    that key's dimension rows are repeated for them. The salt is a hash of the whole fact, so the
+    facts of a key should differ from one another.
+    """
     needed = facts.groupBy(key).agg(*named(_salts=f"ceil(count(*) / {MAX_ROWS_PER_SALT})"))
     hot = lookup_table(needed.where("_salts > 1"))
 
