@@ -176,20 +176,17 @@ def _proposals(texts: DataFrame, recognisers: Sequence[Recogniser]) -> DataFrame
         f"found_{number}": f"if(text RLIKE {literal(each.hint)}, {matches('text', each.pattern)}, NULL)"
         for number, each in enumerate(recognisers)
     }
-    before, after = f"right(gaps[match_no], {CONTEXT_CHARACTERS})", f"left(gaps[match_no + 1], {CONTEXT_CHARACTERS})"
+    between_gaps = "arrays_zip(found, slice(gaps, 1, size(found)), slice(gaps, 2, size(found)))"
     so_far = "OVER (PARTITION BY doc_id, recogniser ORDER BY match_no ROWS UNBOUNDED PRECEDING)"
     return (
         texts.select("*", *named(**found))
         .selectExpr("doc_id", f"inline({array(searches)})")
-        .selectExpr("*", "posexplode_outer(found) AS (match_no, value)")
-        .where("value IS NOT NULL")
+        .selectExpr("doc_id", "recogniser", f"posexplode({between_gaps}) AS (match_no, match)")
+        .selectExpr("* EXCEPT (match)", "match.found AS value", "match.`1` AS before", "match.`2` AS after")
         .selectExpr(
-            "doc_id",
-            "recogniser",
-            "match_no",
-            "value",
-            "length(gaps[match_no]) + length(value) AS advance",
-            f"concat({before}, ' ', {after}) AS context",
+            "* EXCEPT (before, after)",
+            "length(before) + length(value) AS advance",
+            f"concat(right(before, {CONTEXT_CHARACTERS}), ' ', left(after, {CONTEXT_CHARACTERS})) AS context",
         )
         .selectExpr("*", f"sum(advance) {so_far} AS end")
     )
