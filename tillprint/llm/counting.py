@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,36 +17,54 @@ from tillprint.runtime.parallel import ship_with_tasks
 
 POSTINGS_AT_ONCE = 500_000
 
+_FEW_POSTINGS = 4
+_CROWD_CELLS = 1 << 19
+_STRIPE_SLOTS = 1 << 14
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def count_slots(texts: DataFrame, slots_of: Callable[[pa.RecordBatch], tuple], n_slots: int) -> np.ndarray:
     """Totals for ``n_slots`` slots over all blocks of ``texts``; ``slots_of(block)`` gives slots and whole amounts.
 
-    A task counts on its own and shuffles one row per slot that it met, so the size of the
-    corpus shows neither in any task's memory nor in the result.
+    A task counts on its own and shuffles its table in stripes, which are added up separately. The
+    size of the corpus shows neither in any task's memory nor in the result.
     """
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(n_slots, np.int64)
         for block in text_blocks(batches):
             np.add.at(counts, *slots_of(block))
-        met = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": met, "n": counts[met]})
+        for first in range(0, n_slots, _STRIPE_SLOTS):
+            if (stripe := counts[first : first + _STRIPE_SLOTS]).any():
+                yield pa.record_batch({"first": [first], "counts": [stripe.tobytes()]})
+
+    def add_up(stripes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in stripes:
+            total += sum(np.frombuffer(stripe.as_buffer(), np.int64) for stripe in batch["counts"])
+        yield pa.record_batch({"first": batch["first"][:1], "counts": [total.tobytes()]})
 
-    totals = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(*named(n="sum(n)")).toArrow()
-    counts = np.zeros(n_slots, np.int64)
-    counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+    schema, totals = "first bigint, counts binary", np.zeros(n_slots, np.int64)
+    for first, stripe in texts.mapInArrow(count, schema).groupBy("first").applyInArrow(add_up, schema).collect():
+        totals[first : first + _STRIPE_SLOTS] = np.frombuffer(stripe, np.int64)
+    return totals
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and which are not the first of their kind."""
+def _by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where in it each key starts and how often it occurs."""
     order = np.argsort(keys)
-    follows = ~run_starts(keys[order])
-    is_repeated, is_later = np.empty((2, len(keys)), bool)
-    is_repeated[order], is_later[order] = follows | np.roll(follows, -1), follows
-    return is_repeated, is_later
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    return order, firsts, np.diff(firsts, append=len(keys))
+
+
+def _crowding(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that occur more than a few times, and which of these are not the first of their key."""
+    cells = (keys >> 32) & (_CROWD_CELLS - 1)
+    suspects = np.flatnonzero(np.bincount(cells)[cells] > _FEW_POSTINGS)
+    order, _, counts = _by_key(keys[suspects])
+    crowded = suspects[order[np.repeat(counts > _FEW_POSTINGS, counts)]]
+    return crowded, crowded[~run_starts(keys[crowded])]
 
 
 def _pack(records: np.ndarray) -> bytes:
@@ -60,41 +77,56 @@ def _unpack(parcels: list[bytes], layout: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(layout).ravel()
 
 
-def shared_postings(rows: DataFrame, postings: Callable[[Batches], Batches], schema: str, expected: int) -> DataFrame:
+def shared_postings(
+    rows: DataFrame,
+    postings: Callable[[Batches], Batches],
+    schema: str,
+    expected: int,
+    refine: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table] | None = None,
+    refined_schema: str | None = None,
+) -> DataFrame:
     """Exactly those of ``rows.mapInArrow(postings, schema)`` whose ``key`` occurs more than once.
 
     All columns are integers, and the key is a 64-bit hash. Nearly all of the ``expected`` postings
     are alone with their key, so they travel packed, as one parcel per bucket of keys, and only
-    the others ever become rows. Where a task meets a key repeatedly it knows the answer already:
-    it sends one such posting to the key's bucket and deals the rest out evenly, so that no key,
+    the others ever become rows. Where a task meets a key often it knows the answer already: it
+    sends one such posting to the key's bucket and deals the rest out evenly, so that no key,
     however frequent, crowds a bucket.
+
+    ``refine`` may turn the result of a bucket into rows of ``refined_schema``. It gets the postings
+    grouped by key, and for each key their number and whether these are all that it has.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    layout = np.dtype([*((field.name, field.type.to_pandas_dtype()) for field in fields), ("is_shared", bool)])
+    layout = np.dtype([*((field.name, field.type.to_pandas_dtype()) for field in fields), ("is_dealt_out", bool)])
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(3 * partitions, expected // POSTINGS_AT_ONCE)
 
     def send(batches: Batches) -> Batches:
         for batch in gathered(postings(batches), POSTINGS_AT_ONCE):
             keys = batch["key"].to_numpy()
-            is_shared, is_later = _repeats(keys)
-            buckets = keys % n_buckets
-            buckets[is_later] = (buckets[0] + np.arange(is_later.sum())) % n_buckets
-            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            records = np.empty(len(keys), layout)
+            crowded, later = _crowding(keys)
+            buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+            buckets[later] = (buckets[0] + np.arange(len(later))) % n_buckets
+            records = np.zeros(len(keys), layout)
             for name in fields.names:
-                records[name] = batch[name].to_numpy()[order]
-            records["is_shared"] = is_shared[order]
+                records[name] = batch[name].to_numpy()
+            records["is_dealt_out"][crowded] = True
+            order = np.argsort(buckets, kind="stable")
             firsts = np.flatnonzero(run_starts(buckets[order]))
-            parcels = [_pack(records[first:stop]) for first, stop in pairwise([*firsts, len(keys)])]
-            yield pa.record_batch({"bucket": buckets[order[firsts]], "parcel": parcels})
+            parcels = [_pack(records.take(places)) for places in np.split(order, firsts[1:])]
+            yield pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "parcel": parcels})
 
     def sift(bucket: pa.Table) -> pa.Table:
         records = _unpack(bucket["parcel"].to_pylist(), layout)
-        shared = np.flatnonzero(records["is_shared"] | _repeats(records["key"].copy())[0])
-        return pa.table({name: records[name][shared] for name in fields.names})
-
-    return rows.mapInArrow(send, "bucket bigint, parcel binary").groupBy("bucket").applyInArrow(sift, schema)
+        order, firsts, counts = _by_key(records["key"].copy())
+        is_whole = ~np.logical_or.reduceat(records["is_dealt_out"][order], firsts)
+        is_shared = (counts > 1) | ~is_whole
+        records = records.take(order[np.repeat(is_shared, counts)])
+        shared = pa.table({name: records[name].copy() for name in fields.names})
+        return refine(shared, counts[is_shared], is_whole[is_shared]) if refine else shared
+
+    parcels = rows.mapInArrow(send, "bucket bigint, parcel binary")
+    return parcels.groupBy("bucket").applyInArrow(sift, refined_schema or schema)
 
 
 ship_with_tasks(__name__)

@@ -6,7 +6,9 @@ A line's tokens are its distinct words, with A to Z lowered. It repeats an earli
 1. Tokens are counted over the corpus, and each line's are ordered rarest first.
 2. Lines with equal sets are copies of the first of them, which alone goes on.
 3. Lines that share a key from their :mod:`~tillprint.llm.prefixes` and pass the length and
-   positional filters are candidates, and their words are compared.
+   positional filters are candidates, and their whole sets are compared.
+
+Tokens are told apart by 64-bit hashes, and sets by 128-bit ones.
 """
 
 from __future__ import annotations
@@ -14,155 +16,151 @@ from __future__ import annotations
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillprint.functions.expressions import literal, named
-from tillprint.llm.corpus import WORD, as_given, lower_ascii, matches, texts_of, whole_documents
+from tillprint.llm import prefixes
+from tillprint.llm.corpus import WORD, as_given, texts_of, whole_documents
 from tillprint.llm.counting import Batches, count_slots, shared_postings
-from tillprint.llm.prefixes import describe_lines, frequency_slots, line_tokens, prefix_postings
-from tillprint.llm.tokens import text_blocks
-from tillprint.operators.joins import join_details, join_dimension
+from tillprint.llm.tokens import encoded, text_blocks
+from tillprint.operators.joins import join_details, join_dimension, join_spread
 from tillprint.operators.reshape import union_all
 from tillprint.operators.sampling import uniform
+from tillprint.runtime.bounded import lookup_table
 from tillprint.runtime.parallel import ship_with_tasks
-from tillprint.runtime.scratch import frees_scratch, keep_only, materialize, materialize_measured
+from tillprint.runtime.scratch import frees_scratch, keep_only, materialize
 
 THRESHOLD = 0.8
 FREQUENCY_BITS = 20
 
-_SKETCH = [f"sketch_{part}" for part in range(8)]
-_FIRST_WITNESSES = 4
-_WITNESS_GROWTH = 32
+_FIRST_TURNS = 16
+_TURN_GROWTH = 32
 _TILE_LINES = 128
+_LINE = "struct(doc_id, line_no) AS line"
 
 
-def _described_lines(texts: DataFrame, threshold: Fraction, frequency_bits: int) -> DataFrame:
+def _described_lines(texts: DataFrame, threshold: Fraction, bits: int) -> DataFrame:
     """Tokens that share a slot of the count table only seem commoner; any one order gives the same matches."""
     counts = count_slots(
         texts.select("text"),
-        lambda block: (frequency_slots(line_tokens(block).hashes(), frequency_bits), 1),
-        1 << frequency_bits,
+        lambda block: (prefixes.frequency_slots(prefixes.line_tokens(encoded(block["text"])).hashes(), bits), 1),
+        1 << bits,
     )
     commonness = texts.sparkSession.sparkContext.broadcast((4 * np.log2(counts + 1)).astype(np.uint8))
 
     def describe(batches: Batches) -> Batches:
-        return (describe_lines(block, commonness.value, threshold) for block in text_blocks(batches))
+        return (prefixes.describe_lines(block, commonness.value, threshold) for block in text_blocks(batches))
 
     schema = "doc_id bigint, line_no int, size int, digest_high bigint, digest_low bigint, prefix binary"
     return texts.mapInArrow(describe, schema).selectExpr(
-        "struct(doc_id, line_no) AS line", "struct(digest_high, digest_low) AS digest", "size", "prefix"
+        _LINE, "struct(digest_high, digest_low) AS digest", "size", "prefix"
     )
 
 
-@frees_scratch
-def _candidate_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The keys that lines of fitting sizes share. Each line draws a ``turn`` below the key's ``n_lines``."""
+def _shared_keys(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The candidate pairs under keys that few lines share, and the postings of keys that many do."""
 
     def postings(batches: Batches) -> Batches:
-        return (some for block in text_blocks(batches, "prefix") for some in prefix_postings(block, threshold))
+        for block in text_blocks(batches, "prefix"):
+            yield from prefixes.prefix_postings(block, threshold)
 
     (total,) = sets.agg(*named(tokens="coalesce(sum(size), 0)")).collect()
     schema = "key bigint, doc_id bigint, line_no int, size int, reach int"
-    expected = int(3 * (1 - threshold) * total.tokens)
-    shared = materialize(shared_postings(sets.select("line.*", "size", "prefix"), postings, schema, expected))
-    keys = shared.groupBy("key").agg(
-        *named(n_lines="count(*)", least_size="min(size)", most_size="max(size)", most_reach="max(reach)"),
-        *named(reach_of_least="min_by(reach, struct(size, doc_id, line_no))"),
-    )
-    keys = keys.where("n_lines > 2 OR most_size <= reach_of_least").drop("most_size", "reach_of_least")
-    return materialize(
-        join_dimension(shared, keys, "key")
-        .where("least_size <= reach AND size <= most_reach")
-        .selectExpr(
-            "key",
-            "struct(doc_id, line_no) AS line",
-            "size",
-            "reach",
-            "n_lines",
-            f"floor({uniform(0, 'doc_id', 'line_no')} * n_lines) AS turn",
+    shared = materialize(
+        shared_postings(
+            sets.select("line.*", "size", "prefix"),
+            postings,
+            schema,
+            expected=int(max(3 * (1 - threshold), 0.1) * total.tokens),
+            refine=prefixes.pair_up_rare_keys,
+            refined_schema=f"{schema}, match_doc_id bigint, match_line_no int",
         )
     )
+    earlier = "struct(match_doc_id AS doc_id, match_line_no AS line_no) AS earlier"
+    return (
+        shared.where("match_doc_id IS NOT NULL").selectExpr(_LINE, earlier),
+        shared.where("match_doc_id IS NULL").selectExpr("key", _LINE, "size", "reach"),
+    )
 
 
 @frees_scratch
-def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``words`` of the given lines, and a sketch in which each word flips one of 512 bits."""
+def _token_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    def read(batches: Batches) -> Batches:
+        return map(prefixes.token_sets, text_blocks(batches))
+
     wanted = lines.groupBy("line.doc_id").agg(*named(numbers="collect_set(line.line_no)"))
-    tokens = matches(lower_ascii("lines[line_no]"), WORD)
-    flips = "aggregate(bits, 0L, (sketch, bit) -> if(bit >> 6 = {}, sketch ^ (1L << bit), sketch))"
-    return materialize(
-        join_details(texts, wanted, "doc_id")
-        .selectExpr("doc_id", "numbers", r"split(text, '\n') AS lines")
-        .selectExpr("doc_id", "lines", "explode(numbers) AS line_no")
-        .select(*named(line="struct(doc_id, line_no)", words=f"array_distinct({tokens})"))
-        .selectExpr("*", f"transform(words, word -> pmod(hash(word), {64 * len(_SKETCH)})) AS bits")
-        .select("line", "words", *named(**{name: flips.format(part) for part, name in enumerate(_SKETCH)}))
-    )
+    schema = ", ".join(["doc_id bigint, line_no int, tokens binary", *(f"{name} bigint" for name in prefixes.SKETCH)])
+    sets = join_details(texts, wanted, "doc_id").mapInArrow(read, schema)
+    return materialize(sets.selectExpr(_LINE, "tokens", *prefixes.SKETCH))
 
 
 def _candidates(probes: DataFrame, postings: DataFrame, turns: range, threshold: Fraction) -> DataFrame:
     """Pairs of a probing ``line`` and an ``earlier`` one whose turn it is, that pass all filters.
 
-    The lines of a key meet in tiles of bounded size. Two sketches differ in no more bits than
-    the sets do in tokens, so few pairs leave a tile that are not matches.
+    The lines of a key meet in tiles of bounded size, and their sketches let few pairs leave a
+    tile that are not matches.
     """
     lanes = probes.groupBy("key").agg(*named(n_lanes=f"ceil(count(*) / {_TILE_LINES})"))
-    due = postings.where(f"turn >= {turns.start} AND turn < {turns.stop}")
-    both = probes.withColumn("probes", F.lit(True)).unionByName(due.withColumn("probes", F.lit(False)))
-    both = join_dimension(both, lanes, "key")
-    last_block = f"(least(n_lines, {turns.stop}) - 1) div {_TILE_LINES}"
-    later = both.where("probes").selectExpr(
-        "*",
-        "pmod(xxhash64(line), n_lanes) AS lane",
-        f"explode(sequence({turns.start // _TILE_LINES}L, {last_block})) AS block",
+    lanes = lookup_table(lanes.where("n_lanes > 1"))
+    blocks = f"sequence({turns.start // _TILE_LINES}L, (least(n_lines, {turns.stop}) - 1) div {_TILE_LINES})"
+    later = probes.join(lanes, "key", "left").selectExpr(
+        "*", "pmod(xxhash64(line), coalesce(n_lanes, 1)) AS lane", f"explode({blocks}) AS block"
     )
-    earlier = both.where("NOT probes").selectExpr(
-        "*", "explode(sequence(0L, n_lanes - 1)) AS lane", f"turn div {_TILE_LINES} AS block"
+    due = postings.where(f"turn >= {turns.start} AND turn < {turns.stop}")
+    earlier = due.join(lanes, "key", "left").selectExpr(
+        "*", "explode(sequence(0L, coalesce(n_lanes, 1) - 1)) AS lane", f"turn div {_TILE_LINES} AS block"
     )
-    differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _SKETCH)
+    differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in prefixes.SKETCH)
     allowed = (1 - threshold) / (1 + threshold)
     return (
         later.alias("x")
         .join(earlier.alias("y").hint("merge"), ["key", "lane", "block"])
-        .where("y.line < x.line AND y.size <= x.reach AND x.size <= y.reach")
+        .where("y.size <= x.reach AND x.size <= y.reach AND y.line < x.line")
         .where(f"({differing}) * {allowed.denominator}L <= (x.size + y.size) * {allowed.numerator}L")
         .selectExpr("x.line", "y.line AS earlier")
-        .distinct()
     )
 
 
 @frees_scratch
-def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``line`` whose similarity with one of its candidates reaches the threshold, with such an ``earlier`` one."""
-    pairs = join_dimension(materialize(pairs), words.selectExpr("line AS earlier", "words AS others"), "earlier")
-    return materialize(
-        pairs.join(words.select("line", "words").hint("merge"), "line")
-        .selectExpr("*", "size(array_intersect(words, others)) AS n_shared", "size(words) + size(others) AS n_both")
-        .where(f"n_shared * {threshold.numerator + threshold.denominator}L >= n_both * {threshold.numerator}L")
-        .groupBy("line")
-        .agg(*named(earlier="min(earlier)"))
-    )
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``line`` that is similar enough to one of its candidates, with such an ``earlier`` one."""
+
+    def verify(batches: Batches) -> Batches:
+        for block in text_blocks(batches, "tokens"):
+            sides = zip(encoded(block["tokens"]), encoded(block["others"]))
+            is_match = pa.array([prefixes.are_similar(*pair, threshold) for pair in sides])
+            yield block.select(["line", "earlier"]).filter(is_match)
+
+    pairs = materialize(pairs.distinct())
+    needed = pairs.selectExpr("explode(array(line, earlier)) AS line").distinct()
+    sets = join_details(sets.select("line", "tokens"), needed, "line", "left_semi")
+    others = sets.selectExpr("line AS earlier", "tokens AS others")
+    compared = join_spread(pairs, others, "earlier").join(sets.hint("merge"), "line")
+    matches = compared.mapInArrow(verify, pairs.select("line", "earlier").schema)
+    return materialize(matches.groupBy("line").agg(*named(earlier="min(earlier)")))
 
 
 @frees_scratch
-def _similar_lines(texts: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+def _similar_lines(texts: DataFrame, pairs: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``line`` that matches an ``earlier`` one with another set.
 
-    One match settles a line. So it meets a few lines of each of its keys first, and only if it is
-    still open 32 times as many, until it has met them all. In a large group of near copies, only
-    lines that match nothing are compared with the whole group.
+    One match settles a line. So under a key that many share, a line meets a few of them first,
+    and only if it is still open 32 times as many, until it has met them all. In a large group of
+    near copies, only lines that match nothing are compared with the whole group.
     """
-    words = _words_of(texts, postings)
-    probes = postings = materialize(join_details(postings, words.drop("words"), "line"))
-    turns, found = range(_FIRST_WITNESSES), []
-    while True:
-        found.append(_verified(_candidates(probes, postings, turns, threshold), words, threshold))
-        still_open = probes.where(f"n_lines > {turns.stop}").join(found[-1], "line", "left_anti")
-        probes, left = materialize_measured(still_open, n_probes="count(*)")
-        if not left.n_probes:
-            return union_all(found)
-        turns = range(turns.stop, turns.stop * _WITNESS_GROWTH)
+    keys = postings.groupBy("key").agg(*named(n_lines="count(*)", least_size="min(size)", most_reach="max(reach)"))
+    turn = f"floor({uniform(0, 'line')} * n_lines) AS turn"
+    postings = join_dimension(postings, keys, "key").where("least_size <= reach AND size <= most_reach")
+    postings = postings.selectExpr("* EXCEPT (least_size, most_reach)", turn)
+    sets = _token_sets(texts, pairs.selectExpr("explode(array(line, earlier)) AS line").union(postings.select("line")))
+    probes = postings = materialize(postings.join(sets.drop("tokens"), "line"))
+    turns = range(_FIRST_TURNS)
+    found = [_verified(pairs.unionByName(_candidates(probes, postings, turns, threshold)), sets, threshold)]
+    while (probes := materialize(probes.where(f"n_lines > {turns.stop}").join(found[-1], "line", "left_anti"))).count():
+        turns = range(turns.stop, turns.stop * _TURN_GROWTH)
+        found.append(_verified(_candidates(probes, postings, turns, threshold), sets, threshold))
+    return union_all(found)
 
 
 @frees_scratch
@@ -183,9 +181,9 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, frequency
     firsts = lines.groupBy("digest").agg(*named(earlier="min(line)", n_copies="count(*)")).where("n_copies > 1")
     lines = join_dimension(lines, firsts.drop("n_copies"), "digest", "left")
     copies = materialize(lines.where("earlier < line").select("line", "earlier"))
-    postings = _candidate_postings(lines.where("earlier IS NULL OR earlier = line"), exact)
-    keep_only(texts, copies, postings)
-    repeats = copies.unionByName(_similar_lines(texts, postings, exact))
+    pairs, postings = _shared_keys(lines.where("earlier IS NULL OR earlier = line"), exact)
+    keep_only(texts, copies, pairs, postings)
+    repeats = copies.unionByName(_similar_lines(texts, pairs, postings, exact))
     return repeats.selectExpr("line.*", "earlier.doc_id AS match_doc_id", "earlier.line_no AS match_line_no")
 
 

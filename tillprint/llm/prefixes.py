@@ -1,4 +1,4 @@
-"""What a task does for the set-similarity join of lines: ordering tokens and deriving join keys.
+"""What a task does for the set-similarity join of lines: ordering tokens, deriving keys, comparing.
 
 Two sets that must share ``o`` tokens share one among the ``size - o + 1`` rarest of each: the
 prefix filter. In a large corpus even rare tokens recur too often to join on, so the prefix is
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,12 @@ import pyarrow as pa
 from tillprint.llm.tokens import Tape, Tokens, chain, encoded, enumerate_groups, mix, offsets_of, run_starts
 from tillprint.runtime.parallel import ship_with_tasks
 
+SKETCH = [f"sketch_{part}" for part in range(8)]
+FEW_LINES = 8
 
-def line_tokens(block: pa.RecordBatch) -> Tokens:
-    return Tape.of_bytes([text.lower() for text in encoded(block["text"])]).words()
+
+def line_tokens(texts: list[bytes]) -> Tokens:
+    return Tape.of_bytes([text.lower() for text in texts]).words()
 
 
 def frequency_slots(hashes: np.ndarray, slot_bits: int) -> np.ndarray:
@@ -35,9 +39,15 @@ def _n_classes(sizes: np.ndarray) -> np.ndarray:
     return 1 << (np.frexp(np.maximum(sizes // 4, 1))[1].astype(np.int64) - 1)
 
 
+def _as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of each consecutive group of values, which Spark moves faster than an array."""
+    offsets = (values.itemsize * offsets_of(counts)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def describe_lines(block: pa.RecordBatch, commonness: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
     """Each line that has tokens: its place, the size and a 128-bit digest of its set, and its rarest tokens."""
-    words = line_tokens(block)
+    words = line_tokens(encoded(block["text"]))
     hashes = words.hashes()
     feeds = np.flatnonzero(words.tape.symbols == ord("\n"))
     n_words = np.diff(np.searchsorted(words.starts, feeds))
@@ -51,8 +61,6 @@ def describe_lines(block: pa.RecordBatch, commonness: np.ndarray, threshold: Fra
     sizes = np.diff(firsts, append=len(line))
     lengths = np.minimum(sizes, sizes - _at_least(threshold, sizes) + 1 + _n_classes(sizes))
     owner, place = enumerate_groups(lengths)
-    prefixes = hashes[firsts[owner] + place].astype(np.uint32)
-    buffers = [None, pa.py_buffer((4 * offsets_of(lengths)).astype(np.int32)), pa.py_buffer(prefixes)]
     first_lines = np.searchsorted(feeds, words.tape.text_starts - 1)
     text_no = np.searchsorted(first_lines, line[firsts], "right") - 1
     return pa.record_batch(
@@ -62,7 +70,7 @@ def describe_lines(block: pa.RecordBatch, commonness: np.ndarray, threshold: Fra
             "size": sizes.astype(np.int32),
             "digest_high": np.add.reduceat(hashes, firsts).view(np.int64),
             "digest_low": np.add.reduceat(mix(hashes), firsts).view(np.int64),
-            "prefix": pa.Array.from_buffers(pa.binary(), len(firsts), buffers),
+            "prefix": _as_binary(hashes[firsts[owner] + place].astype(np.uint32), lengths),
         }
     )
 
@@ -106,7 +114,55 @@ def prefix_postings(lines: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.R
         line = np.flatnonzero(chosen)[owner]
         together = (sizes[line] - misses) * (threshold.numerator + threshold.denominator) // threshold.numerator
         columns = {name: lines[name].to_numpy()[line] for name in ("doc_id", "line_no", "size")}
-        yield pa.record_batch({"key": keys.view(np.int64), **columns, "reach": (together - sizes[line]).astype(np.int32)})
+        reach = (together - sizes[line]).astype(np.int32)
+        yield pa.record_batch({"key": keys.view(np.int64), **columns, "reach": reach})
+
+
+def pair_up_rare_keys(postings: pa.Table, counts: np.ndarray, is_whole: np.ndarray) -> pa.Table:
+    """Under a key with few lines, each posting once per earlier line within reach. Others pass with no such line."""
+    doc_id, line_no, size, reach = (postings[name].to_numpy() for name in ("doc_id", "line_no", "size", "reach"))
+    is_rare = np.repeat(is_whole & (counts <= FEW_LINES), counts)
+    one, back = enumerate_groups(np.where(is_rare, enumerate_groups(counts)[1], 0))
+    pairs = np.stack([one, one - back - 1])
+    pairs = pairs[:, (size[pairs] <= reach[pairs[::-1]]).all(axis=0)]
+    is_ordered = np.where(np.equal(*doc_id[pairs]), np.greater(*line_no[pairs]), np.greater(*doc_id[pairs]))
+    later, earlier = np.where(is_ordered, pairs, pairs[::-1])
+    paired = postings.take(later).append_column("match_doc_id", [doc_id[earlier]])
+    paired = paired.append_column("match_line_no", [line_no[earlier]])
+    return pa.concat_tables([paired, postings.filter(~is_rare)], promote_options="default")
+
+
+def token_sets(block: pa.RecordBatch) -> pa.RecordBatch:
+    """For each of the texts' lines with one of their ``numbers``: its token hashes, and a sketch of them.
+
+    Each token flips one bit of the sketch, so two sketches differ in no more bits than their sets in tokens.
+    """
+    lines = []
+    for text, numbers in zip(encoded(block["text"]), block["numbers"].to_pylist()):
+        lines += map(text.split(b"\n").__getitem__, numbers)
+    words = line_tokens(lines)
+    hashes, line = words.hashes(), words.windows(1)[0]
+    for first, stop in pairwise(words.bounds.tolist()):
+        hashes[first:stop].sort()
+    is_new = run_starts(hashes) | run_starts(line)
+    hashes, line, n_bits = hashes[is_new], line[is_new], 64 * len(SKETCH)
+    sketches = np.zeros((len(SKETCH), len(lines)), np.uint64)
+    np.bitwise_xor.at(sketches, (hashes % n_bits // 64, line), np.uint64(1) << (hashes % 64))
+    return pa.record_batch(
+        {
+            "doc_id": np.repeat(block["doc_id"], block["numbers"].value_lengths()),
+            "line_no": block["numbers"].flatten(),
+            "tokens": _as_binary(hashes, np.bincount(line, minlength=len(lines))),
+            **dict(zip(SKETCH, sketches.view(np.int64))),
+        }
+    )
+
+
+def are_similar(tokens: bytes, others: bytes, threshold: Fraction) -> bool:
+    """Whether the Jaccard similarity of two :func:`token_sets` reaches the threshold."""
+    both = np.sort(np.frombuffer(tokens + others, np.uint64))
+    n_shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return n_shared * threshold.denominator >= (len(both) - n_shared) * threshold.numerator
 
 
 ship_with_tasks(__name__)
