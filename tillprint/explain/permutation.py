@@ -13,7 +13,7 @@ from tillprint.evaluation import curves
 from tillprint.features.catalog import Catalog
 from tillprint.features.labels import LABEL
 from tillprint.functions.vectors import feature_vector
-from tillprint.operators.blocks import vectors
+from tillprint.operators.blocks import tasks_for, vectors
 from tillprint.operators.ranking import row_numbers
 from tillprint.operators.sampling import uniform
 from tillprint.propensity.trees import Columns, Tree, TreeEnsemble, columns_of, tested_features, tree_output
@@ -80,7 +80,7 @@ def permutation_importance(
     by = ["swap_no", "repeat_no"]
     scored = (
         with_donors(customers, repeats, settings.seed)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_no")
+        .repartition(tasks_for(rows, rows.count() * repeats), "row_no")
         .select("repeat_no", LABEL, F.posexplode(rescore("own", "donor")).alias("swap_no", "score"))
     )
     aucs = np.full((len(swaps), repeats), np.nan)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from tillprint.operators.sampling import draw_sample
 from tillprint.runtime.parallel import ship_with_tasks
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.scratch import frees_scratch, materialize
 
 BLOCK_ROWS = 2048
 _ROWS_PER_TASK = 500_000
+_WORK_PER_TASK = 4_000_000
 _FAN_IN = 32
 
 # Reduces a block to something whose size does not depend on the number of rows.
@@ -80,8 +81,11 @@ def unbroken_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield held
 
 
-def _summarise(rows: DataFrame, tasks: int, cut: Callable, statistic: Callable, merge: Callable):
-    """No task, and not the application either, receives more than a few dozen partial results."""
+def summarise(rows: DataFrame, tasks: int, cut: Callable, statistic: Callable, merge: Callable = add):
+    """Merge ``statistic(block)`` over the blocks that ``cut`` makes of each task's batches.
+
+    No task, and not the application either, receives more than a few dozen partial results.
+    """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merged(map(statistic, cut(batches)), merge)
@@ -98,33 +102,45 @@ def _summarise(rows: DataFrame, tasks: int, cut: Callable, statistic: Callable,
     return reduce(merge, parts) if parts else None
 
 
-def _tasks_for(rows: DataFrame, n_rows: int) -> int:
-    return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+def tasks_for(rows: DataFrame, n_rows: int) -> int:
+    """Enough tasks to use every core, and for none to get more than a bounded number of rows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
+
+
+@frees_scratch
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    stored = materialize(rows)
+    return materialize(stored.repartition(tasks_for(stored, stored.count()), key))
 
 
 def summarise_by_key(rows: DataFrame, n_rows: int, key: str, statistic: Statistic):
     """Add up ``statistic(block)`` over blocks that never part the few rows of a numeric key."""
-    tasks = _tasks_for(rows, n_rows)
+    tasks = tasks_for(rows, n_rows)
     together = rows.repartition(tasks, key).sortWithinPartitions(key)
-    return _summarise(together, tasks, partial(unbroken_runs, key=key), statistic, add)
+    return summarise(together, tasks, partial(unbroken_runs, key=key), statistic, add)
 
 
 class Blocks:
     """Rows stored evenly across the cluster for one or many numeric passes."""
 
     def __init__(self, rows: DataFrame, key: str):
-        self.rows = materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key))
+        self.rows = _dealt_out(rows, key)
         self.n_rows = self.rows.count()
-        self._key = key
+        self.key = key
 
     def sample(self, size: int, seed: int) -> pa.RecordBatch:
         """About ``size`` rows, the same ones each time; all if there are no more than that."""
-        return draw_sample(self.rows, self._key, f"{size} / {max(self.n_rows, 1)}", size, seed)
+        return draw_sample(self.rows, self.key, f"{size} / {max(self.n_rows, 1)}", size, seed)
+
+    def summarise(self, statistic: Statistic, merge: Callable = add, work_per_row: int | None = None):
+        """Merge ``statistic(block)`` over all blocks; None if there are no rows.
 
-    def summarise(self, statistic: Statistic, merge: Callable = add):
-        """Merge ``statistic(block)`` over all blocks; None if there are no rows."""
-        tasks = _tasks_for(self.rows, self.n_rows)
-        return _summarise(self.rows.coalesce(tasks), tasks, _blocks, statistic, merge)
+        Given the ``work_per_row``, in distances computed, a light pass starts only the tasks it can keep busy.
+        """
+        tasks = tasks_for(self.rows, self.n_rows)
+        if work_per_row:
+            tasks = min(tasks, 1 + self.n_rows * work_per_row // _WORK_PER_TASK)
+        return summarise(self.rows.coalesce(tasks), tasks, _blocks, statistic, merge)
 
 
 ship_with_tasks(__name__)

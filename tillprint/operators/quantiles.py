@@ -102,6 +102,30 @@ def quantiles(rows: DataFrame, by: Sequence[str], **probabilities: float) -> Dat
     return around.groupBy(*by).agg(*named(n_values="max(total)", **wanted))
 
 
+def lower_quantiles(rows: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """Per group with any value: as ``quantiles``, its values at the positions floor(k(n-1)/parts), k from 1."""
+    picks = (
+        f"max(if({k} * (total - 1) div {parts} BETWEEN below AND below + n - 1, value, NULL))" for k in range(1, parts)
+    )
+    around = _order_statistics(rows, by, [k / parts for k in range(1, parts)])
+    return around.groupBy(*by).agg(*named(quantiles=array(picks)))
+
+
+def even_bin_edges(rows: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
+    """Per group with any value: as ``edges``, the greatest value of up to ``n_bins`` bins of about equal size."""
+    so_far, total = _over_bands(by, "n")
+    return (
+        _banded(rows, _COARSE_BANDS)
+        .groupBy(*by, "band")
+        .agg(*named(n="count(*)", high="max(value)"))
+        .selectExpr(*by, "high", f"{n_bins} * (2 * {so_far} - n) div (2 * {total}) AS bin")
+        .groupBy(*by, "bin")
+        .agg(*named(edge="max(high)"))
+        .groupBy(*by)
+        .agg(*named(edges="sort_array(collect_list(edge))"))
+    )
+
+
 def medians(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Per group with any value, the median of each expression under its name."""
     wanted = {name: _interpolated(0.5, f"measure_no = {no}") for no, name in enumerate(measures)}

@@ -20,12 +20,16 @@ class Schedule:
     active_days: int = 365
     peak_months: Sequence[int] = (9, 10, 11)
 
+    def month_starts(self, last: dt.date) -> list[dt.date]:
+        """The first days of the months from the first train cutoff up to and including ``last``."""
+        first = self.first_train_cutoff
+        days = (first + dt.timedelta(offset) for offset in range((last - first).days + 1))
+        return [day for day in days if day.day == 1]
+
     @property
     def splits(self) -> dict[dt.date, str]:
         """The split of each cutoff: every month start of the training period, then one each."""
-        first, last = self.first_train_cutoff, self.last_train_cutoff
-        days = (first + dt.timedelta(offset) for offset in range((last - first).days + 1))
-        train = {day: "train" for day in days if day.day == 1}
+        train = dict.fromkeys(self.month_starts(self.last_train_cutoff), "train")
         return {**train, self.valid_cutoff: "valid", self.test_cutoff: "test"}
 
     def peak_share(self, cutoff: dt.date) -> float:
@@ -43,11 +47,21 @@ class SegmentSettings:
     names: Mapping[int, str] = field(default_factory=dict)
     kmeans_starts: int = 20
     mixture_starts: int = 3
+    # A start has converged when a pass gains less than this per customer: in squared distance
+    # for k-means, in log-likelihood for mixtures. One that runs out of passes fails the fit.
+    kmeans_tolerance: float = 1e-4
+    mixture_tolerance: float = 1e-3
+    max_passes: int = 500
     candidate_ks: Sequence[int] = (2, 3, 4, 5, 6, 7, 8)
     resamples: int = 20
     min_k: int = 3
     min_stability: float = 0.75
     min_share: float = 0.03
+    # The errors allowed to the estimates, from which their numbers of probes follow.
+    silhouette_error: float = 0.02
+    sparse_share_error: float = 0.03
+    # The search for neighbours ends when a round shortens core distances by less than this share.
+    core_distance_error: float = 1e-4
 
 
 @dataclass(frozen=True)
@@ -60,6 +74,8 @@ class PropensitySettings:
     learning_rate: float = 0.03
     drawn_share: float = 0.8
     max_trees: int = 5000
+    # Boosting ends when so many trees in a row have not lowered the valid log loss.
+    patience: int = 20
     min_auc_gain_for_trees: float = 0.005
     min_brier_gain: float = 0.002
     calibration_folds: int = 5
