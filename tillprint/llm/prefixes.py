@@ -15,7 +15,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tillprint.llm.tokens import Tape, Tokens, chain, encoded, enumerate_groups, mix, offsets_of, run_starts
+from tillprint.llm.tokens import Tape, Tokens, chain, encoded, enumerate_groups, offsets_of, run_starts
+from tillprint.operators.sampling import mix
 from tillprint.runtime.parallel import ship_with_tasks
 
 SKETCH = [f"sketch_{part}" for part in range(8)]

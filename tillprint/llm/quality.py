@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillprint.llm.classifier import Classifier, Design, train
-from tillprint.llm.tokens import SPACE, Tape, mix, run_starts, slide
+from tillprint.llm.tokens import SPACE, Tape, run_starts, slide
+from tillprint.operators.sampling import mix
 from tillprint.runtime.parallel import ship_with_tasks
 
 WORD_WIDTHS = (1, 2)

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from tillprint.functions.expressions import named
 from tillprint.llm.corpus import WORD, matches, texts_of
 from tillprint.llm.counting import Batches, shared_postings
-from tillprint.llm.tokens import Tape, encoded, enumerate_groups, mix, run_starts, slide, text_blocks
+from tillprint.llm.tokens import Tape, encoded, enumerate_groups, run_starts, slide, text_blocks
 from tillprint.operators.joins import join_details, join_dimension
+from tillprint.operators.sampling import mix
 from tillprint.runtime.parallel import ship_with_tasks
 from tillprint.runtime.scratch import frees_scratch, materialize
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillprint.operators.sampling import mix
 from tillprint.runtime.parallel import ship_with_tasks
 
 BLOCK_BYTES = 1 << 17
@@ -59,15 +60,6 @@ def enumerate_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - offsets_of(counts)[group]
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one (the finaliser of SplitMix64)."""
-    values = values.astype(np.uint64, copy=False) + _ODD
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> shift
-        values *= np.uint64(factor)
-    return values ^ (values >> 31)
-
-
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of two hashes, in their order."""
     return mix(first * _ODD + second)
