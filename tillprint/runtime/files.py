@@ -40,19 +40,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def read_first_bytes(spark: SparkSession, folder: str, length: int) -> bytes | None:
-    """The beginning of one of the folder's data files; None if it has none."""
-    system, location = _locate(spark, folder)
-    entries = system.listFiles(location, False)
-    while entries.hasNext():
-        entry = entries.next()
-        if entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
-            stream = system.open(entry.getPath())
-            try:
-                return bytes(stream.readNBytes(length))
-            finally:
-                stream.close()
-    return None
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new, unused path."""
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(_locate(spark, path)[1], destination):
+        raise OSError(f"Could not move {path} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -85,6 +78,8 @@ class OwnFolder:
         system.mkdirs(location)
         system.deleteOnExit(location)
 
-    def discard(self, name: str) -> None:
-        system, location = _locate(self._spark, join(self.path, name))
+    def discard(self, *name: str) -> None:
+        """Remove an entry of the folder or, without a name, all of it."""
+        system, location = _locate(self._spark, join(self.path, *name))
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillprint.functions import dates
 from tillprint.runtime import files
 from tillprint.runtime.parallel import map_concurrently
 from tillprint.runtime.scratch import new_path
@@ -19,10 +24,24 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+MONTH = "stored_month"
+REPLACED = "_replaced"
+
+
+def _write_by_month(rows: DataFrame, day: str, path: str) -> None:
+    dated = rows.selectExpr("*", f"{dates.month_start(day)} AS {MONTH}")
+    dated.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+    if not files.subfolders(rows.sparkSession, path):
+        # Without rows there is no month, and no file that would tell a reader the columns.
+        rows.limit(0).write.mode("append").parquet(path)
 
 
 class Store:
-    """Each write replaces the earlier output of the same name, so jobs can be run again."""
+    """Each write replaces the earlier output of the same name, so jobs can be run again.
+
+    An output is written aside and takes its name only once it is complete, so a failed job leaves
+    the last good one readable. What it replaces is kept under ``_replaced``, to go back to.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -46,12 +65,31 @@ class Store:
                 f"Table {table} is missing or incomplete in {self.root}: "
                 "run the step that writes it first"
             )
-        return self.spark.read.parquet(self.path(table))
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store the rows as Parquet and return them as read back."""
-        rows.write.mode("overwrite").parquet(self.path(table))
-        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table)).drop(MONTH)
+
+    @contextmanager
+    def revising(self) -> Iterator[Store]:
+        """A draft to write to and check. All of it is published when the block ends, or on an error none."""
+        stamp = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        aside = files.OwnFolder(self.spark, self.path(f"draft-{stamp}"))
+        draft = _Draft(self.spark, aside.path)
+        try:
+            yield draft
+            for name in draft.names:
+                if files.exists(self.spark, self.path(name)):
+                    files.move(self.spark, self.path(name), self.path(f"{REPLACED}/{stamp}/{name}"))
+                files.move(self.spark, draft.path(name), self.path(name))
+        finally:
+            aside.discard()
+
+    def _publish(self, name: str, write_to: Callable[[str], None]) -> None:
+        with self.revising() as draft:
+            draft._publish(name, write_to)
+
+    def write(self, table: str, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:
+        """Store the rows as Parquet, in a folder per month of a date column if named, and return them as read back."""
+        self._publish(table, partial(_write_by_month, rows, by_month_of) if by_month_of else rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(self.path(table)).drop(MONTH)
 
     def write_all(self, tables: Mapping) -> dict[str, DataFrame]:
         """Build and store tables side by side; each is given as a function of no arguments."""
@@ -59,14 +97,14 @@ class Store:
         return dict(zip(tables, stored))
 
     def export_csv(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
+        self._publish(name, rows.write.options(**CSV_OPTIONS).csv)
 
     def export_json(self, name: str, rows: DataFrame) -> None:
         """One JSON document per line, nulls spelled out."""
-        rows.write.mode("overwrite").json(self.path(name), ignoreNullFields=False)
+        self._publish(name, rows.write.option("ignoreNullFields", False).json)
 
     def write_text(self, name: str, text: str) -> None:
-        files.write_text(self.spark, self.path(name), text)
+        self._publish(name, partial(files.write_text, self.spark, text=text))
 
     def write_json(self, name: str, document) -> None:
         self.write_text(name, json.dumps(document, indent=2, default=str, allow_nan=False))
@@ -75,3 +113,19 @@ class Store:
         if not files.exists(self.spark, self.path(name)):
             raise MissingInputError(f"{name} is missing in {self.root}")
         return json.loads(files.read_text(self.spark, self.path(name)))
+
+
+class _Draft(Store):
+    """Outputs that are not yet published, each written once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.names: list[str] = []
+
+    @contextmanager
+    def revising(self) -> Iterator[Store]:
+        yield self
+
+    def _publish(self, name: str, write_to: Callable[[str], None]) -> None:
+        write_to(self.path(name))
+        self.names.append(name)

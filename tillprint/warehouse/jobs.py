@@ -17,15 +17,18 @@ _REPORTED_ROWS = 40
 
 def store_star_schema(store: Store, lines: DataFrame, keywords: DataFrame) -> dict[str, DataFrame]:
     """Write the facts and dimensions of the clean lines, and return them by name."""
-    return store.write_all(
-        {
-            "fact_line": lambda: star.fact_line(lines),
-            "fact_invoice": lambda: star.fact_invoice(lines),
-            "dim_customer": lambda: star.dim_customer(lines),
-            "dim_product": lambda: star.dim_product(lines, keywords),
-            "dim_date": lambda: star.dim_date(lines),
-        }
-    )
+    builders = {
+        "fact_line": lambda: star.fact_line(lines),
+        "fact_invoice": lambda: star.fact_invoice(lines),
+        "dim_customer": lambda: star.dim_customer(lines),
+        "dim_product": lambda: star.dim_product(lines, keywords),
+        "dim_date": lambda: star.dim_date(lines),
+    }
+
+    def write(name: str) -> DataFrame:
+        return store.write(name, builders[name](), by_month_of="invoice_date" if name.startswith("fact_") else None)
+
+    return dict(zip(builders, map_concurrently(store.spark, write, builders)))
 
 
 def store_tables(store: Store, raw: DataFrame, keywords: DataFrame) -> dict[str, DataFrame]:
@@ -63,14 +66,15 @@ def write_quality_report(store: Store, tables: dict[str, DataFrame]) -> None:
 def build_warehouse(store: Store, raw: DataFrame, keywords: DataFrame) -> DataFrame:
     """Store the warehouse and its quality report; return each table's rows and net amount.
 
-    Fails if staging, lines and invoices do not agree on the revenue.
+    Fails, and publishes nothing, if staging, lines and invoices do not agree on the revenue.
     """
-    tables = store_tables(store, raw, keywords)
-    totals, _ = concurrently(
-        store.spark,
-        lambda: materialize(layer_totals(tables)),
-        lambda: write_quality_report(store, tables),
-    )
-    if unreconciled_steps(totals).first().violations:
-        raise RuntimeError(f"Revenue differs between the layers:\n{preview(totals, ['table_name'], 7)}")
+    with store.revising() as draft:
+        tables = store_tables(draft, raw, keywords)
+        totals, _ = concurrently(
+            store.spark,
+            lambda: materialize(layer_totals(tables)),
+            lambda: write_quality_report(draft, tables),
+        )
+        if unreconciled_steps(totals).first().violations:
+            raise RuntimeError(f"Revenue differs between the layers:\n{preview(totals, ['table_name'], 7)}")
     return totals
