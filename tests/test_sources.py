@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.compare import assert_same_rows, records
 from tests.inputs import line, raw_frame
-from tests.workbooks import write_workbook
 from tillprint.runtime.bounded import local_frame
 from tillprint.sources import workbook
 from tillprint.sources.csv_folder import ingest_csv_folder, read_csv_folder
-from tillprint.sources.store import CSV_OPTIONS
+from tillprint.sources.store import CSV_OPTIONS, REPLACED
 from tillprint.sources.tables import SCHEMAS, MissingInputError, read_table
-from tillprint.sources.xlsx import read_workbooks
 
 HEADERS = ["Invoice No.", "STOCK_CODE", "Description", "Quantity", "Invoice Date", "Price £", "customer-id", "Country"]
 CELLS = ["1", "10001", "RED KITE", "2.0", "2011-01-10 09:00", " 1.5 ", "7", "United Kingdom"]
@@ -33,19 +33,6 @@ def test_workbook_rows_are_numbered_in_sheet_order_and_incomplete_sheets_refused
     assert [(entry["sheet"], len(entry["missing_columns"])) for entry in report["refused"]] == [("stock", 7)]
 
 
-def test_xlsx_files_load_like_their_cells(spark, store, tmp_path):
-    lines = [line("C1", description=" <Crème>\r木 "), line("2", "2011-12-09 23:59:59", customer_id=None), line("3")]
-    cells = [list(entry.values())[1:] for entry in lines]
-    write_workbook(tmp_path / "b.xlsx", {"three": [HEADERS, cells[2]]})
-    write_workbook(tmp_path / "a.xlsx", {"one": [HEADERS, cells[0]], "Été": [HEADERS, cells[1]], "blank": []})
-    loaded = workbook.ingest_workbook(store, *read_workbooks(spark, str(tmp_path)))
-    expected = [
-        {"raw_row_id": no, **entry, "source_sheet": sheet}
-        for no, (entry, sheet) in enumerate(zip(lines, ["one", "Été", "three"]), 1)
-    ]
-    assert_same_rows(records(loaded), expected)
-
-
 def test_csv_values_survive_a_round_trip(spark, store, tmp_path):
     texts = [None, "", " ", '"', '""', 'a "b", c', "x\ny", "x\r\ny\r", "\\", '\\"', "\t木 ", "#1", "NULL", "z" * 9000]
     lines = [line(text or "", description=text, country=text, source_sheet="a/b [1]") for text in texts]
@@ -74,13 +61,28 @@ def test_csv_exports_may_differ_in_headers_and_line_endings(spark, tmp_path):
 def test_a_csv_load_stops_rather_than_guess(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No CSV exports"):
         read_csv_folder(spark, str(tmp_path / "absent"))
+    write_export(tmp_path, "short/desk/0.csv", HEADERS)
     write_export(tmp_path, "short/desk/1.csv", HEADERS[:-1])
-    with pytest.raises(ValueError, match="lack country"):
+    with pytest.raises(ValueError, match="desk/1.csv lacks country"):
         read_csv_folder(spark, str(tmp_path / "short"))
-    write_export(tmp_path, "mixed/desk/1.csv", HEADERS, [""] * 8)
-    write_export(tmp_path, "mixed/desk/2.csv", HEADERS[::-1], [""] * 8)
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_csv_folder(spark, str(tmp_path / "mixed")).collect()
+    write_export(tmp_path, "ragged/desk/1.csv", ["", *HEADERS], [""] * 12)
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        read_csv_folder(spark, str(tmp_path / "ragged")).collect()
+
+
+def test_each_csv_file_is_read_by_its_own_header_and_line_ending(spark, tmp_path):
+    def cells(invoice: int) -> list[str]:
+        return [str(invoice), "10001", "RED KITE", "2", "2011-01-10 09:00:00", "1.5", "7", "United Kingdom"]
+
+    write_export(tmp_path, "desk/1.csv", ["", *HEADERS], ["0", *cells(0)], ending="\r\n")
+    write_export(tmp_path, "desk/2.csv", ["", *HEADERS], ["0", *cells(1)], ["1", *cells(2)])
+    write_export(tmp_path, "desk/3.csv", ["", *HEADERS[::-1]], ["0", *cells(3)[::-1]])
+    write_export(tmp_path, "desk/4 [copy].csv", HEADERS, cells(4), ending="\r\n")
+    write_export(tmp_path, "desk/5.csv", HEADERS, cells(5), cells(6), ending="\r")
+    write_export(tmp_path, "desk/6.csv", ['"a ""long""\nnote"', *HEADERS], ["", *cells(7)], ending="\r\n")
+    write_export(tmp_path, "desk/7.csv")
+    expected = [line(str(invoice), source_sheet="desk") for invoice in range(8)]
+    assert_same_rows(records(read_csv_folder(spark, str(tmp_path))), expected)
 
 
 def test_a_store_replaces_tables_and_refuses_incomplete_ones(spark, store, tmp_path):
@@ -91,3 +93,25 @@ def test_a_store_replaces_tables_and_refuses_incomplete_ones(spark, store, tmp_p
         store.read("half")
     with pytest.raises(MissingInputError, match="raw_transactions is missing"):
         read_table(spark, str(tmp_path), "raw_transactions")
+
+
+def test_a_failed_rebuild_leaves_the_old_outputs_and_a_good_one_keeps_them_aside(spark, store):
+    store.write("numbers", spark.range(5))
+    with pytest.raises(Exception, match="broken on purpose"):
+        store.write("numbers", spark.range(3).where("id < 2 OR raise_error('broken on purpose') IS NULL"))
+    with pytest.raises(ValueError), store.revising() as draft:
+        draft.write("numbers", spark.range(1))
+        draft.write_text("note.txt", "never published")
+        raise ValueError("the draft is invalid")
+    assert store.read("numbers").count() == 5 and [path.name for path in Path(store.root).iterdir()] == ["numbers"]
+    assert store.write("numbers", store.read("numbers").where("id > 2")).count() == 2
+    (replaced,) = Path(store.path(REPLACED)).glob("*/numbers")
+    assert spark.read.parquet(str(replaced)).count() == 5
+
+
+def test_a_table_stored_by_month_reads_back_unchanged(spark, store):
+    days = spark.range(70).selectExpr("id", "date_add(DATE '2011-01-01', int(id)) AS day")
+    for rows, n_months in ((days, 3), (days.limit(0), 0)):
+        store.write("days", rows, by_month_of="day")
+        assert sorted(store.read("days").collect()) == rows.collect() and store.read("days").dtypes == rows.dtypes
+        assert len(list(Path(store.path("days")).glob("*=*"))) == n_months

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tillprint.functions.expressions import literal, quoted
+from tillprint.functions.expressions import literal
 from tillprint.operators.reshape import union_all
 from tillprint.runtime import files
-from tillprint.runtime.parallel import map_concurrently
+from tillprint.runtime.bounded import collect_bounded
+from tillprint.runtime.parallel import ship_with_tasks
 from tillprint.sources.headers import RAW_COLUMNS, locate_columns, missing_columns
 from tillprint.sources.store import CSV_OPTIONS, Store
 from tillprint.sources.tables import MissingInputError
@@ -21,25 +26,46 @@ from tillprint.sources.tables import MissingInputError
 CSV_TABLE = "csv_lines"
 # A subfolder is named after its export: plainly, or percent-encoded after this prefix.
 PARTITION_PREFIX = "source_sheet="
-_MAX_HEADER_BYTES = 1 << 16
+MAX_FILES = 5_000_000
+
+# The first record that is not blank, which may break lines inside quotes, and what ends it.
+_HEADER = re.compile(rb'[\r\n]*+((?:"[^"]*+"(?:"[^"]*+")*+|(?!")[^,\r\n]++|,)++)(\r\n|\n|\r)')
 
 
 class _Layout(NamedTuple):
-    """What exports must share to be read by one scan."""
+    """What files must share to be read by one scan."""
 
     headers: tuple[str, ...]
     line_ending: str
 
 
-def _find_layout(spark: SparkSession, export: str) -> _Layout | None:
-    beginning = files.read_first_bytes(spark, export, _MAX_HEADER_BYTES)
-    if beginning is None:
-        return None
-    text = beginning.decode("utf-8-sig", errors="replace")
-    headers = next(csv.reader(io.StringIO(text, newline="")), [])
-    if missing := missing_columns(headers):
-        raise ValueError(f"The CSV files in {export} lack {', '.join(missing)}; they have {headers}")
-    return _Layout(tuple(headers), "\r\n" if text.partition("\n")[0].endswith("\r") else "\n")
+def _first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From the lines of some files, in order: each file's header and line ending, empty if a quote never closes."""
+    beginnings: dict[str, bytes] = {}
+    for batch in batches:
+        for path in batch["path"].unique().to_pylist():
+            lines = iter(batch["line"].filter(pc.equal(batch["path"], path)))
+            while not _HEADER.match(beginnings.setdefault(path, b"")) and (line := next(lines, None)) is not None:
+                beginnings[path] += line.as_py() + b"\n"
+    for path, beginning in beginnings.items():
+        if beginning.strip(b"\r\n"):
+            header, ending = found.groups() if (found := _HEADER.match(beginning)) else (b"", b"")
+            yield pa.record_batch({"path": [path], "header": [header], "ending": [ending.decode()]})
+
+
+def _files_by_layout(spark: SparkSession, exports: Sequence[str]) -> dict[_Layout, list[str]]:
+    """Every file with any content, under the layout that the executors find at its own beginning."""
+    lines = spark.read.text(list(map(files.escape_glob, exports)), lineSep="\n").where("_metadata.file_block_start = 0")
+    first_records = lines.selectExpr("_metadata.file_path AS path", "binary(value) AS line").mapInArrow(
+        _first_records, "path string, header binary, ending string"
+    )
+    alike: dict[_Layout, list[str]] = {}
+    for address, header, ending in sorted(collect_bounded(first_records, "CSV files", MAX_FILES)):
+        headers = next(csv.reader(io.StringIO(header.decode("utf-8-sig", errors="replace"), newline="")), [])
+        if missing := missing_columns(headers):
+            raise ValueError(f"The CSV file {unquote(address)} lacks {', '.join(missing)}; it has {headers}")
+        alike.setdefault(_Layout(tuple(headers), ending), []).append(unquote(address))
+    return alike
 
 
 def _export_name() -> str:
@@ -51,16 +77,12 @@ def _export_name() -> str:
     return f"coalesce(if(startswith({subfolder}, {literal(PARTITION_PREFIX)}), {after_prefix}, NULL), {subfolder})"
 
 
-def _read_exports(spark: SparkSession, layout: _Layout, exports: Sequence[str]) -> DataFrame:
-    headers, positions = layout.headers, locate_columns(layout.headers)
-    # With the headers as column names, Spark checks every file against them.
-    are_names = all(headers) and len({header.lower() for header in headers}) == len(headers)
-    names = headers if are_names else [f"column_{at}" for at in range(len(headers))]
+def _read_files(spark: SparkSession, layout: _Layout, paths: Sequence[str]) -> DataFrame:
+    positions, names = locate_columns(layout.headers), [f"column_{at}" for at in range(len(layout.headers))]
     types = {positions[column]: kind for column, (kind, _) in RAW_COLUMNS.items()}
     records = spark.read.options(**CSV_OPTIONS).csv(
-        list(map(files.escape_glob, exports)),
-        schema=", ".join(f"{quoted(name)} {types.get(at, 'string')}" for at, name in enumerate(names)),
-        enforceSchema=not are_names,
+        list(map(files.escape_glob, paths)),
+        schema=", ".join(f"{name} {types.get(at, 'string')}" for at, name in enumerate(names)),
         mode="FAILFAST",
         multiLine=True,
         # Stated, because a detected line ending would also be rewritten inside quoted text.
@@ -69,25 +91,25 @@ def _read_exports(spark: SparkSession, layout: _Layout, exports: Sequence[str])
         nullValue=uuid.uuid4().hex,
     )
     return records.selectExpr(
-        f"{_export_name()} AS source_sheet", *(f"{quoted(names[at])} AS {column}" for column, at in positions.items())
+        f"{_export_name()} AS source_sheet", *(f"{names[at]} AS {column}" for column, at in positions.items())
     )
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All records of all exports with their ``source_sheet``.
 
-    Headers may differ between exports. A value that does not fit its type stops the load.
+    Headers and line endings may differ from file to file. A value that does not fit its type stops the load.
     """
     exports = [files.join(folder, name) for name in files.subfolders(spark, folder) if not name.startswith(("_", "."))]
-    alike: dict[_Layout, list[str]] = {}
-    for export, layout in zip(exports, map_concurrently(spark, lambda path: _find_layout(spark, path), exports)):
-        if layout:
-            alike.setdefault(layout, []).append(export)
+    alike = _files_by_layout(spark, exports) if exports else {}
     if not alike:
         raise MissingInputError(f"No CSV exports at {folder}: expected one subfolder of files for each")
-    return union_all(_read_exports(spark, layout, paths) for layout, paths in alike.items())
+    return union_all(_read_files(spark, layout, paths) for layout, paths in alike.items())
 
 
 def ingest_csv_folder(store: Store, folder: str) -> DataFrame:
     """Store the records of a CSV folder as one typed table."""
     return store.write(CSV_TABLE, read_csv_folder(store.spark, folder))
+
+
+ship_with_tasks(__name__)

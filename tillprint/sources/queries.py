@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillprint.runtime.scratch import frees_scratch
 from tillprint.sources import workbook
 from tillprint.sources.store import Store
 from tillprint.sources.tables import read_table
 
 
+@frees_scratch
 def ingest_workbook(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete sheet of the workbook as typed raw lines with a stable row number."""
     sheets, rows = (read_table(spark, folder, name) for name in ("workbook_sheets", "sheet_rows"))

@@ -26,10 +26,6 @@ SCHEMAS = {
         coordinate double""",
 }
 
-# Spark gives a task at least this much of a file, and a shuffle does not pay below the second.
-_LEAST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 2 << 20
-
 
 class MissingInputError(FileNotFoundError):
     """A job cannot start because something that it reads is not there."""
@@ -48,10 +44,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines, dealt out to all cores if the files are too small to be split that far."""
-    raw = read_table(spark, folder, "raw_transactions")
-    cores = spark.sparkContext.defaultParallelism
-    size = files.size_in_bytes(spark, table_path(folder, "raw_transactions"))
-    if _WORTH_SPREADING_BYTES < size < cores * _LEAST_SPLIT_BYTES:
-        return raw.repartition(cores, "raw_row_id")
-    return raw
+    return read_table(spark, folder, "raw_transactions")
