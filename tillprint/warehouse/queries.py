@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.scratch import frees_scratch, materialize
 from tillprint.sources.store import Store
 from tillprint.sources.tables import read_raw, read_table
 from tillprint.warehouse import invariants, jobs, monitors, quality, staging, star
@@ -28,43 +28,51 @@ def _typed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return staging.typed_lines(read_table(spark, folder, "raw_transactions"))
 
 
+@frees_scratch
 def stage_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line typed and flagged with the reason for its exclusion; none is dropped."""
     return staging.stage_lines(read_raw(spark, folder))
 
 
+@frees_scratch
 def fact_line(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales and cancellations, each once."""
     return star.fact_line(clean_lines(spark, folder))
 
 
+@frees_scratch
 def fact_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """The clean lines rolled up to invoices."""
     return star.fact_invoice(clean_lines(spark, folder))
 
 
+@frees_scratch
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Products with their canonical description and keyword group."""
     return star.dim_product(clean_lines(spark, folder), keywords(spark, folder))
 
 
+@frees_scratch
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Identified customers with their dominant country and purchase history."""
     columns = ("customer_id", "country", "invoice_no", "invoice_ts", "is_cancel")
     return star.dim_customer(kept_lines(spark, folder, *columns))
 
 
+@frees_scratch
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar of the trading period, without gaps."""
     return star.dim_date(staging.valid_lines(read_table(spark, folder, "raw_transactions")))
 
 
+@frees_scratch
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Store staging, star schema and quality report; give each table's rows and revenue."""
     store = Store.temporary(spark)
     return jobs.build_warehouse(store, read_raw(spark, folder), keywords(spark, folder))
 
 
+@frees_scratch
 def warehouse_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Store the warehouse and check its row counts, keys, signs, revenue and foreign keys."""
     store = Store.temporary(spark)
@@ -72,64 +80,76 @@ def warehouse_invariants(spark: SparkSession, folder: str) -> DataFrame:
     return invariants.check_warehouse(tables)
 
 
+@frees_scratch
 def taxonomy_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each product group's share of the range, the sale lines and the revenue."""
     lines = kept_lines(spark, folder, "stock_code", "description", "line_amount", "is_cancel")
     return quality.taxonomy_coverage(lines, star.dim_product(lines, keywords(spark, folder)))
 
 
+@frees_scratch
 def dq_source_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, time range and nulls per export and in total."""
     return quality.source_profile(read_table(spark, folder, "raw_transactions"))
 
 
+@frees_scratch
 def dq_missing_customer_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and sales with and without a customer id."""
     return quality.missing_customer_impact(_typed_lines(spark, folder))
 
 
+@frees_scratch
 def dq_invoice_types(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, invoices and value of regular invoices, cancellations, adjustments and others."""
     return quality.invoice_types(_typed_lines(spark, folder))
 
 
+@frees_scratch
 def dq_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of impossible quantities and prices and of keys with conflicting attributes."""
     return quality.anomaly_counts(_typed_lines(spark, folder))
 
 
+@frees_scratch
 def dq_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Copied lines, split into overlap between exports and repeats within one."""
     return quality.duplicates(staging.typed_lines(read_raw(spark, folder)))
 
 
+@frees_scratch
 def dq_non_product_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The forty most used codes that are not products."""
     return quality.non_product_codes(_typed_lines(spark, folder))
 
 
+@frees_scratch
 def dq_value_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Exact extremes and percentiles of quantity, price and amount on clean sales."""
     lines = kept_lines(spark, folder, "is_cancel", *quality.LINE_METRICS)
     return quality.value_distributions(lines)
 
 
+@frees_scratch
 def dq_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw lines were kept, and how many excluded for each reason."""
     return quality.cleaning_funnel(staging.tallied_lines(read_raw(spark, folder)), weight="n_lines")
 
 
+@frees_scratch
 def dq_customer_overview(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers buy again, and how often."""
     raw = read_table(spark, folder, "raw_transactions")
     return quality.customer_overview(staging.valid_lines(raw))
 
 
+@frees_scratch
 def approx_value_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated monthly percentiles of quantity, price and amount."""
     return monitors.approx_value_distributions(clean_lines(spark, folder))
 
 
+@frees_scratch
 def approx_group_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers and orders by product group and month, with totals."""
     columns = ("stock_code", "description", "invoice_no", "invoice_date", "customer_id")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillprint.functions.expressions import array, first_label, literal, named, struct
+from tillprint.functions.expressions import array, first_label, is_among, literal, named, struct
+from tillprint.operators.joins import join_null_safe
+from tillprint.operators.sampling import uniform
+from tillprint.runtime.bounded import MAX_BROADCAST_ROWS, collect_bounded, lookup_table
 
 # Two lines are copies of each other when they agree in all of these, nulls included.
 BUSINESS_COLUMNS = (
@@ -21,6 +24,10 @@ BUSINESS_COLUMNS = (
 # A product is five digits and up to two letters; other codes are fees, vouchers or slips.
 PRODUCT_CODE = r"\A[0-9]{5}[A-Z]{0,2}\z"
 
+MAX_COPIES_IN_ONE_TASK = 2_000_000
+
+_FINGERPRINT = f"xxhash64({', '.join(BUSINESS_COLUMNS)})"
+_PROBES_PER_CROWD = 200
 _LINE_AMOUNT = "try_cast(quantity * unit_price AS decimal(18, 3)) AS line_amount"
 _IS_CANCEL = "startswith(invoice_no, 'C') AS is_cancel"
 
@@ -66,24 +73,32 @@ def _with_flags(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_crowded(raw: DataFrame) -> str:
+    """A test for the lines that have too many copies for one task. It decides only where they are handled."""
+    probes = raw.where(f"{uniform(0, 'raw_row_id')} < {_PROBES_PER_CROWD} / {MAX_COPIES_IN_ONE_TASK}")
+    sizes = typed_lines(probes).groupBy(*named(fingerprint=_FINGERPRINT)).count()
+    crowds = collect_bounded(sizes.where(f"count > {_PROBES_PER_CROWD // 2}"), "crowds of copies", MAX_BROADCAST_ROWS)
+    return is_among(_FINGERPRINT, (crowd.fingerprint for crowd in crowds))
+
+
 def stage_lines(raw: DataFrame) -> DataFrame:
     """Every raw line, typed, with the reason it is excluded, if any.
 
-    The first copy of each line is found by aggregation and joined back on its unique row id,
-    so even a line that was exported millions of times burdens no single task.
+    Lines are shuffled once, to meet their copies. A line that was exported millions of times is
+    not shuffled at all: its first copy is found by aggregation and looked up where the others lie.
     """
-    typed = typed_lines(raw)
-    originals = (
-        typed.groupBy(*BUSINESS_COLUMNS)
-        .agg(*named(raw_row_id="min(raw_row_id)"))
-        .selectExpr("raw_row_id", "true AS is_original")
-    )
-    flagged = typed.join(originals, "raw_row_id", "left")
-    return _with_verdict(flagged.selectExpr(*typed.columns, "is_original IS NULL AS is_exact_dup"))
+    typed, is_crowded = typed_lines(raw), _is_crowded(raw)
+    first_copy = f"min(raw_row_id) OVER (PARTITION BY {_FINGERPRINT}, {', '.join(BUSINESS_COLUMNS)}) AS first_id"
+    placed = typed.where(f"NOT {is_crowded}").selectExpr("*", first_copy)
+    if is_crowded != "false":
+        crowded = typed.where(is_crowded)
+        firsts = lookup_table(crowded.groupBy(*BUSINESS_COLUMNS).agg(*named(first_id="min(raw_row_id)")))
+        placed = placed.unionByName(join_null_safe(crowded, firsts, BUSINESS_COLUMNS))
+    return _with_verdict(placed.selectExpr(*typed.columns, "raw_row_id > first_id AS is_exact_dup"))
 
 
 def tallied_lines(raw: DataFrame) -> DataFrame:
-    """The verdicts of :func:`stage_lines` for counting, in one shuffle instead of three.
+    """The verdicts of :func:`stage_lines` for counting, with copies merged before the shuffle.
 
     A row stands for ``n_lines`` raw lines: an original, or all of its copies.
     """
