@@ -14,9 +14,10 @@ from tests.compare import assert_same_rows, records
 from tests.inputs import line, raw_frame
 from tillprint.cli import main
 from tillprint.runtime.bounded import local_frame
+from tillprint.streaming import tables
 from tillprint.streaming.feed import Feed
 from tillprint.streaming.summaries import CustomerActivity, DailyRevenue, InvoiceFact
-from tillprint.streaming.tables import AppendTable, UpsertTable
+from tillprint.streaming.tables import BatchTable
 from tillprint.warehouse import staging, star
 
 FIRST = [line("1"), line("1"), line("2", "2011-06-01 10:00", customer_id=None, description=None), line("3", price=0.0)]
@@ -89,7 +90,8 @@ def test_the_command_line_keeps_all_summaries(spark, store, tmp_path):
     assert sizes == [3, 1, 3]
 
 
-def test_a_late_line_revises_its_invoice_and_a_repeated_load_changes_nothing(spark, store):
+def test_a_late_line_revises_its_invoice_and_a_repeated_load_changes_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "RUNS_PER_MERGE", 2)
     invoices = InvoiceFact(store)
     feed = Feed(store, [invoices])
     assert feed.read(invoices).isEmpty()
@@ -100,13 +102,25 @@ def test_a_late_line_revises_its_invoice_and_a_repeated_load_changes_nothing(spa
     assert_same_rows(records(merged.select(*expected.columns)), records(expected))
     loads = merged.orderBy("invoice_no").select("first_sheet", "last_sheet").collect()
     assert loads == [("spring", "autumn"), ("spring", "spring")]
+    assert [row.invoice_no for row in feed.quarantine().collect()] == ["3"]
 
 
-def test_an_upsert_table_reads_no_further_back_than_its_last_complete_batch(spark, store):
+def test_forty_batches_leave_few_files_to_read(spark, store):
     schema = "name string, version int"
-    table = UpsertTable(AppendTable(store, "versions", schema), "name", complete_every=2)
-    for batch_no, names in enumerate(["ab", "b", "c", "a"]):
-        table.upsert(batch_no, local_frame(spark, ((name, batch_no) for name in names), schema))
-    assert dict(table.as_of(1).collect()) == {"a": 0, "b": 1}
-    assert dict(table.as_of(3).collect()) == {"a": 3, "b": 1, "c": 2}
-    assert table.versions.between(2, 2).count() == 3
+    table, expected = BatchTable(store, "versions", schema, key="name"), {}
+    for batch_no in range(40):
+        earlier, changes = dict(expected), {f"key {batch_no % 11}": batch_no}
+        table.add(batch_no, local_frame(spark, changes.items(), schema))
+        expected |= changes
+        # Seven single batches of one file each, and five merged runs of a file per shuffle partition.
+        assert len(table.as_of(batch_no).inputFiles()) <= 7 + 5 * 3
+    assert dict(table.as_of(38).collect()) == earlier
+    table.add(39, local_frame(spark, changes.items(), schema))
+    assert dict(table.as_of(39).collect()) == expected
+
+
+def test_a_batch_never_writes_where_the_batch_before_it_is_read():
+    for n_batches in range(5000):
+        *untouched, own = tables._runs(n_batches + 1)
+        before = tables._runs(n_batches)
+        assert own not in before and before[: len(untouched)] == untouched and len(before) <= 28

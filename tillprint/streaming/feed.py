@@ -18,7 +18,7 @@ from tillprint.runtime.parallel import concurrently, map_concurrently
 from tillprint.runtime.scratch import materialize_measured, scratch_scope
 from tillprint.sources.store import Store
 from tillprint.sources.tables import SCHEMAS
-from tillprint.streaming.tables import AppendTable, UpsertTable
+from tillprint.streaming.tables import BatchTable
 from tillprint.warehouse import staging
 
 _BUSINESS_SCHEMA = """invoice_no string, stock_code string, description string, quantity int,
@@ -34,17 +34,17 @@ class Batch:
 
     no: int
     new_lines: DataFrame
-    stored_lines: AppendTable
+    stored_lines: BatchTable
 
     def lines_in(self, months: Iterable[dt.date]) -> DataFrame:
         """All lines of these months so far, this batch's included."""
-        return self.stored_lines.between(0, self.no).where(is_among("month", months))
+        return self.stored_lines.with_batches(self.no).where(is_among("month", months))
 
 
 class Summary(Protocol):
     """A keyed table that is kept in step with the clean lines."""
 
-    table: UpsertTable
+    table: BatchTable
 
     def changes(self, batch: Batch) -> DataFrame:
         """The new rows of the keys that the batch touches."""
@@ -61,8 +61,8 @@ class Feed:
     def __init__(self, store: Store, summaries: Sequence[Summary] = ()):
         self._store = store
         self._summaries = summaries
-        self._lines = AppendTable(store, "clean_lines", _LINES_SCHEMA, ["month"])
-        self._quarantine = AppendTable(store, "quarantine", _QUARANTINE_SCHEMA)
+        self._lines = BatchTable(store, "clean_lines", _LINES_SCHEMA, partition_by=["month"])
+        self._quarantine = BatchTable(store, "quarantine", _QUARANTINE_SCHEMA)
 
     @property
     def last_batch(self) -> int:
@@ -73,7 +73,7 @@ class Feed:
         return self._lines.as_of(self.last_batch)
 
     def quarantine(self) -> DataFrame:
-        """The lines that were set aside, with their reasons, once per delivery of them."""
+        """The lines that were set aside, with their reasons; a line delivered again is not repeated."""
         return self._quarantine.as_of(self.last_batch)
 
     def read(self, summary: Summary) -> DataFrame:
@@ -109,17 +109,17 @@ class Feed:
             self._apply(raw, last + 1, name)
 
     def _apply(self, raw: DataFrame, batch_no: int, name: str | None) -> None:
-        store, tables = self._store, sorted(summary.table.versions.name for summary in self._summaries)
+        store, tables = self._store, sorted(summary.table.name for summary in self._summaries)
         if batch_no and (kept := store.read_json(f"loads/{batch_no - 1}.json")["summaries"]) != tables:
             raise ValueError(f"The feed in {store.root} keeps {kept}; with {tables} some would miss batches")
         with scratch_scope():
             new_lines, _ = concurrently(
                 store.spark,
                 lambda: self._add_unseen(raw, batch_no, name),
-                lambda: self._quarantine.append(batch_no, staging.invalid_lines(raw)),
+                lambda: self._set_aside(raw, batch_no),
             )
             batch = Batch(batch_no, new_lines, self._lines)
-            map_concurrently(store.spark, lambda one: one.table.upsert(batch_no, one.changes(batch)), self._summaries)
+            map_concurrently(store.spark, lambda one: one.table.add(batch_no, one.changes(batch)), self._summaries)
         store.write_json(f"loads/{batch_no}.json", {"name": name, "summaries": tables})
         store.write_text(f"applied/{batch_no}/_SUCCESS", "")
 
@@ -129,4 +129,12 @@ class Feed:
             staging.clean_lines(raw).select("*", *labels), n="count(*)", months="collect_set(month)"
         )
         earlier = self._lines.as_of(batch_no - 1).where(is_among("month", extent.months))
-        return self._lines.append(batch_no, without_known(cleaned, extent.n, earlier, staging.BUSINESS_COLUMNS))
+        return self._lines.add(batch_no, without_known(cleaned, extent.n, earlier, staging.BUSINESS_COLUMNS))
+
+    def _set_aside(self, raw: DataFrame, batch_no: int) -> None:
+        invalid, extent = materialize_measured(
+            staging.invalid_lines(raw), n="count(*)", first="min(raw_row_id)", last="max(raw_row_id)"
+        )
+        earlier = self._quarantine.as_of(batch_no - 1)
+        earlier = earlier.where(f"raw_row_id BETWEEN {literal(extent.first)} AND {literal(extent.last)}")
+        self._quarantine.add(batch_no, without_known(invalid, extent.n, earlier, invalid.columns))

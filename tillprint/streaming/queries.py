@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillprint.functions.expressions import literal, named
 from tillprint.runtime.bounded import collect_bounded
+from tillprint.runtime.scratch import frees_scratch
 from tillprint.sources.store import Store
 from tillprint.sources.tables import read_table
 from tillprint.streaming.feed import Feed
 from tillprint.streaming.summaries import InvoiceFact
 
 
+@frees_scratch
 def incremental_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the exports into stored facts one after another; give the final invoice table."""
     raw = read_table(spark, folder, "raw_transactions")

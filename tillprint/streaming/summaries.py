@@ -9,9 +9,10 @@ from tillprint.functions.retail import money
 from tillprint.operators.joins import join_dimension, without_known
 from tillprint.operators.reshape import union_all
 from tillprint.runtime.bounded import collect_bounded
+from tillprint.runtime.scratch import materialize_measured
 from tillprint.sources.store import Store
 from tillprint.streaming.feed import Batch
-from tillprint.streaming.tables import AppendTable, UpsertTable
+from tillprint.streaming.tables import BatchTable
 from tillprint.warehouse.star import fact_invoice
 
 
@@ -22,7 +23,7 @@ class DailyRevenue:
         cancelled_value decimal(28,3), net_revenue decimal(28,3), n_orders bigint"""
 
     def __init__(self, store: Store):
-        self.table = UpsertTable(AppendTable(store, "daily_revenue", self.SCHEMA), "invoice_date")
+        self.table = BatchTable(store, "daily_revenue", self.SCHEMA, key="invoice_date")
 
     def changes(self, batch: Batch) -> DataFrame:
         days = [day for (day,) in collect_bounded(batch.new_lines.selectExpr("invoice_date").distinct(), "days")]
@@ -46,23 +47,28 @@ class CustomerActivity:
     """Each customer's first and last purchase, invoice counts and net revenue.
 
     Old lines are never read again. A list of each customer's known invoices is enough to count
-    an invoice once when it is spread over batches.
+    an invoice once when it is spread over batches. That list is bucketed by series of invoice
+    numbers; as invoices are numbered in order, a batch touches few buckets and reads no others.
     """
 
     SCHEMA = """customer_id bigint, first_purchase_ts timestamp_ntz, last_purchase_ts timestamp_ntz,
         n_purchase_invoices bigint, n_cancel_invoices bigint, net_revenue decimal(28,3)"""
+    INVOICES = "customer_id bigint, invoice_no string, is_cancel boolean, series int"
+    SERIES = "int(pmod(xxhash64(left(invoice_no, length(invoice_no) - 4)), 65536))"
 
     def __init__(self, store: Store):
-        self.table = UpsertTable(AppendTable(store, "customer_activity", self.SCHEMA), "customer_id")
-        self._invoices = AppendTable(
-            store, "customer_invoices", "customer_id bigint, invoice_no string, is_cancel boolean"
-        )
+        self.table = BatchTable(store, "customer_activity", self.SCHEMA, key="customer_id")
+        self._invoices = BatchTable(store, "customer_invoices", self.INVOICES, cluster_by=["series"])
 
     def changes(self, batch: Batch) -> DataFrame:
         lines = batch.new_lines.where("customer_id IS NOT NULL")
-        invoices = lines.selectExpr("customer_id", "invoice_no", "is_cancel").distinct()
-        known = self._invoices.as_of(batch.no - 1)
-        unseen = self._invoices.append(batch.no, without_known(invoices, lines.count(), known, invoices.columns))
+        invoices, extent = materialize_measured(
+            lines.selectExpr("customer_id", "invoice_no", "is_cancel", f"{self.SERIES} AS series").distinct(),
+            n="count(*)",
+            series="collect_set(series)",
+        )
+        known = self._invoices.as_of(batch.no - 1).where(is_among("series", extent.series))
+        unseen = self._invoices.add(batch.no, without_known(invoices, extent.n, known, invoices.columns))
         contributions = [
             self.table.as_of(batch.no - 1, only=lines.selectExpr("customer_id").distinct()),
             lines.selectExpr(
@@ -103,7 +109,7 @@ class InvoiceFact:
         invoice_amount decimal(28,3), first_sheet string, last_sheet string, months array<date>"""
 
     def __init__(self, store: Store):
-        self.table = UpsertTable(AppendTable(store, "invoice_fact", self.SCHEMA), "invoice_no")
+        self.table = BatchTable(store, "invoice_fact", self.SCHEMA, key="invoice_no")
 
     def changes(self, batch: Batch) -> DataFrame:
         touched = batch.new_lines.selectExpr("invoice_no").distinct()

@@ -1,7 +1,10 @@
-"""Parquet tables that grow by one partition per batch.
+"""Parquet tables that take one batch after another and stay cheap to read.
 
-A batch only ever replaces its own partition and only reads those of earlier batches. Whatever
-a stopped attempt left behind, running the batch again gives the same tables.
+Batches are gathered into runs as the digits of their count are: every eighth batch takes in the
+seven before it, every 64th the seven runs of eight before those, and so on. A reader therefore
+opens a number of folders that grows with the logarithm of the history, and a row is rewritten
+as rarely. A batch writes one folder, which no reader of the batch before it needs, over whatever
+superseded run lay there. Running a stopped batch again thus gives the same tables.
 """
 
 from __future__ import annotations
@@ -15,58 +18,65 @@ from tillprint.runtime import files
 from tillprint.runtime.bounded import local_frame
 from tillprint.sources.store import Store
 
+RUNS_PER_MERGE = 8
+
+
+def _runs(n_batches: int) -> list[str]:
+    """The runs that hold so many batches, the oldest first, each named by its batches and its place."""
+    names, size = [], 1
+    while n_batches:
+        n_batches, count = divmod(n_batches, RUNS_PER_MERGE)
+        names[:0] = [f"run={size}x{place}" for place in range(count)]
+        size *= RUNS_PER_MERGE
+    return names
+
 
 @dataclass(frozen=True)
-class AppendTable:
-    """The rows of all batches so far."""
+class BatchTable:
+    """The rows of all batches so far or, with a ``key``, the latest row of each key.
+
+    Rows lie in a folder for each value of ``partition_by`` and together for each of ``cluster_by``,
+    so that a filter on either skips the others.
+    """
 
     store: Store
     name: str
     schema: str
+    key: str | None = None
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
 
-    def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """Store the batch's rows and return them as read back."""
-        path = files.join(self.store.path(self.name), f"batch_no={batch_no}")
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
-        return self.store.spark.read.schema(self.schema).parquet(path)
-
-    def between(self, first_batch: int, last_batch: int) -> DataFrame:
-        """The rows of these batches and those in between, with their ``batch_no``."""
-        spark, schema = self.store.spark, f"{self.schema}, batch_no bigint"
-        if last_batch < max(first_batch, 0):
+    def _read(self, runs: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        spark, schema, folder = self.store.spark, f"{self.schema}, batch_no bigint", self.store.path(self.name)
+        if not runs:
             return local_frame(spark, [], schema)
-        stored = spark.read.schema(schema).parquet(self.store.path(self.name))
-        return stored.where(f"batch_no BETWEEN {first_batch} AND {last_batch}")
-
-    def as_of(self, batch_no: int) -> DataFrame:
-        return self.between(0, batch_no).drop("batch_no")
-
+        paths = (files.join(folder, run) for run in runs)
+        rows = spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop("run")
+        return rows if only is None else rows.join(only, self.key, "left_semi")
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """The latest row of each key.
-
-    A batch stores only the rows it changes. Every so many batches store all rows, so that a
-    reader never has to look further back.
-    """
-
-    versions: AppendTable
-    key: str
-    complete_every: int = 16
-
-    def upsert(self, batch_no: int, changed: DataFrame) -> None:
-        if batch_no and batch_no % self.complete_every == 0:
-            untouched = self.as_of(batch_no - 1).join(changed, self.key, "left_anti")
-            changed = changed.unionByName(untouched)
-        self.versions.append(batch_no, changed)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        latest = f"max(batch_no) OVER (PARTITION BY {self.key}) AS latest"
+        return rows.selectExpr("*", latest).where("batch_no = latest").drop("latest")
+
+    def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of the batch after the last one, and return them as read back."""
+        *untouched, own = _runs(batch_no + 1)
+        rows = rows.selectExpr("*", f"{batch_no}L AS batch_no")
+        if taken_in := _runs(batch_no)[len(untouched) :]:
+            rows = self._latest(rows.unionByName(self._read(taken_in)))
+        if together := [*self.partition_by, *self.cluster_by]:
+            rows = rows.hint("rebalance", *together).sortWithinPartitions(*together)
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.store.path(f"{self.name}/{own}"))
+        return self._read([own]).where(f"batch_no = {batch_no}").drop("batch_no")
+
+    def with_batches(self, batch_no: int, only: DataFrame | None = None) -> DataFrame:
+        """The table after the last batch or the one before, each row with the ``batch_no`` that wrote it.
+
+        With ``only``, just the keys that occur there.
+        """
+        return self._latest(self._read(_runs(batch_no + 1), only))
 
     def as_of(self, batch_no: int, only: DataFrame | None = None) -> DataFrame:
-        """The table after a batch; with ``only``, just the keys that occur there."""
-        rows = self.versions.between(batch_no - batch_no % self.complete_every, batch_no)
-        if only is not None:
-            rows = rows.join(only, self.key, "left_semi")
-        latest = f"max(batch_no) OVER (PARTITION BY {self.key}) AS latest"
-        return rows.selectExpr("*", latest).where("batch_no = latest").drop("batch_no", "latest")
+        return self.with_batches(batch_no, only).drop("batch_no")
