@@ -41,14 +41,58 @@ def same_grouping(one: np.ndarray, other: np.ndarray) -> bool:
     return len(set(zip(one, other))) == len(set(one)) == len(set(other))
 
 
-def test_kmeans_converges_on_all_points_although_it_starts_from_a_sample(spark, monkeypatch):
-    monkeypatch.setattr(fitting, "SEED_SAMPLE", 100)
+def test_kmeans_ends_at_the_means_of_separate_clouds(spark):
     points, clouds = blobs([900, 300, 150, 150])
     fit = fitting.Fit("kmeans", 4)
     model = fitting.fit_clusterings(point_blocks(spark, points), [fit], DEFAULTS)[fit]
     assert np.allclose(model.centres, [points[clouds == no].mean(axis=0) for no in range(4)])
 
 
+def test_a_remote_ten_thousandth_of_the_points_gets_its_own_segment(spark):
+    points = np.vstack([blobs([15_000, 15_000])[0], np.full((3, 4), 300.0)])
+    fit = fitting.Fit("kmeans", 3)
+    model = fitting.fit_clusterings(point_blocks(spark, points), [fit], DEFAULTS)[fit]
+    assert np.allclose(model.centres[-1], 300)
+
+
+def plain_kmeans(points: np.ndarray, k: int, generator) -> np.ndarray:
+    """The best centres of twenty runs of Lloyd's steps from random points."""
+    found = []
+    for _ in range(20):
+        centres, labels = points[generator.choice(len(points), k, replace=False)] + generator.normal(0, 1e-6, (k, 1)), None
+        while not np.array_equal(labels, labels := pairwise_distances(points, centres).argmin(axis=1)):
+            centres = np.array([points[labels == no].mean(axis=0) for no in np.unique(labels)])
+        found.append(centres)
+    return min(found, key=lambda centres: (pairwise_distances(points, centres).min(axis=1) ** 2).sum())
+
+
+def test_stored_evidence_on_overlapping_clouds_matches_an_independent_solution(spark, store):
+    snapshot, generator = snapshot_of(spark, blobs([300, 250, 250, 200], spread=4)[0]), np.random.default_rng(1)
+    jobs.segment_customers(store, snapshot, CATALOG)
+    evidence = jobs.stored_evidence(store)
+    labels, refits, stored = column(evidence, "segment_id"), column(evidence, "refit_ids"), evidence.first()
+    points = column(with_points(snapshot, Scaling.fit(snapshot, CATALOG)), "point")
+    to_means = pairwise_distances(points, np.array([points[labels == no].mean(axis=0) for no in range(5)]))
+    to_rival = pairwise_distances(points, plain_kmeans(points, 5, generator))
+    assert (to_means.argmin(axis=1) == labels).mean() >= 0.99
+    assert (to_means[np.arange(1000), labels] ** 2).sum() <= 1.005 * (to_rival.min(axis=1) ** 2).sum()
+
+    def agreement(one: np.ndarray, other: np.ndarray) -> float:
+        return quality.adjusted_rand(np.histogram2d(one, other, np.arange(6))[0])
+
+    resampled = (plain_kmeans(points[generator.integers(1000, size=1000)], 5, generator) for _ in range(10))
+    independent = [agreement(to_rival.argmin(axis=1), pairwise_distances(points, each).argmin(axis=1)) for each in resampled]
+    assert refits.shape == (stored.n_customers, 20) and stored.min_cluster_share == np.bincount(labels).min() / 1000
+    assert stored.stability_ari == pytest.approx(np.mean([agreement(labels, refit) for refit in refits.T]))
+    assert stored.stability_ari == pytest.approx(np.mean(independent), abs=0.1) and stored.stability_ari < 0.95
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark):
+    with pytest.raises(RuntimeError, match="have not converged"):
+        fits = [fitting.Fit("kmeans", 3)]
+        fitting.fit_clusterings(point_blocks(spark, blobs([300], spread=3)[0]), fits, with_segments(max_passes=2))
+
+
 @pytest.mark.parametrize("method", ["kmeans", "gmm"])
 def test_learned_segments_are_named_saved_and_reusable(spark, store, method):
     points, clouds = blobs([120, 80, 40])
@@ -107,7 +151,7 @@ def test_refining_follows_lloyds_steps_and_keeps_an_empty_segment(spark):
     assert np.allclose(column(found, "distance"), pairwise_distances(points, centres).min(axis=1))
 
 
-def test_silhouette_is_exact_for_few_points_and_close_for_many(spark, monkeypatch):
+def test_silhouette_is_exact_for_few_points_and_close_for_many(spark):
     points = np.vstack([blobs([500, 300], spread=2)[0], np.full(4, 99.0)])
     model = KMeans(np.vstack([points[[0, 600, -1]], np.full(4, -1e3)]))
     labels, distances = pairwise_distances(points, model.centres).argmin(axis=1), pairwise_distances(points, points)
@@ -117,20 +161,19 @@ def test_silhouette_is_exact_for_few_points_and_close_for_many(spark, monkeypatc
         outside = min(apart[labels == other].mean() for other in set(labels) - {own})
         scores.append((outside - inside) / max(inside, outside))
     blocks, exact = point_blocks(spark, points), sum(scores) / len(points)
-    assert quality.silhouettes(blocks, [model, KMeans(points[:1])], seed=1) == [pytest.approx(exact), None]
-    monkeypatch.setattr(quality, "SILHOUETTE_PROBES", 400)
-    assert quality.silhouettes(blocks, [model], seed=1) == [pytest.approx(exact, abs=0.02)]
+    assert quality.silhouettes(blocks, [model, KMeans(points[:1])]) == [pytest.approx(exact), None]
+    assert quality.silhouettes(blocks, [model], with_segments(silhouette_error=0.1)) == [pytest.approx(exact, abs=0.02)]
 
 
-def test_sparse_shares_count_neighbours_of_any_segment(spark, monkeypatch):
+def test_sparse_shares_count_neighbours_of_any_segment(spark):
     points, _ = blobs([1500, 30], spread=1)
     segments = np.minimum(np.arange(len(points)) % 50, 1).astype(np.int32)
     is_sparse = (pairwise_distances(points, points) <= 1.5).sum(axis=1) < 50
     exact = np.array([(no, (segments == no).sum(), is_sparse[segments == no].mean()) for no in (0, 1)])
     blocks = point_blocks(spark, points, segment_id=segments)
-    assert np.allclose(sorted(density.sparse_shares(blocks, seed=1).collect()), exact)
-    monkeypatch.setattr(density, "PROBES_PER_SEGMENT", 1000)
-    assert np.allclose(sorted(density.sparse_shares(blocks, seed=1).collect()), exact, atol=0.03)
+    assert np.allclose(sorted(density.sparse_shares(blocks).collect()), exact)
+    estimated = density.sparse_shares(blocks, with_segments(sparse_share_error=0.063))
+    assert np.allclose(sorted(estimated.collect()), exact, atol=0.03)
 
 
 def clusters_link_by_link(points: np.ndarray, min_size: int) -> set[frozenset]:
@@ -157,13 +200,12 @@ def clusters_link_by_link(points: np.ndarray, min_size: int) -> set[frozenset]:
             return set(kept)
 
 
-def test_density_clusters_equal_the_definition_within_one_patch(spark, monkeypatch):
-    monkeypatch.setattr(hierarchy, "SIMULTANEOUS", 1)
+def test_density_clusters_equal_the_definition_within_one_patch(spark):
     generator = np.random.default_rng(5)
     centres = generator.uniform(0, 14, (9, 2))
     scattered = centres[generator.integers(9, size=190)] + generator.normal(0, 0.7, (190, 2))
     points = np.vstack([scattered, np.zeros((9, 2))])
-    found = hierarchy.density_clusters(point_frame(spark, points), seed=1, min_size=6).dropna().toPandas()
+    found = hierarchy.density_clusters(point_frame(spark, points), min_size=6).dropna().toPandas()
     expected = clusters_link_by_link(points, 6)
     assert len(expected) > 3
     assert {frozenset(members) for _, members in found.groupby("cluster_id")["customer_id"]} == expected
@@ -174,11 +216,38 @@ def test_density_clusters_span_patches_and_leave_strays_out(spark, monkeypatch):
     clustered, clouds = blobs([700, 500, 60])
     clustered[clouds == 1] = clustered[700]
     strays = np.random.default_rng(3).uniform(30, 300, (40, 4))
-    found = hierarchy.density_clusters(point_frame(spark, np.vstack([clustered, strays])), seed=1)
+    found = hierarchy.density_clusters(point_frame(spark, np.vstack([clustered, strays])))
     assert same_grouping(column(found, "cluster_id")[:1260], clouds)
     assert hierarchy.density_summary(found).first() == (1300, 3, 60, 40, 40 / 1300)
 
 
+def test_neighbourhoods_of_ten_thousand_overlapping_points_equal_brute_force(spark):
+    points, _ = blobs([5000, 3000, 2000], width=12, spread=2)
+    squares = (points**2).sum(axis=1)
+
+    def distances_from(row: int) -> np.ndarray:
+        return np.sqrt(np.maximum(squares + squares[row] - 2 * points @ points[row], 0))
+
+    cores = np.array([np.partition(distances_from(row), 49)[49] for row in range(len(points))])
+    patches = neighbourhoods.measured_patches(point_frame(spark, points), 50, DEFAULTS.segments.core_distance_error, 1)
+    excess = column(patches.select("customer_id", "core_distance").distinct(), "core_distance") / cores - 1
+    assert excess.min() > -1e-6 and excess.mean() < 1e-4 and excess.max() < 0.02
+
+    # The hierarchy follows from the minimum spanning tree, so the links must hold one as short as the true one.
+    reach, outside, latest, shortest = np.full(len(points), np.inf), np.ones(len(points), bool), 0, []
+    for _ in range(len(points) - 1):
+        outside[latest] = False
+        lengths = np.maximum(distances_from(latest), np.maximum(cores, cores[latest]))
+        reach = np.where(outside, np.minimum(reach, lengths), np.inf)
+        shortest.append(reach[latest := reach.argmin()])
+    island, found = np.arange(len(points)), []
+    for one, other, length in neighbourhoods.reachability_links(patches).distinct().orderBy("length").collect():
+        if island[one] != island[other]:
+            island[island == island[other]] = island[one]
+            found.append(length)
+    assert np.allclose(found, sorted(shortest), rtol=0.005)
+
+
 def test_projection_equals_a_singular_value_decomposition(spark):
     points, clouds = blobs([100, 60, 30])
     found = description.projection(point_blocks(spark, points, segment_id=clouds))

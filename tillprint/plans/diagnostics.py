@@ -9,7 +9,7 @@ from tillprint.plans.steps import Run, Step
 from tillprint.propensity.boosting import BoostedTrees, calendar_ablation
 from tillprint.propensity.jobs import METRICS
 from tillprint.propensity.model import TREES, PropensityModel
-from tillprint.segments import description, quality
+from tillprint.segments import description
 from tillprint.segments.hierarchy import density_clusters, density_summary
 from tillprint.segments.model import Segmentation
 
@@ -27,15 +27,13 @@ def diagnose_models(run: Run) -> None:
     assigned = segmentation.assign(store.read("current_snapshot"))
     blocks = Blocks(assigned.selectExpr("customer_id", "segment_id", "point"), "customer_id")
 
-    valid, seed = frame.where("split = 'valid'"), settings.seed
+    valid = frame.where("split = 'valid'")
     stored = store.write_all(
         {
             _DROPS: lambda: permutation_importance(valid, model.trees, catalog, settings),
             "diagnostics/calendar_ablation": lambda: calendar_ablation(frame, catalog, boosted, settings),
-            "diagnostics/segment_quality": lambda: quality.compactness_table(blocks, segmentation.model),
-            "diagnostics/segment_silhouette": lambda: quality.silhouette_table(blocks, segmentation.model, seed),
             "diagnostics/segment_projection": lambda: description.projection(blocks),
-            "diagnostics/density_clusters": lambda: density_summary(density_clusters(blocks.rows, seed)),
+            "diagnostics/density_clusters": lambda: density_summary(density_clusters(blocks.rows, settings)),
         }
     )
     store.write(_AGREEMENT, explanation_agreement(store.read("feature_importance"), stored[_DROPS], model.linear))

@@ -8,9 +8,11 @@ from tillprint.plans.runs import LEARNING_STEPS
 from tillprint.plans.steps import Run, run_steps
 from tillprint.profiles.actions import ACTION
 from tillprint.profiles.jobs import PROFILES_TABLE
+from tillprint.runtime.scratch import frees_scratch
 from tillprint.sources.store import Store
 
 
+@frees_scratch
 def run_all_steps(spark: SparkSession, folder: str) -> DataFrame:
     """From workbook to profiles with freshly learned models; give the gist of each profile."""
     store = Store.temporary(spark)

@@ -43,6 +43,15 @@ def one_hot(labels: np.ndarray, k: int) -> np.ndarray:
     return (labels == np.arange(k)[:, None]).astype(float)
 
 
+def _normalised(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From logarithms with a row per component: their shares, and the logarithm of their sum."""
+    greatest = scores.max(axis=-2, keepdims=True)
+    # The limit keeps the exponentials out of the very slow subnormal range.
+    odds = np.exp(np.maximum(scores - greatest, -300))
+    total = odds.sum(axis=-2, keepdims=True)
+    return odds / total, (greatest + np.log(total))[..., 0, :]
+
+
 @dataclass(frozen=True, eq=False)
 class KMeans:
     centres: np.ndarray
@@ -51,12 +60,21 @@ class KMeans:
         """The position of the nearest centre; the first one on ties."""
         return points.squared_distances(self.centres).argmin(axis=0)
 
-    def statistics(self, points: Points, weights: np.ndarray) -> list:
-        """The summed squared distance, and each segment's count and coordinate sums."""
-        moments = (one_hot(self.labels(points), len(self.centres)) * weights) @ points.linear.T
-        counts, sums = moments[:, :1], moments[:, 1:]
-        cost = weights @ points.squared_norms + (self.centres * (counts * self.centres - 2 * sums)).sum()
-        return [cost, moments]
+    @property
+    def parameters(self) -> np.ndarray:
+        return self.centres
+
+    @staticmethod
+    def statistics(parameters: np.ndarray, points: Points, weights: np.ndarray) -> list:
+        """For a stack of models, each with its weights: summed squared distances, and segments' counts and sums."""
+        n_models, k, width = parameters.shape
+        distances = points.squared_distances(parameters.reshape(-1, width)).reshape(n_models, k, -1)
+        least, unclaimed, members = distances.min(axis=1), weights.copy(), np.empty_like(distances)
+        for segment in range(k):
+            members[:, segment] = unclaimed * (distances[:, segment] == least)
+            unclaimed -= members[:, segment]
+        moments = members.reshape(n_models * k, -1) @ points.linear.T
+        return [(least * weights).sum(axis=1), moments.reshape(n_models, k, -1)]
 
     def updated(self, moments: np.ndarray) -> KMeans:
         """Each centre at the mean of its points; an empty segment keeps its centre."""
@@ -74,7 +92,7 @@ class Mixture:
     covariances: np.ndarray
 
     @cached_property
-    def _coefficients(self) -> np.ndarray:
+    def parameters(self) -> np.ndarray:
         """Each component's weighted log-density as a combination of the quadratic terms."""
         k, width = self.centres.shape
         centring = np.concatenate([-self.centres[:, :, None], np.tile(np.eye(width), (k, 1, 1))], 2)
@@ -84,21 +102,20 @@ class Mixture:
         return forms[:, first, second] * np.where(first == second, 1, 2)
 
     def labels(self, points: Points) -> np.ndarray:
-        return (self._coefficients @ points.quadratic).argmax(axis=0)
+        return (self.parameters @ points.quadratic).argmax(axis=0)
 
     def posterior(self, points: Points) -> tuple[np.ndarray, np.ndarray]:
         """The membership probabilities, a row per component, and each point's log-density."""
-        scores = self._coefficients @ points.quadratic
-        greatest = scores.max(axis=0)
-        # The limit keeps the exponentials out of the very slow subnormal range.
-        odds = np.exp(np.maximum(scores - greatest, -300))
-        total = odds.sum(axis=0)
-        return odds / total, greatest + np.log(total)
-
-    def statistics(self, points: Points, weights: np.ndarray) -> list:
-        """The negative log-likelihood, and each component's moments up to the second."""
-        memberships, log_densities = self.posterior(points)
-        return [-weights @ log_densities, (memberships * weights) @ points.quadratic.T]
+        return _normalised(self.parameters @ points.quadratic)
+
+    @staticmethod
+    def statistics(parameters: np.ndarray, points: Points, weights: np.ndarray) -> list:
+        """For a stack of models, each with its weights: negative log-likelihoods, and moments up to the second."""
+        n_models, k, n_terms = parameters.shape
+        scores = (parameters.reshape(-1, n_terms) @ points.quadratic).reshape(n_models, k, -1)
+        memberships, log_densities = _normalised(scores)
+        moments = (memberships * weights[:, None]).reshape(n_models * k, -1) @ points.quadratic.T
+        return [-(log_densities * weights).sum(axis=1), moments.reshape(parameters.shape)]
 
     @classmethod
     def updated(cls, moments: np.ndarray) -> Mixture:
@@ -116,7 +133,7 @@ class Mixture:
         return Mixture(self.shares[order], self.centres[order], self.covariances[order])
 
     def bic(self, log_likelihood: float, n_points: int) -> float:
-        n_parameters = self._coefficients.size - 1
+        n_parameters = self.parameters.size - 1
         return float(-2 * log_likelihood + n_parameters * np.log(n_points))
 
 

@@ -1,7 +1,7 @@
 """How many customers lie in thin regions of feature space.
 
-A bounded number of random probes per segment count their neighbours, exactly, among all
-customers, which takes time linear in the data.
+As many random probes per segment as the allowed error needs count their neighbours, exactly,
+among all customers, which takes time linear in the data.
 """
 
 from __future__ import annotations
@@ -12,23 +12,24 @@ from pyspark.sql import DataFrame
 
 from tillprint.functions.expressions import first_match
 from tillprint.operators.blocks import Blocks, matrix
-from tillprint.operators.sampling import draw_sample
+from tillprint.operators.sampling import draw_sample, probes_for
 from tillprint.runtime.bounded import collect_bounded, local_frame
 from tillprint.segments.clusterers import Points
 from tillprint.segments.quality import in_portions
+from tillprint.settings import DEFAULTS, Settings
 
-# A share estimated from this many probes has a standard error of at most 0.0065.
-PROBES_PER_SEGMENT = 6000
 
-
-def sparse_shares(blocks: Blocks, seed: int, radius: float = 1.5, min_neighbours: int = 50) -> DataFrame:
-    """Per ``segment_id``, the estimated share of customers with few neighbours within the radius."""
+def sparse_shares(
+    blocks: Blocks, settings: Settings = DEFAULTS, radius: float = 1.5, min_neighbours: int = 50
+) -> DataFrame:
+    """Per ``segment_id``, the share of customers with few neighbours within the radius, to ``sparse_share_error``."""
+    n_probes = probes_for(settings.segments.sparse_share_error)
     spark, schema = blocks.rows.sparkSession, "segment_id int, n_customers bigint, sparse_share double"
     sizes = dict(collect_bounded(blocks.rows.groupBy("segment_id").count(), "segments"))
     if not sizes:
         return local_frame(spark, [], schema)
-    rate = first_match((f"segment_id = {no}", f"{PROBES_PER_SEGMENT} / {n}") for no, n in sizes.items())
-    probes = draw_sample(blocks.rows, "customer_id", rate, PROBES_PER_SEGMENT * len(sizes), seed)
+    rate = first_match((f"segment_id = {no}", f"{n_probes} / {n}") for no, n in sizes.items())
+    probes = draw_sample(blocks.rows, "customer_id", rate, n_probes * len(sizes), settings.seed)
     portions = in_portions(matrix(probes["point"]))
 
     def neighbours(block: pa.RecordBatch) -> np.ndarray:

@@ -21,7 +21,7 @@ from tillprint.sources.tables import SCHEMAS
 
 _SCALING_TABLE = "models/segment_scaling"
 _CENTRES_TABLE = "models/segment_centres"
-_DOCUMENT = "models/segmentation.json"
+DOCUMENT = "models/segmentation.json"
 
 
 def with_points(rows: DataFrame, scaling: Scaling) -> DataFrame:
@@ -96,18 +96,21 @@ class Segmentation:
         rows = ((centre_id, *cell) for centre_id, cell in enumerate(cells, 1))
         return local_frame(spark, rows, SCHEMAS["saved_centres"])
 
-    def save(self, store: Store) -> None:
+    def save(self, store: Store, **evidence) -> None:
+        """Store the model, and in its JSON document whatever is known of its quality."""
         store.write(_SCALING_TABLE, self.scaling.to_table(store.spark))
         store.write(_CENTRES_TABLE, self.centres_table(store.spark))
-        document = {"features": self.scaling.names, "names": self.names}
+        method = "gmm" if isinstance(self.model, Mixture) else "kmeans"
+        document = {"method": method, "k": len(self.names), "features": self.scaling.names, "names": self.names}
+        document |= evidence
         if isinstance(self.model, Mixture):
             document["mixture"] = {name: part.tolist() for name, part in asdict(self.model).items()}
-        store.write_json(_DOCUMENT, document)
+        store.write_json(DOCUMENT, document)
 
     @classmethod
     def load(cls, store: Store, catalog: Catalog) -> Segmentation:
         saved = cls.from_tables(store.read(_SCALING_TABLE), store.read(_CENTRES_TABLE), catalog)
-        if mixture := store.read_json(_DOCUMENT).get("mixture"):
+        if mixture := store.read_json(DOCUMENT).get("mixture"):
             model = Mixture(**{name: np.array(part) for name, part in mixture.items()})
             return cls(saved.scaling, model, saved.names)
         return saved

@@ -14,7 +14,7 @@ from tillprint.features.scaling import Scaling
 from tillprint.operators.blocks import Blocks
 from tillprint.runtime.bounded import local_frame
 from tillprint.runtime.parallel import concurrently
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.scratch import frees_scratch, materialize
 from tillprint.segments import density, description, hierarchy, jobs, quality, selection
 from tillprint.segments.model import Segmentation
 from tillprint.settings import DEFAULTS, SegmentSettings
@@ -53,14 +53,27 @@ def _fresh_points(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.customer_points(snapshot, Scaling.fit(snapshot, catalog.for_segments))
 
 
+def _learn_into(store: Store, folder: str) -> DataFrame:
+    history, catalog = load_history_and_catalog(store.spark, folder)
+    today = frames.features_today(history, [*catalog.for_segments.names, *_DESCRIBED_FEATURES])
+    return jobs.segment_customers(store, materialize(frames.with_country(today, history)), catalog)
+
+
+@frees_scratch
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Learn five k-means segments of today's customers, name them, and store the model."""
-    history, catalog = load_history_and_catalog(spark, folder)
-    today = frames.features_today(history, [*catalog.for_segments.names, *_DESCRIBED_FEATURES])
-    snapshot = materialize(frames.with_country(today, history))
-    return jobs.segment_customers(Store.temporary(spark), snapshot, catalog)
+    return _learn_into(Store.temporary(spark), folder)
+
+
+@frees_scratch
+def segmentation_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned segments as stored, with those of twenty bootstrap refits and the measures of their quality."""
+    store = Store.temporary(spark)
+    _learn_into(store, folder)
+    return jobs.stored_evidence(store)
 
 
+@frees_scratch
 def assign_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each of today's customers in the nearest segment of the saved segmentation."""
     history, saved = _inputs(spark, folder)
@@ -68,12 +81,14 @@ def assign_segments(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.assign_segments(Store.temporary(spark), snapshot, saved)
 
 
+@frees_scratch
 def refine_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The saved segments refitted to today's customers, and who moved."""
     history, saved = _inputs(spark, folder)
     return jobs.refine_segments(frames.features_today(history, saved.scaling.names), saved)
 
 
+@frees_scratch
 def mixture_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five soft segments of today's customers from a Gaussian mixture."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -81,6 +96,7 @@ def mixture_segments(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.mixture_segments(snapshot, catalog)
 
 
+@frees_scratch
 def segment_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """k-means and mixtures of 2 to 8 segments compared on quality and stability."""
     settings = replace(DEFAULTS, segments=SegmentSettings(method="auto"))
@@ -88,35 +104,41 @@ def segment_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     return local_frame(spark, map(astuple, candidates), selection.SCHEMA)
 
 
+@frees_scratch
 def segment_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How compact and well separated the saved segments are on today's customers."""
     blocks, saved = _assigned_blocks(spark, folder)
     return quality.compactness_table(blocks, saved.model)
 
 
+@frees_scratch
 def segment_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated mean silhouette of the saved segments on today's customers."""
     blocks, saved = _assigned_blocks(spark, folder)
-    return quality.silhouette_table(blocks, saved.model, DEFAULTS.seed)
+    return quality.silhouette_table(blocks, saved.model)
 
 
+@frees_scratch
 def segment_density(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated share of each saved segment that lies in thin regions of feature space."""
     blocks, _ = _assigned_blocks(spark, folder)
-    return density.sparse_shares(blocks, DEFAULTS.seed)
+    return density.sparse_shares(blocks)
 
 
+@frees_scratch
 def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """How many density-separated groups of 50 or more customers there are, and the noise share."""
-    return hierarchy.density_summary(hierarchy.density_clusters(_fresh_points(spark, folder), DEFAULTS.seed))
+    return hierarchy.density_summary(hierarchy.density_clusters(_fresh_points(spark, folder)))
 
 
+@frees_scratch
 def segment_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Today's customers on the first two principal components, for a map of the segments."""
     blocks, _ = _assigned_blocks(spark, folder)
     return description.projection(blocks)
 
 
+@frees_scratch
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved segment's size, revenue share, feature medians and standardised means."""
     history, saved = _inputs(spark, folder)
@@ -124,18 +146,21 @@ def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return description.segment_profiles(assigned, saved.scaling.names)
 
 
+@frees_scratch
 def segment_draft_names(spark: SparkSession, folder: str) -> DataFrame:
     """A name for each saved segment, drafted from how its members behave today."""
     assigned = _assigned(*_inputs(spark, folder), *description.NAME_RATIOS.values())
     return description.draft_names(materialize(assigned))
 
 
+@frees_scratch
 def segment_market_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Whether home and foreign customers spread differently over the saved segments."""
     history, saved = _inputs(spark, folder)
     return description.market_mix(frames.with_country(_assigned(history, saved), history))
 
 
+@frees_scratch
 def segment_rfm_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """The saved segments against the rule-based ones: cross-table and adjusted Rand index."""
     history, saved = _inputs(spark, folder)
