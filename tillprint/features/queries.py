@@ -6,12 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillprint.features import correlation, customer, exploration, frames, jobs, labels, leakage
+from tillprint.features import correlation, customer, drift, exploration, frames, jobs, labels, leakage
 from tillprint.features.catalog import Catalog
-from tillprint.features.history import History
+from tillprint.features.history import Cutoffs, History
 from tillprint.features.scaling import Scaling
+from tillprint.functions.expressions import is_among
 from tillprint.runtime.parallel import concurrently
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.scratch import frees_scratch, materialize
 from tillprint.settings import DEFAULTS
 from tillprint.sources.store import Store
 from tillprint.sources.tables import read_raw, read_table
@@ -51,56 +52,66 @@ def labelled_rows(history: History, features: Iterable[str], *splits: str) -> Da
     return materialize(frames.with_split(rows.join(outcomes, frames.ROW_KEY), _SCHEDULE))
 
 
+@frees_scratch
 def order_features(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency, basket and timing features of active customers at each cutoff."""
     history = load_history(spark, folder, product_groups=False)
     return split_features(history, customer.ORDER_FEATURES)
 
 
+@frees_scratch
 def spend_features(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, price and cancellation features of active customers at each cutoff."""
     history = load_history(spark, folder, product_groups=False)
     return split_features(history, customer.SPEND_FEATURES)
 
 
+@frees_scratch
 def product_features(spark: SparkSession, folder: str) -> DataFrame:
     """Price index, product mix and re-ordering features of active customers at each cutoff."""
     return split_features(load_history(spark, folder), customer.PRODUCT_FEATURES)
 
 
+@frees_scratch
 def rhythm_features(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps between the order days of active customers at each cutoff."""
     history = load_history(spark, folder, product_groups=False)
     return split_features(history, customer.RHYTHM_FEATURES)
 
 
+@frees_scratch
 def trend_features(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the spend and orders of active customers are rising, at each cutoff."""
     history = load_history(spark, folder, product_groups=False)
     return split_features(history, customer.TREND_FEATURES)
 
 
+@frees_scratch
 def purchase_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each active customer bought in the 90 days from each cutoff."""
     history = load_history(spark, folder, product_groups=False)
     return labels.purchase_labels(history, frames.cutoffs_of(_SCHEDULE))
 
 
+@frees_scratch
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     """All model inputs and labels, stacked over the cutoffs and split by time."""
     return frames.model_frame(load_history(spark, folder))
 
 
+@frees_scratch
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """All model inputs of the customers active on the day after the last trade."""
     return frames.current_snapshot(load_history(spark, folder))
 
 
+@frees_scratch
 def build_feature_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Store and validate the frame and the snapshot; give the class balance per cutoff."""
     return jobs.build_feature_marts(Store.temporary(spark), *load_history_and_catalog(spark, folder))
 
 
+@frees_scratch
 def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers' features at the last training cutoff depend on later data."""
     features = load_catalog(spark, folder).behavioural.names
@@ -108,6 +119,7 @@ def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return leakage.leakage_audit(raw, rules, features, _SCHEDULE.last_train_cutoff)
 
 
+@frees_scratch
 def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missingness and spread of every customer feature on the training split."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -115,6 +127,7 @@ def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.feature_profile(train, catalog.behavioural)
 
 
+@frees_scratch
 def feature_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How much a logarithm reduces the skew of today's heavy-tailed features."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -122,6 +135,7 @@ def feature_skew(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.feature_skew(today, catalog.skewed)
 
 
+@frees_scratch
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The rank correlation of every pair of customer features on the training split."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -129,6 +143,7 @@ def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.feature_correlations(train, catalog.behavioural)
 
 
+@frees_scratch
 def label_rate_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     """The training purchase rate across deciles of recency, frequency and re-ordering."""
     history = load_history(spark, folder, product_groups=False)
@@ -136,12 +151,14 @@ def label_rate_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.label_rate_by_decile(train, _DECILE_FEATURES)
 
 
+@frees_scratch
 def purchase_cycle_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The typical days between orders of today's repeat customers."""
     history = load_history(spark, folder, product_groups=False)
     return exploration.purchase_cycle_histogram(frames.features_today(history, ["median_gap_days"]))
 
 
+@frees_scratch
 def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save each input's limits, fill value and scale from the training split."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -149,9 +166,20 @@ def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
     return Store.temporary(spark).write("models/input_scaling", scaling.to_table(spark))
 
 
+@frees_scratch
 def preprocess_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Every frame row as a vector of inputs, scaled as learned on the training split."""
     history, catalog = load_history_and_catalog(spark, folder)
     rows = materialize(frames.with_split(split_features(history, catalog.names), _SCHEDULE))
     scaling = Scaling.fit(rows.where("split = 'train'"), catalog)
     return rows.selectExpr("split", *frames.ROW_KEY, f"{scaling.vector} AS scaled")
+
+
+@frees_scratch
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's distribution at every month start lies from that on the training split."""
+    history, catalog = load_history_and_catalog(spark, folder)
+    months, train_days = _SCHEDULE.month_starts(history.today), frames.cutoffs_of(_SCHEDULE, "train").days
+    rows = materialize(customer.customer_features(history, Cutoffs([*months, *train_days]), catalog.behavioural.names))
+    observed, train = (rows.where(is_among("cutoff_date", days)) for days in (months, train_days))
+    return drift.feature_drift(observed, train, catalog.behavioural)

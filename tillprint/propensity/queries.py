@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillprint.features import frames
 from tillprint.features.queries import labelled_rows, load_history, load_history_and_catalog
-from tillprint.propensity import baseline, boosting, jobs, linear
+from tillprint.propensity import baseline, boosting, jobs, linear, monitoring
 from tillprint.propensity.trees import TreeEnsemble
 from tillprint.runtime.parallel import concurrently
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.scratch import frees_scratch, materialize
 from tillprint.settings import DEFAULTS
 from tillprint.sources.store import Store
 from tillprint.sources.tables import read_table
@@ -19,6 +19,7 @@ def load_trees(spark: SparkSession, folder: str) -> TreeEnsemble:
     return TreeEnsemble.load(read_table(spark, folder, "saved_trees"))
 
 
+@frees_scratch
 def score_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Score today's customers with the saved trees, rank them into deciles and store them."""
     snapshot, trees = concurrently(
@@ -30,12 +31,21 @@ def score_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.score_snapshot(Store.temporary(spark), snapshot, trees, threshold)
 
 
+@frees_scratch
+def monthly_score_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Score active customers at every month start with the saved trees, and track how the scores held up."""
+    history, trees = concurrently(spark, lambda: load_history(spark, folder), lambda: load_trees(spark, folder))
+    return monitoring.monitor_scores(Store.temporary(spark), history, trees)
+
+
+@frees_scratch
 def recency_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """How well "bought within the last d days" predicts a purchase, with d tuned on valid."""
     history = load_history(spark, folder, product_groups=False)
     return baseline.recency_baseline(labelled_rows(history, ["recency_days"], "valid", "test"))
 
 
+@frees_scratch
 def logistic_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regressions with three penalties, and which does best on the valid split."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -43,6 +53,7 @@ def logistic_grid(spark: SparkSession, folder: str) -> DataFrame:
     return grid
 
 
+@frees_scratch
 def boosted_tree_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees of six shapes, stopped early, and which does best on the valid split."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -51,6 +62,7 @@ def boosted_tree_grid(spark: SparkSession, folder: str) -> DataFrame:
     return grid
 
 
+@frees_scratch
 def calendar_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """The best boosted trees on the test split, with and without the calendar feature."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -59,6 +71,7 @@ def calendar_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return boosting.calendar_ablation(frame, catalog, trees)
 
 
+@frees_scratch
 def train_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Train, choose, calibrate and test a purchase model; give valid, test and current scores."""
     history, catalog = load_history_and_catalog(spark, folder)

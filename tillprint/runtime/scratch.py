@@ -113,12 +113,6 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return stored, measured
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for the rare reader that needs partitions and row order kept."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Scope:
     """The scratch tables that one piece of work has made."""
 
