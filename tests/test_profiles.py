@@ -19,6 +19,7 @@ def many_profiles(spark, n: int):
         "(id % 10) / 10 AS propensity_90d",
         "double(id % 7) AS gross_spend_365d",
         "(id % 7) / 6 AS pct_spend_365d",
+        "DATE '2011-12-15' AS cutoff_date",
         "1 AS recency_days",
         "1L AS frequency_365d",
         "double(NULL) AS overdue_ratio",
@@ -69,6 +70,7 @@ def test_every_request_is_answered_once(spark):
     assert len(answers) == len(keys) and {row.customer_key: row.customer_id for row in answers} == keys
     for row in answers:
         assert row.found == (row.customer_id is not None) == (row.action is not None) == (row.message is None)
+        assert row.found or row.message.endswith("the 20 customers who were active on 2011-12-15.")
 
 
 def test_the_exported_list_is_filtered_and_in_order(spark, store):

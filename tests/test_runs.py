@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
+import math
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql
 from tests.inputs import folder_with, line, raw_frame
-from tests.workbooks import write_workbook
 from tillprint.cli import main
 from tillprint.definitions import definition
 from tillprint.plans.runs import raw_layer
-from tillprint.profiles import actions, jobs, wording
+from tillprint.profiles import actions, jobs, queries, rationale, wording
 from tillprint.profiles.assembly import PERCENTILES
 from tillprint.sources.store import Store
 
@@ -67,6 +68,30 @@ def test_every_field_is_worded_as_python_would(scored, catalog):
             assert field.context is None
 
 
+def test_the_rationale_lists_each_customers_drivers_with_their_values(spark, scored, catalog, folder):
+    found = queries.profile_rationale(spark, folder)
+    assert_same_rows(records(found), records(jobs.stored_rationale(scored, catalog)))
+    profiles = {row.customer_id: row for row in scored.read(jobs.PROFILES_TABLE).collect()}
+    drivers = scored.read("customer_drivers").orderBy("rank").collect()
+    kinds = {entry.feature: entry.display_kind for entry in catalog}
+
+    def worded(driver) -> tuple:
+        value, kind = driver.feature_value, kinds[driver.feature]
+        if kind != "trend" or value is None:
+            return driver.feature, driver.label, shown(value, kind)
+        heading = "up" if value > 0.1 else "down" if value < -0.1 else "flat"
+        return driver.feature, driver.label, f"{heading} ({Decimal(f'{math.expm1(value):.9f}'):+z.0%})"
+
+    for row in found.collect():
+        own, profile = [each for each in drivers if each.customer_id == row.customer_id], profiles.pop(row.customer_id)
+        assert row.raising == [worded(each) for each in own if each.direction == "raises"]
+        assert row.lowering == [worded(each) for each in own if each.direction == "lowers"]
+        assert row.basis == f"Based on {profile.frequency_total} purchase invoice(s) before {profile.cutoff_date}."
+        assert len(row.data_notes) == 1 + (profile.gap_cv is None) and row.data_notes[-1] == rationale.ACCOUNT_NOTE
+        assert ("rhythm" in row.data_notes[0]) == (profile.median_gap_days is None)
+    assert not profiles
+
+
 def test_exported_documents_are_strict_json_and_read_back(spark, scored, catalog, folder):
     layered, export = jobs.stored_documents(scored, catalog), scored.path("exports/profiles")
     assert_same_rows(records(spark.read.schema(layered.schema).json(export)), records(layered))
@@ -90,17 +115,25 @@ def test_one_profile_is_shown_on_request(scored, folder, capsys):
 
     card = output("014.0")
     assert card.startswith("Customer 14 as of") and "usual pause: 2 days" in card
+    for told in ("Why: ", "Based on 6 purchase invoice(s)", "log-odds)", rationale.CAVEAT, rationale.FLAG_NOTE):
+        assert told in card
     assert json.loads(output("12", "--json"))["rhythm_note"] == "no_rhythm"
-    assert "No active customer" in output("11")
+    assert f"No active customer has this id. Profiles cover the {scored.read('current_snapshot').count()} " in output("11")
 
 
 def test_a_learning_run_from_nothing_but_a_workbook(store, small_folder, tmp_path, catalog):
-    inputs = folder_with(small_folder, tmp_path)
-    raw = pq.read_table(tmp_path / "raw_transactions.parquet").drop_columns(["raw_row_id", "source_sheet"])
-    (tmp_path / "raw_transactions.parquet").unlink()
-    write_workbook(tmp_path / "sales.xlsx", {"all": [raw.column_names, *(row.values() for row in raw.to_pylist())]})
+    raw = pq.read_table(Path(small_folder, "raw_transactions.parquet"))
+    exported = raw.drop_columns(["raw_row_id", "source_sheet"])
+    cells = [[None if value is None else str(value) for value in row.values()] for row in exported.to_pylist()]
+    inputs = folder_with(
+        small_folder,
+        tmp_path,
+        raw_transactions=raw.slice(0, 0),
+        workbook_sheets=pa.table({"sheet_id": [1], "sheet_name": ["all"], "headers": [exported.column_names]}),
+        sheet_rows=pa.table({"row_id": range(len(cells)), "sheet_id": [1] * len(cells), "cells": cells}),
+    )
     (tmp_path / "settings.toml").write_text(FEW_SMALL_TREES)
-    options = ["--workbooks", str(tmp_path / "sales.xlsx"), "--settings", str(tmp_path / "settings.toml")]
+    options = ["--settings", str(tmp_path / "settings.toml")]
     assert main(["learn", "--inputs", inputs, "--store", store.root, "--diagnostics", *options]) == 0
 
     assert_matches_sql(store.read("current_snapshot"), definition("current_snapshot"), small_folder)

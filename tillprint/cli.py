@@ -37,7 +37,7 @@ def _catalog(store: Store, arguments: argparse.Namespace) -> Catalog:
 
 def _run(store: Store, arguments: argparse.Namespace) -> None:
     steps = [*arguments.steps, *([DIAGNOSTIC_STEP] if arguments.diagnostics else [])]
-    run_steps(Run(arguments.inputs, store, _settings(arguments), arguments.workbooks), steps, arguments.start)
+    run_steps(Run(arguments.inputs, store, _settings(arguments)), steps, arguments.start)
     run_status(store, steps).orderBy("step_no").show(truncate=False)
 
 
@@ -50,13 +50,14 @@ def _export(store: Store, arguments: argparse.Namespace) -> None:
 
 
 def _profile(store: Store, arguments: argparse.Namespace) -> None:
-    layered = profiles.stored_documents(store, _catalog(store, arguments))
+    catalog = _catalog(store, arguments)
+    layered = profiles.stored_documents(store, catalog)
     wanted = layered.where(f"customer_id = {parse_whole_number(literal(arguments.customer))}")
     if arguments.json:
         shown = wanted.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"}))
     else:
-        shown = documents.profile_cards(wanted).select("card")
-    print((shown.first() or [documents.NOT_FOUND])[0])
+        shown = documents.profile_cards(wanted, profiles.stored_rationale(store, catalog)).select("card")
+    print((shown.first() or [documents.not_found_message(store.read(profiles.PROFILES_TABLE))])[0])
 
 
 def _follow(store: Store, arguments: argparse.Namespace) -> None:
@@ -78,11 +79,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     learn = command("learn", _run, "build everything, learning both models", steps=LEARNING_STEPS)
-    learn.add_argument("--workbooks", help=".xlsx file, or folder of them, to load")
     learn.add_argument("--diagnostics", action="store_true", help="also test the learned models")
-    score = command(
-        "score", _run, "build everything with saved models", steps=SCORING_STEPS, workbooks=None, diagnostics=False
-    )
+    score = command("score", _run, "build everything with saved models", steps=SCORING_STEPS, diagnostics=False)
     export = command("export", _export, "write profile documents, contact list and hold-out group")
     for added in (learn, score):
         added.add_argument("--from", dest="start", metavar="STEP", help="resume from this step")

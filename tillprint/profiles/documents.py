@@ -12,8 +12,8 @@ from tillprint.operators.joins import join_dimension
 from tillprint.profiles.actions import ACTION
 from tillprint.profiles.assembly import SCORE_COLUMNS, ranked_reasons
 from tillprint.profiles.wording import fields
+from tillprint.runtime.scratch import materialize
 
-NOT_FOUND = "No active customer has this id."
 _RHYTHM_NOTES = {"no_rhythm": "median_gap_days IS NULL", "no_irregularity": "gap_cv IS NULL"}
 
 
@@ -54,34 +54,48 @@ def profile_documents(
 
 
 def _listing(title: str, entries: str, line: str) -> str:
-    """A titled list with one indented line per element ``entry`` of an array."""
-    return f"concat({literal(title)}, array_join(transform({entries}, entry -> concat('\\n  ', {line})), ''))"
+    """A titled list with one indented line per ``entry``, at its ``place`` in an array."""
+    return f"concat({literal(title)}, array_join(transform({entries}, (entry, place) -> concat('\\n  ', {line})), ''))"
 
 
-def profile_cards(layered: DataFrame) -> DataFrame:
-    """Each of :func:`profile_documents` as a page of plain text, for people to read."""
+def profile_cards(layered: DataFrame, rationale: DataFrame) -> DataFrame:
+    """Each of :func:`profile_documents` with its rationale as a page of plain text, for people to read."""
     field = "entry.label, ': ', entry.display, coalesce(concat(' (', entry.context, ')'), '')"
-    reason = f"entry.label, ': ', {display('entry.contribution_logodds', 'ratio')}, ' log-odds'"
+
+    def driver(side: str) -> str:
+        weight = display(f"l5_{side}[place].contribution_logodds", "ratio")
+        return f"entry.label, ': ', entry.display, ' (', {weight}, ' log-odds)'"
+
     lines = (
         "concat('Customer ', customer_id, ' as of ', scoring_cutoff)",
         """concat(l1_attributes.market, ' account, buying from ', l1_attributes.first_purchase_date,
-                  ' to ', l1_attributes.last_purchase_date, '; orders so far: ', n_invoices)""",
+                  ' to ', l1_attributes.last_purchase_date)""",
         "concat('Segment: ', l4_model.segment_name)",
         f"""concat('Chance of a purchase: ', {display('l4_model.propensity_90d', 'pct')},
                    ', decile ', l4_model.propensity_decile, ' of 10')""",
         "concat('Suggested action: ', replace(action, '_', ' '))",
+        "concat('Why: ', reason)",
         _listing("Buying behaviour", "l2_behaviour", field),
         _listing("Timing and trends", "l3_temporal", field),
-        _listing("Goes with a higher score", "l5_raising", reason),
-        _listing("Goes with a lower score", "l5_lowering", reason),
+        _listing("Goes with a higher score", "raising", driver("raising")),
+        _listing("Goes with a lower score", "lowering", driver("lowering")),
+        _listing("How far to trust this", "concat(array(basis, score_note, flag_note, caveat), data_notes)", "entry"),
     )
-    return layered.selectExpr("customer_id", f"concat_ws('\\n', {', '.join(lines)}) AS card")
+    both = layered.join(rationale.drop("action"), "customer_id")
+    return both.selectExpr("customer_id", f"concat_ws('\\n', {', '.join(lines)}) AS card")
+
+
+def not_found_message(profiles: DataFrame) -> str:
+    """What to tell someone who asked for an unknown id, including whom the profiles do cover."""
+    n_customers, cutoff = profiles.selectExpr("count(*)", "max(cutoff_date)").first()
+    covered = f" Profiles cover the {n_customers} customers who were active on {cutoff}." if n_customers else ""
+    return f"No active customer has this id.{covered}"
 
 
 def profile_lookup(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Answer each request once, with a summary of the profile or a not-found message."""
     summary = ("segment_name", "propensity_90d", "propensity_decile")
-    summaries = profiles.selectExpr("customer_id", *summary, f"{ACTION} AS action")
+    summaries = materialize(profiles.selectExpr("customer_id", "cutoff_date", *summary, f"{ACTION} AS action"))
     asked = (
         requests.selectExpr("request_id", "customer_key")
         .distinct()
@@ -94,5 +108,5 @@ def profile_lookup(requests: DataFrame, profiles: DataFrame) -> DataFrame:
         "if(action IS NULL, NULL, customer_id) AS customer_id",
         *summary,
         "action",
-        f"if(action IS NULL, {literal(NOT_FOUND)}, NULL) AS message",
+        f"if(action IS NULL, {literal(not_found_message(summaries))}, NULL) AS message",
     )

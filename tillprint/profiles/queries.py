@@ -10,13 +10,13 @@ from tillprint.explain import contributions
 from tillprint.features import frames
 from tillprint.features.catalog import Catalog
 from tillprint.features.queries import load_catalog, load_history, load_history_and_catalog
-from tillprint.profiles import actions, assembly, documents, jobs, overview, targeting, wording
+from tillprint.profiles import actions, assembly, documents, jobs, overview, rationale, targeting, wording
 from tillprint.propensity import scoring
 from tillprint.propensity.jobs import score_snapshot
 from tillprint.propensity.queries import load_trees
 from tillprint.propensity.trees import TreeEnsemble
 from tillprint.runtime.parallel import concurrently
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.scratch import frees_scratch, materialize
 from tillprint.segments.jobs import assign_segments
 from tillprint.segments.model import Segmentation
 from tillprint.segments.queries import load_segmentation
@@ -71,14 +71,17 @@ class _Today:
         )
         return customers.join(standing, "customer_id", "left")
 
-    def documents(self) -> DataFrame:
+    def documents(self) -> tuple[DataFrame, DataFrame]:
+        """The layered documents, and their rationale."""
         scores, explained = concurrently(self.store.spark, self.scores, lambda: materialize(self.explained()))
         reasons = contributions.customer_drivers(explained, self.catalog)
         families = contributions.driver_families(explained, self.catalog)
         profiles = assembly.customer_profiles(self.snapshot, self.segments(), scores, reasons)
-        return documents.profile_documents(profiles, reasons, families, self.catalog)
+        layered = documents.profile_documents(profiles, reasons, families, self.catalog)
+        return layered, rationale.profile_rationale(profiles, reasons, self.catalog)
 
 
+@frees_scratch
 def build_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per active customer: features, percentiles, segment, score and its main reasons."""
     today = _Today.load(spark, folder, with_country=True)
@@ -92,16 +95,19 @@ def build_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.build_profiles(store)
 
 
+@frees_scratch
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The overview of segments: size, spend, purchase propensity and typical behaviour."""
     return overview.segment_summary(materialize(_Today.load(spark, folder).scored_segments()))
 
 
+@frees_scratch
 def segment_decile_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which segments fill each propensity decile."""
     return overview.segment_decile_mix(_Today.load(spark, folder).scored_segments())
 
 
+@frees_scratch
 def family_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Which families of features push each segment's scores up or down."""
     today = _Today.load(spark, folder)
@@ -109,11 +115,13 @@ def family_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return overview.family_by_segment(families, today.segments())
 
 
+@frees_scratch
 def typical_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The three customers of each segment whose propensity is most typical of it."""
     return overview.typical_customers(materialize(_Today.load(spark, folder).scored_segments()))
 
 
+@frees_scratch
 def suggested_actions(spark: SparkSession, folder: str) -> DataFrame:
     """One action for each active customer, and why."""
     return actions.suggested_actions(_Today.load(spark, folder).actionable())
@@ -124,6 +132,7 @@ def _with_percentiles(features: DataFrame) -> DataFrame:
     return snapshot.join(assembly.percentiles(snapshot), "customer_id", "left")
 
 
+@frees_scratch
 def profile_wording(spark: SparkSession, folder: str) -> DataFrame:
     """Each active customer's spend trend and percentiles in plain words."""
     history = load_history(spark, folder, product_groups=False)
@@ -131,6 +140,7 @@ def profile_wording(spark: SparkSession, folder: str) -> DataFrame:
     return wording.profile_wording(_with_percentiles(today))
 
 
+@frees_scratch
 def profile_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every displayed measure of every active customer, formatted."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -138,29 +148,43 @@ def profile_fields(spark: SparkSession, folder: str) -> DataFrame:
     return wording.profile_fields(_with_percentiles(frames.features_today(history, names)), catalog)
 
 
+@frees_scratch
 def profile_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One layered document per active customer, also exported as JSON."""
     today = _Today.load(spark, folder, with_country=True)
-    return jobs.export_documents(today.store, today.documents())
+    layered, _ = today.documents()
+    return jobs.export_documents(today.store, layered)
 
 
+@frees_scratch
 def profile_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Each active customer's profile as a page of plain text."""
-    return documents.profile_cards(_Today.load(spark, folder, with_country=True).documents())
+    return documents.profile_cards(*_Today.load(spark, folder, with_country=True).documents())
 
 
+@frees_scratch
+def profile_rationale(spark: SparkSession, folder: str) -> DataFrame:
+    """For each active customer, why score and action came about and how far to trust them."""
+    today = _Today.load(spark, folder)
+    reasons = contributions.customer_drivers(today.explained(), today.catalog)
+    return rationale.profile_rationale(today.actionable(), reasons, today.catalog)
+
+
+@frees_scratch
 def profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """A profile summary, or a not-found record, for each typed-in customer id."""
     requests = read_table(spark, folder, "profile_requests")
     return documents.profile_lookup(requests, _Today.load(spark, folder).actionable())
 
 
+@frees_scratch
 def target_list(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked list of customers whose next purchase is uncertain, also exported as CSV."""
     today = _Today.load(spark, folder)
     return jobs.export_target_list(today.store, today.actionable())
 
 
+@frees_scratch
 def target_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The contact list with a fixed random tenth marked as its control group."""
     return targeting.target_holdout(_Today.load(spark, folder).actionable())

@@ -1,6 +1,11 @@
 -- Each distinct request with the customer whose id its key spells, if any.
 SELECT request_id, customer_key, customer_id IS NOT NULL AS found, customer_id, segment_name, propensity_90d,
-       propensity_decile, action, if(customer_id IS NULL, 'No active customer has this id.', NULL) AS message
+       propensity_decile, action,
+       if(customer_id IS NULL, (
+           SELECT concat('No active customer has this id.', ' Profiles cover the ' || count(*)
+                         || ' customers who were active on ' || max(scoring_cutoff) || '.')
+           FROM snapshot_scores
+       ), NULL) AS message
 FROM (
     SELECT DISTINCT request_id, customer_key,
            if(regexp_full_match(customer_key, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'),
