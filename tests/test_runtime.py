@@ -39,6 +39,21 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_function_leaves_only_the_tables_that_its_result_reads(spark):
+    paths = []
+
+    @scratch.frees_scratch
+    def work():
+        step = scratch.materialize(spark.range(5))
+        rows, limit = scratch.materialize(step.where("id > 0")), scratch.materialize(step.where("id = 3"))
+        paths.extend(map(stored_file, (step, rows, limit)))
+        return rows.where(rows["id"] < limit.scalar())
+
+    with scratch.scratch_scope():
+        assert work().count() == 2 and [path.exists() for path in paths] == [False, True, True]
+    assert not any(path.exists() for path in paths)
+
+
 def test_an_existing_folder_is_never_taken_for_our_own(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.OwnFolder(spark, str(tmp_path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillprint.analytics import jobs, retention, revenue, value
+from tillprint.runtime.scratch import frees_scratch
 from tillprint.sources.store import Store
 from tillprint.sources.tables import read_table
 from tillprint.warehouse import star
@@ -25,53 +26,63 @@ _INVOICE_COLUMNS = (
 _REVENUE_COLUMNS = ("customer_id", "invoice_no", "invoice_date", "line_amount", "is_cancel")
 
 
+@frees_scratch
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with most net revenue, ties included, and their share of it."""
     lines = kept_lines(spark, folder, *_REVENUE_COLUMNS, "country", "invoice_ts")
     return value.top_customers(lines, star.customer_countries(lines))
 
 
+@frees_scratch
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, cancellations, orders, active customers and growth by month."""
     return revenue.monthly_revenue(clean_lines(spark, folder))
 
 
+@frees_scratch
 def weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly revenue curve, with each week's rank in its year."""
     return revenue.weekly_revenue(clean_lines(spark, folder))
 
 
+@frees_scratch
 def order_timing(spark: SparkSession, folder: str) -> DataFrame:
     """Orders by weekday and time of day."""
     return revenue.order_timing(star.fact_invoice(clean_lines(spark, folder)))
 
 
+@frees_scratch
 def order_timing_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Order shares as a weekday by time-of-day grid."""
     return revenue.order_timing_matrix(order_timing(spark, folder))
 
 
+@frees_scratch
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every paying customer's recency, frequency and value scores and rule-based segment."""
     return value.rfm_scores(clean_lines(spark, folder))
 
 
+@frees_scratch
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Size and value of each rule-based segment."""
     return value.rfm_segments(rfm_scores(spark, folder))
 
 
+@frees_scratch
 def repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How many new customers order again, and how fast, by market and first quarter."""
     lines = kept_lines(spark, folder, *_INVOICE_COLUMNS, "country")
     return retention.repeat_rate(star.fact_invoice(lines), star.customer_countries(lines))
 
 
+@frees_scratch
 def customer_spend_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's spend from one active month to the next."""
     return value.customer_spend_trend(clean_lines(spark, folder))
 
 
+@frees_scratch
 def top_products_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """The three leading products of each group, ranked by revenue, reach and units."""
     columns = ("stock_code", "description", "customer_id", "quantity", "line_amount")
@@ -79,34 +90,40 @@ def top_products_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.top_products_by_group(lines, star.dim_product(lines, keywords(spark, folder)))
 
 
+@frees_scratch
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each monthly cohort that buys in each later month."""
     return retention.cohort_retention(valid_lines(read_table(spark, folder, "raw_transactions")))
 
 
+@frees_scratch
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """First-year retention as a cohort by month grid."""
     return retention.cohort_matrix(cohort_retention(spark, folder))
 
 
+@frees_scratch
 def lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each customer has gone quiet, judged by their own buying rhythm."""
     lines = kept_lines(spark, folder, *_INVOICE_COLUMNS, "country")
     return retention.lapsed_customers(lines, star.fact_invoice(lines), star.customer_countries(lines))
 
 
+@frees_scratch
 def lapsed_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and lifetime revenue by lapse status."""
     lines = kept_lines(spark, folder, *_INVOICE_COLUMNS)
     return retention.lapsed_summary(retention.lapse_statuses(lines, star.fact_invoice(lines)))
 
 
+@frees_scratch
 def revenue_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Customer concentration, cancellation share and the peak month, in one row."""
     lines = kept_lines(spark, folder, *_REVENUE_COLUMNS)
     return revenue.revenue_headlines(value.leading_customers(lines), revenue.monthly_revenue(lines))
 
 
+@frees_scratch
 def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star schema, publish all ten answers from it, and give their control totals."""
     store = Store.temporary(spark)

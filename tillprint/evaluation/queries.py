@@ -8,7 +8,7 @@ from tillprint.evaluation import curves, score_log
 from tillprint.evaluation.score_log import RUN
 from tillprint.features.frames import cutoffs_of
 from tillprint.features.labels import buyers
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.scratch import frees_scratch, materialize
 from tillprint.settings import DEFAULTS
 from tillprint.sources.tables import read_table
 from tillprint.warehouse import star
@@ -23,42 +23,50 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return score_log.scored_rows(read_table(spark, folder, "score_log"), outcomes)
 
 
+@frees_scratch
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """How well each logged model ranked the customers who went on to buy."""
     return score_log.ranking_metrics(materialize(_scored(spark, folder)))
 
 
+@frees_scratch
 def calibration_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """How closely each logged model's probabilities matched the purchase rates."""
     return score_log.calibration_metrics(_scored(spark, folder))
 
 
+@frees_scratch
 def threshold_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged model's best-F1 threshold and its confusion counts at every cutoff."""
     return score_log.threshold_metrics(materialize(_scored(spark, folder)))
 
 
+@frees_scratch
 def roc_pr_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Every point of each logged model's ROC and precision-recall curves."""
     return curves.curve_points(curves.score_curve(_scored(spark, folder), RUN), RUN)
 
 
+@frees_scratch
 def reliability_table(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted and observed purchase rates in ten score bins per logged model."""
     return curves.reliability_table(curves.score_curve(_scored(spark, folder), RUN), RUN)
 
 
+@frees_scratch
 def subgroup_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each logged model serves home and foreign customers equally well."""
     customers = star.customer_countries(clean_lines(spark, folder))
     return score_log.subgroup_audit(materialize(_scored(spark, folder)), customers)
 
 
+@frees_scratch
 def bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """95% bootstrap intervals around each logged model's test ROC-AUC and PR-AUC."""
     return score_log.bootstrap_intervals(_scored(spark, folder))
 
 
+@frees_scratch
 def platt_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """A probability correction per logged model, and whether cross-validation favours it."""
     return score_log.platt_calibration(materialize(_scored(spark, folder)))

@@ -15,7 +15,7 @@ from tillprint.propensity.scoring import score_customers
 from tillprint.propensity.trees import TreeEnsemble
 from tillprint.runtime.bounded import lookup_table
 from tillprint.runtime.parallel import concurrently, map_concurrently
-from tillprint.runtime.scratch import materialize
+from tillprint.runtime.scratch import frees_scratch, materialize
 from tillprint.settings import DEFAULTS
 from tillprint.sources.store import Store
 
@@ -30,11 +30,13 @@ def _explained(spark: SparkSession, folder: str) -> tuple[DataFrame, Catalog]:
     return contributions.explain(frames.features_today(history), trees, catalog), catalog
 
 
+@frees_scratch
 def tree_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's score split exactly into one contribution per feature."""
     return contributions.tree_contributions(*_explained(spark, folder))
 
 
+@frees_scratch
 def linear_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's score under the best logistic regression, split by feature."""
     history, catalog = load_history_and_catalog(spark, folder)
@@ -43,22 +45,26 @@ def linear_contributions(spark: SparkSession, folder: str) -> DataFrame:
     return contributions.tree_contributions(contributions.explain_linear(snapshot, model), catalog)
 
 
+@frees_scratch
 def customer_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The three features that raise, and the three that lower, each customer's score most."""
     return contributions.customer_drivers(*_explained(spark, folder))
 
 
+@frees_scratch
 def driver_families(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's contributions summed by feature family."""
     return contributions.driver_families(*_explained(spark, folder))
 
 
+@frees_scratch
 def explain_model(spark: SparkSession, folder: str) -> DataFrame:
     """Store every customer's reasons; give each feature's importance and direction."""
     history, trees, catalog = _inputs(spark, folder)
     return jobs.explain_model(Store.temporary(spark), frames.features_today(history), trees, catalog)
 
 
+@frees_scratch
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The ROC-AUC lost on the valid split when a feature, or a whole family, is shuffled."""
     history, trees, catalog = _inputs(spark, folder)
@@ -66,6 +72,7 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     return permutation.permutation_importance(valid, trees, catalog)
 
 
+@frees_scratch
 def explanation_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """The trees' explanations checked against shuffling and against logistic coefficients."""
     history, trees, catalog = _inputs(spark, folder)
@@ -83,6 +90,7 @@ def explanation_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return importance.explanation_agreement(effects, drops, linear)
 
 
+@frees_scratch
 def most_confident_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The reasons behind the scores of the surest buyer and the surest non-buyer."""
     history, trees, catalog = _inputs(spark, folder)
