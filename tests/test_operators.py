@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, records
 from tests.inputs import blobs, point_blocks
-from tillprint.operators import blocks, joins, quantiles, ranking
+from tillprint.operators import blocks, components, joins, quantiles, ranking
 from tillprint.operators.logistic import fit_logistic
 from tillprint.operators.sampling import draw_sample
 from tillprint.runtime.bounded import local_frame
@@ -158,3 +158,12 @@ def test_logistic_fits_reach_the_minimum(spark, noise):
         ridge, z = penalty * parameters * [0, 1, 1, 1, 1], design @ parameters
         assert np.abs(design.T @ (np.exp(-np.logaddexp(0, -z)) - y) + ridge).max() < 1e-6
         assert objective == pytest.approx((np.logaddexp(0, z) - y * z).sum() + ridge @ parameters / 2)
+
+
+def test_components_of_a_long_path_and_a_large_star(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 1)
+    path, leaves = np.random.default_rng(1).permutation(np.arange(-300, 300)).tolist(), range(1000, 2000)
+    links = [*zip(path, path[1:]), *((5000, leaf) for leaf in leaves), (7000, 7000), (8001, 8000), (8000, 8001)]
+    found = components.connected_components(local_frame(spark, links, "a bigint, b bigint").repartition(3))
+    expected = {**dict.fromkeys(range(-299, 300), -300), **dict.fromkeys([*leaves[1:], 5000], 1000), 8001: 8000}
+    assert dict(found.collect()) == expected
