@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillprint.functions.expressions import first_match, literal
 from tillprint.runtime.parallel import map_concurrently
-from tillprint.runtime.scratch import materialize_measured
+from tillprint.runtime.scratch import materialize, materialize_measured
 from tillprint.sources.store import Store
 from tillprint.warehouse import staging, star
 
@@ -46,6 +46,10 @@ class History:
         """The day after the last trade. Without any trade every day gives the same: nobody."""
         return (self.last_day or dt.date(1970, 1, 1)) + dt.timedelta(1)
 
+    def storing_invoices(self) -> History:
+        """The same history with its invoices computed now, for work that derives features and labels from them."""
+        return replace(self, invoices=materialize(self.invoices))
+
     def facts_before(self, cutoff: dt.date) -> History:
         """The same history with later facts deleted and the dimensions kept."""
         earlier = f"invoice_date < {literal(cutoff)}"

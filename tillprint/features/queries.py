@@ -96,7 +96,7 @@ def purchase_labels(spark: SparkSession, folder: str) -> DataFrame:
 @frees_scratch
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     """All model inputs and labels, stacked over the cutoffs and split by time."""
-    return frames.model_frame(load_history(spark, folder))
+    return frames.model_frame(load_history(spark, folder).storing_invoices())
 
 
 @frees_scratch

@@ -55,7 +55,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     parent's parent, so paths halve. Rows are shuffled by the node that points, never by the one
     pointed at, and each task first reduces its links to stars; a component may be of any size.
     """
-    pointers = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").mapInArrow(_contract, _POINTERS)
+    # Sorted, so that a task which is run again sends on the very same stars.
+    pointers = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    pointers = pointers.sortWithinPartitions("node", "parent").mapInArrow(_contract, _POINTERS)
     while True:
         by_node = pointers.repartition("node").sortWithinPartitions("node")
         stars = materialize(by_node.mapInArrow(_contract_by_node, _POINTERS))

@@ -35,7 +35,7 @@ def score_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_score_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Score active customers at every month start with the saved trees, and track how the scores held up."""
     history, trees = concurrently(spark, lambda: load_history(spark, folder), lambda: load_trees(spark, folder))
-    return monitoring.monitor_scores(Store.temporary(spark), history, trees)
+    return monitoring.monitor_scores(Store.temporary(spark), history.storing_invoices(), trees)
 
 
 @frees_scratch
@@ -49,7 +49,8 @@ def recency_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regressions with three penalties, and which does best on the valid split."""
     history, catalog = load_history_and_catalog(spark, folder)
-    _, grid = linear.logistic_grid(labelled_rows(history, catalog.names, "train", "valid"), catalog)
+    frame = labelled_rows(history.storing_invoices(), catalog.names, "train", "valid")
+    _, grid = linear.logistic_grid(frame, catalog)
     return grid
 
 
@@ -57,7 +58,7 @@ def logistic_grid(spark: SparkSession, folder: str) -> DataFrame:
 def boosted_tree_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees of six shapes, stopped early, and which does best on the valid split."""
     history, catalog = load_history_and_catalog(spark, folder)
-    frame = labelled_rows(history, catalog.names, "train", "valid")
+    frame = labelled_rows(history.storing_invoices(), catalog.names, "train", "valid")
     _, grid = boosting.boosted_tree_grid(frame, catalog)
     return grid
 
@@ -66,7 +67,7 @@ def boosted_tree_grid(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """The best boosted trees on the test split, with and without the calendar feature."""
     history, catalog = load_history_and_catalog(spark, folder)
-    frame = labelled_rows(history, catalog.names)
+    frame = labelled_rows(history.storing_invoices(), catalog.names)
     trees, _ = boosting.boosted_tree_grid(frame, catalog)
     return boosting.calendar_ablation(frame, catalog, trees)
 
@@ -75,5 +76,5 @@ def calendar_ablation(spark: SparkSession, folder: str) -> DataFrame:
 def train_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Train, choose, calibrate and test a purchase model; give valid, test and current scores."""
     history, catalog = load_history_and_catalog(spark, folder)
-    frame, snapshot = frames.frame_and_snapshot(history)
+    frame, snapshot = frames.frame_and_snapshot(history.storing_invoices())
     return jobs.train_propensity(Store.temporary(spark), materialize(frame), snapshot, catalog)
