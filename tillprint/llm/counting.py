@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +79,7 @@ def _unpack(parcels: list[bytes], layout: np.dtype) -> np.ndarray:
 
 def shared_postings(
     rows: DataFrame,
+    order: Sequence[str],
     postings: Callable[[Batches], Batches],
     schema: str,
     expected: int,
@@ -91,7 +92,8 @@ def shared_postings(
     are alone with their key, so they travel packed, as one parcel per bucket of keys, and only
     the others ever become rows. Where a task meets a key often it knows the answer already: it
     sends one such posting to the key's bucket and deals the rest out evenly, so that no key,
-    however frequent, crowds a bucket.
+    however frequent, crowds a bucket. Tasks take their rows in the ``order`` of columns that tell
+    them apart, so one that is run again after a loss deals exactly as it did before.
 
     ``refine`` may turn the result of a bucket into rows of ``refined_schema``. It gets the postings
     grouped by key, and for each key their number and whether these are all that it has.
@@ -111,21 +113,21 @@ def shared_postings(
             for name in fields.names:
                 records[name] = batch[name].to_numpy()
             records["is_dealt_out"][crowded] = True
-            order = np.argsort(buckets, kind="stable")
-            firsts = np.flatnonzero(run_starts(buckets[order]))
-            parcels = [_pack(records.take(places)) for places in np.split(order, firsts[1:])]
-            yield pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "parcel": parcels})
+            by_bucket = np.argsort(buckets, kind="stable")
+            firsts = np.flatnonzero(run_starts(buckets[by_bucket]))
+            packed = [_pack(records.take(places)) for places in np.split(by_bucket, firsts[1:])]
+            yield pa.record_batch({"bucket": buckets[by_bucket[firsts]].astype(np.int64), "parcel": packed})
 
     def sift(bucket: pa.Table) -> pa.Table:
         records = _unpack(bucket["parcel"].to_pylist(), layout)
-        order, firsts, counts = _by_key(records["key"].copy())
-        is_whole = ~np.logical_or.reduceat(records["is_dealt_out"][order], firsts)
+        by_key, firsts, counts = _by_key(records["key"].copy())
+        is_whole = ~np.logical_or.reduceat(records["is_dealt_out"][by_key], firsts)
         is_shared = (counts > 1) | ~is_whole
-        records = records.take(order[np.repeat(is_shared, counts)])
+        records = records.take(by_key[np.repeat(is_shared, counts)])
         shared = pa.table({name: records[name].copy() for name in fields.names})
         return refine(shared, counts[is_shared], is_whole[is_shared]) if refine else shared
 
-    parcels = rows.mapInArrow(send, "bucket bigint, parcel binary")
+    parcels = rows.sortWithinPartitions(*order).mapInArrow(send, "bucket bigint, parcel binary")
     return parcels.groupBy("bucket").applyInArrow(sift, refined_schema or schema)
 
 

@@ -132,6 +132,8 @@ def exact_duplicates(
     effect on the result. See :mod:`~tillprint.llm.corpus` for repeated rows and other columns.
     """
     texts = texts_of(documents).selectExpr("doc_id", "binary(text) AS text", "length(text) AS n_chars")
+    # Sorted, so that a task which is run again after a loss hands out the same handles.
+    texts = texts.sortWithinPartitions("doc_id")
     claims = _map_rows(texts, partial(_local_claims, normalise=normalise, trie_bytes=trie_bytes), _CLAIMS)
     routed = claims.repartition("route").sortWithinPartitions("route")
     settled = materialize(_map_rows(routed, partial(_settle_claims, trie_bytes=trie_bytes), _OWNERS))

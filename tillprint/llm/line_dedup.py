@@ -70,6 +70,7 @@ def _shared_keys(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataF
     shared = materialize(
         shared_postings(
             sets.select("line.*", "size", "prefix"),
+            ["doc_id", "line_no"],
             postings,
             schema,
             expected=int(max(3 * (1 - threshold), 0.1) * total.tokens),

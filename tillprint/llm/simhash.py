@@ -6,7 +6,6 @@ all. Two fingerprints within the radius therefore agree under some mask: no link
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import islice, pairwise, repeat
 
@@ -32,6 +31,7 @@ HASH_SEED = 42
 BUCKET_SIZE = 1024
 
 _SHINGLES_AT_ONCE = 60_000
+_ENTRIES = "key bigint, mask bigint, fingerprint bigint"
 
 
 def fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -84,7 +84,7 @@ def _table_entries(batches: Batches, radius: int) -> Batches:
             yield pa.record_batch({name: values.flatten().view(np.int64) for name, values in columns.items()})
 
 
-def _spanning_links(batches: Batches, radius: int) -> Iterator[pa.RecordBatch]:
+def _spanning_links(batches: Batches, radius: int) -> Batches:
     """For each bucket, at most one link per fingerprint, which connect all that its close pairs do."""
     for batch in batches:
         prints = batch["members"].values.to_numpy()
@@ -107,17 +107,15 @@ def close_fingerprints(prints: DataFrame, radius: int = RADIUS, bucket_size: int
     """
     if not 0 <= radius <= MAX_RADIUS or bucket_size < 1 << radius:
         raise ValueError(f"The radius must be from 0 to {MAX_RADIUS}, and a bucket hold 2 ** radius fingerprints")
-    crowded, links = prints.selectExpr("fingerprint", "0L AS mask"), []
-    n_crowded = crowded.count()
+    crowded, links = prints.selectExpr("0L AS mask", "fingerprint"), []
+    n_crowded, entries = crowded.count(), partial(_table_entries, radius=radius)
     while n_crowded or not links:
-        entries = partial(_table_entries, radius=radius)
-        schema = "key bigint, mask bigint, fingerprint bigint"
-        colliding = materialize(shared_postings(crowded, entries, schema, n_crowded * (2 << radius)))
+        colliding = materialize(shared_postings(crowded, crowded.columns, entries, _ENTRIES, n_crowded * (2 << radius)))
         full = colliding.groupBy("key").count().where(f"count > {bucket_size}")
         sized = join_dimension(colliding, full, "key", "left")
         buckets = sized.where("count IS NULL").groupBy("key").agg(*named(members="collect_list(fingerprint)"))
         links.append(materialize(buckets.mapInArrow(partial(_spanning_links, radius=radius), "a bigint, b bigint")))
-        crowded = sized.where("count IS NOT NULL").select("fingerprint", "mask").distinct()
+        crowded = sized.where("count IS NOT NULL").select("mask", "fingerprint").distinct()
         n_crowded = crowded.count()
     return union_all(links)
 

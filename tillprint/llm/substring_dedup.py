@@ -64,7 +64,7 @@ def _suspects(texts: DataFrame, k: int) -> DataFrame:
     (size,) = texts.agg(*named(n_bytes="coalesce(sum(octet_length(text)), 0)")).collect()
     schema = "key bigint, doc_id bigint, first int, n_edges int"
     expected = 4 * size.n_bytes // (_BYTES_PER_WORD * (k + 3))
-    stretches = shared_postings(texts, partial(_minimizer_stretches, k=k), schema, expected)
+    stretches = shared_postings(texts, ["doc_id"], partial(_minimizer_stretches, k=k), schema, expected)
     ends = stretches.groupBy("doc_id").agg(*named(opened="collect_list(first)", closed="collect_list(first + n_edges)"))
     merged = ends.selectExpr(
         "doc_id",
