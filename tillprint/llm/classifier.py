@@ -50,7 +50,7 @@ class Design:
     cost: float
     #: N-grams are hashed to ``2 ** slot_bits`` features.
     slot_bits: int = 20
-    #: Bounds on the expected size of the sample for the linear fit. Each label may take half.
+    #: The most texts, and bytes of text, in the sample for the linear fit. Each label may take half.
     sample_rows: int = 20_000
     sample_bytes: int = 32 << 20
     seed: int = 42
@@ -116,7 +116,23 @@ class Classifier:
 def _examples(documents: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
     known = labels.where("label IN (0, 1)").selectExpr("doc_id", "int(label) AS label").distinct()
     examples = join_details(texts_of(documents), known, "doc_id").select("text", "label").distinct()
-    return materialize(examples.selectExpr("*", f"pmod(xxhash64({seed + 1}, text), {FOLDS}) AS fold"))
+    lots = named(draw=uniform(seed, "text"), fold=f"pmod(xxhash64({seed + 1}, text), {FOLDS})")
+    return materialize(examples.select("*", *lots))
+
+
+def _drawn(examples: DataFrame, rates: list[float]) -> DataFrame:
+    return examples.where(f"draw < {literal(rates)}[label]")
+
+
+def _sampling_rates(examples: DataFrame, design: Design) -> tuple[list[float], set[int]]:
+    """For each label a rate at which its sample has been measured to fit the bounds, and the labels that it holds."""
+    rates = [1.0, 1.0]
+    filled = f"2 * greatest(count(*) / {design.sample_rows}, sum(octet_length(text)) / {design.sample_bytes})"
+    while True:
+        shares = dict(_drawn(examples, rates).groupBy("label").agg(*named(filled=filled)).collect())
+        if max(shares.values(), default=0) <= 1:
+            return rates, set(shares)
+        rates = [rate * 0.95 / shares[label] if shares.get(label, 0) > 1 else rate for label, rate in enumerate(rates)]
 
 
 def _feature_totals(examples: DataFrame, design: Design) -> np.ndarray:
@@ -130,9 +146,7 @@ def _feature_totals(examples: DataFrame, design: Design) -> np.ndarray:
     return count_slots(examples, slots, 2 * FOLDS << design.slot_bits).reshape(FOLDS, 2, -1) / _UNITS
 
 
-def _draw_sample(
-    examples: DataFrame, design: Design, rates: list[float], is_used: np.ndarray
-) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+def _fetch_sample(drawn: DataFrame, design: Design, is_used: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     """Used features, labels and folds of sampled examples, in an order that depends only on their texts."""
 
     def describe(batches: Batches) -> Batches:
@@ -143,7 +157,6 @@ def _draw_sample(
                 described = described.append_column(name, pa.ListArray.from_arrays(rows.bounds.astype(np.int32), cells))
             yield described
 
-    drawn = examples.selectExpr("*", f"{uniform(design.seed, 'text')} AS draw").where(f"draw < {literal(rates)}[label]")
     schema = "draw double, label int, fold bigint, columns array<int>, values array<float>"
     sample = drawn.mapInArrow(describe, schema).toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
     columns, values = sample["columns"].combine_chunks(), sample["values"].combine_chunks()
@@ -151,11 +164,6 @@ def _draw_sample(
     return rows, sample["label"].to_numpy(), sample["fold"].to_numpy()
 
 
-def _constant(design: Design, labels_met: set[int]) -> Classifier:
-    nothing = np.zeros(1 << design.slot_bits)
-    return Classifier(design, nothing, nothing, np.inf if 1 in labels_met else -np.inf)
-
-
 @frees_scratch
 def train(documents: DataFrame, labels: DataFrame, design: Design) -> Classifier:
     """Learn from the documents that ``labels`` gives a ``label`` of 0 or 1 by their ``doc_id``.
@@ -164,18 +172,14 @@ def train(documents: DataFrame, labels: DataFrame, design: Design) -> Classifier
     If only label 1 occurs every score is 1, and if it does not occur every score is 0.
     """
     examples = _examples(documents, labels, design.seed)
-    sizes = examples.groupBy("label").agg(*named(n_rows="count(*)", n_bytes="sum(octet_length(text) + 1)")).collect()
-    if len(sizes) < 2:
-        return _constant(design, {size.label for size in sizes})
+    rates, labels_met = _sampling_rates(examples, design)
+    if len(labels_met) < 2:
+        nothing = np.zeros(1 << design.slot_bits)
+        return Classifier(design, nothing, nothing, np.inf if 1 in labels_met else -np.inf)
     totals = _feature_totals(examples, design)
     # The ratios without each fold in turn, and last those of all examples.
     ratios = [design.log_count_ratios(totals.sum(axis=0) - left_out) for left_out in (*totals, 0)]
-    rates = [
-        min(1.0, design.sample_rows / 2 / size.n_rows, design.sample_bytes / 2 / size.n_bytes) for size in sorted(sizes)
-    ]
-    sample, outcomes, folds = _draw_sample(examples, design, rates, np.any(ratios, axis=0))
-    if len(set(outcomes)) < 2:
-        return _constant(design, set(outcomes))
+    sample, outcomes, folds = _fetch_sample(_drawn(examples, rates), design, np.any(ratios, axis=0))
     margins = np.zeros(len(outcomes))
     for fold, own_ratios in enumerate(ratios):
         rows = sample.scaled(own_ratios, design.unit_length)

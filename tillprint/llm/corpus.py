@@ -69,7 +69,7 @@ def texts_of(rows: DataFrame) -> DataFrame:
 
 def as_given(documents: DataFrame, **written: str) -> DataFrame:
     """From :func:`whole_documents` back to the given columns, with ``written`` ones replaced or added."""
-    names = documents.schema["given"].dataType.names
+    names = [name.lower() if name.lower() in written else name for name in documents.schema["given"].dataType.names]
     return documents.select(*named(**{name: f"given.{quoted(name)}" for name in names} | written))
 
 
