@@ -21,6 +21,8 @@ def spark():
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            # Like a cluster's, the workers cannot import the package from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC and with daylight saving, which wall-clock times must not notice.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },
