@@ -20,9 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillprint.functions.expressions import literal, named
-from tillprint.llm import prefixes
 from tillprint.llm.corpus import WORD, as_given, texts_of, whole_documents
 from tillprint.llm.counting import Batches, count_slots, shared_postings
+from tillprint.llm.prefixes import (
+    SKETCH,
+    are_similar,
+    describe_lines,
+    frequency_slots,
+    line_tokens,
+    pair_up_rare_keys,
+    prefix_postings,
+    token_sets,
+)
 from tillprint.llm.tokens import encoded, text_blocks
 from tillprint.operators.joins import join_details, join_dimension, join_spread
 from tillprint.operators.reshape import union_all
@@ -44,13 +53,13 @@ def _described_lines(texts: DataFrame, threshold: Fraction, bits: int) -> DataFr
     """Tokens that share a slot of the count table only seem commoner; any one order gives the same matches."""
     counts = count_slots(
         texts.select("text"),
-        lambda block: (prefixes.frequency_slots(prefixes.line_tokens(encoded(block["text"])).hashes(), bits), 1),
+        lambda block: (frequency_slots(line_tokens(encoded(block["text"])).hashes(), bits), 1),
         1 << bits,
     )
     commonness = texts.sparkSession.sparkContext.broadcast((4 * np.log2(counts + 1)).astype(np.uint8))
 
     def describe(batches: Batches) -> Batches:
-        return (prefixes.describe_lines(block, commonness.value, threshold) for block in text_blocks(batches))
+        return (describe_lines(block, commonness.value, threshold) for block in text_blocks(batches))
 
     schema = "doc_id bigint, line_no int, size int, digest_high bigint, digest_low bigint, prefix binary"
     return texts.mapInArrow(describe, schema).selectExpr(
@@ -63,7 +72,7 @@ def _shared_keys(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataF
 
     def postings(batches: Batches) -> Batches:
         for block in text_blocks(batches, "prefix"):
-            yield from prefixes.prefix_postings(block, threshold)
+            yield from prefix_postings(block, threshold)
 
     (total,) = sets.agg(*named(tokens="coalesce(sum(size), 0)")).collect()
     schema = "key bigint, doc_id bigint, line_no int, size int, reach int"
@@ -74,7 +83,7 @@ def _shared_keys(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataF
             postings,
             schema,
             expected=int(max(3 * (1 - threshold), 0.1) * total.tokens),
-            refine=prefixes.pair_up_rare_keys,
+            refine=pair_up_rare_keys,
             refined_schema=f"{schema}, match_doc_id bigint, match_line_no int",
         )
     )
@@ -88,12 +97,12 @@ def _shared_keys(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataF
 @frees_scratch
 def _token_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
     def read(batches: Batches) -> Batches:
-        return map(prefixes.token_sets, text_blocks(batches))
+        return map(token_sets, text_blocks(batches))
 
     wanted = lines.groupBy("line.doc_id").agg(*named(numbers="collect_set(line.line_no)"))
-    schema = ", ".join(["doc_id bigint, line_no int, tokens binary", *(f"{name} bigint" for name in prefixes.SKETCH)])
+    schema = ", ".join(["doc_id bigint, line_no int, tokens binary", *(f"{name} bigint" for name in SKETCH)])
     sets = join_details(texts, wanted, "doc_id").mapInArrow(read, schema)
-    return materialize(sets.selectExpr(_LINE, "tokens", *prefixes.SKETCH))
+    return materialize(sets.selectExpr(_LINE, "tokens", *SKETCH))
 
 
 def _candidates(probes: DataFrame, postings: DataFrame, turns: range, threshold: Fraction) -> DataFrame:
@@ -112,7 +121,7 @@ def _candidates(probes: DataFrame, postings: DataFrame, turns: range, threshold:
     earlier = due.join(lanes, "key", "left").selectExpr(
         "*", "explode(sequence(0L, coalesce(n_lanes, 1) - 1)) AS lane", f"turn div {_TILE_LINES} AS block"
     )
-    differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in prefixes.SKETCH)
+    differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in SKETCH)
     allowed = (1 - threshold) / (1 + threshold)
     return (
         later.alias("x")
@@ -123,21 +132,21 @@ def _candidates(probes: DataFrame, postings: DataFrame, turns: range, threshold:
     )
 
 
-@frees_scratch
+def _lines_in(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(line, earlier)) AS line")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``line`` that is similar enough to one of its candidates, with such an ``earlier`` one."""
 
     def verify(batches: Batches) -> Batches:
         for block in text_blocks(batches, "tokens"):
             sides = zip(encoded(block["tokens"]), encoded(block["others"]))
-            is_match = pa.array([prefixes.are_similar(*pair, threshold) for pair in sides])
+            is_match = pa.array([are_similar(*pair, threshold) for pair in sides])
             yield block.select(["line", "earlier"]).filter(is_match)
 
-    pairs = materialize(pairs.distinct())
-    needed = pairs.selectExpr("explode(array(line, earlier)) AS line").distinct()
-    sets = join_details(sets.select("line", "tokens"), needed, "line", "left_semi")
     others = sets.selectExpr("line AS earlier", "tokens AS others")
-    compared = join_spread(pairs, others, "earlier").join(sets.hint("merge"), "line")
+    compared = join_spread(pairs, others, "earlier").join(sets.select("line", "tokens").hint("merge"), "line")
     matches = compared.mapInArrow(verify, pairs.select("line", "earlier").schema)
     return materialize(matches.groupBy("line").agg(*named(earlier="min(earlier)")))
 
@@ -154,13 +163,16 @@ def _similar_lines(texts: DataFrame, pairs: DataFrame, postings: DataFrame, thre
     turn = f"floor({uniform(0, 'line')} * n_lines) AS turn"
     postings = join_dimension(postings, keys, "key").where("least_size <= reach AND size <= most_reach")
     postings = postings.selectExpr("* EXCEPT (least_size, most_reach)", turn)
-    sets = _token_sets(texts, pairs.selectExpr("explode(array(line, earlier)) AS line").union(postings.select("line")))
+    sets = _token_sets(texts, _lines_in(pairs).union(postings.select("line")))
     probes = postings = materialize(postings.join(sets.drop("tokens"), "line"))
     turns = range(_FIRST_TURNS)
-    found = [_verified(pairs.unionByName(_candidates(probes, postings, turns, threshold)), sets, threshold)]
+    pairs = materialize(pairs.unionByName(_candidates(probes, postings, turns, threshold)).distinct())
+    found = [_verified(pairs, sets, threshold)]
     while (probes := materialize(probes.where(f"n_lines > {turns.stop}").join(found[-1], "line", "left_anti"))).count():
         turns = range(turns.stop, turns.stop * _TURN_GROWTH)
-        found.append(_verified(_candidates(probes, postings, turns, threshold), sets, threshold))
+        pairs = materialize(_candidates(probes, postings, turns, threshold).distinct())
+        few_sets = join_details(sets, _lines_in(pairs).distinct(), "line", "left_semi")
+        found.append(_verified(pairs, few_sets, threshold))
     return union_all(found)
 
 
