@@ -33,7 +33,7 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
     best = np.append(*fit_hinge(rows, signs, costs, 5, seed=1, tolerance=1e-4))
 
     def objective(line):
-        penalty = line[:5] @ line[:5] + line[5] ** 2 / (dense**2).sum(axis=1).mean()
+        penalty = line[:5] @ line[:5] + line[5] ** 2 / np.linalg.norm(dense, axis=1).mean()
         return penalty / 2 + costs @ np.maximum(0, 1 - signs * (dense @ line[:5] + line[5]))
 
     assert all(objective(best) <= objective(best + step) + 1e-3 for step in draw.normal(size=(2000, 6)) * 0.03)
@@ -98,7 +98,8 @@ def test_a_sampled_fit_finds_new_inflections_and_scores_odd_texts(spark):
     labels = [(number, int(number % 4 == 0)) for number in range(400)] + [(1, None), (None, 1), (2, 7), (999, 1)]
     labels = local_frame(spark, labels, "doc_id bigint, toxic int")
     model = train_toxicity(frame(spark, known), labels, replace(TOXICITY, sample_rows=120))
-    fresh = frame(spark, [rude(draw), prose(draw, 60) + " XYRWOCKS! Xyrwockest, xyrwocking", prose(draw, 9000), *ODD_TEXTS])
+    shouted = prose(draw, 60) + " XYRWOCKS! Xyrwockest, xyrwocking"
+    fresh = frame(spark, [rude(draw), shouted, prose(draw, 9000), *ODD_TEXTS])
     scores = by_id(model.score(fresh))
     assert scores[3].score == scores[4].score
     assert by_id(drop_toxic(fresh, model)).keys() == set(range(2, 3 + len(ODD_TEXTS)))

@@ -40,19 +40,19 @@ class SparseRows:
 
 
 def fit_hinge(
-    rows: SparseRows, signs: np.ndarray, costs: np.ndarray, n_columns: int, seed: int, tolerance: float = 0.05
+    rows: SparseRows, signs: np.ndarray, costs: np.ndarray, n_columns: int, seed: int, tolerance: float = 0.1
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise ``(|weights|² + bias² / scale) / 2 + sum(costs * hinge loss)``.
 
     Dual coordinate descent (Hsieh et al., 2008): each step solves for one row's multiplier within
     ``[0, cost]`` and moves the weights along that row. A sweep checks the optimality conditions
     of all rows at once, and then visits only those that break them or may still move both ways.
-    A row of cost 0 takes no part. ``scale`` is the rows' mean squared length, and at least 1; were
+    A row of cost 0 takes no part. ``scale`` is the rows' mean length, and at least 1; were
     the bias dearer, common features would stand in for it and misjudge the texts that lack them.
     """
     weights, bias, multipliers = np.zeros(n_columns), 0.0, np.zeros(len(signs))
     squared_lengths = rows.sums(rows.values**2)
-    scale = max(squared_lengths.mean(), 1)
+    scale = max(np.sqrt(squared_lengths).mean(), 1)
     curvatures = squared_lengths + scale
     shuffle = np.random.default_rng(seed).permutation
     for _ in range(_MAX_SWEEPS):
