@@ -71,7 +71,7 @@ def test_untidy_rows_change_nothing_and_no_rows_give_none(spark, name):
 
 
 def test_further_columns_are_passed_on_under_any_name(spark):
-    rows = local_frame(spark, [(1, "a", 1, 2), (1, "b", 3, 4), (2, None, 5, 6)], "doc_id int, text string, a int, b int")
-    rows = rows.toDF("doc_id", "text", "given", "odd. `name`")
+    cells = [(1, "a", 1, 2), (1, "b", 3, 4), (2, None, 5, 6)]
+    rows = local_frame(spark, cells, "a int, b string, c int, d int").toDF("doc_id", "text", "given", "odd. `name`")
     passed = as_given(whole_documents(rows))
     assert passed.dtypes == rows.dtypes and sorted(passed.collect()) == [(1, "b", 3, 4), (2, None, 5, 6)]

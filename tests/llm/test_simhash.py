@@ -52,7 +52,8 @@ def test_the_query_equals_brute_force(spark, tmp_path):
     draw.shuffle(texts)
     prints = [plain_fingerprint(text) for text in texts]
     ids = range(len(texts))
-    expected = plain_components(ids, ((a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= 4))
+    links = ((a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= 4)
+    expected = plain_components(ids, links)
     assert any((prints[doc_id] ^ prints[first]).bit_count() > 4 for doc_id, first in expected.items())
     found = by_id(queries.near_duplicate_groups(spark, write_tables(tmp_path, documents=enumerate(texts))))
     assert found == {doc_id: (doc_id, f"{prints[doc_id]:016x}", expected[doc_id]) for doc_id in ids}

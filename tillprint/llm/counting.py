@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillprint.functions.expressions import named
 from tillprint.llm.tokens import run_starts, text_blocks
 from tillprint.operators.blocks import gathered
 from tillprint.runtime.parallel import ship_with_tasks

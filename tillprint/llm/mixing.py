@@ -138,11 +138,12 @@ def plan_mixture(documents: DataFrame, recipe: Recipe) -> DataFrame:
         "budget",
         f"ceil(leaf_documents / {DOCUMENTS_PER_SLICE}) AS n_slices",
     )
+    band = "floor(draw) div ceil(sqrt(n_slices))"
     stream = (
         join_dimension(sizes, budgets, "leaf")
         .selectExpr("*", "explode(sequence(0, int((budget - 1) div leaf_tokens))) AS epoch")
         .selectExpr("*", f"{uniform(recipe.seed, 'epoch', 'doc_id')} * n_slices AS draw")
-        .selectExpr("*", "struct(leaf, epoch, floor(draw) div ceil(sqrt(n_slices)) AS band, floor(draw) AS no) AS slice")
+        .selectExpr("*", f"struct(leaf, epoch, {band} AS band, floor(draw) AS no) AS slice")
     )
     slices = materialize(stream.groupBy("slice").agg(*named(n_tokens="sum(n_tokens)")).select("*", "slice.*"))
     bands = slices.groupBy("leaf", "epoch", "band").agg(*named(n_tokens="sum(n_tokens)"))

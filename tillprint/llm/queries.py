@@ -94,7 +94,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
             score="max(similarity)",
         )
     )
-    sizes = texts_of(documents).select("doc_id", *named(n_words=f"bigint(regexp_count(text, {literal(licenses.WORD)}))"))
+    sizes = texts_of(documents).selectExpr("doc_id", f"bigint(regexp_count(text, {literal(licenses.WORD)})) AS n_words")
     return sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 

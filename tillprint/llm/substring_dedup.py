@@ -161,8 +161,8 @@ def remove_repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS
     rest of the text is unchanged; a null text comes back empty.
     """
     spans = repeated_spans(documents, window_words)
-    by_document = spans.groupBy("doc_id").agg(*named(firsts="collect_list(first_word)", stops="collect_list(stop_word)"))
-    marked = join_details(texts_of(documents), by_document, "doc_id", "left")
+    listed = spans.groupBy("doc_id").agg(*named(firsts="collect_list(first_word)", stops="collect_list(stop_word)"))
+    marked = join_details(texts_of(documents), listed, "doc_id", "left")
     cut = marked.mapInArrow(_cut_out, "doc_id bigint, text binary, n_words bigint, n_removed bigint")
     return cut.selectExpr("doc_id", "string(text) AS text", "n_words", "n_removed")
 
