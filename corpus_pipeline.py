@@ -10,6 +10,8 @@ for nulls, repeated rows and empty tables, pass further columns on, and leave a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillprint.llm.corpus import read_table
@@ -20,6 +22,7 @@ from tillprint.llm.queries import RECIPE, toxicity_model
 from tillprint.llm.simhash import drop_near_duplicates
 from tillprint.llm.toxicity import drop_toxic
 from tillprint.runtime.scratch import frees_scratch, keep_only, materialize
+from tillprint.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialize(stage(spark, docs, sf_dir))
         keep_only(docs)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("inputs", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mixture, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.inputs).write.parquet(arguments.output)
