@@ -189,7 +189,8 @@ def test_segment_quality(spark):
 
 
 def test_segment_draft_names(spark):
-    members = [(0, 100, 1, 50, 1), (1, 40, 2, 100, 0.5), (2, 40, 2, 100, 0.5), (3, 20, 3, 200, 0.5), (3, 10, 5, 200, 3.5)]
+    members = [(0, 100, 1, 50, 1), (1, 40, 2, 100, 0.5), (2, 40, 2, 100, 0.5)]
+    members += [(3, 20, 3, 200, 0.5), (3, 10, 5, 200, 3.5)]
     schema = f"segment_name string, segment_id int, {' double, '.join(description.NAME_RATIOS.values())} double"
     expected = [
         (0, "old", 2.5, 0.5, 0.5, 1, "Lapsing low-value buyers"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -53,11 +54,11 @@ def test_drift_equals_brute_force_with_ties_and_nulls(spark):
 
 def test_drift_covers_every_month_and_behavioural_feature(spark, small_folder, catalog):
     found = features.feature_drift(spark, small_folder).collect()
-    assert sorted(row[:2] for row in found) == [(day, name) for day in MONTHS for name in sorted(catalog.behavioural.names)]
+    assert sorted(row[:2] for row in found) == sorted(product(MONTHS, catalog.behavioural.names))
     assert all(row.psi >= 0 for row in found)
 
 
-def test_monthly_measures_follow_from_the_frame_and_a_second_run_replaces_its_months(spark, store, small_folder, catalog):
+def test_monthly_measures_match_the_frame_and_a_rerun_replaces_its_months(spark, store, small_folder, catalog):
     history, trees = features.load_history(spark, small_folder), load_trees(spark, small_folder)
     months = {row.cutoff_date: row for row in monitoring.monitor_scores(store, history, trees).collect()}
     assert sorted(months) == MONTHS
@@ -71,7 +72,8 @@ def test_monthly_measures_follow_from_the_frame_and_a_second_run_replaces_its_mo
         scores = chances.round(4)
         top = np.argsort(-scores, kind="stable")[: max(1, int(len(own) / 5 + 0.5))]
         ece = np.abs(np.bincount((10 * scores).astype(int), bought - scores)).sum() / len(own)
-        expected = (bought.mean(), pairwise_auc(bought, scores), bought[top].mean(), np.mean((bought - scores) ** 2), ece)
+        brier = np.mean((bought - scores) ** 2)
+        expected = (bought.mean(), pairwise_auc(bought, scores), bought[top].mean(), brier, ece)
         assert months[day][1:4] == pytest.approx((len(own), scores.mean(), (chances >= 0.34).mean()))
         assert months[day][5:] == pytest.approx(expected)
 

@@ -118,7 +118,8 @@ def test_one_profile_is_shown_on_request(scored, folder, capsys):
     for told in ("Why: ", "Based on 6 purchase invoice(s)", "log-odds)", rationale.CAVEAT, rationale.FLAG_NOTE):
         assert told in card
     assert json.loads(output("12", "--json"))["rhythm_note"] == "no_rhythm"
-    assert f"No active customer has this id. Profiles cover the {scored.read('current_snapshot').count()} " in output("11")
+    n_active = scored.read("current_snapshot").count()
+    assert f"No active customer has this id. Profiles cover the {n_active} customers" in output("11")
 
 
 def test_a_learning_run_from_nothing_but_a_workbook(store, small_folder, tmp_path, catalog):

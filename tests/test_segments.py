@@ -59,7 +59,7 @@ def plain_kmeans(points: np.ndarray, k: int, generator) -> np.ndarray:
     """The best centres of twenty runs of Lloyd's steps from random points."""
     found = []
     for _ in range(20):
-        centres, labels = points[generator.choice(len(points), k, replace=False)] + generator.normal(0, 1e-6, (k, 1)), None
+        centres, labels = points[generator.choice(len(points), k, replace=False)], None
         while not np.array_equal(labels, labels := pairwise_distances(points, centres).argmin(axis=1)):
             centres = np.array([points[labels == no].mean(axis=0) for no in np.unique(labels)])
         found.append(centres)
@@ -81,7 +81,8 @@ def test_stored_evidence_on_overlapping_clouds_matches_an_independent_solution(s
         return quality.adjusted_rand(np.histogram2d(one, other, np.arange(6))[0])
 
     resampled = (plain_kmeans(points[generator.integers(1000, size=1000)], 5, generator) for _ in range(10))
-    independent = [agreement(to_rival.argmin(axis=1), pairwise_distances(points, each).argmin(axis=1)) for each in resampled]
+    rival = to_rival.argmin(axis=1)
+    independent = [agreement(rival, pairwise_distances(points, each).argmin(axis=1)) for each in resampled]
     assert refits.shape == (stored.n_customers, 20) and stored.min_cluster_share == np.bincount(labels).min() / 1000
     assert stored.stability_ari == pytest.approx(np.mean([agreement(labels, refit) for refit in refits.T]))
     assert stored.stability_ari == pytest.approx(np.mean(independent), abs=0.1) and stored.stability_ari < 0.95

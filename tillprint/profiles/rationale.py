@@ -20,7 +20,9 @@ RHYTHM_NOTES = {
 }
 
 
-def _log_ratio_in_words(value: str) -> str:
+def _in_words(value: str, kind: str) -> str:
+    if kind != "trend":
+        return display(value, kind)
     heading = first_label({"up": f"{exact(value)} > 0.1", "down": f"{exact(value)} < -0.1"}, "flat")
     return f"coalesce(concat({heading}, ' (', {signed_percent(f'exp({value}) - 1')}, ')'), '{NOT_AVAILABLE}')"
 
@@ -30,7 +32,7 @@ def _displayed_value(catalog: Catalog) -> str:
     kinds: dict[str, list[str]] = {}
     for entry in catalog:
         kinds.setdefault(entry.display_kind, []).append(entry.feature)
-    texts = (_log_ratio_in_words("feature_value") if kind == "trend" else display("feature_value", kind) for kind in kinds)
+    texts = (_in_words("feature_value", kind) for kind in kinds)
     return first_match(zip((is_among("feature", names) for names in kinds.values()), texts), literal(NOT_AVAILABLE))
 
 

@@ -20,7 +20,9 @@ HISTORY_TABLE = "score_history"
 MONITOR_TABLE = "score_monitor"
 
 
-def _store_scores(store: Store, history: History, trees: TreeEnsemble, cutoffs: Cutoffs, settings: Settings) -> DataFrame:
+def _store_scores(
+    store: Store, history: History, trees: TreeEnsemble, cutoffs: Cutoffs, settings: Settings
+) -> DataFrame:
     """Score the cutoffs up to today in place of their earlier scores; those of other cutoffs stay."""
     is_scored = is_among("cutoff_date", (day for day in cutoffs.days if day <= history.today))
     chance, threshold = sigmoid("log_odds"), literal(settings.propensity.saved_model_threshold)
