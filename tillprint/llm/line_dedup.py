@@ -14,6 +14,7 @@ Tokens are told apart by 64-bit hashes, and sets by 128-bit ones.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +62,10 @@ def _described_lines(texts: DataFrame, threshold: Fraction, bits: int) -> DataFr
     def describe(batches: Batches) -> Batches:
         return (describe_lines(block, commonness.value, threshold) for block in text_blocks(batches))
 
-    schema = "doc_id bigint, line_no int, size int, digest_high bigint, digest_low bigint, prefix binary"
+    schema = """doc_id bigint, line_no int, size int, digest_high bigint, digest_low bigint,
+        outline bigint, prefix binary"""
     return texts.mapInArrow(describe, schema).selectExpr(
-        _LINE, "struct(digest_high, digest_low) AS digest", "size", "prefix"
+        _LINE, "struct(digest_high, digest_low) AS digest", "size", "outline", "prefix"
     )
 
 
@@ -75,15 +77,15 @@ def _shared_keys(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataF
             yield from prefix_postings(block, threshold)
 
     (total,) = sets.agg(*named(tokens="coalesce(sum(size), 0)")).collect()
-    schema = "key bigint, doc_id bigint, line_no int, size int, reach int"
+    schema = "key bigint, doc_id bigint, line_no int, size int, outline bigint, reach int"
     shared = materialize(
         shared_postings(
-            sets.select("line.*", "size", "prefix"),
+            sets.select("line.*", "size", "outline", "prefix"),
             ["doc_id", "line_no"],
             postings,
             schema,
             expected=int(max(3 * (1 - threshold), 0.1) * total.tokens),
-            refine=pair_up_rare_keys,
+            refine=partial(pair_up_rare_keys, threshold=threshold),
             refined_schema=f"{schema}, match_doc_id bigint, match_line_no int",
         )
     )
@@ -177,7 +179,9 @@ def _similar_lines(texts: DataFrame, pairs: DataFrame, postings: DataFrame, thre
 
 
 @frees_scratch
-def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, frequency_bits: int = FREQUENCY_BITS) -> DataFrame:
+def repeated_lines(
+    documents: DataFrame, threshold: float = THRESHOLD, frequency_bits: int = FREQUENCY_BITS
+) -> DataFrame:
     """Every line that repeats an earlier one: ``doc_id``, ``line_no``, ``match_doc_id`` and ``match_line_no``.
 
     Lines end at line feeds and count from 0. All are judged on the input, so the match, which is

@@ -20,7 +20,10 @@ from tillprint.operators.sampling import mix
 from tillprint.runtime.parallel import ship_with_tasks
 
 SKETCH = [f"sketch_{part}" for part in range(8)]
-FEW_LINES = 8
+
+# Under a key with no more lines than this, all are compared in its bucket if that leaves few pairs per line.
+_FEW_LINES = 64
+_FEW_PAIRS = 2
 
 
 def line_tokens(texts: list[bytes]) -> Tokens:
@@ -47,7 +50,10 @@ def _as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def describe_lines(block: pa.RecordBatch, commonness: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
-    """Each line that has tokens: its place, the size and a 128-bit digest of its set, and its rarest tokens."""
+    """Each line that has tokens: its place, its set's size, 128-bit digest and outline, and its rarest tokens.
+
+    Each token flips one bit of the outline, so two outlines differ in no more bits than their sets in tokens.
+    """
     words = line_tokens(encoded(block["text"]))
     hashes = words.hashes()
     feeds = np.flatnonzero(words.tape.symbols == ord("\n"))
@@ -71,6 +77,7 @@ def describe_lines(block: pa.RecordBatch, commonness: np.ndarray, threshold: Fra
             "size": sizes.astype(np.int32),
             "digest_high": np.add.reduceat(hashes, firsts).view(np.int64),
             "digest_low": np.add.reduceat(mix(hashes), firsts).view(np.int64),
+            "outline": np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> 58), firsts).view(np.int64),
             "prefix": _as_binary(hashes[firsts[owner] + place].astype(np.uint32), lengths),
         }
     )
@@ -114,18 +121,27 @@ def prefix_postings(lines: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.R
         owner, keys, misses = _class_pairs(*some)
         line = np.flatnonzero(chosen)[owner]
         together = (sizes[line] - misses) * (threshold.numerator + threshold.denominator) // threshold.numerator
-        columns = {name: lines[name].to_numpy()[line] for name in ("doc_id", "line_no", "size")}
+        columns = {name: lines[name].to_numpy()[line] for name in ("doc_id", "line_no", "size", "outline")}
         reach = (together - sizes[line]).astype(np.int32)
         yield pa.record_batch({"key": keys.view(np.int64), **columns, "reach": reach})
 
 
-def pair_up_rare_keys(postings: pa.Table, counts: np.ndarray, is_whole: np.ndarray) -> pa.Table:
-    """Under a key with few lines, each posting once per earlier line within reach. Others pass with no such line."""
-    doc_id, line_no, size, reach = (postings[name].to_numpy() for name in ("doc_id", "line_no", "size", "reach"))
-    is_rare = np.repeat(is_whole & (counts <= FEW_LINES), counts)
-    one, back = enumerate_groups(np.where(is_rare, enumerate_groups(counts)[1], 0))
-    pairs = np.stack([one, one - back - 1])
-    pairs = pairs[:, (size[pairs] <= reach[pairs[::-1]]).all(axis=0)]
+def pair_up_rare_keys(postings: pa.Table, counts: np.ndarray, is_whole: np.ndarray, threshold: Fraction) -> pa.Table:
+    """Under a rare key, each posting once per earlier line that passes the filters. Others pass with no such line."""
+    names = ("doc_id", "line_no", "size", "reach", "outline")
+    doc_id, line_no, size, reach, outline = (postings[name].to_numpy() for name in names)
+    key_no, place = enumerate_groups(counts)
+    is_compared = is_whole & (counts <= _FEW_LINES)
+    one, allowed, found = np.flatnonzero(is_compared[key_no]), (1 - threshold) / (1 + threshold), []
+    for back in range(1, _FEW_LINES):
+        one = one[place[one] >= back]
+        pairs = np.stack([one, one - back])
+        differing = np.bitwise_count(np.bitwise_xor(*outline[pairs]).view(np.uint64)).astype(np.int64)
+        may_match = differing * allowed.denominator <= size[pairs].sum(axis=0) * allowed.numerator
+        found.append(pairs[:, may_match & (size[pairs] <= reach[pairs[::-1]]).all(axis=0)])
+    pairs = np.hstack(found)
+    is_rare = (is_compared & (np.bincount(key_no[pairs[0]], minlength=len(counts)) <= _FEW_PAIRS * counts))[key_no]
+    pairs = pairs[:, is_rare[pairs[0]]]
     is_ordered = np.where(np.equal(*doc_id[pairs]), np.greater(*line_no[pairs]), np.greater(*doc_id[pairs]))
     later, earlier = np.where(is_ordered, pairs, pairs[::-1])
     paired = postings.take(later).append_column("match_doc_id", [doc_id[earlier]])
@@ -134,10 +150,7 @@ def pair_up_rare_keys(postings: pa.Table, counts: np.ndarray, is_whole: np.ndarr
 
 
 def token_sets(block: pa.RecordBatch) -> pa.RecordBatch:
-    """For each of the texts' lines with one of their ``numbers``: its token hashes, and a sketch of them.
-
-    Each token flips one bit of the sketch, so two sketches differ in no more bits than their sets in tokens.
-    """
+    """For each of the texts' lines with one of their ``numbers``: its token hashes, and a sketch, a wider outline."""
     lines = []
     for text, numbers in zip(encoded(block["text"]), block["numbers"].to_pylist()):
         lines += map(text.split(b"\n").__getitem__, numbers)
