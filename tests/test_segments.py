@@ -89,7 +89,7 @@ def test_stored_evidence_on_overlapping_clouds_matches_an_independent_solution(s
 
 
 def test_a_fit_that_runs_out_of_passes_says_so(spark):
-    with pytest.raises(RuntimeError, match="have not converged"):
+    with pytest.warns(RuntimeWarning, match="have not converged"):
         fits = [fitting.Fit("kmeans", 3)]
         fitting.fit_clusterings(point_blocks(spark, blobs([300], spread=3)[0]), fits, with_segments(max_passes=2))
 

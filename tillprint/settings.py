@@ -48,7 +48,7 @@ class SegmentSettings:
     kmeans_starts: int = 20
     mixture_starts: int = 3
     # A start has converged when a pass gains less than this per customer: in squared distance
-    # for k-means, in log-likelihood for mixtures. One that runs out of passes fails the fit.
+    # for k-means, in log-likelihood for mixtures. One that runs out of passes is reported.
     kmeans_tolerance: float = 1e-4
     mixture_tolerance: float = 1e-3
     max_passes: int = 500
