@@ -107,7 +107,6 @@ def tasks_for(rows: DataFrame, n_rows: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
 
 
-@frees_scratch
 def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
     stored = materialize(rows)
     return materialize(stored.repartition(tasks_for(stored, stored.count()), key))
@@ -124,7 +123,7 @@ class Blocks:
     """Rows stored evenly across the cluster for one or many numeric passes."""
 
     def __init__(self, rows: DataFrame, key: str):
-        self.rows = _dealt_out(rows, key)
+        self.rows = frees_scratch(_dealt_out)(rows, key)
         self.n_rows = self.rows.count()
         self.key = key
 
