@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows, records
 from tests.inputs import blobs, point_blocks
 from tillprint.operators import blocks, components, joins, quantiles, ranking
+from tillprint.operators.blocks import matrix
 from tillprint.operators.logistic import fit_logistic
 from tillprint.operators.sampling import draw_sample
 from tillprint.runtime.bounded import local_frame
@@ -124,7 +125,7 @@ def test_block_statistics_survive_a_deep_merge_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 7)
     points, _ = blobs([50, 61])
     count, total = point_blocks(spark, points).summarise(
-        lambda block: [block.num_rows, blocks.matrix(block["point"]).sum(axis=0)]
+        lambda block: [block.num_rows, matrix(block["point"]).sum(axis=0)]
     )
     assert count == 111 and np.allclose(total, points.sum(axis=0))
 
@@ -151,7 +152,7 @@ def test_logistic_fits_reach_the_minimum(spark, noise):
     table = spark.createDataFrame(pa.table({"id": range(400), "x": blocks.vectors(design), "y": y}))
 
     def observations(block, _):
-        return blocks.matrix(block["x"]), block["y"].to_numpy(), 1 - block["y"].to_numpy()
+        return matrix(block["x"]), block["y"].to_numpy(), 1 - block["y"].to_numpy()
 
     fits = fit_logistic(blocks.Blocks(table, "id"), observations, 4, {100.0: 100.0, 1e-3: 1e-3})
     for penalty, (parameters, objective) in fits.items():
