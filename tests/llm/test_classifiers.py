@@ -29,12 +29,11 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
     dense = draw.normal(size=(80, 5))
     signs = np.sign(dense @ draw.normal(size=5) + draw.normal(size=80))
     rows = SparseRows(np.arange(81) * 5, np.tile(np.arange(5), 80), dense.ravel())
-    costs = np.where(np.arange(80) < 70, 0.5, 0.0)
-    best = np.append(*fit_hinge(rows, signs, costs, 5, seed=1, tolerance=1e-4))
+    best = np.append(*fit_hinge(rows.one_by_one(), signs, 0.5, 5, seed=1, tolerance=1e-4))
 
     def objective(line):
         penalty = line[:5] @ line[:5] + line[5] ** 2 / np.linalg.norm(dense, axis=1).mean()
-        return penalty / 2 + costs @ np.maximum(0, 1 - signs * (dense @ line[:5] + line[5]))
+        return penalty / 2 + 0.5 * np.maximum(0, 1 - signs * (dense @ line[:5] + line[5])).sum()
 
     assert all(objective(best) <= objective(best + step) + 1e-3 for step in draw.normal(size=(2000, 6)) * 0.03)
 

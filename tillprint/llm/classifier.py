@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tillprint.functions.expressions import literal, named
 from tillprint.llm.corpus import texts_of
@@ -135,33 +135,44 @@ def _sampling_rates(examples: DataFrame, design: Design) -> tuple[list[float], s
         rates = [rate * 0.95 / shares[label] if shares.get(label, 0) > 1 else rate for label, rate in enumerate(rates)]
 
 
-def _feature_totals(examples: DataFrame, design: Design) -> np.ndarray:
-    """The sum of each feature over all examples, by fold and label."""
+def _ratios(examples: DataFrame, design: Design) -> np.ndarray:
+    """The log-count ratios of all examples but each fold in turn, and last those of all."""
 
     def slots(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows = design.features(block["text"])
         cell = np.repeat(2 * block["fold"].to_numpy() + block["label"].to_numpy(), np.diff(rows.bounds))
         return (cell << design.slot_bits) | rows.columns, np.ceil(rows.values * _UNITS).astype(np.int64)
 
-    return count_slots(examples, slots, 2 * FOLDS << design.slot_bits).reshape(FOLDS, 2, -1) / _UNITS
-
-
-def _fetch_sample(drawn: DataFrame, design: Design, is_used: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """Used features, labels and folds of sampled examples, in an order that depends only on their texts."""
-
-    def describe(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            rows = design.features(block["text"], is_used)
-            described = block.select(["draw", "label", "fold"])
-            for name, cells in (("columns", rows.columns.astype(np.int32)), ("values", rows.values)):
-                described = described.append_column(name, pa.ListArray.from_arrays(rows.bounds.astype(np.int32), cells))
-            yield described
-
-    schema = "draw double, label int, fold bigint, columns array<int>, values array<float>"
-    sample = drawn.mapInArrow(describe, schema).toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-    columns, values = sample["columns"].combine_chunks(), sample["values"].combine_chunks()
-    rows = SparseRows(columns.offsets.to_numpy(), columns.values.to_numpy().astype(np.int64), values.values.to_numpy())
-    return rows, sample["label"].to_numpy(), sample["fold"].to_numpy()
+    totals = count_slots(examples, slots, 2 * FOLDS << design.slot_bits).reshape(FOLDS, 2, -1)
+    kept = ((totals.sum(axis=0) - left_out) / _UNITS for left_out in (*totals, 0))
+    return np.array([design.log_count_ratios(own).astype(np.float32) for own in kept])
+
+
+def _fits(sample: DataFrame, design: Design, ratios: np.ndarray) -> list[Row]:
+    """A model for each row of ``ratios``, with its margins on the fold left out. Each fit is a task of its own."""
+    shared_ratios = sample.sparkSession.sparkContext.broadcast(ratios)
+
+    def fit(examples: pa.Table) -> pa.Table:
+        left_out, rows = examples["left_out"][0].as_py(), []
+        own = shared_ratios.value[left_out]
+        is_used, labels = own != 0, examples["label"].to_numpy()
+        for block in text_blocks(examples.to_batches()):
+            rows += design.features(block["text"], is_used).scaled(own, design.unit_length).one_by_one()
+        # In an order that depends on nothing but the texts.
+        order = np.lexsort([labels, examples["draw"].to_numpy()])
+        is_seen = examples["fold"].to_numpy()[order] != left_out
+        seen, unseen = order[is_seen], order[~is_seen]
+        signs = (2 * labels[seen] - 1).tolist()
+        weights, bias = fit_hinge([rows[row] for row in seen], signs, design.cost, len(own), design.seed)
+        margins = np.array([weights[rows[row][0]] @ rows[row][1] + bias for row in unseen])
+        found = (left_out, weights[is_used].tobytes(), bias, margins, labels[unseen])
+        return pa.table([[cell] for cell in found], ["left_out", "weights", "bias", "margins", "labels"])
+
+    copies = sample.selectExpr("*", f"explode(sequence(0, {FOLDS})) AS left_out")
+    schema = "left_out bigint, weights binary, bias double, margins array<double>, labels array<int>"
+    fits = sorted(copies.groupBy("left_out").applyInArrow(fit, schema).collect())
+    shared_ratios.unpersist()
+    return fits
 
 
 @frees_scratch
@@ -176,17 +187,13 @@ def train(documents: DataFrame, labels: DataFrame, design: Design) -> Classifier
     if len(labels_met) < 2:
         nothing = np.zeros(1 << design.slot_bits)
         return Classifier(design, nothing, nothing, np.inf if 1 in labels_met else -np.inf)
-    totals = _feature_totals(examples, design)
-    # The ratios without each fold in turn, and last those of all examples.
-    ratios = [design.log_count_ratios(totals.sum(axis=0) - left_out) for left_out in (*totals, 0)]
-    sample, outcomes, folds = _fetch_sample(_drawn(examples, rates), design, np.any(ratios, axis=0))
-    margins = np.zeros(len(outcomes))
-    for fold, own_ratios in enumerate(ratios):
-        rows = sample.scaled(own_ratios, design.unit_length)
-        weights, bias = fit_hinge(rows, 2.0 * outcomes - 1, design.cost * (folds != fold), len(own_ratios), design.seed)
-        margins = np.where(folds == fold, rows.times(weights) + bias, margins)
+    ratios = _ratios(examples, design)
+    *folds, final = _fits(_drawn(examples, rates), design, ratios)
+    margins, outcomes = (np.array([cell for fold in folds for cell in fold[name]]) for name in ("margins", "labels"))
     slope, offset = fit_sigmoid(margins, outcomes, 1 / np.array(rates)[outcomes])
-    return Classifier(design, ratios[-1], slope * weights, slope * bias + offset)
+    weights = np.zeros_like(ratios[-1])
+    weights[ratios[-1] != 0] = slope * np.frombuffer(final.weights)
+    return Classifier(design, ratios[-1].copy(), weights, slope * final.bias + offset)
 
 
 ship_with_tasks(__name__)

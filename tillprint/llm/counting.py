@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -42,11 +43,11 @@ def count_slots(texts: DataFrame, slots_of: Callable[[pa.RecordBatch], tuple], n
         total = 0
         for batch in stripes:
             total += sum(np.frombuffer(stripe.as_buffer(), np.int64) for stripe in batch["counts"])
-        yield pa.record_batch({"first": batch["first"][:1], "counts": [total.tobytes()]})
+        yield pa.record_batch({"first": batch["first"][:1], "counts": [zlib.compress(total, 1)]})
 
     schema, totals = "first bigint, counts binary", np.zeros(n_slots, np.int64)
     for first, stripe in texts.mapInArrow(count, schema).groupBy("first").applyInArrow(add_up, schema).collect():
-        totals[first : first + _STRIPE_SLOTS] = np.frombuffer(stripe, np.int64)
+        totals[first : first + _STRIPE_SLOTS] = np.frombuffer(zlib.decompress(stripe), np.int64)
     return totals
 
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from tillprint.runtime.parallel import ship_with_tasks
 
-_MAX_SWEEPS = 200
-_PASSES_PER_SWEEP = 5
+_MAX_PASSES = 2000
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class SparseRows:
         """Each row's sum of ``terms``, of which there is one per value."""
         filled = np.flatnonzero(np.diff(self.bounds))
         sums = np.zeros(len(self.bounds) - 1)
-        sums[filled] = np.add.reduceat(terms, self.bounds[filled])
+        sums[filled] = np.add.reduceat(terms, self.bounds[filled], dtype=float)
         return sums
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -38,40 +39,47 @@ class SparseRows:
             values /= np.repeat(np.maximum(np.sqrt(self.sums(values**2)), 1e-12), np.diff(self.bounds))
         return SparseRows(self.bounds, self.columns, values)
 
+    def one_by_one(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each row's columns and values, in half the bytes."""
+        columns, values = self.columns.astype(np.int32), self.values.astype(np.float32)
+        return [(columns[first:stop], values[first:stop]) for first, stop in pairwise(self.bounds)]
+
 
 def fit_hinge(
-    rows: SparseRows, signs: np.ndarray, costs: np.ndarray, n_columns: int, seed: int, tolerance: float = 0.1
+    rows: Sequence[tuple[np.ndarray, np.ndarray]],
+    signs: Sequence[float],
+    cost: float,
+    n_columns: int,
+    seed: int,
+    tolerance: float = 0.1,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise ``(|weights|² + bias² / scale) / 2 + sum(costs * hinge loss)``.
+    """The weights and bias that minimise ``(|weights|² + bias² / scale) / 2 + cost * sum(hinge loss)``.
 
     Dual coordinate descent (Hsieh et al., 2008): each step solves for one row's multiplier within
-    ``[0, cost]`` and moves the weights along that row. A sweep checks the optimality conditions
-    of all rows at once, and then visits only those that break them or may still move both ways.
-    A row of cost 0 takes no part. ``scale`` is the rows' mean length, and at least 1; were
-    the bias dearer, common features would stand in for it and misjudge the texts that lack them.
+    ``[0, cost]`` and moves the weights along that row. Rows whose multiplier rests at a bound are
+    skipped until the others have settled, and the fit ends when a pass over all rows finds none
+    out of place. ``scale`` is the rows' mean length, and at least 1; were the bias dearer, common
+    features would stand in for it and misjudge the texts that lack them.
     """
-    weights, bias, multipliers = np.zeros(n_columns), 0.0, np.zeros(len(signs))
-    squared_lengths = rows.sums(rows.values**2)
-    scale = max(np.sqrt(squared_lengths).mean(), 1)
-    curvatures = squared_lengths + scale
-    shuffle = np.random.default_rng(seed).permutation
-    for _ in range(_MAX_SWEEPS):
-        gradients = signs * (rows.times(weights) + bias) - 1
-        may_rise, may_fall = multipliers < costs, multipliers > 0
-        is_off = (may_rise & (gradients < -tolerance)) | (may_fall & (gradients > tolerance))
-        if not is_off.any():
-            return weights, bias
-        active = np.flatnonzero(is_off | (may_rise & may_fall))
-        for row in np.concatenate([shuffle(active) for _ in range(_PASSES_PER_SWEEP)]).tolist():
-            own = slice(rows.bounds[row], rows.bounds[row + 1])
-            columns, values = rows.columns[own], rows.values[own]
-            gradient = signs[row] * (weights[columns] @ values + bias) - 1
-            solved = min(max(multipliers[row] - gradient / curvatures[row], 0.0), costs[row])
+    weights, bias, multipliers = np.zeros(n_columns), 0.0, [0.0] * len(rows)
+    squared_lengths = [float(values @ values) for _, values in rows]
+    scale = max(float(np.sqrt(squared_lengths).sum()) / max(len(rows), 1), 1)
+    generator, active = np.random.default_rng(seed), range(len(rows))
+    for _ in range(_MAX_PASSES):
+        movable, worst = [], 0.0
+        for row in generator.permutation(active).tolist():
+            columns, values = rows[row]
+            gradient = signs[row] * (float(weights.take(columns) @ values) + bias) - 1
+            solved = min(max(multipliers[row] - gradient / (squared_lengths[row] + scale), 0.0), cost)
             if step := (solved - multipliers[row]) * signs[row]:
-                multipliers[row] = solved
+                multipliers[row], worst = solved, max(worst, abs(gradient))
                 weights[columns] += step * values
                 bias += step * scale
-    warnings.warn(f"The hinge-loss fit has not converged after {_MAX_SWEEPS} sweeps", RuntimeWarning, stacklevel=2)
+                movable.append(row)
+        if worst <= tolerance and len(active) == len(rows):
+            return weights, bias
+        active = movable if worst > tolerance else range(len(rows))
+    warnings.warn(f"The hinge-loss fit has not converged after {_MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
     return weights, bias
 
 
