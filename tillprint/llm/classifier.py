@@ -168,7 +168,7 @@ def _fits(sample: DataFrame, design: Design, ratios: np.ndarray) -> list[Row]:
         found = (left_out, weights[is_used].tobytes(), bias, margins, labels[unseen])
         return pa.table([[cell] for cell in found], ["left_out", "weights", "bias", "margins", "labels"])
 
-    copies = sample.selectExpr("*", f"explode(sequence(0, {FOLDS})) AS left_out")
+    copies = sample.selectExpr("*", f"explode(sequence(0, {FOLDS})) AS left_out").repartitionById(FOLDS + 1, "left_out")
     schema = "left_out bigint, weights binary, bias double, margins array<double>, labels array<int>"
     fits = sorted(copies.groupBy("left_out").applyInArrow(fit, schema).collect())
     shared_ratios.unpersist()

@@ -29,6 +29,8 @@ SCHEMAS = {
 # A word is a run of anything but ASCII white space, unless an operator says otherwise.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name``, a Parquet file or folder called ``<name>.parquet`` in ``folder``."""
@@ -63,7 +65,13 @@ def whole_documents(rows: DataFrame) -> DataFrame:
 
 
 def texts_of(rows: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id`` and a ``text`` that is never null."""
+    """One row per document: ``doc_id`` and a ``text`` that is never null.
+
+    Unless the session has chosen otherwise, texts will reach Python in small batches. Executors
+    hold each batch several times over, outside their heap.
+    """
+    conf = rows.sparkSession.conf
+    conf.set(_BATCH_BYTES, conf.get(_BATCH_BYTES, "4m"))
     return whole_documents(rows.select("doc_id", "text")).drop("given")
 
 
