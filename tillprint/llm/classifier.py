@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 
 from tillprint.functions.expressions import literal, named
 from tillprint.llm.corpus import texts_of
-from tillprint.llm.counting import Batches, count_slots
+from tillprint.llm.counting import Batches, count_slots, returning_memory
 from tillprint.llm.linear import SparseRows, fit_hinge, fit_sigmoid, sigmoid
 from tillprint.llm.tokens import encoded, run_starts, text_blocks
 from tillprint.operators.joins import join_details
@@ -152,24 +152,27 @@ def _fits(sample: DataFrame, design: Design, ratios: np.ndarray) -> list[Row]:
     """A model for each row of ``ratios``, with its margins on the fold left out. Each fit is a task of its own."""
     shared_ratios = sample.sparkSession.sparkContext.broadcast(ratios)
 
-    def fit(examples: pa.Table) -> pa.Table:
-        left_out, rows = examples["left_out"][0].as_py(), []
-        own = shared_ratios.value[left_out]
-        is_used, labels = own != 0, examples["label"].to_numpy()
-        for block in text_blocks(examples.to_batches()):
-            rows += design.features(block["text"], is_used).scaled(own, design.unit_length).one_by_one()
+    @returning_memory
+    def fit(batches: Batches) -> Batches:
+        rows, lots, is_used = [], [], shared_ratios.value != 0
+        for block in text_blocks(batches):
+            left_out = block["left_out"][0].as_py()
+            own = shared_ratios.value[left_out]
+            rows += design.features(block["text"], is_used[left_out]).scaled(own, design.unit_length).one_by_one()
+            lots += zip(*(block[name].to_pylist() for name in ("label", "draw", "fold")))
+        labels, draws, folds = map(np.array, zip(*lots))
         # In an order that depends on nothing but the texts.
-        order = np.lexsort([labels, examples["draw"].to_numpy()])
-        is_seen = examples["fold"].to_numpy()[order] != left_out
+        order = np.lexsort([labels, draws])
+        is_seen = folds[order] != left_out
         seen, unseen = order[is_seen], order[~is_seen]
         signs = (2 * labels[seen] - 1).tolist()
         weights, bias = fit_hinge([rows[row] for row in seen], signs, design.cost, len(own), design.seed)
         margins = np.array([weights[rows[row][0]] @ rows[row][1] + bias for row in unseen])
-        found = (left_out, weights[is_used].tobytes(), bias, margins, labels[unseen])
-        return pa.table([[cell] for cell in found], ["left_out", "weights", "bias", "margins", "labels"])
+        found = (left_out, weights[is_used[left_out]].tobytes(), bias, margins, labels[unseen])
+        yield pa.record_batch([[cell] for cell in found], ["left_out", "weights", "bias", "margins", "labels"])
 
     copies = sample.selectExpr("*", f"explode(sequence(0, {FOLDS})) AS left_out").repartitionById(FOLDS + 1, "left_out")
-    schema = "left_out bigint, weights binary, bias double, margins array<double>, labels array<int>"
+    schema = "left_out bigint, weights binary, bias double, margins array<double>, labels array<bigint>"
     fits = sorted(copies.groupBy("left_out").applyInArrow(fit, schema).collect())
     shared_ratios.unpersist()
     return fits

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from tillprint.llm.tokens import run_starts, text_blocks
 from tillprint.operators.blocks import gathered
 from tillprint.runtime.parallel import ship_with_tasks
 
-POSTINGS_AT_ONCE = 500_000
+POSTINGS_AT_ONCE = 250_000
 
 _FEW_POSTINGS = 4
 _CROWD_CELLS = 1 << 19
@@ -24,6 +26,19 @@ _STRIPE_SLOTS = 1 << 14
 Batches = Iterator[pa.RecordBatch]
 
 
+def returning_memory(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Have a task with large buffers hand them back to the system, since its worker lives on."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library has this call.
+        with suppress(AttributeError):
+            ctypes.pythonapi.malloc_trim(0)
+
+    return run
+
+
 def count_slots(texts: DataFrame, slots_of: Callable[[pa.RecordBatch], tuple], n_slots: int) -> np.ndarray:
     """Totals for ``n_slots`` slots over all blocks of ``texts``; ``slots_of(block)`` gives slots and whole amounts.
 
@@ -31,6 +46,7 @@ def count_slots(texts: DataFrame, slots_of: Callable[[pa.RecordBatch], tuple], n
     size of the corpus shows neither in any task's memory nor in the result.
     """
 
+    @returning_memory
     def count(batches: Batches) -> Batches:
         counts = np.zeros(n_slots, np.int64)
         for block in text_blocks(batches):
@@ -39,7 +55,8 @@ def count_slots(texts: DataFrame, slots_of: Callable[[pa.RecordBatch], tuple], n
             if (stripe := counts[first : first + _STRIPE_SLOTS]).any():
                 yield pa.record_batch({"first": [first], "counts": [stripe.tobytes()]})
 
-    def add_up(stripes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @returning_memory
+    def add_up(stripes: Batches) -> Batches:
         total = 0
         for batch in stripes:
             total += sum(np.frombuffer(stripe.as_buffer(), np.int64) for stripe in batch["counts"])
@@ -103,6 +120,7 @@ def shared_postings(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(3 * partitions, expected // POSTINGS_AT_ONCE)
 
+    @returning_memory
     def send(batches: Batches) -> Batches:
         for batch in gathered(postings(batches), POSTINGS_AT_ONCE):
             keys = batch["key"].to_numpy()
@@ -118,14 +136,15 @@ def shared_postings(
             packed = [_pack(records.take(places)) for places in np.split(by_bucket, firsts[1:])]
             yield pa.record_batch({"bucket": buckets[by_bucket[firsts]].astype(np.int64), "parcel": packed})
 
-    def sift(bucket: pa.Table) -> pa.Table:
-        records = _unpack(bucket["parcel"].to_pylist(), layout)
+    @returning_memory
+    def sift(bucket: Batches) -> Batches:
+        records = np.concatenate([_unpack(batch["parcel"].to_pylist(), layout) for batch in bucket])
         by_key, firsts, counts = _by_key(records["key"].copy())
         is_whole = ~np.logical_or.reduceat(records["is_dealt_out"][by_key], firsts)
         is_shared = (counts > 1) | ~is_whole
         records = records.take(by_key[np.repeat(is_shared, counts)])
         shared = pa.table({name: records[name].copy() for name in fields.names})
-        return refine(shared, counts[is_shared], is_whole[is_shared]) if refine else shared
+        yield from (refine(shared, counts[is_shared], is_whole[is_shared]) if refine else shared).to_batches()
 
     parcels = rows.sortWithinPartitions(*order).mapInArrow(send, "bucket bigint, parcel binary")
     return parcels.groupBy("bucket").applyInArrow(sift, refined_schema or schema)
