@@ -11,9 +11,10 @@ import pytest
 from tests.inputs import blobs, pairwise_distances, point_blocks, point_frame
 from tillprint.features.catalog import Catalog, Feature
 from tillprint.features.scaling import Scale, Scaling
+from tillprint.operators.blocks import vectors
 from tillprint.runtime.scratch import materialize
 from tillprint.segments import density, description, fitting, hierarchy, jobs, neighbourhoods, quality, selection
-from tillprint.segments.clusterers import KMeans
+from tillprint.segments.clusterers import KMeans, Points
 from tillprint.segments.model import Segmentation, with_points
 from tillprint.settings import DEFAULTS, SegmentSettings
 
@@ -88,6 +89,29 @@ def test_stored_evidence_on_overlapping_clouds_matches_an_independent_solution(s
     assert stored.stability_ari == pytest.approx(np.mean(independent), abs=0.1) and stored.stability_ari < 0.95
 
 
+def test_momentum_saves_passes_without_costing_quality(monkeypatch):
+    points = Points(vectors(blobs([3000, 2500, 2500], spread=6)[0]))
+    n_rows = len(points.rows)
+
+    def finished(start_no: int) -> tuple[int, float]:
+        run = fitting.Run(fitting.Fit("kmeans", 5), KMeans(np.random.default_rng(start_no).choice(points.rows, 5)))
+        while not run.is_finished:
+            (cost,), (moments,) = KMeans.statistics(run.model.centres[None], points, np.ones((1, n_rows)))
+            run.improve(cost, moments, n_rows, DEFAULTS.segments)
+        return run.n_passes, points.squared_distances(run.model.centres).min(axis=0).sum()
+
+    passes, costs = zip(*map(finished, range(20)))
+    monkeypatch.setattr(fitting, "_MOMENTUM", 0)
+    plain_passes, plain_costs = zip(*map(finished, range(20)))
+    assert sum(passes) < 0.7 * sum(plain_passes) and min(costs) <= 1.0001 * min(plain_costs)
+
+
+def test_centres_that_overshoot_to_an_equal_cost_have_not_converged():
+    run = fitting.Run(fitting.Fit("kmeans", 1), KMeans(np.array([[1.0]])), cost=10.0)
+    run.improve(10.0, np.array([[10.0, 0.0]]), 10, DEFAULTS.segments)
+    assert not run.is_finished and run.model.centres.tolist() == [[0]]
+
+
 def test_a_fit_that_runs_out_of_passes_says_so(spark):
     with pytest.warns(RuntimeWarning, match="have not converged"):
         fits = [fitting.Fit("kmeans", 3)]

@@ -81,6 +81,10 @@ class KMeans:
         counts, sums = moments[:, :1], moments[:, 1:]
         return KMeans(np.divide(sums, counts, out=self.centres.copy(), where=counts > 0))
 
+    def excess_cost(self, moments: np.ndarray) -> float:
+        """By how much the summed squared distances would fall if each centre were at the mean of its points."""
+        return float(moments[:, 0] @ ((self.updated(moments).centres - self.centres) ** 2).sum(axis=1))
+
     def reordered(self, order: np.ndarray) -> KMeans:
         return KMeans(self.centres[order])
 
