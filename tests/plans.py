@@ -32,3 +32,16 @@ def refusing_cross_joins() -> Iterator[None]:
         patch.object(DataFrame, "collect", checked(DataFrame.collect, lambda rows: rows)),
     ):
         yield
+
+
+@contextmanager
+def recording_writes() -> Iterator[list[DataFrame]]:
+    """The tables that are written as Parquet inside the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        written.append(writer._df)
+        return write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield written
