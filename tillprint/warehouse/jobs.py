@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillprint.operators.buckets import ROWS_PER_BUCKET
 from tillprint.runtime.parallel import concurrently, map_concurrently
 from tillprint.runtime.scratch import materialize
 from tillprint.sources.reports import markdown_report, preview
@@ -24,9 +25,11 @@ def store_star_schema(store: Store, lines: DataFrame, keywords: DataFrame) -> di
         "dim_product": lambda: star.dim_product(lines, keywords),
         "dim_date": lambda: star.dim_date(lines),
     }
+    # Few lines are gathered by month, or their files would be tiny.
+    gather = lines.count() <= ROWS_PER_BUCKET
 
     def write(name: str) -> DataFrame:
-        return store.write(name, builders[name](), by_month_of="invoice_date" if name.startswith("fact_") else None)
+        return store.write(name, builders[name](), "invoice_date" if name.startswith("fact_") else None, gather)
 
     return dict(zip(builders, map_concurrently(store.spark, write, builders)))
 
@@ -46,7 +49,7 @@ def write_quality_report(store: Store, tables: dict[str, DataFrame]) -> None:
         "dq_missing_customer_impact": lambda: quality.missing_customer_impact(staged),
         "dq_invoice_types": lambda: quality.invoice_types(staged),
         "dq_anomaly_counts": lambda: quality.anomaly_counts(staged),
-        "dq_duplicates": lambda: quality.duplicates(staged),
+        "dq_duplicates": lambda: quality.duplicates(staging.possibly_copied(staged)),
         "dq_non_product_codes": lambda: quality.non_product_codes(staged),
         "dq_value_distributions": lambda: quality.value_distributions(lines),
         "dq_cleaning_funnel": lambda: quality.cleaning_funnel(staged),
