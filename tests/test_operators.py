@@ -168,3 +168,15 @@ def test_components_of_a_long_path_and_a_large_star(spark, monkeypatch):
     found = components.connected_components(local_frame(spark, links, "a bigint, b bigint").repartition(3))
     expected = {**dict.fromkeys(range(-299, 300), -300), **dict.fromkeys([*leaves[1:], 5000], 1000), 8001: 8000}
     assert dict(found.collect()) == expected
+
+
+@pytest.mark.parametrize("sieve_rows", [1, joins.SIEVE_ROWS])
+def test_many_new_rows_are_sifted_before_they_meet_the_known_ones(spark, monkeypatch, sieve_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "SIEVE_ROWS", sieve_rows)
+    lines = spark.range(3000).selectExpr("id", "nullif(id div 4, 300) AS invoice")
+    new, known = lines.where("id >= 1000"), lines.where("id < 1502")
+    found = joins.without_known(new, 2000, known, lines.columns, ["invoice"])
+    assert found.columns == lines.columns and sorted(row.id for row in found.collect()) == list(range(1502, 3000))
+    doubtful, unseen = (part.count() for part in joins.sift(new, known, ["invoice"]))
+    assert doubtful + unseen == 2000 and (doubtful > 504 if sieve_rows == 1 else doubtful == 504)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillprint.functions import dates
 from tillprint.functions.expressions import is_among, literal, named
+from tillprint.operators.buckets import ROWS_PER_BUCKET
 from tillprint.operators.joins import without_known
 from tillprint.runtime.parallel import concurrently, map_concurrently
 from tillprint.runtime.scratch import materialize_measured, scratch_scope
@@ -129,7 +130,8 @@ class Feed:
             staging.clean_lines(raw).select("*", *labels), n="count(*)", months="collect_set(month)"
         )
         earlier = self._lines.as_of(batch_no - 1).where(is_among("month", extent.months))
-        return self._lines.add(batch_no, without_known(cleaned, extent.n, earlier, staging.BUSINESS_COLUMNS))
+        unseen = without_known(cleaned, extent.n, earlier, staging.BUSINESS_COLUMNS, ["invoice_no", "invoice_ts"])
+        return self._lines.add(batch_no, unseen, gather=extent.n <= ROWS_PER_BUCKET)
 
     def _set_aside(self, raw: DataFrame, batch_no: int) -> None:
         invalid, extent = materialize_measured(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from tillprint.functions.expressions import is_among, named
 from tillprint.functions.retail import money
-from tillprint.operators.joins import join_dimension, without_known
+from tillprint.operators.joins import join_dimension, sift, without_known
 from tillprint.operators.reshape import union_all
 from tillprint.runtime.bounded import collect_bounded
-from tillprint.runtime.scratch import materialize_measured
+from tillprint.runtime.scratch import materialize, materialize_measured
 from tillprint.sources.store import Store
 from tillprint.streaming.feed import Batch
 from tillprint.streaming.tables import BatchTable
@@ -113,10 +113,13 @@ class InvoiceFact:
 
     def changes(self, batch: Batch) -> DataFrame:
         touched = batch.new_lines.selectExpr("invoice_no").distinct()
-        earlier_months = self.table.as_of(batch.no - 1, only=touched).selectExpr("explode(months)")
-        months = collect_bounded(batch.new_lines.selectExpr("month").union(earlier_months).distinct(), "months")
+        revised = materialize(self.table.as_of(batch.no - 1, only=touched).selectExpr("invoice_no", "months"))
+        months = collect_bounded(revised.selectExpr("explode(months)").distinct(), "months")
+        earlier = batch.lines_in([month for (month,) in months]).where(f"batch_no < {batch.no}")
+        similar, _ = sift(earlier, revised, ["invoice_no"])
+        known_lines = join_dimension(similar, revised.selectExpr("invoice_no"), "invoice_no", "left_semi")
         return fact_invoice(
-            join_dimension(batch.lines_in([month for (month,) in months]), touched, "invoice_no", "left_semi"),
+            batch.new_lines.selectExpr("*", f"{batch.no}L AS batch_no").unionByName(known_lines),
             first_sheet="min_by(load_name, batch_no)",
             last_sheet="max_by(load_name, batch_no)",
             months="sort_array(collect_set(month))",

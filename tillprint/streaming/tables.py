@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tillprint.runtime import files
 from tillprint.runtime.bounded import local_frame
+from tillprint.runtime.scratch import frugal_writing
 from tillprint.sources.store import Store
 
 RUNS_PER_MERGE = 8
@@ -60,15 +61,19 @@ class BatchTable:
         latest = f"max(batch_no) OVER (PARTITION BY {self.key}) AS latest"
         return rows.selectExpr("*", latest).where("batch_no = latest").drop("latest")
 
-    def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of the batch after the last one, and return them as read back."""
+    def add(self, batch_no: int, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Store the rows of the batch after the last one, and return them as read back.
+
+        Without ``gather`` they are written from where they lie, unless earlier runs are merged with them.
+        """
         *untouched, own = _runs(batch_no + 1)
         rows = rows.selectExpr("*", f"{batch_no}L AS batch_no")
         if taken_in := _runs(batch_no)[len(untouched) :]:
             rows = self._latest(rows.unionByName(self._read(taken_in)))
         if together := [*self.partition_by, *self.cluster_by]:
-            rows = rows.hint("rebalance", *together).sortWithinPartitions(*together)
-        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.store.path(f"{self.name}/{own}"))
+            rows = (rows.hint("rebalance", *together) if gather or taken_in else rows).sortWithinPartitions(*together)
+        with frugal_writing(self.store.spark):
+            rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.store.path(f"{self.name}/{own}"))
         return self._read([own]).where(f"batch_no = {batch_no}").drop("batch_no")
 
     def with_batches(self, batch_no: int, only: DataFrame | None = None) -> DataFrame:
