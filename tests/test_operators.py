@@ -180,3 +180,14 @@ def test_many_new_rows_are_sifted_before_they_meet_the_known_ones(spark, monkeyp
     assert found.columns == lines.columns and sorted(row.id for row in found.collect()) == list(range(1502, 3000))
     doubtful, unseen = (part.count() for part in joins.sift(new, known, ["invoice"]))
     assert doubtful + unseen == 2000 and (doubtful > 504 if sieve_rows == 1 else doubtful == 504)
+
+
+@pytest.mark.parametrize("rows_per_band", [5, 1000])
+def test_standings_are_exact_in_settled_small_and_oversized_bands(spark, monkeypatch, rows_per_band):
+    monkeypatch.setattr(ranking, "MAX_ROWS_PER_BAND", rows_per_band)
+    values = np.array([*[0, 3, -2] * 9, *(7 + np.arange(30) % 4 * 1e-9), -5, -5 - 1e-9, np.inf, -np.inf, 5e-324])
+    table = spark.createDataFrame([(no, 1, float(x)) for no, x in enumerate(values)], "id int, team int, value double")
+    results = {name: f"even_{name}" for name in ("below", "tied", "total")}
+    found = ranking.value_standings(table, ["team"], "id", {"even": "id % 2 = 0"}, **results)
+    expected = [((values[::2] < x).sum(), (values[::2] == x).sum(), len(values[::2])) for x in values]
+    assert found.orderBy("id").select(*results).collect() == expected
