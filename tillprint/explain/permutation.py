@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillprint.evaluation import curves
+from tillprint.evaluation.many_scores import roc_aucs, score_edges
 from tillprint.features.catalog import Catalog
 from tillprint.features.labels import LABEL
 from tillprint.functions.vectors import feature_vector
@@ -29,14 +29,20 @@ def with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Each customer once per repeat, with the ``own`` values of its ``donor`` in that repeat.
 
     All rows are put in ``repeats + 1`` random orders. Matching the first with each of the
-    others, position by position, gives uniformly random permutations of the whole table.
+    others, position by position, gives uniformly random permutations of the whole table. Only
+    the first order carries the values; the others are orders of its row numbers.
     """
-    orders = rows.selectExpr("*", f"explode(sequence(0, {repeats})) AS repeat_no").selectExpr(
-        "*", f"{uniform(seed, 'repeat_no', 'customer_id')} AS draw"
-    )
-    numbered = row_numbers(orders, ["draw", "customer_id"], ["repeat_no"])
-    donors = numbered.where("repeat_no > 0").selectExpr("row_no", "repeat_no", "own AS donor")
-    return numbered.where("repeat_no = 0").selectExpr("row_no", *rows.columns).join(donors, "row_no")
+
+    def numbered(table: DataFrame) -> DataFrame:
+        drawn = table.selectExpr("*", f"{uniform(seed, 'repeat_no', 'customer_id')} AS draw")
+        return row_numbers(drawn, ["draw", "customer_id"], ["repeat_no"])
+
+    first = numbered(rows.selectExpr("*", "0 AS repeat_no")).selectExpr("row_no", *rows.columns)
+    orders = first.selectExpr("customer_id", "row_no AS donor_no", f"explode(sequence(1, {repeats})) AS repeat_no")
+    donors = numbered(orders).join(first.selectExpr("row_no AS donor_no", "own AS donor"), "donor_no")
+    tasks = tasks_for(rows, rows.count() * repeats)
+    donors = donors.selectExpr("row_no", "repeat_no", "donor").repartition(tasks, "row_no")
+    return first.repartition(tasks, "row_no").join(donors.hint("merge"), "row_no")
 
 
 def _swapped_scores(
@@ -77,14 +83,12 @@ def permutation_importance(
 
     repeats = settings.propensity.permutation_repeats
     customers = rows.selectExpr("customer_id", LABEL, f"{feature_vector(names)} AS own")
-    by = ["swap_no", "repeat_no"]
-    scored = (
-        with_donors(customers, repeats, settings.seed)
-        .repartition(tasks_for(rows, rows.count() * repeats), "row_no")
-        .select("repeat_no", LABEL, F.posexplode(rescore("own", "donor")).alias("swap_no", "score"))
+    scored = with_donors(customers, repeats, settings.seed).select(
+        "repeat_no", LABEL, rescore("own", "donor").alias("scores")
     )
     aucs = np.full((len(swaps), repeats), np.nan)
-    measured = curves.measure(curves.score_curve(scored, by), by, "roc_auc")
+    edges = score_edges(rows.select(ensemble.log_odds().alias("score")))
+    measured = roc_aucs(scored, "repeat_no", edges).select("score_no", "repeat_no", "roc_auc")
     for swap_no, repeat_no, auc in collect_bounded(measured, "shuffled scores"):
         aucs[swap_no, repeat_no - 1] = auc
 
