@@ -322,3 +322,10 @@ def test_the_choice_follows_the_rank_sums_unless_overridden():
     assert outcome(tied, ("kmeans", 2)) == [(None, True), (6, False), (6, False)]
     unstable = [candidate("gmm", 3, None, 0.1), candidate("kmeans", 5, 0.2, 0.2)]
     assert outcome(unstable) == [(7, False), (5, True)]
+
+
+def test_a_patch_reports_only_neighbours_within_the_known_core_distance(spark):
+    points = point_frame(spark, np.arange(10.0)[:, None] * [1, 0])
+    patch = points.selectExpr("*", "if(point[0] = 0, NULL, 1.5D) AS bound").orderBy("customer_id").toArrow()
+    found = neighbourhoods._nearest_in_patch(patch, 5)
+    assert [len(others) for others in found["others"].to_pylist()] == [5, *[3] * 8, 2]
