@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import permutations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -128,3 +129,13 @@ def test_agreement_counts_clear_directions_and_correlates_ranks(spark):
     ).orderBy("feature").collect()
     assert [row.signs_agree for row in found] == [True, False, None]
     assert tuple(found[0][-3:]) == pytest.approx((2, 1, np.corrcoef([3, 2, 1], [3, 1.5, 1.5])[0, 1]))
+
+
+def test_customers_with_the_same_outcomes_of_a_branch_are_solved_once(monkeypatch):
+    trees, rows = [random_tree(np.random.default_rng(7), 6)], np.tile(VALUES[:3], (50, 1))
+    columns = dict(zip(NAMES, rows.T))
+    with patch.object(shapley, "_credits", wraps=shapley._credits) as solved:
+        found = shapley.contributions(trees, columns, len(rows))
+    assert max(call.args[1].shape[1] for call in solved.call_args_list) <= 3
+    monkeypatch.setattr(shapley, "_TESTS_PER_BRANCH", 0)
+    assert found == pytest.approx(shapley.contributions(trees, columns, len(rows)), abs=1e-12)
