@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 from tests.inputs import blobs, pairwise_distances, point_blocks, point_frame
 from tillprint.features.catalog import Catalog, Feature
 from tillprint.features.scaling import Scale, Scaling
-from tillprint.operators.blocks import vectors
+from tillprint.operators.blocks import add, vectors
 from tillprint.runtime.scratch import materialize
 from tillprint.segments import density, description, fitting, hierarchy, jobs, neighbourhoods, quality, selection
 from tillprint.segments.clusterers import KMeans, Points
@@ -329,3 +331,24 @@ def test_a_patch_reports_only_neighbours_within_the_known_core_distance(spark):
     patch = points.selectExpr("*", "if(point[0] = 0, NULL, 1.5D) AS bound").orderBy("customer_id").toArrow()
     found = neighbourhoods._nearest_in_patch(patch, 5)
     assert [len(others) for others in found["others"].to_pylist()] == [5, *[3] * 8, 2]
+
+
+def test_a_refit_passes_only_over_the_customers_that_its_resample_drew():
+    generator, n_rows = np.random.default_rng(0), 60
+    rows, draws = generator.normal(size=(n_rows, 3)), generator.poisson(1, (n_rows, 1))
+    draws[:5] = 0
+    block = pa.record_batch({"customer_id": np.arange(n_rows), "point": vectors(rows), "draws": vectors(draws)})
+
+    def summarise(statistic, merge=add, work_per_row=None):
+        return merge(statistic(block.slice(0, 5)), statistic(block.slice(5)))
+
+    blocks, settings = SimpleNamespace(key="customer_id", n_rows=n_rows, summarise=summarise), with_segments()
+    run = fitting._started_runs(blocks, [fitting.Fit("kmeans", 2, 1)], settings)[0]
+    resample = np.repeat(rows, draws[:, 0], axis=0)
+    distances = ((resample[:, None] - run.model.centres) ** 2).sum(axis=2)
+    assert not distances.min(axis=0).any()
+    with patch.object(KMeans, "statistics", wraps=KMeans.statistics) as measured:
+        fitting._improve(blocks, [run], settings.segments)
+    assert [len(call.args[1].rows) for call in measured.call_args_list] == [0, np.count_nonzero(draws)]
+    assert run.cost == pytest.approx(distances.min(axis=1).sum())
+    assert np.allclose(run.model.centres, [resample[distances.argmin(axis=1) == no].mean(axis=0) for no in (0, 1)])
