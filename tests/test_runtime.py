@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tillprint.runtime import files, scratch
@@ -82,3 +83,10 @@ def test_settings_are_overridden_from_toml():
 )
 def test_peak_share_counts_the_days_of_the_window(cutoff, days):
     assert Schedule().peak_share(dt.date.fromisoformat(cutoff)) == days / 90
+
+
+def test_scratch_and_published_tables_are_compressed_with_zstandard(spark, store):
+    rows = spark.range(30).selectExpr("id", "DATE '2011-01-10' AS day")
+    kept = [scratch.materialize(rows), scratch.materialize_bucketed(rows, "id", 2)]
+    for table in (*kept, store.write("plain", rows), store.write("monthly", rows, "day")):
+        assert pq.read_metadata(stored_file(table)).row_group(0).column(0).compression == "ZSTD"
