@@ -8,13 +8,14 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.inputs import pairwise_auc
 from tillprint.explain import contributions, importance, jobs, permutation, shapley
 from tillprint.features.catalog import Catalog, Feature
 from tillprint.features.scaling import Scale, Scaling
 from tillprint.propensity.linear import LinearModel
-from tillprint.propensity.trees import Node, Tree, TreeEnsemble
+from tillprint.propensity.trees import Node, Tree, TreeEnsemble, tree_output
 from tillprint.runtime.bounded import local_frame
 
 FAMILIES = {"a": "First", "b": "First", "c": "Second", "season": "Calendar", "unused": "Third"}
@@ -139,3 +140,14 @@ def test_customers_with_the_same_outcomes_of_a_branch_are_solved_once(monkeypatc
     assert max(call.args[1].shape[1] for call in solved.call_args_list) <= 3
     monkeypatch.setattr(shapley, "_TESTS_PER_BRANCH", 0)
     assert found == pytest.approx(shapley.contributions(trees, columns, len(rows)), abs=1e-12)
+
+
+def test_values_are_dealt_out_as_bytes_that_score_alike(spark):
+    values = np.vstack([VALUES, VALUES - 0.5, np.full((2, len(NAMES)), [[np.inf], [-np.inf]])])
+    rows = spark.createDataFrame(pa.table([pa.array(column, from_pandas=True) for column in values.T], NAMES))
+    intervals = permutation.Intervals(TREES)
+    positions = intervals.positions(F.array(*TREES.features))
+    found = rows.select(positions.alias("own"), TREES.log_odds().alias("score")).toArrow()
+    columns = intervals.columns(found["own"].combine_chunks())
+    assert found["own"].type.value_type == pa.int8()
+    assert sum(tree_output(tree, columns) for tree in TREES.trees).tolist() == found["score"].to_pylist()

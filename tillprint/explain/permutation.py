@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillprint.evaluation.many_scores import roc_aucs, score_edges
 from tillprint.features.catalog import Catalog
@@ -25,6 +26,32 @@ _SCHEMA = """level string, name string, n_features int, base_auc double, auc_dro
     auc_drop_std double"""
 
 
+class Intervals:
+    """Values as their positions among the trees' thresholds, which is all that the trees see of them."""
+
+    def __init__(self, ensemble: TreeEnsemble):
+        tops = {name: {np.inf, np.nan} for name in ensemble.features}
+        for node in (node for tree in ensemble.trees for node in tree.values() if not node.is_leaf):
+            tops[node.feature].add(node.threshold)
+        self._tops = {name: np.unique(list(own)) for name, own in tops.items()}
+
+    def positions(self, features: Column) -> Column:
+        """The positions of a vector of the ensemble's features."""
+        tops = self._tops
+        kind = np.min_scalar_type(-max(map(len, tops.values()), default=1))
+
+        @F.arrow_udf(from_arrow_type(pa.list_(pa.from_numpy_dtype(kind))))
+        def locate(values: pa.Array) -> pa.Array:
+            found = [np.searchsorted(tops[name], own) for name, own in columns_of(values, list(tops)).items()]
+            return vectors(np.array(found, kind).reshape(len(tops), len(values)).T)
+
+        return locate(features)
+
+    def columns(self, positions: pa.Array) -> Columns:
+        """Values that take the same way through every tree as those that the positions stand for."""
+        return {name: self._tops[name][own] for name, own in columns_of(positions, list(self._tops)).items()}
+
+
 def with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Each customer once per repeat, with the ``own`` values of its ``donor`` in that repeat.
 
@@ -68,7 +95,7 @@ def permutation_importance(
     families: bool = True,
 ) -> DataFrame:
     """The drop in ROC-AUC on labelled rows for each behavioural feature and, if asked, family."""
-    trees, names = ensemble.trees, ensemble.features
+    trees, names, intervals = ensemble.trees, ensemble.features, Intervals(ensemble)
     groups = {("feature", name): [name] for name in catalog.behavioural.names}
     if families:
         groups |= {("family", name): members for name, members in catalog.behavioural.families.items()}
@@ -78,11 +105,11 @@ def permutation_importance(
 
     @F.arrow_udf("array<double>")
     def rescore(own: pa.Array, donor: pa.Array) -> pa.Array:
-        sides = (columns_of(own, names), columns_of(donor, names))
+        sides = (intervals.columns(own), intervals.columns(donor))
         return vectors(_swapped_scores(trees, *sides, swaps, len(own)))
 
     repeats = settings.propensity.permutation_repeats
-    customers = rows.selectExpr("customer_id", LABEL, f"{feature_vector(names)} AS own")
+    customers = rows.select("customer_id", LABEL, intervals.positions(F.expr(feature_vector(names))).alias("own"))
     scored = with_donors(customers, repeats, settings.seed).select(
         "repeat_no", LABEL, rescore("own", "donor").alias("scores")
     )
