@@ -15,6 +15,7 @@ from tillprint.features.history import Cutoffs, History
 from tillprint.operators import buckets
 from tillprint.runtime.bounded import local_frame
 from tillprint.sources.tables import SCHEMAS
+from tillprint.warehouse import staging, star
 
 CUTOFFS = Cutoffs([dt.date(2011, 3, 1), dt.date(2011, 6, 1)])
 
@@ -56,3 +57,12 @@ def test_an_account_too_large_for_a_bucket_gets_the_same_features(spark, raw, ke
     history = History.from_raw(raw, keywords)
     assert history.parts[1].select("customer_id").distinct().collect() == [(7,)]
     assert_same_rows(records(customer_features(history, CUTOFFS)), plain)
+
+
+@pytest.mark.parametrize("bucket_rows", [200, buckets.ROWS_PER_BUCKET])
+def test_orders_lie_in_buckets_and_an_invoice_of_several_accounts_stays_whole(raw, monkeypatch, bucket_rows):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", bucket_rows)
+    parts = History.from_raw(raw).orders
+    assert "Exchange" not in plan_of(parts[0].groupBy("customer_id").count())
+    plain = star.customer_orders(star.fact_invoice(staging.clean_lines(raw), hour="hour(min(invoice_ts))"))
+    assert_same_rows([order for part in parts for order in records(part)], records(plain.select(parts[0].columns)))

@@ -2,71 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillprint.features.history import Cutoffs, History
 from tillprint.functions.expressions import literal, named
 from tillprint.functions.retail import mills, pounds
-from tillprint.operators.reshape import union_all
 from tillprint.settings import Schedule
 from tillprint.warehouse.star import customer_orders
 
 LABEL = "purchased_in_horizon"
+_KEY = ("customer_id", "cutoff_date")
 
 
-def _outcomes(entries: DataFrame, cutoffs: Cutoffs, schedule: Schedule) -> DataFrame:
-    """From dated ``orders`` and ``amount`` entries: each active customer's coming window."""
-    ahead = f"BETWEEN 0 AND {schedule.horizon_days - 1}"
+def _around(days: DataFrame, cutoffs: Cutoffs, first: int, last: int) -> DataFrame:
+    """Each customer-day once per cutoff from which its ``day_no`` is between ``first`` and ``last``."""
     return (
-        entries.groupBy("customer_id", "invoice_date")
-        .agg(*named(orders="sum(orders)", amount="sum(amount)"))
-        .repartition("customer_id")
-        .selectExpr("*", f"explode({literal(cutoffs.days)}) AS cutoff_date")
+        days.selectExpr("*", f"explode({literal(cutoffs.days)}) AS cutoff_date")
         .selectExpr("*", "datediff(invoice_date, cutoff_date) AS day_no")
-        .where(f"day_no BETWEEN -{schedule.active_days} AND {schedule.horizon_days - 1}")
-        .groupBy("customer_id", "cutoff_date")
-        .agg(
-            *named(
-                was_active="bool_or(day_no < 0 AND orders > 0)",
-                n_future_orders=f"sum(if(day_no {ahead}, orders, 0))",
-                future_amount=f"coalesce(sum(if(day_no {ahead}, amount, 0)), 0)",
-            )
-        )
-        .where("was_active")
-        .selectExpr("*", f"int(n_future_orders > 0) AS {LABEL}")
+        .where(f"day_no BETWEEN {first} AND {last}")
     )
 
 
-def _order_entries(invoices: DataFrame) -> DataFrame:
-    return customer_orders(invoices).selectExpr(
-        "customer_id", "invoice_date", "1 AS orders", "0D AS amount"
+def _outcomes(orders: DataFrame, deal: Callable, cutoffs: Cutoffs, schedule: Schedule) -> DataFrame:
+    """The orders in each active customer's coming window. ``deal`` brings a customer's days together."""
+    days = deal(orders.groupBy("customer_id", "invoice_date").count())
+    return (
+        _around(days, cutoffs, -schedule.active_days, schedule.horizon_days - 1)
+        .groupBy(*_KEY)
+        .agg(*named(was_active="bool_or(day_no < 0)", n_future_orders="sum(if(day_no < 0, 0, count))"))
+        .where("was_active")
+        .selectExpr(*_KEY, f"int(n_future_orders > 0) AS {LABEL}", "n_future_orders")
     )
 
 
 def buyers(invoices: DataFrame, cutoffs: Cutoffs, schedule: Schedule = Schedule()) -> DataFrame:
     """Just the label of each active customer and cutoff, for which the invoices suffice."""
-    outcomes = _outcomes(_order_entries(invoices), cutoffs, schedule)
-    return outcomes.selectExpr("customer_id", "cutoff_date", LABEL)
+    outcomes = _outcomes(customer_orders(invoices), lambda days: days.repartition("customer_id"), cutoffs, schedule)
+    return outcomes.select(*_KEY, LABEL)
+
+
+def stored_buyers(history: History, cutoffs: Cutoffs, schedule: Schedule = Schedule()) -> DataFrame:
+    """The :func:`buyers` of a history, worked out and stored in the buckets of its accounts."""
+    outcomes = (_outcomes(orders, history.accounts.deal, cutoffs, schedule) for orders in history.orders)
+    return history.accounts.keep(part.select(*_KEY, LABEL) for part in outcomes)
 
 
 def purchase_labels(history: History, cutoffs: Cutoffs, schedule: Schedule = Schedule()) -> DataFrame:
-    """Whether, how often and for how much each active customer bought within the horizon.
+    """Whether, how often and for how much each active customer bought within the horizon, stored in buckets.
 
     A window that runs past the last day of the data is marked incomplete.
     """
-    amounts = history.lines.where("customer_id IS NOT NULL").selectExpr(
-        "customer_id", "invoice_date", "0 AS orders", f"{mills('line_amount')} AS amount"
-    )
-    entries = union_all(
-        [_order_entries(history.invoices), amounts.where(f"invoice_date >= {literal(cutoffs.days[0])}")]
-    )
-    end = f"date_add(cutoff_date, {schedule.horizon_days})"
-    return _outcomes(entries, cutoffs, schedule).selectExpr(
-        "customer_id",
-        "cutoff_date",
-        f"{end} AS label_end_date",
-        LABEL,
-        "n_future_orders",
-        f"{pounds('future_amount')} AS future_net_spend",
-        f"{end} <= {literal(history.today)} AS label_window_complete",
-    )
+    accounts, end = history.accounts, f"date_add(cutoff_date, {schedule.horizon_days})"
+
+    def labels(orders: DataFrame, lines: DataFrame) -> DataFrame:
+        later = lines.where(f"customer_id IS NOT NULL AND invoice_date >= {literal(cutoffs.days[0])}")
+        days = later.groupBy("customer_id", "invoice_date").agg(*named(amount=f"sum({mills('line_amount')})"))
+        ahead = _around(accounts.deal(days), cutoffs, 0, schedule.horizon_days - 1)
+        amounts = ahead.groupBy(*_KEY).agg(*named(amount="sum(amount)"))
+        outcomes = _outcomes(orders, accounts.deal, cutoffs, schedule)
+        return accounts.join(outcomes, amounts, "cutoff_date", "left").selectExpr(
+            *_KEY,
+            f"{end} AS label_end_date",
+            LABEL,
+            "n_future_orders",
+            f"{pounds('coalesce(amount, 0)')} AS future_net_spend",
+            f"{end} <= {literal(history.today)} AS label_window_complete",
+        )
+
+    return accounts.keep(map(labels, history.orders, history.parts))

@@ -8,7 +8,7 @@ from tillprint.evaluation import curves
 from tillprint.features.customer import MODEL_INPUTS, customer_features
 from tillprint.features.frames import ROW_KEY
 from tillprint.features.history import Cutoffs, History
-from tillprint.features.labels import LABEL, buyers
+from tillprint.features.labels import LABEL, stored_buyers
 from tillprint.functions.expressions import is_among, literal, named, sigmoid
 from tillprint.propensity.trees import TreeEnsemble
 from tillprint.runtime.parallel import concurrently
@@ -47,7 +47,7 @@ def monitor_scores(store: Store, history: History, trees: TreeEnsemble, settings
     scores, outcomes = concurrently(
         store.spark,
         lambda: _store_scores(store, history, trees, cutoffs, settings),
-        lambda: materialize(buyers(history.invoices, cutoffs, schedule)),
+        lambda: stored_buyers(history, cutoffs, schedule),
     )
     is_complete = f"date_add(cutoff_date, {schedule.horizon_days}) <= {literal(history.today)}"
     settled = scores.where(is_complete).join(outcomes, ROW_KEY)
