@@ -8,12 +8,15 @@ import pytest
 
 from tests.compare import assert_same_rows, records
 from tests.inputs import line, raw_frame
-from tests.plans import plan_of
+from tests.plans import plan_of, recording_writes
 from tillprint.features import measures
 from tillprint.features.customer import customer_features
 from tillprint.features.history import Cutoffs, History
 from tillprint.operators import buckets
+from tillprint.propensity import monitoring
+from tillprint.propensity.queries import load_trees
 from tillprint.runtime.bounded import local_frame
+from tillprint.settings import DEFAULTS
 from tillprint.sources.tables import SCHEMAS
 from tillprint.warehouse import staging, star
 
@@ -66,3 +69,13 @@ def test_orders_lie_in_buckets_and_an_invoice_of_several_accounts_stays_whole(ra
     assert "Exchange" not in plan_of(parts[0].groupBy("customer_id").count())
     plain = star.customer_orders(star.fact_invoice(staging.clean_lines(raw), hour="hour(min(invoice_ts))"))
     assert_same_rows([order for part in parts for order in records(part)], records(plain.select(parts[0].columns)))
+
+
+def test_many_scores_are_stored_by_month_without_being_gathered(spark, raw, keywords, store, small_folder, monkeypatch):
+    monkeypatch.setattr(monitoring, "ROWS_PER_BUCKET", 100)
+    history = History.from_raw(raw, keywords)
+    with recording_writes() as written:
+        scores = monitoring._store_scores(store, history, load_trees(spark, small_folder), CUTOFFS, DEFAULTS)
+    assert "log_odds" in written[-1].columns and "REBALANCE" not in plan_of(written[-1])
+    active = history.facts_before(CUTOFFS.days[0]).orders[0].select("customer_id").distinct()
+    assert_same_rows(records(scores.select("customer_id")), records(active))

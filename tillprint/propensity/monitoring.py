@@ -10,6 +10,7 @@ from tillprint.features.frames import ROW_KEY
 from tillprint.features.history import Cutoffs, History
 from tillprint.features.labels import LABEL, stored_buyers
 from tillprint.functions.expressions import is_among, literal, named, sigmoid
+from tillprint.operators.buckets import ROWS_PER_BUCKET
 from tillprint.propensity.trees import TreeEnsemble
 from tillprint.runtime.parallel import concurrently
 from tillprint.runtime.scratch import materialize
@@ -34,7 +35,9 @@ def _store_scores(
     )
     if store.has(HISTORY_TABLE):
         scores = scores.unionByName(store.read(HISTORY_TABLE).where(f"NOT {is_scored}"))
-    return store.write(HISTORY_TABLE, scores, by_month_of="cutoff_date").where(is_scored)
+    # The scores of few lines are gathered by month, or their files would be tiny.
+    gather = history.lines.count() <= ROWS_PER_BUCKET
+    return store.write(HISTORY_TABLE, scores, "cutoff_date", gather).where(is_scored)
 
 
 def monitor_scores(store: Store, history: History, trees: TreeEnsemble, settings: Settings = DEFAULTS) -> DataFrame:
