@@ -12,6 +12,7 @@ from tests.plans import plan_of, recording_writes
 from tillprint.features import measures
 from tillprint.features.customer import customer_features
 from tillprint.features.history import Cutoffs, History
+from tillprint.functions.expressions import named
 from tillprint.operators import buckets
 from tillprint.propensity import monitoring
 from tillprint.propensity.queries import load_trees
@@ -79,3 +80,12 @@ def test_many_scores_are_stored_by_month_without_being_gathered(spark, raw, keyw
     assert "log_odds" in written[-1].columns and "REBALANCE" not in plan_of(written[-1])
     active = history.facts_before(CUTOFFS.days[0]).orders[0].select("customer_id").distinct()
     assert_same_rows(records(scores.select("customer_id")), records(active))
+
+
+def test_spend_is_totalled_without_a_shuffle(raw):
+    history = History.from_raw(raw)
+    totals = measures.spend_totals(history.lines, history.accounts, CUTOFFS, set(measures.SPEND_TOTALS))
+    assert "Exchange" not in plan_of(totals)
+    counts = named(units="sum(quantity)", products_bought="count(DISTINCT stock_code)", cancel_invoices="bigint(NULL)")
+    plain = history.lines.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*counts)
+    assert_same_rows(records(totals.where("cutoff_no = 1").select(plain.columns)), records(plain))
