@@ -5,7 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 
+from tests.plans import recording_writes
+from tillprint.features.catalog import Catalog, Feature
+from tillprint.features.correlation import feature_correlations
 from tillprint.operators import column_ranks
 from tillprint.runtime.scratch import materialize
 
@@ -34,3 +38,12 @@ def test_ranks_return_to_their_rows_from_any_number_of_slices(spark, monkeypatch
     for no, members in enumerate([table, table[table["tied"] > 0]]):
         assert np.array_equal(found[members.index, :, no], members.rank() - (members.count() + 1) / 2, equal_nan=True)
     assert column_ranks.summarise_ranks(rows.limit(0), rows.columns, *stacked) is None
+
+
+def test_correlations_need_neither_row_keys_nor_scratch_tables(spark):
+    table = awkward_columns().drop(columns="extreme")
+    catalog = Catalog(Feature(name, no, "", "", "", "", False, False) for no, name in enumerate(table.columns))
+    with recording_writes() as written:
+        found = feature_correlations(spark.createDataFrame(pa.Table.from_pandas(table)), catalog).toPandas()
+    expected = table.corr("spearman").to_numpy()[np.triu_indices(len(catalog), 1)]
+    assert not written and found["rho"].to_numpy() == pytest.approx(expected, nan_ok=True)

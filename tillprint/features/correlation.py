@@ -5,15 +5,11 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillprint.features.catalog import Catalog
-from tillprint.features.frames import ROW_KEY
 from tillprint.functions.expressions import array, named, quoted, settled
-from tillprint.operators.blocks import summarise_by_key
-from tillprint.operators.ranking import centred_rank, value_standings
-from tillprint.operators.reshape import melt
+from tillprint.operators.column_ranks import summarise_ranks
 from tillprint.runtime.bounded import collect_bounded, local_frame
 
 REDUNDANT_FROM = 0.9
@@ -42,28 +38,16 @@ def feature_correlations(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """
     names = catalog.names
     members, classes, shared_rows = _presence_classes(rows, names)
-    flags = {f"class_{no}": f"{quoted(names[member])} IS NOT NULL" for no, member in enumerate(members)}
-    values = melt(rows.select("*", *named(**flags)), map(quoted, names), keep=[*ROW_KEY, *flags])
-    ranks = {f"rank_in_{flag}": centred_rank(flag) for flag in flags}
-    ranked = value_standings(
-        values.selectExpr("* EXCEPT (value)", f"{settled('value')} AS value"),
-        by=["measure_no"],
-        row_key="customer_id",
-        populations={flag: flag for flag in flags},
-        **ranks,
-    ).selectExpr("customer_id", "unix_date(cutoff_date) AS cutoff", "measure_no", *ranks)
+    populations = [f"{quoted(names[member])} IS NOT NULL" for member in members]
     shape = (len(names), len(members))
 
-    def rank_products(block: pa.RecordBatch) -> np.ndarray:
-        customers, cutoffs = (np.unique(block[key], return_inverse=True)[1] for key in ("customer_id", "cutoff"))
-        row_nos = np.unique(customers * (cutoffs.max() + 1) + cutoffs, return_inverse=True)[1]
-        dense = np.full((row_nos.max() + 1, *shape), np.nan)
-        dense[row_nos, block["measure_no"].to_numpy()] = np.column_stack([block[name] for name in ranks])
-        is_in_class = ~np.isnan(dense[:, None, members, 0])
-        flat = (np.nan_to_num(dense) * is_in_class).reshape(len(dense), -1)
+    def rank_products(ranks: np.ndarray) -> np.ndarray:
+        is_in_class = ~np.isnan(ranks[:, None, members, 0])
+        flat = (np.nan_to_num(ranks) * is_in_class).reshape(len(ranks), -1)
         return (flat.T @ flat).reshape(*shape, *shape)
 
-    products = summarise_by_key(ranked, int(shared_rows.trace()), "customer_id", rank_products)
+    values = [settled(f"double({quoted(name)})") for name in names]
+    products = summarise_ranks(rows, values, rank_products, populations=populations)
 
     def describe(a: int, b: int) -> tuple:
         left, right = (a, classes[b]), (b, classes[a])
