@@ -12,6 +12,7 @@ from tests.plans import plan_of, recording_writes
 from tillprint.features import measures
 from tillprint.features.customer import customer_features
 from tillprint.features.history import Cutoffs, History
+from tillprint.features.leakage import leakage_audit
 from tillprint.functions.expressions import named
 from tillprint.operators import buckets
 from tillprint.propensity import monitoring
@@ -89,3 +90,10 @@ def test_spend_is_totalled_without_a_shuffle(raw):
     counts = named(units="sum(quantity)", products_bought="count(DISTINCT stock_code)", cancel_invoices="bigint(NULL)")
     plain = history.lines.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*counts)
     assert_same_rows(records(totals.where("cutoff_no = 1").select(plain.columns)), records(plain))
+
+
+def test_the_leakage_audit_compares_customers_where_they_lie(spark, keywords):
+    straddling = [line("2", "2011-02-28 23:59", customer_id=8), line("2", "2011-03-01 00:01", customer_id=9)]
+    audit = leakage_audit(raw_frame(spark, [line(), *straddling]), keywords, ["recency_days"], CUTOFFS.days[0])
+    assert "hashpartitioning(customer_id" not in plan_of(audit)
+    assert audit.collect() == [("recency_days", 2, 0, 2)]

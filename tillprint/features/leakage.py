@@ -12,7 +12,6 @@ from tillprint.features.history import Cutoffs, History
 from tillprint.functions.expressions import array, literal, named
 from tillprint.operators.reshape import union_all
 from tillprint.runtime.parallel import concurrently
-from tillprint.runtime.scratch import materialize
 
 TOLERANCE = 1e-6
 
@@ -30,7 +29,7 @@ def leakage_audit(
     def observed(history: History, name: str) -> DataFrame:
         values = array(f"double({feature})" for feature in features)
         rows = customer_features(history, Cutoffs([cutoff]), features)
-        return materialize(rows.selectExpr("customer_id", f"{values} AS {name}"))
+        return history.accounts.keep([rows]).selectExpr("customer_id", f"{values} AS {name}")
 
     def with_full_dimensions() -> list[DataFrame]:
         history = History.from_raw(raw, keywords)
@@ -46,20 +45,24 @@ def leakage_audit(
 
     def changed(other: str) -> str:
         before, after = "baseline[measure_no]", f"{other}[measure_no]"
-        return f"""count_if((baseline IS NULL) != ({other} IS NULL)
+        return f"""count_if(cut = {literal(other)} AND ((baseline IS NULL) != ({other} IS NULL)
                             OR ({before} IS NULL) != ({after} IS NULL)
-                            OR abs({before} - {after}) > {TOLERANCE})"""
+                            OR abs({before} - {after}) > {TOLERANCE}))"""
 
     (baseline, facts_cut), raw_cut = concurrently(spark, with_full_dimensions, rebuilt)
-    compared = baseline.join(facts_cut, "customer_id", "full").join(raw_cut, "customer_id", "full")
+    # Each cut meets the baseline by itself, since the result of an outer join has lost its buckets.
+    compared = (
+        baseline.join(rows, "customer_id", "full").select("*", *named(cut=literal(name)))
+        for name, rows in {"facts_cut": facts_cut, "raw_cut": raw_cut}.items()
+    )
     # A row of nulls changes no count, and lists every feature even without customers.
     return (
-        union_all([compared, spark.range(0, 1, numPartitions=1)])
+        union_all([*compared, spark.range(0, 1, numPartitions=1)])
         .selectExpr("*", f"posexplode({literal(features)}) AS (measure_no, feature)")
         .groupBy("feature")
         .agg(
             *named(
-                n_customers="count(baseline)",
+                n_customers="count_if(cut = 'facts_cut' AND baseline IS NOT NULL)",
                 changed_facts_cut=changed("facts_cut"),
                 changed_raw_cut=changed("raw_cut"),
             )
