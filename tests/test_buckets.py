@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from unittest.mock import patch
 
 import pytest
 
 from tests.compare import assert_same_rows, records
 from tests.inputs import line, raw_frame
 from tests.plans import plan_of, recording_writes
-from tillprint.features import measures
+from tillprint.features import labels, measures
 from tillprint.features.customer import customer_features
 from tillprint.features.history import Cutoffs, History
 from tillprint.features.leakage import leakage_audit
@@ -97,3 +98,12 @@ def test_the_leakage_audit_compares_customers_where_they_lie(spark, keywords):
     audit = leakage_audit(raw_frame(spark, [line(), *straddling]), keywords, ["recency_days"], CUTOFFS.days[0])
     assert "hashpartitioning(customer_id" not in plan_of(audit)
     assert audit.collect() == [("recency_days", 2, 0, 2)]
+
+
+def test_labels_are_worked_out_and_kept_without_a_shuffle_or_a_broadcast(raw):
+    history = History.from_raw(raw)
+    with patch.object(buckets, "materialize_bucketed", wraps=buckets.materialize_bucketed) as kept:
+        found = labels.purchase_labels(history, CUTOFFS)
+    assert "Exchange" not in plan_of(kept.call_args.args[0]) + plan_of(found.groupBy("customer_id").count())
+    plain = labels.buyers(star.fact_invoice(history.lines), CUTOFFS)
+    assert_same_rows(records(found.select(plain.columns)), records(plain))

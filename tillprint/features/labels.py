@@ -62,7 +62,7 @@ def purchase_labels(history: History, cutoffs: Cutoffs, schedule: Schedule = Sch
         ahead = _around(accounts.deal(days), cutoffs, 0, schedule.horizon_days - 1)
         amounts = ahead.groupBy(*_KEY).agg(*named(amount="sum(amount)"))
         outcomes = _outcomes(orders, accounts.deal, cutoffs, schedule)
-        return accounts.join(outcomes, amounts, "cutoff_date", "left").selectExpr(
+        return accounts.join(outcomes, amounts.hint("merge"), "cutoff_date", "left").selectExpr(
             *_KEY,
             f"{end} AS label_end_date",
             LABEL,
