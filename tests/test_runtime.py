@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,6 +16,7 @@ from tillprint.runtime import files, scratch
 from tillprint.runtime.bounded import MAX_BROADCAST_ROWS, broadcast_if_small, collect_bounded, lookup_table
 from tillprint.runtime.parallel import concurrently
 from tillprint.settings import Schedule, Settings
+from tillprint.sources.store import MAX_PLAIN_DOCUMENTS
 
 
 def stored_file(table) -> Path:
@@ -90,3 +93,13 @@ def test_scratch_and_published_tables_are_compressed_with_zstandard(spark, store
     kept = [scratch.materialize(rows), scratch.materialize_bucketed(rows, "id", 2)]
     for table in (*kept, store.write("plain", rows), store.write("monthly", rows, "day")):
         assert pq.read_metadata(stored_file(table)).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_large_json_export_is_gzipped_and_replaces_a_plain_one(spark, store):
+    rows = spark.range(MAX_PLAIN_DOCUMENTS + 1).selectExpr("id", "string(NULL) AS note")
+    store.export_json("documents", rows.limit(2))
+    store.export_json("documents", rows)
+    parts = sorted(Path(store.path("documents")).glob("part-*"))
+    documents = [json.loads(text) for part in parts for text in gzip.decompress(part.read_bytes()).splitlines()]
+    assert documents == [row.asDict() for row in rows.collect()]
+    assert spark.read.schema(rows.schema).json(store.path("documents")).orderBy("id").collect() == rows.collect()
