@@ -107,3 +107,13 @@ def test_labels_are_worked_out_and_kept_without_a_shuffle_or_a_broadcast(raw):
     assert "Exchange" not in plan_of(kept.call_args.args[0]) + plan_of(found.groupBy("customer_id").count())
     plain = labels.buyers(star.fact_invoice(history.lines), CUTOFFS)
     assert_same_rows(records(found.select(plain.columns)), records(plain))
+
+
+def test_stored_clean_lines_roll_up_to_invoices_in_place_unless_one_is_huge(raw, monkeypatch):
+    plain = records(star.fact_invoice(staging.clean_lines(raw)))
+    in_place = star.fact_invoice(staging.stored_clean_lines(raw))
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 200)
+    spread = star.fact_invoice(staging.stored_clean_lines(raw))
+    assert "Exchange" not in plan_of(in_place) and "Exchange" in plan_of(spread)
+    assert_same_rows(records(in_place), plain)
+    assert_same_rows(records(spread), plain)

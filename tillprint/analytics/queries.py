@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillprint.analytics import jobs, retention, revenue, value
 from tillprint.runtime.scratch import frees_scratch
 from tillprint.sources.store import Store
-from tillprint.sources.tables import read_table
-from tillprint.warehouse import star
+from tillprint.sources.tables import read_raw, read_table
+from tillprint.warehouse import staging, star
 from tillprint.warehouse.jobs import store_star_schema
 from tillprint.warehouse.queries import clean_lines, kept_lines, keywords
 from tillprint.warehouse.staging import valid_lines
@@ -127,5 +127,5 @@ def revenue_headlines(spark: SparkSession, folder: str) -> DataFrame:
 def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star schema, publish all ten answers from it, and give their control totals."""
     store = Store.temporary(spark)
-    store_star_schema(store, kept_lines(spark, folder, "*"), keywords(spark, folder))
+    store_star_schema(store, staging.stored_clean_lines(read_raw(spark, folder)), keywords(spark, folder))
     return jobs.analytics_report(store)
