@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows, records
 from tests.inputs import line, raw_frame
 from tests.plans import plan_of, recording_writes
-from tillprint.features import labels, measures
+from tillprint.features import labels, measures, queries
 from tillprint.features.customer import customer_features
 from tillprint.features.history import Cutoffs, History
 from tillprint.features.leakage import leakage_audit
@@ -117,3 +118,18 @@ def test_stored_clean_lines_roll_up_to_invoices_in_place_unless_one_is_huge(raw,
     assert "Exchange" not in plan_of(in_place) and "Exchange" in plan_of(spread)
     assert_same_rows(records(in_place), plain)
     assert_same_rows(records(spread), plain)
+
+
+def stored_plans(query, spark, folder: str) -> str:
+    """The plans of all tables that a query stores on its way."""
+    with (
+        recording_writes() as written,
+        patch.object(buckets, "materialize_bucketed", wraps=buckets.materialize_bucketed) as kept,
+    ):
+        query(spark, folder)
+    return "".join(map(plan_of, [*written, *(call.args[0] for call in kept.call_args_list)]))
+
+
+def test_scaled_inputs_come_without_a_shuffle_of_customer_days(spark, small_folder):
+    plans = stored_plans(queries.preprocess_apply, spark, small_folder)
+    assert "Exchange" in plans and not re.search(r"hashpartitioning\(customer_id#\w+, invoice_date", plans)
