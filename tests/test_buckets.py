@@ -133,3 +133,9 @@ def stored_plans(query, spark, folder: str) -> str:
 def test_scaled_inputs_come_without_a_shuffle_of_customer_days(spark, small_folder):
     plans = stored_plans(queries.preprocess_apply, spark, small_folder)
     assert "Exchange" in plans and not re.search(r"hashpartitioning\(customer_id#\w+, invoice_date", plans)
+
+
+def test_fitting_the_scales_reads_orders_from_their_buckets(spark, small_folder):
+    plans = stored_plans(queries.preprocess_fit, spark, small_folder)
+    scans = [step for step in plans.splitlines() if "FileScan" in step and "invoice_amount" in step]
+    assert scans and all("Bucketed: true" in scan for scan in scans)
